@@ -1,0 +1,28 @@
+"""Calendar months of timestamps without a zone. The session's time zone plays no part."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from churnmill.functions.sql_text import quote
+
+
+def year_month(timestamp: str) -> Column:
+    """The month as ``YYYY-MM``, under the name ``year_month``."""
+    return F.expr(f"substring_index(string(date({quote(timestamp)})), '-', 2)").alias("year_month")
+
+
+def month_number(timestamp: str) -> Column:
+    """The month as a count of months since year 0, in which consecutive months differ by 1."""
+    day = f"date({quote(timestamp)})"
+    return F.expr(f"12 * year({day}) + month({day}) - 1")
+
+
+def month_name(number: str) -> Column:
+    """A ``month_number`` as ``YYYY-MM``, under the name ``year_month``."""
+    return F.expr(f"format_string('%04d-%02d', {quote(number)} DIV 12, {quote(number)} % 12 + 1)").alias("year_month")
+
+
+def in_month(timestamp: str, month: str) -> Column:
+    """Whether a timestamp falls in the month ``YYYY-MM``, as a range that a scan can skip files by."""
+    start = F.lit(f"{month}-01").cast("timestamp_ntz")
+    return (F.col(timestamp) >= start) & (F.col(timestamp) < start + F.expr("INTERVAL 1 MONTH"))
