@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from churnmill.functions.sql_text import double_array, quote
 from churnmill.models.classifier import BatchModel, Classifier
 from churnmill.models.trees import Split, nodes, tree_sql
-from churnmill.operators.frames import small_frame, spread
+from churnmill.operators.frames import small_frame
 from churnmill.operators.matrices import fetch_sum, to_matrix
 from churnmill.operators.sampling import SPLIT, TRAIN
 from churnmill.schema import LABEL, PREDICTION
@@ -53,7 +53,7 @@ def loss_curve(rows: DataFrame, model: Classifier, label: str = LABEL) -> DataFr
     examples = rows.selectExpr(
         f"{double_array(model.inputs)} AS inputs", f"2D * {quote(label)} - 1 AS sign", f"double({SPLIT} = '{TRAIN}') AS trained"
     )
-    (train_rows, val_rows), *sums = fetch_sum(spread(examples), partial, (n_trees + 1, 2)).tolist()
+    (train_rows, val_rows), *sums = fetch_sum(examples, partial, (n_trees + 1, 2)).tolist()
     best = min(range(n_trees), key=lambda place: sums[place][1])
     records = [
         (place + 1, int(train_rows), int(val_rows), train_sum / train_rows, val_sum / val_rows, place == best)

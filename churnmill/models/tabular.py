@@ -70,10 +70,7 @@ class Preprocessor(ColumnEstimator):
         texts = [field.name for field in columns if field.name not in numbers]
         hashed = _many_valued(dataset, texts)
         encoder = IndicatorLearner([name for name in texts if name not in hashed]).fit(dataset)
-        scales = {
-            name: Scale(moments.mean_value or 0.0, moments.filled_std)
-            for name, moments in fetch_moments(dataset, numbers).items()
-        }
+        scales = {name: Scale.after_filling(column) for name, column in fetch_moments(dataset, numbers).items()}
         filler = Filler({name: scale.mean for name, scale in scales.items()})
         return PipelineModel([filler, Scaler(scales), encoder, *assembly_stages([*numbers, *encoder.features], hashed)])
 

@@ -9,6 +9,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from churnmill.functions.sql_text import quote
+from churnmill.sources import files
+
+# Compressed input per task: where every row costs microseconds, and where Spark merely scans.
+TASK_BYTES = 350 * 1024
+SCAN_TASK_BYTES = 128 * 1024**2
 
 
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
@@ -42,10 +47,19 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(partitions) if partitions.isdigit() else 1)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Use every core for work that is heavy per row. Input that already has enough partitions is not moved."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+def spread(rows: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """Use more cores for work that is heavy per row, when the input is a few small files.
+
+    Spark would read those in one or two tasks; here each task gets about ``task_bytes`` of them. Input that
+    is large enough to occupy all cores is not moved.
+    """
+    spark = rows.sparkSession
+    cores, paths = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    if len(paths) >= cores:
+        return rows
+    size = sum(files.size(spark, path) for path in paths)
+    tasks = min(cores, size // task_bytes)
+    return rows.repartition(tasks) if tasks > len(paths) and size < cores * SCAN_TASK_BYTES else rows
 
 
 def fields(rows: DataFrame, names: Iterable[str]) -> list[StructField]:

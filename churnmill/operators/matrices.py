@@ -1,11 +1,19 @@
 """Matrix arithmetic inside tasks. Rows cross to Python as one array of doubles, which NumPy reads in place."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
+
+# One process adds up at most this many sums of tasks, and at most about this many numbers.
+MAX_FAN_IN = 64
+MAX_FETCH_CELLS = 16_000_000
+
+_TOTAL = StructType().add("total", BinaryType())
 
 
 def to_matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -30,26 +38,25 @@ def map_matrix(function: Callable[[np.ndarray], np.ndarray], vectors: Column) ->
     return apply(vectors)
 
 
-def sum_batches(rows: DataFrame, partial: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """Add up ``partial``, an array of fixed shape, over all batches: a ``total`` per flat ``position``.
+def fetch_sum(rows: DataFrame, partial: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    """Add up ``partial``, an array of the given shape, over all batches of the rows.
 
-    Each task adds its own batches, and a shuffle by position adds the tasks' sums, so no process sees more
-    than one array's worth of totals.
+    Each task adds its own batches. While the tasks are many, their sums are added in further stages, a few
+    dozen to a task, so that what is finally fetched is small however large the input is.
     """
 
-    def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            total = partial(batch) if total is None else total + partial(batch)
-        if total is not None:
-            yield pa.record_batch({"position": np.arange(total.size), "total": total.ravel().astype(float)})
+    def summed(parts: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+        def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch({"total": [sum(map(summand, batches), np.zeros(shape)).tobytes()]})
 
-    return rows.mapInArrow(task_sum, "position bigint, total double").groupBy("position").agg(F.sum("total").alias("total"))
+        return parts.mapInArrow(task_sum, _TOTAL)
 
+    def add_totals(totals: pa.RecordBatch | pa.Table) -> np.ndarray:
+        return sum((np.frombuffer(total.as_buffer()).reshape(shape) for total in totals["total"]), np.zeros(shape))
 
-def fetch_sum(rows: DataFrame, partial: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """``sum_batches`` as an array of the given shape; zeros if there are no rows."""
-    totals = sum_batches(rows, partial).toArrow()
-    result = np.zeros(shape)
-    result.flat[totals["position"].to_numpy()] = totals["total"].to_numpy()
-    return result
+    fan_in = min(max(MAX_FETCH_CELLS // max(math.prod(shape), 1), 2), MAX_FAN_IN)
+    totals, tasks = summed(rows, partial), rows.rdd.getNumPartitions()
+    while tasks > fan_in:
+        tasks = math.ceil(tasks / fan_in)
+        totals = summed(totals.repartition(tasks), add_totals)
+    return add_totals(totals.toArrow())

@@ -22,6 +22,14 @@ class Moments(NamedTuple):
     n_values: int = 0
     mean_value: float | None = None
     std_value: float | None = None
+    min_value: float | None = None
+    max_value: float | None = None
+
+    @property
+    def is_flag(self) -> bool:
+        """Whether every value is 0 or 1. Of all columns within that range, only those reach this variance."""
+        in_range = {self.min_value, self.max_value} <= {0, 1}
+        return in_range and math.isclose(self.std_value**2, self.mean_value * (1 - self.mean_value), rel_tol=1e-7)
 
     @property
     def filled_std(self) -> float:

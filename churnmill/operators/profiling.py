@@ -11,7 +11,7 @@ from pyspark.sql.types import NumericType
 from churnmill.functions.naming import clean_name_column
 from churnmill.functions.sql_text import array, double_array, literal, number, present, quote
 from churnmill.operators.frames import fields, small_frame
-from churnmill.operators.matrices import sum_batches, to_matrix
+from churnmill.operators.matrices import fetch_sum, to_matrix
 from churnmill.operators.moments import column_moments, fetch_moments
 
 
@@ -126,9 +126,9 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         scaled = np.nan_to_num(to_matrix(batch.column(0)) - means) / lengths
         return (scaled.T @ scaled)[first, second]
 
-    pairs = [(position, columns[a], columns[b]) for position, (a, b) in enumerate(zip(first, second, strict=True))]
-    return (
-        small_frame(rows.sparkSession, pairs, "position bigint, column_a string, column_b string")
-        .join(F.broadcast(sum_batches(rows.selectExpr(double_array(columns)), products)), "position", "left")
-        .selectExpr("column_a", "column_b", "IF(abs(total) > 1, nanvl(sign(total), NULL), total) AS correlation")
-    )
+    coefficients = fetch_sum(rows.selectExpr(double_array(columns)), products, first.shape).clip(-1, 1)
+    pairs = [
+        (columns[a], columns[b], None if np.isnan(lengths[a] * lengths[b]) else coefficient)
+        for a, b, coefficient in zip(first, second, coefficients.tolist(), strict=True)
+    ]
+    return small_frame(rows.sparkSession, pairs, "column_a string, column_b string, correlation double")

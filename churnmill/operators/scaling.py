@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from churnmill.functions.sql_text import literal, quote
 from churnmill.operators.frames import fields, with_expressions
-from churnmill.operators.moments import fetch_moments
+from churnmill.operators.moments import Moments, fetch_moments
 from churnmill.operators.stages import ColumnEstimator, FittedStage, stage_param
 
 
@@ -18,6 +18,11 @@ class Scale(NamedTuple):
     mean: float
     std: float
 
+    @classmethod
+    def after_filling(cls, column: Moments) -> "Scale":
+        """The scale of a column whose gaps are filled with its mean."""
+        return cls(column.mean_value or 0.0, column.filled_std)
+
     def sql(self, value: str) -> str:
         """SQL that scales the expression ``value``. A constant column becomes 0, and gaps stay gaps."""
         if not self.std:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from churnmill.explain.sampled import BACKGROUND_SEED, BACKGROUND_SIZE, sampled_shapley
 from churnmill.explain.summaries import stack_attributions
 from churnmill.functions.labels import class_of, is_correct, probability_of
+from churnmill.models.boosting import BoostedTrees
 from churnmill.models.classifier import Classifier
-from churnmill.models.learners import BoostedTrees, DecisionTree, Learner, params_json
+from churnmill.models.learners import DecisionTree, Learner, params_json
 from churnmill.models.resampling import out_of_fold_margins
 from churnmill.models.search import BUDGET_S
 from churnmill.models.tabular import CANDIDATES, Candidate, search_table

@@ -27,19 +27,19 @@ def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shapley_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Staging model's margin for each customer, attributed exactly, with all customers as background."""
-    features = spread(inputs.features(spark, data_dir))
+    features = inputs.features(spark, data_dir)
     names = model_inputs(features)
     phi = exact_shapley(ModelRegistry(spark, data_dir).load(MODEL_NAME, STAGING), features, names)
-    return summaries.stack_attributions(features, phi, names, KEY)
+    return summaries.stack_attributions(spread(features), phi, names, KEY)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of both models, ranked by mean absolute attribution, with each effect's direction."""
-    features = spread(inputs.features(spark, data_dir))
+    features = inputs.features(spark, data_dir)
     names = model_inputs(features)
     models = ModelRegistry(spark, data_dir).by_stage(MODEL_NAME, STAGING, PRODUCTION)
     attributions = {stage: exact_shapley(model, features, names) for stage, model in models.items()}
-    return summaries.rank_features(features, attributions, names, "stage")
+    return summaries.rank_features(spread(features), attributions, names, "stage")
 
 
 def reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1,3 @@
-SELECT * FROM bronze_customers
-WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(seniorcitizen + tenure + monthlycharges + totalcharges)
+SELECT *
+FROM (SELECT * FROM bronze_customers WHERE COLUMNS(*) IS NOT NULL)
+WHERE NOT (isnan(seniorcitizen) OR isnan(tenure) OR isnan(monthlycharges) OR isnan(totalcharges))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnmill.models import diagnostics
-from churnmill.models.learners import BoostedTrees, DecisionTree, Logistic
+from churnmill.models.boosting import BoostedTrees
+from churnmill.models.learners import DecisionTree, Logistic
 from churnmill.models.resampling import monthly_backtest
 from churnmill.models.tabular import CANDIDATES, PREDICTED
 from churnmill.operators import trials

@@ -19,5 +19,10 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     """Start or join a session: on ``local_cores`` threads if given, else wherever ``spark-submit`` points."""
     local = {}
     if local_cores:
-        local = {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
+        local = {
+            "spark.master": f"local[{local_cores}]",
+            "spark.sql.shuffle.partitions": str(local_cores),
+            # Over TCP, every Python task waits 40 ms for a delayed acknowledgement.
+            "spark.python.unix.domain.socket.enabled": "true",
+        }
     return SparkSession.builder.appName("churnmill").config(map=SETTINGS | local | dict(settings or {})).getOrCreate()

@@ -1,6 +1,7 @@
 """Small files and folder listings on whichever file system a path names."""
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file that is named as ``DataFrame.inputFiles`` names it."""
+    system, target = locate(spark, unquote(uri))
+    return system.getFileStatus(target).getLen()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
     system, target = locate(spark, pattern)

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from churnmill.sources import files
 from churnmill.sources.catalog import create_database, register_table
@@ -27,6 +27,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """The same rows, stored in the shared folder: their lineage ends there, and no lost executor takes them."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 class Scratch:
     """A new folder, and on demand a new database, that no other run uses."""
 

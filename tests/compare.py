@@ -14,7 +14,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             pattern = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{pattern}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
