@@ -17,7 +17,7 @@ from churnmill.operators.frames import parallelism
 from churnmill.operators.matrices import to_matrix
 from churnmill.operators.sampling import draw
 
-BLOCK_ROWS = 5_000
+BLOCK_ROWS = 16_000
 
 
 def permutation_importance(

@@ -2,10 +2,12 @@
 
 A walk starts from a background row and takes over the explained row's features one by one; each feature is
 credited with the change that it causes (Strumbelj and Kononenko, 2014). Every background row is walked equally
-often, so a row's values add up exactly to its prediction minus the background's mean. Each order is also
-walked in reverse, which cancels much of the noise. The mixed rows exist only inside a task's batch.
+often, so a row's values add up exactly to its prediction minus the background's mean. The mixed rows exist
+only inside a task's batch.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,34 +21,37 @@ BACKGROUND_SIZE = 100
 BACKGROUND_SEED = 42
 MAX_BACKGROUND = 10_000
 
-# The predictor is called on about this many mixed rows at a time, which fit the processor's cache.
-MIXED_ROWS = 2_048
+# The predictor is called on up to this many mixed rows at a time, which fit the processor's cache.
+MIXED_ROWS = 5_000
+# For up to this many explained rows, the calls would outweigh the work, so each row's steps go in one call.
+FEW_ROWS = 16
 
 
-def sampled_shapley(predictor: Predictor, background: DataFrame, orders_per_row: int = 1, seed: int = 0) -> Column:
+def sampled_shapley(predictor: Predictor, background: DataFrame, walks: int = 100, seed: int = 0) -> Column:
     """An array of a row's estimated Shapley values, in the order of the predictor's signature.
 
-    The error shrinks with the square root of ``orders_per_row``, the orders drawn for each background row.
+    The error shrinks with the square root of ``walks``, which is rounded up to a multiple of the background's size.
     """
     vector = F.expr(double_array(predictor.signature))
     fetched = collect_bounded(background.select(vector), MAX_BACKGROUND, "background rows")
     # Sorted, the rows meet the same orders however they arrive.
-    starts = np.array(sorted((row[0] for row in fetched), key=repr), dtype=float).repeat(orders_per_row, axis=0)
-    orders = np.random.default_rng(seed).random((len(starts), len(predictor.signature))).argsort(axis=1)
-    walks = [*zip(starts, orders, strict=True), *zip(starts, orders[:, ::-1], strict=True)]
+    starts = np.array(sorted((row[0] for row in fetched), key=repr), dtype=float)
+    starts = starts.repeat(math.ceil(walks / max(len(starts), 1)), axis=0)
+    orders = np.random.default_rng(seed).random(starts.shape).argsort(axis=-1)
 
     def attribute(batch: np.ndarray) -> np.ndarray:
-        chunks = np.array_split(batch, -(-len(batch) // MIXED_ROWS))
-        return np.concatenate([_mean_credit(predictor, np.asfortranarray(chunk), walks) for chunk in chunks])
+        if len(batch) <= FEW_ROWS:
+            return np.stack([_credit_one(predictor, row, starts, orders) for row in batch])
+        chunks = map(np.asfortranarray, np.array_split(batch, math.ceil(len(batch) / MIXED_ROWS)))
+        return np.concatenate([_credit_many(predictor, chunk, starts, orders) for chunk in chunks])
 
     return map_matrix(attribute, vector)
 
 
-def _mean_credit(predictor: Predictor, explained: np.ndarray, walks: list) -> np.ndarray:
-    if explained.size * len(walks) <= 16 * MIXED_ROWS:
-        return np.stack([_credit_of_one(predictor, row, walks) for row in explained])
+def _credit_many(predictor: Predictor, explained: np.ndarray, starts: np.ndarray, orders: np.ndarray) -> np.ndarray:
+    """All rows take each step together, which changes one column of the mixed rows."""
     credit, mixed = np.zeros_like(explained), np.empty_like(explained)
-    for start, order in walks:
+    for start, order in zip(starts, orders, strict=True):
         mixed[:] = start
         before = np.array(predictor.predict(mixed), dtype=float)
         for feature in order:
@@ -54,14 +59,13 @@ def _mean_credit(predictor: Predictor, explained: np.ndarray, walks: list) -> np
             after = np.array(predictor.predict(mixed), dtype=float)
             credit[:, feature] += after - before
             before = after
-    return credit / len(walks)
+    return credit / len(starts)
 
 
-def _credit_of_one(predictor: Predictor, row: np.ndarray, walks: list) -> np.ndarray:
-    """The same for a lone row, with all steps of all walks in one call, as calls would outweigh the work."""
-    starts, orders = map(np.array, zip(*walks, strict=True))
+def _credit_one(predictor: Predictor, row: np.ndarray, starts: np.ndarray, orders: np.ndarray) -> np.ndarray:
+    """One row takes all steps of all walks at once."""
     turns = orders.argsort(axis=1)
     taken_over = turns[:, None, :] < np.arange(len(row) + 1)[None, :, None]
     mixed = np.where(taken_over, row, starts[:, None, :]).reshape(-1, len(row))
-    answers = np.array(predictor.predict(mixed), dtype=float).reshape(len(walks), -1)
+    answers = np.array(predictor.predict(mixed), dtype=float).reshape(len(starts), -1)
     return np.take_along_axis(np.diff(answers), turns, axis=1).mean(axis=0)

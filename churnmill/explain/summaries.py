@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnmill.functions.sql_text import array, double_array, literal, quote
 from churnmill.models.classifier import Classifier
-from churnmill.operators.frames import with_expressions
+from churnmill.operators.frames import elements, with_expressions
 from churnmill.operators.moments import fetch_moments
 
 # Smaller amounts are rounding noise.
@@ -17,7 +17,7 @@ NEGLIGIBLE_CONTRIBUTION = 1e-9
 
 def stack_attributions(rows: DataFrame, phi: Column, features: Sequence[str], *keep: str | Column) -> DataFrame:
     """One row per input row and ``feature``, with that feature's element of the array ``phi``."""
-    stacked = rows.select(*keep, phi.alias("_all")).select("*", F.posexplode("_all").alias("feature", "phi"))
+    stacked = rows.select(*keep, phi.alias("_all")).select("*", elements("_all", "feature", "phi"))
     return stacked.drop("_all").withColumn("feature", F.expr(f"{array(map(literal, features))}[feature]"))
 
 
@@ -30,7 +30,7 @@ def rank_features(rows: DataFrame, attributions: Mapping[str, Column], features:
     width = len(features)
     stacked = rows.select(F.expr(double_array(features)).alias("inputs"), F.concat(*attributions.values()).alias("all"))
     statistics = (
-        stacked.selectExpr("inputs", "posexplode(all) AS (position, phi)")
+        stacked.select("inputs", elements("all", "position", "phi"))
         .withColumn("value", F.expr(f"inputs[position % {width}]"))
         .groupBy("position")
         .agg(

@@ -130,6 +130,6 @@ class BatchModel:
         return functools.reduce(lambda _, later: later, self.staged_margins(batch))
 
     def classes(self, batch: np.ndarray) -> np.ndarray:
-        """1.0 where the margin is above 0, else 0.0."""
+        """1.0 where the margin is above 0, NaN where it is NaN, else 0.0."""
         margins = self.margins(batch)
-        return np.where(np.isnan(margins), np.nan, margins > 0)
+        return (margins > 0) + (margins - margins)

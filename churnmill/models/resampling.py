@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnmill.functions.labels import class_of, is_correct, probability_of
+from churnmill.functions.labels import is_correct
 from churnmill.functions.months import month_name, month_number
 from churnmill.functions.sql_text import array, double_array
 from churnmill.models.classifier import BatchModel, Classifier
@@ -18,7 +18,9 @@ from churnmill.operators.curves import roc_auc
 from churnmill.operators.frames import collect_bounded
 from churnmill.operators.matrices import map_matrix
 from churnmill.operators.ordered import least_after
-from churnmill.schema import KEY, LABEL, PREDICTION, PROBABILITY, UPDATE_ORDER
+from churnmill.operators.scoring import with_scores
+from churnmill.schema import KEY, LABEL, UPDATE_ORDER
+from churnmill.sources.scratch import checkpoint
 
 
 def own_model_margin(models: Mapping[int, Classifier], chooser: str) -> Column:
@@ -76,10 +78,9 @@ def monthly_backtest(records: DataFrame, inputs: Sequence[str], logistic: Logist
         usable = [data for data in sets if data.has_both_classes]
         models = {data.number: model for data, model in zip(usable, fit_logistic(usable, logistic.penalty), strict=True)}
 
-    margin = own_model_margin(models, "month")
-    tested = dated.where(F.col("month").isin(list(models))).select(
-        "month", LABEL, probability_of(margin).alias(PROBABILITY), class_of(margin).alias(PREDICTION)
-    )
+    in_test = dated.where(F.col("month").isin(list(models)))
+    margins = checkpoint(in_test.select("month", LABEL, own_model_margin(models, "month").alias("margin")))
+    tested = with_scores(margins, "margin")
     accuracy = tested.groupBy("month").agg(F.avg(is_correct()).alias("accuracy"))
     train_rows = F.create_map(*(F.lit(value) for data in usable for value in (data.number, data.n_rows)))
     return (

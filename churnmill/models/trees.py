@@ -69,9 +69,10 @@ def leaf_values(tree: Tree, goes_right: Comparison) -> np.ndarray:
     def reached(node: Tree) -> np.ndarray:
         if not isinstance(node, Split):
             leaves.append(node)
-            return np.min_scalar_type(len(leaves) - 1).type(len(leaves) - 1)
-        left, right = reached(node.left), reached(node.right)
-        return left + goes_right(node.feature, node.threshold) * (right - left)
+            return (np.uint8 if len(leaves) <= 256 else np.uint32)(len(leaves) - 1)
+        feature, threshold, left, right = node
+        left = reached(left)
+        return left + goes_right(feature, threshold) * (reached(right) - left)
 
     numbers = reached(tree)
-    return np.array(leaves).take(numbers)
+    return np.array(leaves).take(numbers, mode="wrap")

@@ -1,14 +1,15 @@
 """Signs that the data or the scores have moved away from what a model was trained on."""
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.functions.months import month_name, month_number
-from churnmill.functions.sql_text import array, double_array, literal, quote
+from churnmill.functions.sql_text import array, double_array, literal, number, quote
 from churnmill.operators.encoding import FeatureEncoder, FeatureSpec
+from churnmill.operators.frames import elements
+from churnmill.operators.keys import once_each
 from churnmill.operators.ordered import running_totals
 from churnmill.schema import KEY, PROBABILITY
 
@@ -38,39 +39,54 @@ def population_stability(updates: DataFrame, baseline: DataFrame, encoder: Featu
     """
     sources = encoder.by_source()
     edges = exact_quantile_edges(baseline, encoder.numbers)
-    bins = array(_bin_sql(specs, edges) for specs in sources.values())
     width = 1 + max(QUANTILE_BINS, *map(len, sources.values()))
 
-    def shares(binned: DataFrame, *keys: str) -> DataFrame:
-        in_bins = array(f"greatest(sum(IF(bin = {b}, n, 0)) / sum(n), {literal(SMALLEST_SHARE)})" for b in range(width))
-        counts = binned.selectExpr(*keys, "posexplode(bins) AS (position, bin)").groupBy(*keys, "position", "bin")
-        return (
-            counts.agg(F.count("*").alias("n"))
-            .groupBy(*keys, "position")
-            .agg(F.sum("n").alias("n_updates"), F.expr(in_bins).alias("shares"))
-        )
+    baseline_bins = baseline.selectExpr(f"{array(_encoded_bin(specs, edges) for specs in sources.values())} AS bins")
+    found = {row.position: row.shares for row in _bin_shares(baseline_bins, width).collect()}
+    expected = array(array(map(literal, found.get(place, [SMALLEST_SHARE] * width))) for place in range(len(sources)))
 
-    expected = defaultdict(lambda: [SMALLEST_SHARE] * width)
-    expected |= {row.position: row.shares for row in shares(baseline.selectExpr(f"{bins} AS bins")).collect()}
-    expected_sql = array(array(map(literal, expected[position])) for position in range(len(sources)))
-    monthly = encoder.transform(updates).select("update_id", month_number("updated_at").alias("month"), F.expr(bins).alias("bins"))
-    return shares(monthly.distinct(), "month").select(
+    bins = F.expr(array(_raw_bin(specs, edges) for specs in sources.values()))
+    monthly = once_each(updates, "update_id", month_number("updated_at").alias("month"), bins.alias("bins"))
+    terms = f"zip_with(shares, {expected}[position], (a, b) -> (a - b) * ln(a / b))"
+    return _bin_shares(monthly, width, "month").select(
         month_name("month"),
         F.expr(f"{array(map(literal, sources))}[position] AS source_column"),
-        "n_updates",
-        F.expr(f"reduce(zip_with(shares, {expected_sql}[position], (a, b) -> (a - b) * ln(a / b)), 0D, (x, y) -> x + y) AS psi"),
+        F.col("n_rows").alias("n_updates"),
+        F.expr(f"reduce({terms}, 0D, (total, term) -> total + term) AS psi"),
+    )
+
+
+def _bin_shares(binned: DataFrame, width: int, *keys: str) -> DataFrame:
+    """Per group and ``position`` in the array ``bins``, the share of rows in each bin."""
+    shares = array(f"greatest(sum(IF(bin = {b}, n, 0)) / sum(n), {literal(SMALLEST_SHARE)})" for b in range(width))
+    return (
+        binned.select(*keys, elements("bins", "position", "bin"))
+        .groupBy(*keys, "position", "bin")
+        .agg(F.count("*").alias("n"))
+        .groupBy(*keys, "position")
+        .agg(F.sum("n").alias("n_rows"), F.expr(shares).alias("shares"))
     )
 
 
-def _bin_sql(specs: Sequence[FeatureSpec], edges: Mapping[str, list[float]]) -> str:
-    """The bin of an encoded row for one raw column: from 1, or 0 for a missing or unknown value."""
-    if specs[0].categories:
-        is_set = [f"int({quote(spec.feature)} = 1)" for spec in specs]
-        place = " + ".join(f"{number} * {flag}" for number, flag in enumerate(is_set, 1))
-        return f"IF({' + '.join(is_set)} = 1, {place}, 0)"
-    value = quote(specs[0].feature)
-    above = "".join(f" + int({value} > {literal(edge)})" for edge in edges[specs[0].feature])
-    return f"IF({value} IS NULL OR isnan({value}), 0, 1{above})"
+def _raw_bin(specs: Sequence[FeatureSpec], edges: Mapping[str, list[float]]) -> str:
+    """A raw record's bin for one column: from 1, or 0 for a missing or unknown value."""
+    if not specs[0].categories:
+        return _number_bin(specs[0].source_column, edges[specs[0].feature])
+    return f"CASE {' '.join(f'WHEN {spec.matches} THEN {place}' for place, spec in enumerate(specs, 1))} ELSE 0 END"
+
+
+def _encoded_bin(specs: Sequence[FeatureSpec], edges: Mapping[str, list[float]]) -> str:
+    """The same bin for a row of features. Read as bits, a column's indicators must give a power of two."""
+    if not specs[0].categories:
+        return _number_bin(specs[0].feature, edges[specs[0].feature])
+    powers = [literal(2.0**place) for place in range(len(specs))]
+    bits = " + ".join(f"{power} * {quote(spec.feature)}" for power, spec in zip(powers, specs, strict=True))
+    return f"int(array_position({array(powers)}, {bits}))"
+
+
+def _number_bin(name: str, edges: Sequence[float]) -> str:
+    cases = "".join(f" WHEN {quote(name)} <= {literal(edge)} THEN {place}" for place, edge in enumerate(edges, 1))
+    return f"CASE WHEN {number(name)} IS NULL THEN 0{cases} ELSE {len(edges) + 1} END"
 
 
 def score_shift(scored: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

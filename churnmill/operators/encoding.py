@@ -18,6 +18,8 @@ from churnmill.schema import KEY, LABEL, RAW_LABEL, UPDATE_ORDER
 # Each feature is a column of its own. Texts with more values belong in a ``Vocabulary`` or in hash buckets.
 MAX_FEATURES = 10_000
 
+SPEC_SCHEMA = "feature string, feature_no bigint, feature_kind string, source_column string, category string"
+
 
 class FeatureSpec(NamedTuple):
     """How a feature comes from a raw column: 1 for any of ``categories``, or a copy if there are none."""

@@ -4,7 +4,8 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
@@ -78,6 +79,14 @@ def other_columns(rows: DataFrame, *names: str) -> list[str]:
     return [name for name in rows.columns if name not in excluded]
 
 
+def elements(array: str, position: str, value: str) -> Column:
+    """A generator of one row per element of a computed array that is never null or empty.
+
+    For a plain ``posexplode`` Spark would add a filter on the array's size, and compute the array again for it.
+    """
+    return F.posexplode_outer(array).alias(position, value)
+
+
 def with_expressions(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """``withColumns`` for SQL text: replace columns in place and add the new ones, in one projection."""
     projection = {name.lower(): quote(name) for name in rows.columns}

@@ -1,11 +1,11 @@
 """Keys: finding repeated ones, and reducing a key's rows to one.
 
-Everything here aggregates before it shuffles, so a key with a great many rows costs one row per task.
+Everything here reduces before it shuffles, so a key with a great many rows costs one row per task.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnmill.functions.sql_text import quote, quote_all
@@ -17,6 +17,15 @@ def once_each(rows: DataFrame, identifier: str, *columns: str | Column) -> DataF
     return rows.select(identifier, *columns).distinct()
 
 
+def drop_copies(rows: DataFrame, *identifier: str) -> DataFrame:
+    """``once_each`` for wide rows, which are sorted by their identifier and not hashed whole.
+
+    For a filter on ``row_number``, Spark drops a task's surplus copies before the shuffle.
+    """
+    copy_no = F.row_number().over(Window.partitionBy(*identifier).orderBy(*identifier))
+    return rows.withColumn("_copy", copy_no).where("_copy = 1").drop("_copy")
+
+
 def _any_null(keys: Sequence[str]) -> str:
     return "(" + " OR ".join(f"{quote(key)} IS NULL" for key in keys) + ")"
 

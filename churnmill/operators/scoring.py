@@ -23,23 +23,25 @@ def margins(models: Sequence[Classifier]) -> Column:
     if sum(model.size for model in models) <= MAX_SQL_SIZE:
         return F.expr(array(model.margin_sql() for model in models)).cast("array<double>")
     inputs = sorted({name for model in models for name in model.inputs})
+    batch_models = [BatchModel(model, inputs) for model in models]
 
     def evaluate(batch: np.ndarray) -> np.ndarray:
         by_column = np.asfortranarray(batch)
-        return np.column_stack([BatchModel(model, inputs).margins(by_column) for model in models])
+        return np.column_stack([model.margins(by_column) for model in batch_models])
 
     return map_matrix(evaluate, F.expr(double_array(inputs)))
 
 
-def _from_margin(rows: DataFrame) -> DataFrame:
-    margin = F.col("_margin")
-    return rows.withColumns({PROBABILITY: probability_of(margin), PREDICTION: class_of(margin)}).drop("_margin")
+def with_scores(rows: DataFrame, margin: str) -> DataFrame:
+    """Replace a column of margins by ``probability`` and ``predictions``."""
+    scores = {PROBABILITY: probability_of(F.col(margin)), PREDICTION: class_of(F.col(margin))}
+    return rows.withColumns(scores).drop(margin)
 
 
 def score(rows: DataFrame, model: Classifier) -> DataFrame:
     """Add ``probability`` and ``predictions``. Inputs are found by name; no label is needed."""
     fields(rows, model.inputs)
-    return _from_margin(rows.withColumn("_margin", margins([model])[0]))
+    return with_scores(rows.withColumn("_margin", margins([model])[0]), "_margin")
 
 
 def score_with_each(rows: DataFrame, models: dict[int, Classifier]) -> DataFrame:
@@ -47,7 +49,7 @@ def score_with_each(rows: DataFrame, models: dict[int, Classifier]) -> DataFrame
     fields(rows, {name for model in models.values() for name in model.inputs})
     model_id = F.expr(f"bigint({array(map(str, models))}[_place])")
     stacked = rows.select("*", F.posexplode(margins(list(models.values()))).alias("_place", "_margin"))
-    return _from_margin(stacked.withColumn("model_id", model_id).drop("_place"))
+    return with_scores(stacked.withColumn("model_id", model_id).drop("_place"), "_margin")
 
 
 def apply_predictor(rows: DataFrame, predictor: Predictor, output: str = PREDICTION) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from churnmill.explain.sampled import BACKGROUND_SEED, BACKGROUND_SIZE, sampled_shapley
 from churnmill.explain.summaries import stack_attributions
-from churnmill.functions.labels import class_of, is_correct, probability_of
+from churnmill.functions.labels import class_of, is_correct
 from churnmill.models.boosting import BoostedTrees
 from churnmill.models.classifier import Classifier
 from churnmill.models.learners import DecisionTree, Learner, params_json
@@ -20,7 +20,7 @@ from churnmill.operators.encoding import model_inputs
 from churnmill.operators.evaluation import classification_metrics
 from churnmill.operators.frames import spread
 from churnmill.operators.sampling import SPLIT, TEST, TRAIN, VALIDATION, part, random_split, sample_rows, stratified_split, with_folds
-from churnmill.operators.scoring import score
+from churnmill.operators.scoring import score, with_scores
 from churnmill.plans.runs import Run
 from churnmill.schema import KEY, LABEL, PREDICTION, PROBABILITY
 from churnmill.sources.catalog import quote_table
@@ -70,8 +70,7 @@ def cross_validate(features: DataFrame, run_dir: str, folds: int = 5) -> DataFra
     margins = run.record("margins", margins.select(KEY, "fold", LABEL, *(f"{family}_margin" for family in families)))
 
     stacked = margins.unpivot(["fold", LABEL], [F.col(f"{family}_margin").alias(family) for family in families], "model_family", "margin")
-    scored = stacked.withColumns({PROBABILITY: probability_of(F.col("margin")), PREDICTION: class_of(F.col("margin"))})
-    run.record("metrics", classification_metrics(scored, ["model_family", "fold"]))
+    run.record("metrics", classification_metrics(with_scores(stacked, "margin"), ["model_family", "fold"]))
     return margins.select(KEY, "fold", LABEL, *(class_of(F.col(f"{family}_margin")).alias(f"{family}_prediction") for family in families))
 
 
@@ -89,9 +88,9 @@ def search_raw_table(
     and the class ``predicted`` by the reloaded winner, and the winner's family.
     """
     run = Run(rows.sparkSession, run_dir)
-    distinct = run.record("data", rows.dropna(subset=[target]).distinct())
-    # A raw table has no key to rely on, so the whole row stands in for one.
-    split = stratified_split(distinct, F.to_json(F.struct("*")), target, per_class=True)
+    # A raw table has no key to rely on, so a hash of the whole row stands in for one.
+    distinct = rows.dropna(subset=[target]).distinct().withColumn("row_hash", F.xxhash64(F.to_json(F.struct("*"))))
+    split = stratified_split(run.record("data", distinct), "row_hash", target, per_class=True).drop("row_hash")
     result = search_table(part(split, TRAIN), part(split, VALIDATION), inputs, target, candidates, budget_s)
     run.record("trials", result.trials)
     result.model.write().overwrite().save(run.model_path)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from churnmill.functions.months import year_month
 from churnmill.operators.encoding import FeatureEncoder
 from churnmill.operators.history import revenue_at_risk
+from churnmill.operators.keys import drop_copies
 from churnmill.sources.catalog import overwrite_folder
 
 DASHBOARD_SEGMENTS = ("contract", "internetservice")
@@ -13,7 +14,7 @@ DASHBOARD_SEGMENTS = ("contract", "internetservice")
 
 def deduplicate_log(log: DataFrame, output_dir: str) -> DataFrame:
     """Write the log with each prediction once, and report per model and month what that removed."""
-    overwrite_folder(log.dropDuplicates(["prediction_id"]), output_dir)
+    overwrite_folder(drop_copies(log, "prediction_id"), output_dir)
     copies = log.groupBy("prediction_id", "model_id", "scored_at").agg(F.count("*").alias("copies"))
     return copies.groupBy("model_id", year_month("scored_at")).agg(
         F.expr("sum(copies) AS rows_before"), F.expr("count(*) AS rows_after"), F.expr("count_if(copies > 1) AS repeated_ids")

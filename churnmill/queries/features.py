@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from churnmill.explain.sampled import BACKGROUND_SEED, BACKGROUND_SIZE
 from churnmill.operators import assembly, encoding, sampling
 from churnmill.operators.imputation import Filler, MeanImputer, ModeImputer
-from churnmill.operators.keys import once_each
 from churnmill.operators.scaling import Standardizer
 from churnmill.operators.vocabulary import encode_sparse, learn_vocabulary
 from churnmill.plans.featurization import at_a_glance, build_feature_table, compute_features, refresh_feature_table
@@ -53,20 +52,20 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later records encoded against the saved vocabulary of the bronze table."""
     vocabulary = learn_vocabulary(inputs.bronze(spark, data_dir), CATEGORY_COLUMNS)
     saved = overwrite_folder(vocabulary, Scratch(spark).path("vocabulary"))
-    return encode_sparse(once_each(inputs.updates(spark, data_dir), "update_id", *CATEGORY_COLUMNS), saved, CATEGORY_COLUMNS)
+    return encode_sparse(inputs.distinct_updates(spark, data_dir).select("update_id", *CATEGORY_COLUMNS), saved, CATEGORY_COLUMNS)
 
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later records' numbers, with gaps filled by the saved means of the bronze table."""
     filler = MeanImputer(NUMBER_COLUMNS).fit(inputs.bronze(spark, data_dir))
     filler.save(Scratch(spark).path("means"))
-    return filler.fill(once_each(inputs.updates(spark, data_dir), "update_id", *NUMBER_COLUMNS), count_as="n_filled")
+    return filler.fill(inputs.distinct_updates(spark, data_dir).select("update_id", *NUMBER_COLUMNS), count_as="n_filled")
 
 
 def impute_constant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later records' texts, with the empty text in place of nulls."""
     texts = [KEY, *CATEGORY_COLUMNS]
-    return Filler.constant(texts).fill(once_each(inputs.updates(spark, data_dir), "update_id", *texts), count_as="n_filled")
+    return Filler.constant(texts).fill(inputs.distinct_updates(spark, data_dir).select("update_id", *texts), count_as="n_filled")
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +76,7 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hash bucket of each record's customer id."""
-    ids = once_each(inputs.updates(spark, data_dir), "update_id", KEY)
+    ids = inputs.distinct_updates(spark, data_dir).select("update_id", KEY)
     entry = assembly.last_entry("buckets")
     return assembly.apply_stages(ids, assembly.hashing_stages(KEY, "buckets")).select(
         "update_id", F.col(KEY).alias("token"), entry["position"].alias("bucket"), entry["value"].alias("hash_value")
@@ -87,7 +86,7 @@ def feature_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's sparse input vector: the mean-filled features, then the buckets of its customer id."""
     encoder, filler = inputs.frozen_preprocessing(spark, data_dir)
-    records = once_each(inputs.updates(spark, data_dir), "update_id", KEY, *encoder.by_source())
+    records = inputs.distinct_updates(spark, data_dir).select("update_id", KEY, *encoder.by_source())
     vectors = assembly.apply_stages(records, [encoder, filler, *assembly.assembly_stages(encoder.features, [KEY])])
     entry = assembly.last_entry("features")
     return assembly.with_leading_values(vectors, "features", len(encoder.features), "feature_values").select(

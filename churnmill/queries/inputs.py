@@ -2,9 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from churnmill.operators.encoding import FeatureEncoder
+from churnmill.operators.encoding import SPEC_SCHEMA, FeatureEncoder
 from churnmill.operators.imputation import Filler, MeanImputer
-from churnmill.operators.keys import once_each
+from churnmill.operators.keys import drop_copies, once_each
 from churnmill.schema import LABEL, PREDICTION, PROBABILITY
 from churnmill.sources.dataset import read_table, table_path
 from churnmill.sources.scratch import Scratch
@@ -27,6 +27,11 @@ def updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "customer_updates")
 
 
+def distinct_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same feed with each record once."""
+    return drop_copies(updates(spark, data_dir), "update_id")
+
+
 def log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction log, with the rows that reruns repeated."""
     return read_table(spark, data_dir, "prediction_log")
@@ -39,7 +44,7 @@ def named_features(scratch: Scratch, data_dir: str) -> str:
 
 def frozen_encoder(spark: SparkSession, data_dir: str) -> FeatureEncoder:
     """The encoding that the registered models were trained with."""
-    return FeatureEncoder.from_table(read_table(spark, data_dir, "feature_specs"))
+    return FeatureEncoder.from_table(spark.read.schema(SPEC_SCHEMA).parquet(table_path(data_dir, "feature_specs")))
 
 
 def frozen_preprocessing(spark: SparkSession, data_dir: str) -> tuple[FeatureEncoder, Filler]:

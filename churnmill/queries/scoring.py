@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnmill.functions.labels import is_correct
 from churnmill.operators import slices
 from churnmill.operators.encoding import model_inputs
+from churnmill.operators.keys import drop_copies
 from churnmill.operators.scoring import apply_predictor, largest_expected_losses, score
 from churnmill.plans import inference
 from churnmill.queries import inputs
@@ -26,7 +27,7 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ModelRegistry(spark, data_dir).load(MODEL_NAME, PRODUCTION)
     scored = inference.score_records(inputs.updates(spark, data_dir), *inputs.frozen_preprocessing(spark, data_dir), model)
     # Scoring the few repeats too is cheaper than shuffling whole records to drop them first.
-    return scored.select("update_id", KEY, "n_filled", PROBABILITY, PREDICTION).dropDuplicates(["update_id"])
+    return drop_copies(scored.select("update_id", KEY, "n_filled", PROBABILITY, PREDICTION), "update_id")
 
 
 def score_udf(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What monthly retraining would have yielded: each month tested on a model of what was known before it."""
     encoder = inputs.frozen_encoder(spark, data_dir)
-    records = encoder.transform(complete_records(inputs.updates(spark, data_dir)).distinct())
+    records = encoder.transform(complete_records(inputs.distinct_updates(spark, data_dir)))
     return monthly_backtest(overwrite_folder(records, Scratch(spark).path("records")), encoder.features)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from churnmill.models.classifier import MODEL_FILE, Classifier
 from churnmill.models.trees import Split, Tree
-from churnmill.operators.events import STAGE_CHANGED, STAGE_REQUESTED
+from churnmill.operators.events import STAGE_CHANGED, STAGE_REQUESTED, parse_events
 from churnmill.operators.frames import collect_bounded, small_frame
 from churnmill.sources import files
 from churnmill.sources.dataset import table_path
@@ -168,6 +168,12 @@ class ModelRegistry:
         batches = self._store("events").complete()
         return self._store("events").read(batches) if batches else small_frame(self._spark, [], EVENT_SCHEMA)
 
+    def open_requests(self) -> DataFrame:
+        """Of those notices, the ones about versions that have not reached any stage."""
+        waiting = self.versions_table(version for version in self.versions() if version.stage == UNSTAGED)
+        events = self.events()
+        return parse_events(events, waiting).where("model_id IS NOT NULL").select(*events.columns)
+
     def _history(self, name: str, schema: str) -> DataFrame:
         if self._history_dir is None:
             return small_frame(self._spark, [], schema)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from churnmill.operators.keys import newest_rows
+from churnmill.operators.keys import drop_copies, newest_rows
 from churnmill.sources import files
 from churnmill.sources.folders import NumberedFolders
 
@@ -78,7 +78,7 @@ class ArrivalLog:
         """Append and return the rows of a batch that are new. A replayed batch returns the same rows again."""
         if self._batches.is_complete(batch_id):
             return self._batches.read([batch_id])
-        fresh = batch.dropDuplicates(self._ids)
+        fresh = drop_copies(batch, *self._ids)
         if (earlier := self.before(batch_id)) is not None:
             extent, identity = Extent.of(batch, self._time), F.struct(*self._ids).alias("_id")
             seen = earlier.where(F.col(self._time).between(extent.earliest, extent.latest)).select(identity)

@@ -17,6 +17,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def rows_of(rows: DataFrame) -> list[tuple]:
+    """All rows as sorted tuples."""
+    return sorted(map(tuple, rows.collect()))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both hold the same columns, types and rows, in any row order. Doubles may differ by rounding."""
     left, right = (_in_order(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
