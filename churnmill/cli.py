@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnmill.models.search import BUDGET_S
 from churnmill.plans import inference, ingestion, retraining, validation
+from churnmill.plans.lifecycle import Lifecycle
+from churnmill.queries import inputs
 from churnmill.queries.index import QUERIES
 from churnmill.schema import LABEL, MODEL_NAME
 from churnmill.session import build_session
@@ -14,6 +16,7 @@ from churnmill.sources import files
 from churnmill.sources.catalog import create_database, table_folder
 from churnmill.sources.feature_table import FeatureTable
 from churnmill.sources.registry import ModelRegistry
+from churnmill.streaming.records import ingest_files
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -47,7 +50,8 @@ def _retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Search for a model, register the best and request Staging for it."""
     table, registry = _open(spark, args)
     run_dir = files.join(args.output_dir, "runs", args.run)
-    return retraining.monthly_retrain(spark, table, run_dir, registry, args.target, args.budget_s, args.model_name).trials
+    handover = retraining.monthly_retrain(spark, table, run_dir, registry, args.target, args.budget_s, args.model_name)
+    return handover.trials
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -73,6 +77,23 @@ def _retrain_and_score(spark: SparkSession, args: argparse.Namespace) -> DataFra
     return retraining.retrain_and_score(spark, table, predictions, args.output_dir, args.batch_id, args.budget_s)
 
 
+def _lifecycle(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Refresh, retrain, validate and score for each month of updates that has not been run yet."""
+    registry = ModelRegistry(spark, args.data_dir, files.join(args.output_dir, "registry"))
+    loop = Lifecycle(spark, args.database, args.output_dir, registry, inputs.frozen_encoder(spark, args.data_dir))
+    return loop.catch_up(inputs.features(spark, args.data_dir), inputs.updates(spark, args.data_dir), args.through)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Let a streaming query catch up with the files that have arrived since it last ran."""
+    return QUERIES[args.name](spark, args.data_dir, files.join(args.output_dir, args.name))
+
+
+def _ingest_new(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Append the CSV files that have landed since the last run to a bronze table."""
+    return ingest_files(spark, args.input_dir, files.join(args.output_dir, "landed")).finish()
+
+
 def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[str, ModelRegistry]:
     """The feature table's name and the registry. Without a metastore, the name must be attached anew."""
     create_database(spark, args.database, args.output_dir)
@@ -109,13 +130,24 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     listing = "\n".join(f"  {name:28}{query.__doc__}" for name, query in QUERIES.items())
-    query = command("query", _query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
+    query = command(
+        "query", _query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
+    )
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("data_dir", help="a folder with one <table>.parquet per table")
 
     job("ingest", _ingest).add_argument("input_dir")
+    job("ingest-new", _ingest_new).add_argument("input_dir")
     job("featurize", _featurize).add_argument("input_dir")
 
+    lifecycle = job("lifecycle", _lifecycle)
+    lifecycle.add_argument("data_dir")
+    lifecycle.add_argument("--through", required=True, metavar="YYYY-MM", help="the last month that is over")
+
+    stream = job("stream", _stream)
+    stream.add_argument("name", choices=[name for name in QUERIES if name.startswith("stream_")])
+    stream.add_argument("data_dir")
+
     retrain = model_job("retrain", _retrain)
     retrain.add_argument("run", help="a name for the run, such as the month; the same name resumes it")
     retrain.add_argument("--target", default=LABEL)

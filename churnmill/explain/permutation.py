@@ -4,6 +4,7 @@ Rows are dealt at random into small blocks, and within a block each row borrows
 in random order. The lender is thus a uniform draw from the whole table, and one shuffle serves all groups.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -17,7 +18,9 @@ from churnmill.operators.frames import parallelism
 from churnmill.operators.matrices import to_matrix
 from churnmill.operators.sampling import draw
 
+# Blocks have about this many rows at most; a small table is still dealt into a few, for several cores.
 BLOCK_ROWS = 16_000
+MIN_BLOCKS = 8
 
 
 def permutation_importance(
@@ -34,7 +37,7 @@ def permutation_importance(
     Each row borrows ``repeats`` times, for a standard error of at most about ``0.5 / sqrt(repeats * rows)``.
     """
     n_rows = max(rows.count(), 1)
-    n_blocks = -(-n_rows // BLOCK_ROWS)
+    n_blocks = max(math.ceil(n_rows / BLOCK_ROWS), min(MIN_BLOCKS, n_rows // 100))
     signature = list(predictor.signature)
     places = {group: [signature.index(name) for name in names if name in signature] for group, names in groups.items()}
 
@@ -50,14 +53,15 @@ def permutation_importance(
                 lost[group] += right - np.sum(predictor.predict(mixed) == labels)
         return pa.table({"source_column": list(places), "right": np.full(len(places), right), "lost": lost})
 
-    dealt = rows.select(draw(key, seed).alias("draw"), F.expr(double_array(signature)).alias("inputs"), F.col(label).alias("label"))
+    inputs = F.expr(double_array(signature))
+    dealt = rows.select(draw(key, seed).alias("draw"), inputs.alias("inputs"), F.col(label).alias("label"))
     # A draw from the whole table hits the row itself once in n_rows times, and then changes nothing.
-    other_row = (n_rows - 1) / n_rows
+    drop = F.sum("lost") / (repeats * n_rows) * ((n_rows - 1) / n_rows)
     return (
-        dealt.withColumn("block", F.pmod("draw", F.lit(n_blocks)))
-        .repartition(parallelism(rows.sparkSession), "block")
+        dealt.withColumn("block", F.pmod("draw", F.lit(n_blocks)).cast("int"))
+        .repartitionById(min(n_blocks, parallelism(rows.sparkSession)), "block")
         .groupBy("block")
         .applyInArrow(losses, "source_column string, right bigint, lost double")
         .groupBy("source_column")
-        .agg((F.sum("right") / n_rows).alias("base_accuracy"), (F.sum("lost") * other_row / (repeats * n_rows)).alias("accuracy_drop"))
+        .agg((F.sum("right") / n_rows).alias("base_accuracy"), drop.alias("accuracy_drop"))
     )

@@ -49,7 +49,9 @@ def rank_features(rows: DataFrame, attributions: Mapping[str, Column], features:
     return statistics.withColumn("importance_rank", F.row_number().over(order))
 
 
-def reason_codes(rows: DataFrame, key: str, model: Classifier, groups: Mapping[str, Sequence[str]], count: int = 3) -> DataFrame:
+def reason_codes(
+    rows: DataFrame, key: str, model: Classifier, groups: Mapping[str, Sequence[str]], count: int = 3
+) -> DataFrame:
     """For each row that a linear model flags, the ``count`` groups of features that raise its margin most.
 
     A feature contributes its weight times the distance of its value from the mean of all rows.
@@ -68,7 +70,10 @@ def reason_codes(rows: DataFrame, key: str, model: Classifier, groups: Mapping[s
         return " + ".join(terms) or "0D"
 
     sources = sorted(groups)
-    candidates = array(f"struct(-({contribution(groups[source])}) AS relief, {place} AS source)" for place, source in enumerate(sources))
+    candidates = array(
+        f"struct(-({contribution(groups[source])}) AS relief, {place} AS source)"
+        for place, source in enumerate(sources)
+    )
     return (
         rows.where(f"{model.margin_sql()} > 0")
         .selectExpr(key, f"posexplode_outer(slice(sort_array({candidates}), 1, {count})) AS (position, reason)")

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from churnmill.functions.sql_text import literal, number, quote
-from churnmill.models.trees import Comparison, Tree, leaf_values, nodes, splits, tree_from_lists, tree_sql
+from churnmill.models.trees import Comparison, Tree, leaf_values, splits, tree_from_lists, tree_sql
 from churnmill.operators.scaling import Scale, scale_batch
 from churnmill.sources import files
 
@@ -45,11 +45,6 @@ class Classifier:
         """The features that the model actually reads, sorted."""
         return sorted({*self.weights, *(split.feature for tree in self.trees for split in splits(tree))})
 
-    @functools.cached_property
-    def size(self) -> int:
-        """How many weights and tree nodes the model has."""
-        return len(self.weights) + sum(1 for tree in self.trees for _ in nodes(tree))
-
     def prepared_sql(self, name: str) -> str:
         """SQL for an input after filling and scaling."""
         value = f"coalesce({number(name)}, {literal(self.fill_values[name])})" if self.fill_values else quote(name)
@@ -91,7 +86,7 @@ class BatchModel:
     def __init__(self, model: Classifier, columns: Sequence[str]):
         self._trees = model.trees
         self._place = {name: place for place, name in enumerate(model.inputs)}
-        self._selection = slice(None) if list(columns) == model.inputs else [columns.index(name) for name in model.inputs]
+        self._selection = slice(None) if list(columns) == model.inputs else list(map(columns.index, model.inputs))
         self._fill_values = [model.fill_values[name] for name in model.inputs if model.fill_values]
         self._scales = [model.scales[name] for name in model.inputs if model.scales]
         self._intercept = model.intercept

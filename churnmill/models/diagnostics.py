@@ -15,6 +15,10 @@ from churnmill.operators.matrices import fetch_sum, to_matrix
 from churnmill.operators.sampling import SPLIT, TRAIN
 from churnmill.schema import LABEL, PREDICTION
 
+CURVE_SCHEMA = (
+    "round_no int, train_rows bigint, val_rows bigint, train_log_loss double, val_log_loss double, is_best boolean"
+)
+
 
 def coefficients(spark: SparkSession, model: Classifier) -> DataFrame:
     """A linear model's weight on each scaled feature, with the scaling, and a row for the intercept."""
@@ -51,7 +55,9 @@ def loss_curve(rows: DataFrame, model: Classifier, label: str = LABEL) -> DataFr
         return np.stack([parts.sum(axis=1), *(parts @ np.logaddexp(0.0, -signs * margins) for margins in stages)])
 
     examples = rows.selectExpr(
-        f"{double_array(model.inputs)} AS inputs", f"2D * {quote(label)} - 1 AS sign", f"double({SPLIT} = '{TRAIN}') AS trained"
+        f"{double_array(model.inputs)} AS inputs",
+        f"2D * {quote(label)} - 1 AS sign",
+        f"double({SPLIT} = '{TRAIN}') AS trained",
     )
     (train_rows, val_rows), *sums = fetch_sum(examples, partial, (n_trees + 1, 2)).tolist()
     best = min(range(n_trees), key=lambda place: sums[place][1])
@@ -59,5 +65,4 @@ def loss_curve(rows: DataFrame, model: Classifier, label: str = LABEL) -> DataFr
         (place + 1, int(train_rows), int(val_rows), train_sum / train_rows, val_sum / val_rows, place == best)
         for place, (train_sum, val_sum) in enumerate(sums)
     ]
-    schema = "round_no int, train_rows bigint, val_rows bigint, train_log_loss double, val_log_loss double, is_best boolean"
-    return small_frame(rows.sparkSession, records, schema)
+    return small_frame(rows.sparkSession, records, CURVE_SCHEMA)

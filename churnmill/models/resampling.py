@@ -17,7 +17,7 @@ from churnmill.models.training_set import MAX_SETS, training_sets
 from churnmill.operators.curves import roc_auc
 from churnmill.operators.frames import collect_bounded
 from churnmill.operators.matrices import map_matrix
-from churnmill.operators.ordered import least_after
+from churnmill.operators.ordered import OrderedGroups
 from churnmill.operators.scoring import with_scores
 from churnmill.schema import KEY, LABEL, UPDATE_ORDER
 from churnmill.sources.scratch import checkpoint
@@ -46,7 +46,7 @@ def out_of_fold_margins(
     logistic: Logistic = Logistic(),
     label: str = LABEL,
 ) -> DataFrame:
-    """Add ``tree_margin`` and ``logistic_margin`` from models fitted on all folds but the row's own."""
+    """Add ``tree`` and ``logistic``: the margins of models fitted on all folds but the row's own."""
     other_folds = F.expr(f"array_remove(sequence(0, {folds - 1}), fold)")
     with training_sets(folded, inputs, label, other_folds) as sets:
         fits = [lambda: fit_logistic(sets, logistic.penalty), *(lambda data=data: tree.fit(data) for data in sets)]
@@ -55,7 +55,7 @@ def out_of_fold_margins(
     def margin(models: Sequence[Classifier]) -> Column:
         return own_model_margin({data.number: model for data, model in zip(sets, models, strict=True)}, "fold")
 
-    return folded.withColumns({"tree_margin": margin(tree_models), "logistic_margin": margin(linear_models)})
+    return folded.withColumns({"tree": margin(tree_models), "logistic": margin(linear_models)})
 
 
 def monthly_backtest(records: DataFrame, inputs: Sequence[str], logistic: Logistic = Logistic()) -> DataFrame:
@@ -72,15 +72,16 @@ def monthly_backtest(records: DataFrame, inputs: Sequence[str], logistic: Logist
         }
     )
     months = sorted(month for (month,) in collect_bounded(dated.select("month").distinct(), MAX_SETS, "months"))
-    spans = least_after(dated, [KEY], UPDATE_ORDER, "known_from", "outdated_from")
-    current_in = f"filter(CAST({array(map(str, months))} AS ARRAY<INT>), m -> m >= known_from AND (m < outdated_from) IS NOT FALSE)"
-    with training_sets(spans, inputs, LABEL, F.expr(current_in)) as sets:
+    spans = OrderedGroups.of(dated, [KEY], UPDATE_ORDER).least_after(dated, "known_from", "outdated_from")
+    is_current = "month >= known_from AND (outdated_from IS NULL OR month < outdated_from)"
+    current_in = F.expr(f"filter(CAST({array(map(str, months))} AS ARRAY<INT>), month -> {is_current})")
+    with training_sets(spans, inputs, LABEL, current_in) as sets:
         usable = [data for data in sets if data.has_both_classes]
-        models = {data.number: model for data, model in zip(usable, fit_logistic(usable, logistic.penalty), strict=True)}
+        models = dict(zip((data.number for data in usable), fit_logistic(usable, logistic.penalty), strict=True))
 
     in_test = dated.where(F.col("month").isin(list(models)))
     margins = checkpoint(in_test.select("month", LABEL, own_model_margin(models, "month").alias("margin")))
-    tested = with_scores(margins, "margin")
+    tested = with_scores(margins, F.col("margin"))
     accuracy = tested.groupBy("month").agg(F.avg(is_correct()).alias("accuracy"))
     train_rows = F.create_map(*(F.lit(value) for data in usable for value in (data.number, data.n_rows)))
     return (

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame
@@ -27,7 +27,7 @@ MAX_CATEGORIES = 100
 
 PREDICTED = "predicted"
 
-FAMILIES = {"logistic": LogisticRegression, "tree": DecisionTreeClassifier, "forest": RandomForestClassifier}
+FAMILIES = {"logistic": LogisticRegression, "tree": DecisionTreeClassifier}
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class Candidate:
 CANDIDATES = (
     Candidate("logistic", {"regParam": 0.001, "maxIter": 30}),
     Candidate("tree", {"maxDepth": 6, "seed": 0}),
-    Candidate("forest", {"numTrees": 10, "maxDepth": 6, "featureSubsetStrategy": "onethird", "seed": 0}),
+    Candidate("tree", {"maxDepth": 3, "seed": 0}),
 )
 
 

@@ -21,7 +21,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Each data line's place, ``n_fields`` and ``reason``, with its ``line_text`` if faulty, else its typed ``row``."""
+    """Each data line's place, ``n_fields`` and ``reason``, with its ``line_text`` if faulty, else its ``fields``."""
     fields = F.col("fields")
     numbers = [F.get(fields, place) for place, field in enumerate(schema) if isinstance(field.dataType, NumericType)]
     unreadable = [(F.trim(text) != "") & ~is_plain_number(text) for text in numbers]
@@ -31,7 +31,6 @@ def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         .when(F.size(fields) > len(schema), "too_many_fields")
         .when(functools.reduce(operator.or_, unreadable, F.lit(False)), "bad_number")
     )
-    row = F.struct(*(typed_field(F.get(fields, place), field) for place, field in enumerate(schema)))
     return (
         data_lines(lines)
         .withColumn("fields", split_fields(F.col("line_text")))
@@ -41,6 +40,17 @@ def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
             "reason",
             F.size(fields).alias("n_fields"),
             F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
-            F.when(F.isnull("reason"), row).alias("row"),
+            F.when(F.isnull("reason"), fields).alias("fields"),
         )
     )
+
+
+def faulty_lines(checked: DataFrame) -> DataFrame:
+    """The checked lines that do not fit."""
+    return checked.where("reason IS NOT NULL").drop("fields")
+
+
+def sound_rows(checked: DataFrame, schema: StructType) -> DataFrame:
+    """The checked lines that fit, as typed rows with their place."""
+    typed = [typed_field(F.get("fields", place), field) for place, field in enumerate(schema)]
+    return checked.where("reason IS NULL").select(*PLACE, *typed)

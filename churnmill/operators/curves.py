@@ -1,4 +1,7 @@
-"""How well probabilities rank churners ahead of the rest. Input rows need a label and a probability."""
+"""How well probabilities rank churners ahead of the rest.
+
+Input rows need a label and a probability. Rows that share an ``identifier``, where one is given, count once.
+"""
 
 from collections.abc import Sequence
 
@@ -7,23 +10,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnmill.functions.sql_text import array, literal, quote
+from churnmill.operators.keys import once_each
 from churnmill.operators.matrices import map_matrix
-from churnmill.operators.ordered import running_totals
+from churnmill.operators.ordered import OrderedGroups
 from churnmill.schema import LABEL, PROBABILITY
 
 
-def _cutoffs(scored: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+def _cutoffs(scored: DataFrame, keys: Sequence[str], identifier: str | None, label: str) -> DataFrame:
     """Per distinct probability: the positives and negatives at it, at or above it, and in the whole group."""
-    counts = scored.groupBy(*keys, PROBABILITY).agg(
+    rows = once_each(scored, identifier, *keys, PROBABILITY, label) if identifier else scored
+    counts = rows.groupBy(*keys, PROBABILITY).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     )
+    totals = OrderedGroups.of(scored, keys, [PROBABILITY]).running_totals(counts, ["pos", "neg"], descending=True)
     names = {"pos_running": "tp", "neg_running": "fp", "pos_total": "positives", "neg_total": "negatives"}
-    return running_totals(counts, keys, [PROBABILITY], ["pos", "neg"], descending=True).withColumnsRenamed(names)
+    return totals.withColumnsRenamed(names)
 
 
-def roc_auc(scored: DataFrame, keys: Sequence[str], label: str = LABEL) -> DataFrame:
+def roc_auc(scored: DataFrame, keys: Sequence[str], identifier: str | None = None, label: str = LABEL) -> DataFrame:
     """The exact area under the ROC curve, ties counting half, and the average precision."""
-    return _cutoffs(scored, keys, label).groupBy(*keys).agg(
+    cutoffs = _cutoffs(scored, keys, identifier, label)
+    return cutoffs.groupBy(*keys).agg(
         F.expr("sum(pos) AS positives"),
         F.expr("sum(neg) AS negatives"),
         F.expr("try_divide(sum(neg * (tp - pos / 2)), double(sum(pos)) * sum(neg)) AS roc_auc"),
@@ -31,9 +38,11 @@ def roc_auc(scored: DataFrame, keys: Sequence[str], label: str = LABEL) -> DataF
     )
 
 
-def threshold_curve(scored: DataFrame, keys: Sequence[str], label: str = LABEL) -> DataFrame:
+def threshold_curve(
+    scored: DataFrame, keys: Sequence[str], identifier: str | None = None, label: str = LABEL
+) -> DataFrame:
     """Every point of the ROC and precision-recall curves. ``is_best`` marks the highest cut-off of best F1."""
-    curve = _cutoffs(scored, keys, label).selectExpr(
+    curve = _cutoffs(scored, keys, identifier, label).selectExpr(
         *keys,
         f"{PROBABILITY} AS threshold",
         "tp",
@@ -50,14 +59,20 @@ def threshold_curve(scored: DataFrame, keys: Sequence[str], label: str = LABEL)
     return marked.select(*curve.columns, F.col("_best").isNotNull().alias("is_best"))
 
 
-def lift_deciles(scored: DataFrame, keys: Sequence[str], tiebreak: str, label: str = LABEL) -> DataFrame:
-    """Churners, lift and the share of churners caught so far, in each tenth of the ranking by probability."""
-    rows = scored.selectExpr(*keys, f"-{PROBABILITY} AS _safety", quote(tiebreak), quote(label), "1 AS rank")
+def lift_deciles(scored: DataFrame, keys: Sequence[str], identifier: str, label: str = LABEL) -> DataFrame:
+    """Churners, lift and the share of churners caught so far, in each tenth of the ranking by probability.
+
+    Among equal probabilities, the smaller identifier ranks first.
+    """
+    rows, order = scored.withColumn("_safety", -F.col(PROBABILITY)), ["_safety", identifier]
+    ones = once_each(rows, identifier, *keys, "_safety", label).withColumn("rank", F.lit(1))
     deciles = (
-        running_totals(rows, keys, ["_safety", tiebreak], ["rank"])
+        OrderedGroups.of(rows, keys, order)
+        .running_totals(ones, ["rank"])
         .groupBy(*keys, F.expr("int(1 + 10 * (rank_running - 1) DIV rank_total)").alias("decile"))
         .agg(F.count("*").alias("obs"), F.count_if(F.col(label) == 1).alias("churners"))
     )
+    # A group has ten rows by now.
     group = Window.partitionBy(*keys)
     churners = F.sum("churners").over(group)
     return deciles.withColumns(

@@ -1,111 +1,124 @@
 """Signs that the data or the scores have moved away from what a model was trained on."""
 
+import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.functions.months import month_name, month_number
-from churnmill.functions.sql_text import array, double_array, literal, number, quote
+from churnmill.functions.sql_text import array, literal, quote
 from churnmill.operators.encoding import FeatureEncoder, FeatureSpec
 from churnmill.operators.frames import elements
 from churnmill.operators.keys import once_each
-from churnmill.operators.ordered import running_totals
+from churnmill.operators.ordered import OrderedGroups
 from churnmill.schema import KEY, PROBABILITY
+from churnmill.sources.scratch import checkpoint
 
 # An empty bin counts as holding this share, which keeps the stability index finite.
 SMALLEST_SHARE = 0.0001
-QUANTILE_BINS = 10
 
 
-def exact_quantile_edges(rows: DataFrame, columns: Sequence[str], bins: int = QUANTILE_BINS) -> dict[str, list[float]]:
-    """Each column's distinct quantiles: the smallest values with ``k / bins`` of the values at or below them."""
-    counts = (
-        rows.selectExpr(f"posexplode({double_array(columns)}) AS (position, value)")
-        .where("value IS NOT NULL AND NOT isnan(value)")
-        .groupBy("position", "value")
-        .agg(F.count("*").alias("n"))
-    )
-    passed_before = f"({bins} * (n_running - n)) DIV n_total"
-    is_edge = f"{passed_before} < least(({bins} * n_running) DIV n_total, {bins - 1})"
-    edges = running_totals(counts, ["position"], ["value"], ["n"]).where(is_edge).select("position", "value").collect()
-    return {name: sorted(value for position, value in edges if position == place) for place, name in enumerate(columns)}
+class Bins(NamedTuple):
+    """How a raw column is binned, and the baseline's share in each bin. Bin 0 is for missing and unknown values."""
 
+    specs: Sequence[FeatureSpec]
+    edges: Sequence[float]
+    shares: Mapping[int, float]
 
-def population_stability(updates: DataFrame, baseline: DataFrame, encoder: FeatureEncoder) -> DataFrame:
-    """The population stability index of every raw column in every month of updates, against a feature table.
+    def sql(self) -> str:
+        """A raw record's bin: that of its category's indicator, or 1 more than the edges below its number."""
+        if self.specs[0].categories:
+            conditions = [spec.matches for spec in self.specs]
+        else:
+            conditions = [
+                f"{quote(self.specs[0].source_column)} <= {literal(edge)}" for edge in (*self.edges, math.inf)
+            ]
+        return f"CASE {' '.join(f'WHEN {when} THEN {place}' for place, when in enumerate(conditions, 1))} ELSE 0 END"
 
-    A category column has a bin per indicator, a number one per baseline decile; one more bin takes the rest.
-    """
-    sources = encoder.by_source()
-    edges = exact_quantile_edges(baseline, encoder.numbers)
-    width = 1 + max(QUANTILE_BINS, *map(len, sources.values()))
-
-    baseline_bins = baseline.selectExpr(f"{array(_encoded_bin(specs, edges) for specs in sources.values())} AS bins")
-    found = {row.position: row.shares for row in _bin_shares(baseline_bins, width).collect()}
-    expected = array(array(map(literal, found.get(place, [SMALLEST_SHARE] * width))) for place in range(len(sources)))
-
-    bins = F.expr(array(_raw_bin(specs, edges) for specs in sources.values()))
-    monthly = once_each(updates, "update_id", month_number("updated_at").alias("month"), bins.alias("bins"))
-    terms = f"zip_with(shares, {expected}[position], (a, b) -> (a - b) * ln(a / b))"
-    return _bin_shares(monthly, width, "month").select(
-        month_name("month"),
-        F.expr(f"{array(map(literal, sources))}[position] AS source_column"),
-        F.col("n_rows").alias("n_updates"),
-        F.expr(f"reduce({terms}, 0D, (total, term) -> total + term) AS psi"),
-    )
 
+def baseline_bins(baseline: DataFrame, encoder: FeatureEncoder) -> list[Bins]:
+    """Each raw column's bins in a feature table: one per indicator, or one per distinct exact decile.
 
-def _bin_shares(binned: DataFrame, width: int, *keys: str) -> DataFrame:
-    """Per group and ``position`` in the array ``bins``, the share of rows in each bin."""
-    shares = array(f"greatest(sum(IF(bin = {b}, n, 0)) / sum(n), {literal(SMALLEST_SHARE)})" for b in range(width))
-    return (
-        binned.select(*keys, elements("bins", "position", "bin"))
-        .groupBy(*keys, "position", "bin")
-        .agg(F.count("*").alias("n"))
-        .groupBy(*keys, "position")
-        .agg(F.sum("n").alias("n_rows"), F.expr(shares).alias("shares"))
+    A decile is the smallest value with that many tenths of the rows at or below it. So values share a bin just
+    when the same number of whole tenths lies below them, and one count of values gives both edges and shares.
+    """
+    groups = list(encoder.by_source().values())
+    # A number stays itself. Indicators are read as bits, which give a power of two if exactly one is set.
+    codes = array(
+        " + ".join(f"{2**bit}D * {quote(spec.feature)}" for bit, spec in enumerate(specs)) for specs in groups
+    )
+    values = baseline.selectExpr(f"posexplode({codes}) AS (position, value)")
+    counts = checkpoint(values.groupBy("position", "value").agg(F.count("*").alias("n")))
+
+    is_category = f"{array(literal(bool(specs[0].categories)) for specs in groups)}[position]"
+    which_bit = f"array_position({array(f'{2**bit}D' for bit in range(max(map(len, groups))))}, value)"
+    tenths_below = "10 * (n_running - n) DIV n_total"
+    cells = sorted(
+        OrderedGroups.of(counts, ["position"], ["value"])
+        .running_totals(counts, ["n"])
+        .groupBy("position", F.expr(f"IF({is_category}, {which_bit}, {tenths_below})").alias("cell"))
+        .agg(F.max("value").alias("top"), (F.sum("n") / F.max("n_total")).alias("share"))
+        .collect()
     )
 
+    def bins(position: int, specs: Sequence[FeatureSpec]) -> Bins:
+        own = [row for row in cells if row.position == position]
+        if specs[0].categories:
+            return Bins(specs, [], {row.cell: row.share for row in own})
+        return Bins(specs, [row.top for row in own if row.cell < 9], dict(enumerate((row.share for row in own), 1)))
 
-def _raw_bin(specs: Sequence[FeatureSpec], edges: Mapping[str, list[float]]) -> str:
-    """A raw record's bin for one column: from 1, or 0 for a missing or unknown value."""
-    if not specs[0].categories:
-        return _number_bin(specs[0].source_column, edges[specs[0].feature])
-    return f"CASE {' '.join(f'WHEN {spec.matches} THEN {place}' for place, spec in enumerate(specs, 1))} ELSE 0 END"
-
-
-def _encoded_bin(specs: Sequence[FeatureSpec], edges: Mapping[str, list[float]]) -> str:
-    """The same bin for a row of features. Read as bits, a column's indicators must give a power of two."""
-    if not specs[0].categories:
-        return _number_bin(specs[0].feature, edges[specs[0].feature])
-    powers = [literal(2.0**place) for place in range(len(specs))]
-    bits = " + ".join(f"{power} * {quote(spec.feature)}" for power, spec in zip(powers, specs, strict=True))
-    return f"int(array_position({array(powers)}, {bits}))"
+    return [bins(position, specs) for position, specs in enumerate(groups)]
 
 
-def _number_bin(name: str, edges: Sequence[float]) -> str:
-    cases = "".join(f" WHEN {quote(name)} <= {literal(edge)} THEN {place}" for place, edge in enumerate(edges, 1))
-    return f"CASE WHEN {number(name)} IS NULL THEN 0{cases} ELSE {len(edges) + 1} END"
+def population_stability(updates: DataFrame, columns: Sequence[Bins]) -> DataFrame:
+    """The population stability index of every raw column in every month of updates, against its baseline bins."""
+    every_bin = range(2 + max(max(len(column.specs), len(column.edges)) for column in columns))
+    floor = literal(SMALLEST_SHARE)
+    actual = array(f"greatest(sum(IF(bin = {b}, n, 0)) / sum(n), {floor})" for b in every_bin)
+    expected = array(
+        array(literal(max(column.shares.get(b, 0), SMALLEST_SHARE)) for b in every_bin) for column in columns
+    )
+    terms = f"zip_with(actual, {expected}[position], (a, b) -> (a - b) * ln(a / b))"
+    names = array(literal(column.specs[0].source_column) for column in columns)
+    bins = F.expr(array(column.sql() for column in columns)).alias("bins")
+    return (
+        once_each(updates, "update_id", month_number("updated_at").alias("month"), bins)
+        .select("month", elements("bins", "position", "bin"))
+        .groupBy("month", "position", "bin")
+        .agg(F.count("*").alias("n"))
+        .groupBy("month", "position")
+        .agg(F.sum("n").alias("n_updates"), F.expr(actual).alias("actual"))
+        .select(
+            month_name("month"),
+            F.expr(f"{names}[position] AS source_column"),
+            "n_updates",
+            F.expr(f"reduce({terms}, 0D, (total, term) -> total + term) AS psi"),
+        )
+    )
 
 
-def score_shift(scored: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Per group and month, the exact Kolmogorov-Smirnov distance of probabilities from the month before."""
+def score_shift(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group and month, the exact Kolmogorov-Smirnov distance of logged probabilities from the month before."""
+    dated = log.withColumn("month", month_number("scored_at"))
     # Each probability counts in its own month, and as the past of the next.
-    roles = "inline(array(struct(_month AS month, 1 AS now, 0 AS past), struct(_month + 1 AS month, 0 AS now, 1 AS past)))"
+    roles = "inline(array(struct(month, 1 AS now, 0 AS past), struct(month + 1 AS month, 0 AS now, 1 AS past)))"
     counts = (
-        scored.withColumn("_month", month_number(time))
+        once_each(dated, "prediction_id", *keys, "month", PROBABILITY)
         .selectExpr(*keys, PROBABILITY, roles)
         .groupBy(*keys, "month", PROBABILITY)
         .agg(F.sum("now").alias("now"), F.sum("past").alias("past"))
     )
+    gap = "try_divide(now_running, now_total) - try_divide(past_running, past_total)"
     return (
-        running_totals(counts, [*keys, "month"], [PROBABILITY], ["now", "past"])
+        OrderedGroups.of(dated.selectExpr(*keys, PROBABILITY, roles), [*keys, "month"], [PROBABILITY])
+        .running_totals(counts, ["now", "past"])
         .groupBy(*keys, "month")
         .agg(
             F.expr("sum(now) AS obs"),
             F.expr(f"try_divide(sum(now * {PROBABILITY}), sum(now)) AS mean_probability"),
-            F.expr("max(abs(try_divide(now_running, now_total) - try_divide(past_running, past_total))) AS ks_distance"),
+            F.expr(f"max(abs({gap})) AS ks_distance"),
         )
         .where("obs > 0")
         .select(*keys, month_name("month"), "obs", "mean_probability", "ks_distance")

@@ -48,9 +48,10 @@ class FeatureEncoder(FittedStage):
     """A frozen list of features, so that later data is encoded exactly as the training data was."""
 
     featureSpecs = stage_param("featureSpecs", "feature name, source column and categories of each feature")
+    sourceColumns = stage_param("sourceColumns", "raw columns that are replaced even if they give no feature")
 
-    def __init__(self, specs: Sequence[FeatureSpec] = ()):
-        super().__init__(featureSpecs=[list(spec) for spec in specs])
+    def __init__(self, specs: Sequence[FeatureSpec] = (), source_columns: Sequence[str] = ()):
+        super().__init__(featureSpecs=[list(spec) for spec in specs], sourceColumns=list(source_columns))
 
     @classmethod
     def from_table(cls, feature_specs: DataFrame) -> "FeatureEncoder":
@@ -80,10 +81,10 @@ class FeatureEncoder(FittedStage):
 
     def by_source(self) -> dict[str, list[FeatureSpec]]:
         """The features of each raw column."""
-        groups = defaultdict(list)
+        groups = {name: [] for name in self.getOrDefault(self.sourceColumns)}
         for spec in self.specs:
-            groups[spec.source_column].append(spec)
-        return dict(groups)
+            groups.setdefault(spec.source_column, []).append(spec)
+        return groups
 
     def decode(self, source_column: str, unknown: str) -> Column:
         """A raw column's category, recovered from its indicators; ``unknown`` unless exactly one is set."""
@@ -118,10 +119,8 @@ class IndicatorLearner(ColumnEstimator):
         seen = stack_categories(dataset, columns).where("category IS NOT NULL").distinct()
         categories = defaultdict(list)
         for source, category in sorted(collect_bounded(seen, MAX_FEATURES, "categories to give a column each")):
-            categories[columns.index(source), clean_name(f"{source}_{category}").lower()].append(category)
-        return FeatureEncoder(
-            [FeatureSpec(name, columns[place], values) for (place, name), values in sorted(categories.items())]
-        )
+            categories[clean_name(f"{source}_{category}").lower(), source].append(category)
+        return FeatureEncoder([FeatureSpec(*names, values) for names, values in sorted(categories.items())], columns)
 
 
 def with_label(rows: DataFrame, raw_label: str = RAW_LABEL, label: str = LABEL) -> DataFrame:

@@ -8,7 +8,9 @@ from churnmill.functions.json_fields import text_fields
 STAGE_REQUESTED = "TRANSITION_REQUEST_CREATED"
 STAGE_CHANGED = "MODEL_VERSION_TRANSITIONED_STAGE"
 
-_ASKS_FOR_STAGING = f"event_name = '{STAGE_REQUESTED}' AND model_id IS NOT NULL AND coalesce(to_stage, 'Staging') = 'Staging'"
+_ASKS_FOR_STAGING = (
+    f"event_name = '{STAGE_REQUESTED}' AND model_id IS NOT NULL AND coalesce(to_stage, 'Staging') = 'Staging'"
+)
 
 
 def parse_events(events: DataFrame, versions: DataFrame) -> DataFrame:

@@ -55,7 +55,8 @@ def spread(rows: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
     is large enough to occupy all cores is not moved.
     """
     spark = rows.sparkSession
-    cores, paths = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    # The list stays in the JVM, as fetching a large table's file names one by one would take minutes.
+    cores, paths = spark.sparkContext.defaultParallelism, rows._jdf.inputFiles()
     if len(paths) >= cores:
         return rows
     size = sum(files.size(spark, path) for path in paths)

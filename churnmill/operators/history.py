@@ -8,35 +8,38 @@ from pyspark.sql import functions as F
 
 from churnmill.functions.labels import encode_label, is_correct
 from churnmill.functions.months import month_name, month_number, year_month
-from churnmill.functions.sql_text import number, quote_all
+from churnmill.functions.sql_text import number
 from churnmill.operators.frames import other_columns
 from churnmill.operators.keys import newest_rows
-from churnmill.operators.ordered import nearest_value
+from churnmill.operators.ordered import OrderedGroups
 from churnmill.operators.slices import with_accuracy
 from churnmill.schema import KEY, PREDICTION, PREDICTION_ORDER
 
 # A later record confirms or refutes a prediction only if it comes within this time.
 OUTCOME_HORIZON = timedelta(days=30)
 
+_ABOUT_A_CUSTOMER = f"{KEY} IS NOT NULL AND {PREDICTION} IS NOT NULL"
+
 
 def customer_predictions(log: DataFrame) -> DataFrame:
     """The predictions that succeeded and name a customer, without their feature columns."""
-    return log.dropna(subset=[KEY, PREDICTION]).select("prediction_id", "model_id", KEY, "scored_at", PREDICTION)
+    return log.where(_ABOUT_A_CUSTOMER).select("prediction_id", "model_id", KEY, "scored_at", PREDICTION)
 
 
 def with_previous(predictions: DataFrame, *columns: str) -> DataFrame:
-    """Add ``previous``: a struct of ``columns`` from the same customer's prediction just before, if any."""
-    current = predictions.withColumn("_current", F.struct(*columns))
-    return nearest_value(current, [KEY], PREDICTION_ORDER, "_current", "previous").drop("_current")
+    """Each prediction once, with ``previous``: a struct of ``columns`` from its customer's prediction before it."""
+    current = predictions.distinct().withColumn("_current", F.struct(*columns))
+    return OrderedGroups.of(predictions, [KEY], PREDICTION_ORDER).nearest_value(current, "_current", "previous")
 
 
 def latest_predictions(log: DataFrame) -> DataFrame:
     """Each customer's current prediction, the one before it, and how many there have been."""
-    history = with_previous(customer_predictions(log).distinct(), PREDICTION)
-    last = f"max(struct({quote_all(PREDICTION_ORDER)}, model_id, {PREDICTION}, previous.{PREDICTION} AS previous_predictions))"
+    history = with_previous(customer_predictions(log), PREDICTION)
+    previous = F.col(f"previous.{PREDICTION}").alias("previous_predictions")
+    last = F.max(F.struct(*PREDICTION_ORDER, "model_id", PREDICTION, previous))
     return (
         history.groupBy(KEY)
-        .agg(F.expr(last).alias("last"), F.count("*").alias("n_predictions"))
+        .agg(last.alias("last"), F.count("*").alias("n_predictions"))
         .select(KEY, "last.*", "n_predictions")
         .select(KEY, "prediction_id", "model_id", "scored_at", PREDICTION, "previous_predictions", "n_predictions")
     )
@@ -45,7 +48,7 @@ def latest_predictions(log: DataFrame) -> DataFrame:
 def revenue_at_risk(log: DataFrame, segments: list[Column], charge: str = "monthlycharges") -> DataFrame:
     """Customers, predicted leavers and their revenue by month and segment, from each one's last prediction."""
     names = log.select(*segments).columns
-    rows = log.dropna(subset=[KEY, PREDICTION]).select(
+    rows = log.where(_ABOUT_A_CUSTOMER).select(
         KEY,
         month_number("scored_at").alias("month"),
         *PREDICTION_ORDER,
@@ -71,12 +74,14 @@ def timeline(log: DataFrame, updates: DataFrame) -> DataFrame:
     predictions = log.where(F.col(PREDICTION).isNotNull()).select(
         KEY, F.col("scored_at").alias("happened_at"), "prediction_id", "model_id", PREDICTION
     )
-    records = updates.select(KEY, F.col("updated_at").alias("happened_at"), "update_id", encode_label().alias("outcome"))
+    records = updates.select(
+        KEY, F.col("updated_at").alias("happened_at"), "update_id", encode_label().alias("outcome")
+    )
     return predictions.unionByName(records.dropna(), allowMissingColumns=True)
 
 
 def with_outcomes(events: DataFrame, horizon: timedelta = OUTCOME_HORIZON, also: Sequence[str] = ()) -> DataFrame:
-    """The predictions of a timeline without copies, each with what the record that settles it says.
+    """Each prediction of a timeline once, with what the record that settles it says.
 
     That is the customer's earliest record strictly after the prediction and within ``horizon``, the highest id
     among simultaneous ones. It supplies ``update_id``, ``outcome`` and the columns in ``also``. Walking one sorted
@@ -85,14 +90,12 @@ def with_outcomes(events: DataFrame, horizon: timedelta = OUTCOME_HORIZON, also:
     supplied = ["update_id", "outcome", *also]
     # At one instant, records (no prediction_id) sort first, and so do not follow that instant's predictions.
     order = ["happened_at", "prediction_id", "_highest_first"]
-    marked = events.selectExpr(
-        "*",
-        "~update_id AS _highest_first",
-        f"IF(update_id IS NULL, NULL, struct(happened_at, {quote_all(supplied)})) AS _record",
-    )
+    marked = events.withColumn("_highest_first", F.bitwise_not("update_id"))
+    record = F.when(F.isnotnull("update_id"), F.struct("happened_at", *supplied))
     in_time = F.col("_next.happened_at") <= F.col("happened_at") + horizon
     return (
-        nearest_value(marked, [KEY], order, "_record", "_next", following=True)
+        OrderedGroups.of(marked, [KEY], order)
+        .nearest_value(marked.distinct().withColumn("_record", record), "_record", "_next", following=True)
         .where("prediction_id IS NOT NULL")
         .withColumns({name: F.when(in_time, F.col(f"_next.{name}")) for name in supplied})
         .select(*events.columns, is_correct("outcome").alias("accurate"))
@@ -101,7 +104,7 @@ def with_outcomes(events: DataFrame, horizon: timedelta = OUTCOME_HORIZON, also:
 
 def delayed_accuracy(log: DataFrame, updates: DataFrame, horizon: timedelta = OUTCOME_HORIZON) -> DataFrame:
     """Per model and month, the accuracy of predictions against the outcomes that later records showed."""
-    settled = with_outcomes(timeline(log, updates).distinct(), horizon)
+    settled = with_outcomes(timeline(log, updates), horizon)
     counts = settled.groupBy("model_id", year_month("happened_at")).agg(
         F.expr("count(*) AS n_predictions"),
         F.expr("count(outcome) AS obs"),

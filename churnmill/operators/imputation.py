@@ -66,5 +66,7 @@ class ModeImputer(ColumnEstimator):
             .groupBy("position")
             .agg(F.expr("min(struct(-n, text, number))").alias("top"))
         )
-        modes = {columns[position]: top.number if top.text is None else top.text for position, top in commonest.collect()}
+        modes = {
+            columns[position]: top.number if top.text is None else top.text for position, top in commonest.collect()
+        }
         return Filler({name: modes.get(name) for name in columns})

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from churnmill.functions.sql_text import quote, quote_all
 from churnmill.operators.frames import other_columns, parallelism
 
+MAX_BROADCAST_BYTES = 64 * 1024**2
+
 
 def once_each(rows: DataFrame, identifier: str, *columns: str | Column) -> DataFrame:
     """The identifier and the given columns, once per identifier. Rows that share one must be copies."""
@@ -72,19 +74,25 @@ def merge_newest(stored: DataFrame, changes: DataFrame, keys: Sequence[str], ord
     rest = quote_all(other_columns(stored, *keys))
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.selectExpr(*map(quote, keys), f"struct({rest}) AS {side}", f"struct({quote_all(order)}) AS {side}_age")
+        return rows.selectExpr(
+            *map(quote, keys), f"struct({rest}) AS {side}", f"struct({quote_all(order)}) AS {side}_age"
+        )
 
     both = packed(stored, "_old").join(packed(changes, "_new"), list(keys), "full")
     winner = "IF(_old IS NULL OR _new_age > _old_age, _new, _old) AS _row"
     return both.selectExpr(*map(quote, keys), winner).select(*keys, "_row.*")
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join rows whose keys may be very unevenly spread to a large table with one row per key.
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join rows whose keys may be very unevenly spread to a stored or cached table with one row per key.
 
-    A key's rows are dealt out by a hash of the whole row, so exact copies should be merged beforehand. A table
-    row is repeated only for the salts that its key occurs with. ``how`` is ``left``, ``inner`` or ``left_semi``.
+    The table is measured, and broadcast if it is small. Otherwise a key's rows are dealt out by a hash of the
+    whole row (so merge exact copies first), and a table row is repeated only for the salts that its key occurs
+    with. ``how`` is ``left``, ``inner`` or ``left_semi``.
     """
+    table_bytes = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    if (table_bytes or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys), how)
     salt = F.expr(f"pmod(xxhash64({quote_all(rows.columns)}), {parallelism(rows.sparkSession)})")
     salted = rows.withColumn("_salt", salt)
     wanted = salted.select(*keys, "_salt").distinct().join(table, list(keys))

@@ -1,19 +1,20 @@
 """Ordered windows over groups of any size.
 
 A plain window sorts each group in one task, and one model or one reseller account can hold a third of a log.
-Here the sort order, keys first, is cut into ranges with about equally many rows. Only a group that a cut
+Here the rows, sorted by group and then by order, are cut into ranges of about equal size. Only a group that a cut
 falls into is split. The window runs inside each piece, and what a piece inherits from the pieces before it
 comes from a summary with at most two rows per cut. The cuts only steer the work; results are exact.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from churnmill.functions.sql_text import quote, quote_all
-from churnmill.operators.frames import fields, parallelism
+from churnmill.operators.frames import parallelism
 
 RANGES_PER_PARTITION = 8
 MAX_RANGES = 16_384
@@ -28,132 +29,116 @@ _EXACT_TIMES = {
 }
 
 
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], descending: bool = False
-) -> DataFrame:
-    """Add ``<value>_running``, a group's sum up to and including the row, and ``<value>_total``.
-
-    ``order`` must tell a group's rows apart, and the values must not be null.
-    """
-    pieces = with_pieces(rows, keys, order)
-    sums = _summarize(pieces, keys, [F.sum(_if_split(value)).alias(value) for value in values])
-    across, within = _windows(keys, order, descending)
-
-    inherited, results = {}, {}
-    for value in values:
-        amount = F.sum(value)
-        inherited[f"_{value}_before"] = amount.over(_before(across))
-        inherited[f"_{value}_group"] = amount.over(_all(across))
-        so_far = amount.over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        results[f"{value}_running"] = so_far + F.coalesce(f"_{value}_before", F.lit(0))
-        results[f"{value}_total"] = F.coalesce(f"_{value}_group", amount.over(_all(within)))
-    return _inherit(pieces, sums, keys, inherited).withColumns(results).drop(PIECE, *inherited)
-
-
-def nearest_value(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, following: bool = False
-) -> DataFrame:
-    """Add, as ``name``, the nearest non-null ``value`` before the row in its group, or else after it.
-
-    This is ``lag`` if the value is never null, and an as-of join if only one side of a union carries it.
-    ``order`` must tell a group's rows apart.
-    """
-    pieces = with_pieces(rows, keys, order)
-    outermost = F.min_by if following else F.max_by
-    place = F.when(_if_split(value).isNotNull(), F.struct(*order))
-    edges = _summarize(pieces, keys, [outermost(value, place).alias(value)])
-    across, within = _windows(keys, order, descending=following)
-
-    nearest = F.last(value, ignorenulls=True)
-    return (
-        _inherit(pieces, edges, keys, {"_inherited": nearest.over(_before(across))})
-        .withColumn(name, F.coalesce(nearest.over(_before(within)), "_inherited"))
-        .drop(PIECE, "_inherited")
-    )
-
-
-def least_after(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add, as ``name``, the smallest ``value`` among the rows that follow in the group; null for its last."""
-    pieces = with_pieces(rows, keys, order)
-    minima = _summarize(pieces, keys, [F.min(_if_split(value)).alias(value)])
-    across, within = _windows(keys, order, descending=True)
-    return (
-        _inherit(pieces, minima, keys, {"_inherited": F.min(value).over(_before(across))})
-        .withColumn(name, F.least(F.min(value).over(_before(within)), "_inherited"))
-        .drop(PIECE, "_inherited")
-    )
-
-
-def with_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``PIECE``: the number of the row's range if its group is split, else ``WHOLE_GROUP``.
-
-    The cuts become constants of the plan, so a task that runs again puts every row in the same piece.
-    """
-    place = f"struct({quote_all([*keys, *order])})"
-    group_hash = f"xxhash64(0, {quote_all(keys)})" if keys else "0L"
-    cuts = _sample(rows, place, group_hash)[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
-    if not cuts:
-        return rows.withColumn(PIECE, F.lit(WHOLE_GROUP))
-
-    cut_type = ArrayType(StructType(fields(rows, [*keys, *order])))
-    cut_places = F.from_json(F.lit(f"[{','.join(cut.place for cut in cuts)}]"), cut_type, _EXACT_TIMES)
-    split_groups = ", ".join(sorted({f"{cut.group_hash}L" for cut in cuts}))
-    piece = F.when(F.expr(f"{group_hash} IN ({split_groups})"), _bisect(cut_places, len(cuts), F.expr(place)))
-    return rows.withColumn(PIECE, F.coalesce(piece, F.lit(WHOLE_GROUP)))
-
-
-def _sample(rows: DataFrame, place: str, group_hash: str) -> list:
-    """A sorted sample of bounded size: of each hash slot, the place with the smallest hash."""
-    slots = SAMPLES_PER_RANGE * min(RANGES_PER_PARTITION * parallelism(rows.sparkSession), MAX_RANGES)
-    return (
-        rows.groupBy(F.expr(f"pmod(xxhash64({place}), {slots})"))
-        .agg(F.expr(f"min(struct(xxhash64({place}), {place} AS place)).place").alias("_place"))
-        .select("_place", "_place.*")
-        .orderBy("_place")
-        .limit(slots)
-        .select(F.to_json("_place", _EXACT_TIMES).alias("place"), F.expr(group_hash).alias("group_hash"))
-        .collect()
-    )
-
-
-def _bisect(cuts: Column, count: int, place: Column) -> Column:
-    """How many of ``count`` ascending cuts are at or below a place, by binary search."""
-    steps = F.expr(f"array({', '.join(str(1 << bit) for bit in reversed(range(count.bit_length())))})")
-
-    def advance(passed: Column, step: Column) -> Column:
-        further = passed + step
-        return F.when(F.try_element_at(cuts, further) <= place, further).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Groups by ``keys``, each in an ``order`` that tells its rows apart, and the cuts that split the large ones."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    cuts: Sequence[Row]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+        """Choose cuts from a sample of bounded size: of each hash slot, the row with the smallest hash.
+
+        Rows that are equal in keys and order count as one, so ``rows`` can be the plain scan that the rows to be
+        sorted are later made from by dropping copies or by aggregating.
+        """
+        slots = SAMPLES_PER_RANGE * min(RANGES_PER_PARTITION * parallelism(rows.sparkSession), MAX_RANGES)
+        parts = ["_group", *map(quote, order)]
+        sample = (
+            rows.selectExpr(f"{_group_hash(keys)} AS _group", *map(quote, order))
+            .withColumn("_draw", F.expr(f"xxhash64({', '.join(parts)})"))
+            .groupBy(F.expr(f"pmod(_draw, {slots})"))
+            .agg(F.struct(*(F.expr(f"min_by({part}, _draw) AS {part}") for part in parts)).alias("place"))
+            .orderBy("place")
+            .limit(slots)
+            .select(F.to_json("place", _EXACT_TIMES).alias("json"), F.col("place._group").alias("group"))
+            .collect()
+        )
+        return cls(keys, order, sample[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE])
+
+    def running_totals(self, rows: DataFrame, values: Sequence[str], descending: bool = False) -> DataFrame:
+        """Add ``<value>_running``, a group's sum up to and including the row, and ``<value>_total``."""
+        across, within = self._windows(descending)
+        inherited, results = {}, {}
+        for value in values:
+            amount = F.sum(value)
+            inherited[f"_{value}_before"] = amount.over(_before(across))
+            inherited[f"_{value}_group"] = amount.over(_all(across))
+            so_far = amount.over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            results[f"{value}_running"] = so_far + F.coalesce(f"_{value}_before", F.lit(0))
+            results[f"{value}_total"] = F.coalesce(f"_{value}_group", amount.over(_all(within)))
+        return self._compute(rows, [F.sum(_if_split(value)).alias(value) for value in values], inherited, results)
+
+    def nearest_value(self, rows: DataFrame, value: str, name: str, following: bool = False) -> DataFrame:
+        """Add, as ``name``, the nearest non-null ``value`` before the row in its group; after it if ``following``.
+
+        This is ``lag`` if the value is never null, and an as-of join if only one side of a union carries it.
+        """
+        across, within = self._windows(descending=following)
+        outermost = F.min_by if following else F.max_by
+        edge = outermost(value, F.when(_if_split(value).isNotNull(), F.struct(*self.order)))
+        nearest = F.last(value, ignorenulls=True)
+        result = F.coalesce(nearest.over(_before(within)), "_inherited")
+        return self._compute(rows, [edge.alias(value)], {"_inherited": nearest.over(_before(across))}, {name: result})
+
+    def least_after(self, rows: DataFrame, value: str, name: str) -> DataFrame:
+        """Add, as ``name``, the smallest ``value`` among the rows that follow in the group; null for its last."""
+        across, within = self._windows(descending=True)
+        inherited = {"_inherited": F.min(value).over(_before(across))}
+        result = F.least(F.min(value).over(_before(within)), "_inherited")
+        return self._compute(rows, [F.min(_if_split(value)).alias(value)], inherited, {name: result})
+
+    def with_pieces(self, rows: DataFrame) -> DataFrame:
+        """Add ``PIECE``: the number of the row's range if its group is split, else ``WHOLE_GROUP``.
+
+        The cuts are constants of the plan, so a task that runs again puts every row in the same piece. A row
+        finds its range by a binary search in which each step is a column and holds only the cuts it can meet.
+        """
+        if not self.cuts:
+            return rows.withColumn(PIECE, F.lit(WHOLE_GROUP))
+        placed = rows.selectExpr("*", f"struct({_group_hash(self.keys)} AS _group, {quote_all(self.order)}) AS _place")
+        cuts_type, n_steps = ArrayType(placed.schema["_place"].dataType), len(self.cuts).bit_length()
+        steps = [F.expr("0 AS _step_0")]
+        for step in range(n_steps):
+            stride = 1 << (n_steps - step)
+            middles = ",".join(cut.json for cut in self.cuts[stride // 2 - 1 :: stride])
+            middle = F.get(F.from_json(F.lit(f"[{middles}]"), cuts_type, _EXACT_TIMES), f"_step_{step}")
+            upper_half = F.when(middle <= F.col("_place"), F.expr(f"2 * _step_{step} + 1"))
+            steps.append(upper_half.otherwise(F.expr(f"2 * _step_{step}")).alias(f"_step_{step + 1}"))
+        split_groups = ", ".join(sorted({f"{cut.group}L" for cut in self.cuts}))
+        piece = f"IF(_place._group IN ({split_groups}), _step_{n_steps}, {WHOLE_GROUP}) AS {PIECE}"
+        return placed.select("*", *steps).selectExpr(*map(quote, rows.columns), piece)
+
+    def _compute(
+        self, rows: DataFrame, summary: list[Column], inherited: dict[str, Column], results: dict[str, Column]
+    ) -> DataFrame:
+        """Aggregate each piece to its ``summary``, derive what it has ``inherited``, and add the ``results``."""
+        pieces, identity = self.with_pieces(rows), F.struct(*self.keys, PIECE).alias("_identity")
+        # Whole groups fall into one row of nulls. A filter on them would sink to the scan, and this branch could
+        # no longer share the shuffles that lead up to the window.
+        summaries = pieces.groupBy(*(_if_split(key).alias(key) for key in self.keys), PIECE).agg(*summary)
+        heritage = summaries.select(identity, *(column.alias(name) for name, column in inherited.items()))
+        # There are at most 2 * MAX_RANGES pieces.
+        joined = pieces.select("*", identity).join(F.broadcast(heritage), "_identity", "left")
+        return joined.withColumns(results).drop("_identity", PIECE, *inherited)
+
+    def _windows(self, descending: bool) -> tuple[WindowSpec, WindowSpec]:
+        """The window across a group's pieces, and the one within a piece."""
+        direction = F.desc if descending else F.asc
+        across = Window.partitionBy(*self.keys).orderBy(direction(PIECE))
+        return across, Window.partitionBy(*self.keys, PIECE).orderBy(*map(direction, self.order))
+
+
+def _group_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({quote_all(keys) or 0})"
 
 
 def _if_split(name: str) -> Column:
     return F.expr(f"IF({PIECE} = {WHOLE_GROUP}, NULL, {quote(name)})")
 
 
-def _summarize(pieces: DataFrame, keys: Sequence[str], aggregates: list[Column]) -> DataFrame:
-    """One row per piece of a split group, and one row of nulls for all whole groups.
-
-    Whole groups are masked and not filtered out: a filter would sink to the scan, and the summary could no
-    longer share the shuffles that lead up to the window.
-    """
-    return pieces.groupBy(*(_if_split(key).alias(key) for key in keys), PIECE).agg(*aggregates)
-
-
-def _inherit(pieces: DataFrame, summary: DataFrame, keys: Sequence[str], inherited: dict[str, Column]) -> DataFrame:
-    """Give each row its piece's ``inherited`` columns. The summary has at most 2 * MAX_RANGES rows."""
-    identity = F.struct(*keys, PIECE).alias("_identity")
-    heritage = summary.select(identity, *(column.alias(name) for name, column in inherited.items()))
-    return pieces.select("*", identity).join(F.broadcast(heritage), "_identity", "left").drop("_identity")
-
-
-def _windows(keys: Sequence[str], order: Sequence[str], descending: bool) -> tuple[WindowSpec, WindowSpec]:
-    """The window across a group's pieces, and the one within a piece."""
-    direction = F.desc if descending else F.asc
-    across = Window.partitionBy(*keys).orderBy(direction(PIECE))
-    return across, Window.partitionBy(*keys, PIECE).orderBy(*map(direction, order))
-
-
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

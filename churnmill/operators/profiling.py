@@ -68,9 +68,13 @@ def missing_patterns(rows: DataFrame, required: Sequence[str], label: str) -> Da
 
     The combination is empty for complete rows. A rate far from theirs means that dropping the rest adds bias.
     """
-    lacking = ", ".join(f"IF({present(field)} IS NULL, {literal(field.name)}, NULL)" for field in fields(rows, required))
+    lacking = ", ".join(
+        f"IF({present(field)} IS NULL, {literal(field.name)}, NULL)" for field in fields(rows, required)
+    )
     patterns = rows.groupBy(F.expr(f"concat_ws(',', {lacking})").alias("missing_columns")).agg(
-        F.count("*").alias("n_rows"), F.count(label).alias("n_labelled"), F.count_if(F.col(label) == 1).alias("churners")
+        F.count("*").alias("n_rows"),
+        F.count(label).alias("n_labelled"),
+        F.count_if(F.col(label) == 1).alias("churners"),
     )
     # The window sees one row per subset of the required columns, however large the table is.
     return patterns.select(

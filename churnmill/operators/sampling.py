@@ -46,7 +46,12 @@ def sample_rows(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
 
 
 def stratified_split(
-    rows: DataFrame, key: str | Column, label: str, share: float = 0.25, seed: int = VALIDATION_SEED, per_class: bool = False
+    rows: DataFrame,
+    key: str | Column,
+    label: str,
+    share: float = 0.25,
+    seed: int = VALIDATION_SEED,
+    per_class: bool = False,
 ) -> DataFrame:
     """Add ``split``: ``validation`` for ``share`` of the rows, rounded up, and ``train`` for the rest.
 
@@ -72,7 +77,9 @@ def random_split(rows: DataFrame, key: str | Column, share: float = 0.3, seed: i
     return _with_part(rows, draw(key, seed), F.lit(0), quotas, SPLIT, [TEST, TRAIN])
 
 
-def with_folds(rows: DataFrame, key: str | Column, label: str, folds: int = 5, seed: int = VALIDATION_SEED) -> DataFrame:
+def with_folds(
+    rows: DataFrame, key: str | Column, label: str, folds: int = 5, seed: int = VALIDATION_SEED
+) -> DataFrame:
     """Add ``fold``, from 0. Within each class, the folds' sizes differ by at most one."""
 
     def quotas(sizes: Mapping[Scalar, int]) -> dict[Scalar, list[int]]:

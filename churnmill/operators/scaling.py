@@ -58,4 +58,6 @@ class Standardizer(ColumnEstimator):
 
     def _fit(self, dataset: DataFrame) -> Scaler:
         moments = fetch_moments(dataset, self.getInputCols())
-        return Scaler({name: Scale(column.mean_value or 0.0, column.std_value or 0.0) for name, column in moments.items()})
+        return Scaler(
+            {name: Scale(column.mean_value or 0.0, column.std_value or 0.0) for name, column in moments.items()}
+        )

@@ -13,15 +13,16 @@ from churnmill.operators.frames import fields
 from churnmill.operators.matrices import map_matrix
 from churnmill.schema import PREDICTION, PROBABILITY
 
-# Up to this many weights and nodes, models are scored as SQL inside the JVM. Much beyond it, the generated
-# method is too long for the JVM to compile, and NumPy on Arrow batches is several times faster.
-MAX_SQL_SIZE = 128
+# Models whose SQL is at most this long are scored inside the JVM. Much beyond it, the generated method is too
+# large for the JVM to compile, and NumPy on Arrow batches is several times faster.
+MAX_SQL_LENGTH = 4_000
 
 
 def margins(models: Sequence[Classifier]) -> Column:
     """An array with each model's margin. The models share one reading of their inputs."""
-    if sum(model.size for model in models) <= MAX_SQL_SIZE:
-        return F.expr(array(model.margin_sql() for model in models)).cast("array<double>")
+    in_sql = array(model.margin_sql() for model in models)
+    if len(in_sql) <= MAX_SQL_LENGTH:
+        return F.expr(in_sql).cast("array<double>")
     inputs = sorted({name for model in models for name in model.inputs})
     batch_models = [BatchModel(model, inputs) for model in models]
 
@@ -32,16 +33,15 @@ def margins(models: Sequence[Classifier]) -> Column:
     return map_matrix(evaluate, F.expr(double_array(inputs)))
 
 
-def with_scores(rows: DataFrame, margin: str) -> DataFrame:
-    """Replace a column of margins by ``probability`` and ``predictions``."""
-    scores = {PROBABILITY: probability_of(F.col(margin)), PREDICTION: class_of(F.col(margin))}
-    return rows.withColumns(scores).drop(margin)
+def with_scores(rows: DataFrame, margin: Column) -> DataFrame:
+    """Add the ``probability`` and ``predictions`` that a margin stands for."""
+    return rows.withColumns({PROBABILITY: probability_of(margin), PREDICTION: class_of(margin)})
 
 
 def score(rows: DataFrame, model: Classifier) -> DataFrame:
     """Add ``probability`` and ``predictions``. Inputs are found by name; no label is needed."""
     fields(rows, model.inputs)
-    return with_scores(rows.withColumn("_margin", margins([model])[0]), "_margin")
+    return with_scores(rows, margins([model])[0])
 
 
 def score_with_each(rows: DataFrame, models: dict[int, Classifier]) -> DataFrame:
@@ -49,7 +49,7 @@ def score_with_each(rows: DataFrame, models: dict[int, Classifier]) -> DataFrame
     fields(rows, {name for model in models.values() for name in model.inputs})
     model_id = F.expr(f"bigint({array(map(str, models))}[_place])")
     stacked = rows.select("*", F.posexplode(margins(list(models.values()))).alias("_place", "_margin"))
-    return with_scores(stacked.withColumn("model_id", model_id).drop("_place"), "_margin")
+    return with_scores(stacked.withColumn("model_id", model_id), F.col("_margin")).drop("_place", "_margin")
 
 
 def apply_predictor(rows: DataFrame, predictor: Predictor, output: str = PREDICTION) -> DataFrame:
@@ -66,5 +66,6 @@ def largest_expected_losses(scored: DataFrame, key: str, value: str, count: int)
     """The ``count`` rows with the highest ``expected_loss``, which is probability times ``value``, ranked."""
     order = [F.desc("expected_loss"), F.asc(key)]
     top = scored.select(key, PROBABILITY, value, (F.col(PROBABILITY) * F.col(value)).alias("expected_loss"))
+    # The window sees only the rows that the limit lets through.
     rank = F.row_number().over(Window.orderBy(*order)).alias("risk_rank")
     return top.orderBy(*order).limit(count).select(key, rank, PROBABILITY, value, "expected_loss")

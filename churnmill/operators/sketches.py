@@ -26,7 +26,13 @@ def approximate_quantiles(
         .agg(F.expr(summaries).alias("summaries"))
         .selectExpr(*keys, "inline(summaries)")
         .selectExpr("*", "posexplode(quantiles) AS (position, quantile_value)")
-        .selectExpr(*keys, "column_name", f"{array(map(str, percents))}[position] AS percent_point", "n_values", "quantile_value")
+        .selectExpr(
+            *keys,
+            "column_name",
+            f"{array(map(str, percents))}[position] AS percent_point",
+            "n_values",
+            "quantile_value",
+        )
     )
 
 

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, DefaultParamsWriter, MLWriter
+
+from churnmill.sources import files
 
 
 def stage_param(name: str, doc: str) -> Param:
@@ -27,3 +29,15 @@ class FittedStage(Model, DefaultParamsReadable, DefaultParamsWritable):
     def __init__(self, **state: object):
         super().__init__()
         self._set(**state)
+
+    def write(self) -> MLWriter:
+        """The writer behind ``save``."""
+        return _ParamsWriter(self)
+
+
+class _ParamsWriter(DefaultParamsWriter):
+    """Writes MLlib's usual metadata file directly; its own writer starts a job and a Python worker for that line."""
+
+    def saveImpl(self, path: str) -> None:
+        metadata = self._get_metadata_to_save(self.instance, self.sparkSession)
+        files.create_text(self.sparkSession, files.join(path, "metadata", "part-00000"), metadata)

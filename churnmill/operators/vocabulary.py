@@ -1,7 +1,7 @@
 """Sparse one-hot encoding against a vocabulary of any size.
 
 The vocabulary is a table and never has to fit in one place. Columns with few values are encoded by constants
-in the plan, without a shuffle; each column with many values is looked up by a salted join.
+in the plan, without a shuffle; each column with many values is looked up by a join.
 """
 
 from collections import defaultdict
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.functions.sql_text import array, literal, quote, switch
-from churnmill.operators.keys import salted_join
-from churnmill.operators.ordered import running_totals
+from churnmill.operators.keys import lookup_join
+from churnmill.operators.ordered import OrderedGroups
+from churnmill.sources.scratch import checkpoint
 
 # A column's values become constants if there are at most so many, and none is longer than so many bytes.
 INLINE_VALUES = 64
@@ -21,15 +22,12 @@ INLINE_BYTES = 16_384
 
 def learn_vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every non-null value of the columns, with an ``entry_no`` from 0 by column and then by value."""
-    values = (
-        rows.selectExpr(f"posexplode({array(map(quote, columns))}) AS (column_no, category)")
-        .where("category IS NOT NULL")
-        .distinct()
-        .withColumn("entries", F.lit(1))
-    )
-    return running_totals(values, [], ["column_no", "category"], ["entries"]).selectExpr(
-        f"{array(map(literal, columns))}[column_no] AS source_column", "category", "int(entries_running - 1) AS entry_no"
-    )
+    values = rows.selectExpr(f"posexplode({array(map(quote, columns))}) AS (column_no, category)").dropna()
+    # Numbering reads the distinct values more than once, and they are usually far fewer than the rows.
+    entries = checkpoint(values.distinct()).withColumn("entries", F.lit(1))
+    numbered = OrderedGroups.of(entries, [], ["column_no", "category"]).running_totals(entries, ["entries"])
+    source_column = f"{array(map(literal, columns))}[column_no] AS source_column"
+    return numbered.selectExpr(source_column, "category", "int(entries_running - 1) AS entry_no")
 
 
 def encode_sparse(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -46,7 +44,7 @@ def encode_sparse(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str]
     for place, name in enumerate(columns):
         if name in joined:
             lookup = vocabulary.where(F.col("source_column") == name).select("category", "entry_no")
-            rows = salted_join(rows, lookup.toDF(name, f"_entry_{place}"), [name], "left")
+            rows = lookup_join(rows, lookup.toDF(name, f"_entry_{place}"), [name], "left")
             entries.append(f"_entry_{place}")
         else:
             entries.append(switch(quote(name), inline[name], "int(NULL)"))

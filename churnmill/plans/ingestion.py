@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from churnmill.operators.csv_lines import PLACE, check_lines
-from churnmill.operators.frames import cached
+from churnmill.operators.csv_lines import check_lines, faulty_lines, sound_rows
+from churnmill.operators.frames import cached, spread
 from churnmill.plans.featurization import build_feature_table
 from churnmill.schema import RAW_SCHEMA
 from churnmill.sources import files
@@ -38,9 +38,9 @@ def ingest_and_featurize(spark: SparkSession, input_dir: str, output_dir: str, d
 def quarantine_lines(lines: DataFrame, output_dir: str, schema: StructType = RAW_SCHEMA) -> DataFrame:
     """Write each data line either to ``quarantine`` or, typed, to ``accepted``; return the quarantined ones."""
     # Cached, each line is taken apart once; filters for the two outputs would each repeat that work.
-    with cached(check_lines(lines, schema)) as checked:
-        overwrite_folder(checked.where("reason IS NULL").select(*PLACE, "row.*"), files.join(output_dir, "accepted"))
-        return overwrite_folder(checked.where("reason IS NOT NULL").drop("row"), files.join(output_dir, "quarantine"))
+    with cached(check_lines(spread(lines), schema)) as checked:
+        overwrite_folder(sound_rows(checked, schema), files.join(output_dir, "accepted"))
+        return overwrite_folder(faulty_lines(checked), files.join(output_dir, "quarantine"))
 
 
 def _load_bronze(spark: SparkSession, input_dir: str, output_dir: str, database: str) -> str:

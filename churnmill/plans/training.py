@@ -19,7 +19,17 @@ from churnmill.models.training_set import training_set
 from churnmill.operators.encoding import model_inputs
 from churnmill.operators.evaluation import classification_metrics
 from churnmill.operators.frames import spread
-from churnmill.operators.sampling import SPLIT, TEST, TRAIN, VALIDATION, part, random_split, sample_rows, stratified_split, with_folds
+from churnmill.operators.sampling import (
+    SPLIT,
+    TEST,
+    TRAIN,
+    VALIDATION,
+    part,
+    random_split,
+    sample_rows,
+    stratified_split,
+    with_folds,
+)
 from churnmill.operators.scoring import score, with_scores
 from churnmill.plans.runs import Run
 from churnmill.schema import KEY, LABEL, PREDICTION, PROBABILITY
@@ -32,7 +42,9 @@ def fit_classifier(features: DataFrame, learner: Learner, label: str = LABEL) ->
         return learner.fit(data)
 
 
-def train_baseline(spark: SparkSession, snapshot_path: str, run_dir: str, learner: Learner = BoostedTrees()) -> DataFrame:
+def train_baseline(
+    spark: SparkSession, snapshot_path: str, run_dir: str, learner: Learner = BoostedTrees()
+) -> DataFrame:
     """Train on three quarters of a feature snapshot, and return every customer's split and score.
 
     The run also keeps the parameters with both parts' ``metrics``, and the ``explanation`` of one held-out customer.
@@ -51,7 +63,9 @@ def train_baseline(spark: SparkSession, snapshot_path: str, run_dir: str, learne
     return scores
 
 
-def run_tree_experiment(spark: SparkSession, feature_table: str, run_dir: str, learner: DecisionTree = DecisionTree()) -> DataFrame:
+def run_tree_experiment(
+    spark: SparkSession, feature_table: str, run_dir: str, learner: DecisionTree = DecisionTree()
+) -> DataFrame:
     """Fit a small tree on 70% of the customers; return everyone's prediction and the accuracy on the rest."""
     run = Run(spark, run_dir)
     rows = random_split(spark.table(quote_table(feature_table)), KEY)
@@ -65,13 +79,14 @@ def run_tree_experiment(spark: SparkSession, feature_table: str, run_dir: str, l
 
 def cross_validate(features: DataFrame, run_dir: str, folds: int = 5) -> DataFrame:
     """Give every customer a tree and a logistic prediction out of fold; keep ``metrics`` per family and fold."""
-    run, families = Run(features.sparkSession, run_dir), ("tree", "logistic")
-    margins = out_of_fold_margins(with_folds(features, KEY, LABEL, folds), model_inputs(features), folds)
-    margins = run.record("margins", margins.select(KEY, "fold", LABEL, *(f"{family}_margin" for family in families)))
-
-    stacked = margins.unpivot(["fold", LABEL], [F.col(f"{family}_margin").alias(family) for family in families], "model_family", "margin")
-    run.record("metrics", classification_metrics(with_scores(stacked, "margin"), ["model_family", "fold"]))
-    return margins.select(KEY, "fold", LABEL, *(class_of(F.col(f"{family}_margin")).alias(f"{family}_prediction") for family in families))
+    run, families = Run(features.sparkSession, run_dir), ["tree", "logistic"]
+    folded = out_of_fold_margins(with_folds(features, KEY, LABEL, folds), model_inputs(features), folds)
+    margins = run.record("margins", folded.select(KEY, "fold", LABEL, *families))
+
+    by_family = with_scores(margins.unpivot(["fold", LABEL], families, "model_family", "margin"), F.col("margin"))
+    run.record("metrics", classification_metrics(by_family, ["model_family", "fold"]))
+    predictions = [class_of(F.col(family)).alias(f"{family}_prediction") for family in families]
+    return margins.select(KEY, "fold", LABEL, *predictions)
 
 
 def search_raw_table(

@@ -7,21 +7,29 @@ from churnmill.functions.months import year_month
 from churnmill.operators.encoding import FeatureEncoder
 from churnmill.operators.history import revenue_at_risk
 from churnmill.operators.keys import drop_copies
+from churnmill.sources import files
 from churnmill.sources.catalog import overwrite_folder
+from churnmill.sources.folders import NumberedFolders
 
 DASHBOARD_SEGMENTS = ("contract", "internetservice")
 
 
 def deduplicate_log(log: DataFrame, output_dir: str) -> DataFrame:
-    """Write the log with each prediction once, and report per model and month what that removed."""
-    overwrite_folder(drop_copies(log, "prediction_id"), output_dir)
+    """Write the log with each prediction once, and report per model and month what that removed.
+
+    Each run makes a new snapshot in ``output_dir``, so it may read the one before.
+    """
+    snapshots = NumberedFolders(log.sparkSession, output_dir, "snapshot")
+    snapshots.commit(drop_copies(log, "prediction_id"), snapshots.unused_number())
     copies = log.groupBy("prediction_id", "model_id", "scored_at").agg(F.count("*").alias("copies"))
     return copies.groupBy("model_id", year_month("scored_at")).agg(
-        F.expr("sum(copies) AS rows_before"), F.expr("count(*) AS rows_after"), F.expr("count_if(copies > 1) AS repeated_ids")
+        F.expr("sum(copies) AS rows_before"),
+        F.expr("count(*) AS rows_after"),
+        F.expr("count_if(copies > 1) AS repeated_ids"),
     )
 
 
 def refresh_dashboard(log: DataFrame, encoder: FeatureEncoder, output_dir: str) -> DataFrame:
     """Overwrite and return the summary of predicted leavers and revenue by month, contract and internet service."""
     segments = [encoder.decode(source_column, unknown="unknown") for source_column in DASHBOARD_SEGMENTS]
-    return overwrite_folder(revenue_at_risk(log, segments), output_dir)
+    return overwrite_folder(revenue_at_risk(log, segments), files.join(output_dir, "churn_dashboard"))

@@ -29,17 +29,17 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's exact area under the ROC curve, and its average precision."""
-    return curves.roc_auc(inputs.judged_probabilities(spark, data_dir), BY_MODEL)
+    return curves.roc_auc(inputs.labelled_probabilities(spark, data_dir), BY_MODEL, "prediction_id")
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of each model's ROC and precision-recall curves, with the best cut-off marked."""
-    return curves.threshold_curve(inputs.judged_probabilities(spark, data_dir), BY_MODEL)
+    return curves.threshold_curve(inputs.labelled_probabilities(spark, data_dir), BY_MODEL, "prediction_id")
 
 
 def lift_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many churners each model catches in each tenth of its ranking."""
-    return curves.lift_deciles(inputs.judged_probabilities(spark, data_dir), BY_MODEL, tiebreak="prediction_id")
+    return curves.lift_deciles(inputs.labelled_probabilities(spark, data_dir), BY_MODEL, "prediction_id")
 
 
 def approx_slice_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,8 @@ def slice_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     log = inputs.log(spark, data_dir)
     features = [*NUMBER_COLUMNS, *_indicators(log)]
     versions = ModelRegistry(spark, data_dir).versions()
-    return slices.slice_gate(log, {version.model_id: columns for version in versions if (columns := version.slice_columns(features))})
+    own_slices = {version.model_id: columns for version in versions if (columns := version.slice_columns(features))}
+    return slices.slice_gate(log, own_slices)
 
 
 def slice_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,9 @@ def reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy that the Staging model loses when each customer attribute is scrambled."""
     predictor = ModelRegistry(spark, data_dir).load(MODEL_NAME, STAGING).predictor()
-    return permutation.permutation_importance(inputs.features(spark, data_dir), KEY, LABEL, predictor, _attributes(spark, data_dir))
+    return permutation.permutation_importance(
+        inputs.features(spark, data_dir), KEY, LABEL, predictor, _attributes(spark, data_dir)
+    )
 
 
 def _attributes(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:

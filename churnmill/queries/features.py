@@ -52,20 +52,23 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later records encoded against the saved vocabulary of the bronze table."""
     vocabulary = learn_vocabulary(inputs.bronze(spark, data_dir), CATEGORY_COLUMNS)
     saved = overwrite_folder(vocabulary, Scratch(spark).path("vocabulary"))
-    return encode_sparse(inputs.distinct_updates(spark, data_dir).select("update_id", *CATEGORY_COLUMNS), saved, CATEGORY_COLUMNS)
+    records = inputs.distinct_updates(spark, data_dir).select("update_id", *CATEGORY_COLUMNS)
+    return encode_sparse(records, saved, CATEGORY_COLUMNS)
 
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later records' numbers, with gaps filled by the saved means of the bronze table."""
     filler = MeanImputer(NUMBER_COLUMNS).fit(inputs.bronze(spark, data_dir))
     filler.save(Scratch(spark).path("means"))
-    return filler.fill(inputs.distinct_updates(spark, data_dir).select("update_id", *NUMBER_COLUMNS), count_as="n_filled")
+    records = inputs.distinct_updates(spark, data_dir).select("update_id", *NUMBER_COLUMNS)
+    return filler.fill(records, count_as="n_filled")
 
 
 def impute_constant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later records' texts, with the empty text in place of nulls."""
     texts = [KEY, *CATEGORY_COLUMNS]
-    return Filler.constant(texts).fill(inputs.distinct_updates(spark, data_dir).select("update_id", *texts), count_as="n_filled")
+    records = inputs.distinct_updates(spark, data_dir).select("update_id", *texts)
+    return Filler.constant(texts).fill(records, count_as="n_filled")
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from churnmill.queries import (
     evaluation,
@@ -18,11 +18,9 @@ from churnmill.queries import (
     training,
 )
 
-Query = Callable[[SparkSession, str], DataFrame]
-
 AREAS = (tables, quality, features, training, release, scoring, evaluation, explanation, monitoring, streams)
 
-QUERIES: dict[str, Query] = {
+QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member
     for area in AREAS
     for name, member in vars(area).items()

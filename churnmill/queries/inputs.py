@@ -59,7 +59,11 @@ def judged_classes(spark: SparkSession, data_dir: str, *also: str | Column) -> D
     return once_each(known, "prediction_id", "model_id", LABEL, PREDICTION, *also)
 
 
+def labelled_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged predictions that have a label and a probability, repeats included."""
+    return log(spark, data_dir).where(f"{LABEL} IS NOT NULL AND {HAS_PROBABILITY}")
+
+
 def judged_probabilities(spark: SparkSession, data_dir: str, *also: str | Column) -> DataFrame:
-    """Each logged prediction that has a label and a probability, once."""
-    known = log(spark, data_dir).where(f"{LABEL} IS NOT NULL AND {HAS_PROBABILITY}")
-    return once_each(known, "prediction_id", "model_id", LABEL, PROBABILITY, *also)
+    """Each of those once."""
+    return once_each(labelled_probabilities(spark, data_dir), "prediction_id", "model_id", LABEL, PROBABILITY, *also)

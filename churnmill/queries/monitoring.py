@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from churnmill.functions.months import year_month
 from churnmill.operators import drift, history, sketches
-from churnmill.operators.keys import once_each
 from churnmill.plans.upkeep import refresh_dashboard
 from churnmill.queries import inputs
 from churnmill.schema import KEY, PREDICTION, PROBABILITY
@@ -20,7 +19,7 @@ def latest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted leavers and revenue at risk by month, contract and internet service."""
     encoder = inputs.frozen_encoder(spark, data_dir)
-    return refresh_dashboard(inputs.log(spark, data_dir), encoder, Scratch(spark).path("dashboard"))
+    return refresh_dashboard(inputs.log(spark, data_dir), encoder, Scratch(spark).folder)
 
 
 def delayed_label_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,14 +29,13 @@ def delayed_label_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each input has drifted from the feature table, month by month."""
-    encoder = inputs.frozen_encoder(spark, data_dir)
-    return drift.population_stability(inputs.updates(spark, data_dir), inputs.features(spark, data_dir), encoder)
+    bins = drift.baseline_bins(inputs.features(spark, data_dir), inputs.frozen_encoder(spark, data_dir))
+    return drift.population_stability(inputs.updates(spark, data_dir), bins)
 
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each model's probabilities shift from one month to the next."""
-    scored = inputs.log(spark, data_dir).where(inputs.HAS_PROBABILITY)
-    return drift.score_shift(once_each(scored, "prediction_id", "model_id", "scored_at", PROBABILITY), ["model_id"], "scored_at")
+    return drift.score_shift(inputs.log(spark, data_dir).where(inputs.HAS_PROBABILITY), ["model_id"])
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:

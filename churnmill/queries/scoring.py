@@ -19,13 +19,17 @@ def staging_batch_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the feature table with the Staging model and append it to the predictions table."""
     scratch = Scratch(spark)
     feature_table, predictions_table = inputs.named_features(scratch, data_dir), scratch.table("churn_predictions")
-    return inference.staging_inference(spark, feature_table, predictions_table, scratch.folder, ModelRegistry(spark, data_dir))
+    return inference.staging_inference(
+        spark, feature_table, predictions_table, scratch.folder, ModelRegistry(spark, data_dir)
+    )
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Production model's score for every raw record, labelled or not."""
     model = ModelRegistry(spark, data_dir).load(MODEL_NAME, PRODUCTION)
-    scored = inference.score_records(inputs.updates(spark, data_dir), *inputs.frozen_preprocessing(spark, data_dir), model)
+    scored = inference.score_records(
+        inputs.updates(spark, data_dir), *inputs.frozen_preprocessing(spark, data_dir), model
+    )
     # Scoring the few repeats too is cheaper than shuffling whole records to drop them first.
     return drop_copies(scored.select("update_id", KEY, "n_filled", PROBABILITY, PREDICTION), "update_id")
 

@@ -1,4 +1,7 @@
-"""The streaming jobs, run until they have caught up with the tables."""
+"""The streaming jobs, run until they have caught up with the tables.
+
+Given an ``output_dir``, a query resumes from where it last stopped there; otherwise it starts from nothing.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,39 +14,41 @@ from churnmill.sources.scratch import Scratch
 from churnmill.streaming import monitoring, notices, records
 
 
-def stream_feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feature_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The feature table that the stream of customer records keeps current."""
     encoder = inputs.frozen_encoder(spark, data_dir)
-    table = records.upsert_features(_updates(spark, data_dir), encoder, Scratch(spark).folder).finish()
+    table = records.upsert_features(_updates(spark, data_dir), encoder, output_dir or Scratch(spark).folder).finish()
     return table.select(*other_columns(table, *UPDATE_ORDER), "update_id", "updated_at")
 
 
-def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every arriving record, scored once by the Staging model."""
     encoder, filler = inputs.frozen_preprocessing(spark, data_dir)
-    model = ModelRegistry(spark, data_dir).load(MODEL_NAME, STAGING)
-    return records.score_updates(_updates(spark, data_dir), encoder, filler, model, Scratch(spark).folder).finish()
+    updates, model = _updates(spark, data_dir), ModelRegistry(spark, data_dir).load(MODEL_NAME, STAGING)
+    return records.score_updates(updates, encoder, filler, model, output_dir or Scratch(spark).folder).finish()
 
 
-def stream_slice_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_slice_accuracy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily accuracy per model and demographic group, with the days that miss the threshold flagged."""
-    return monitoring.watch_slice_accuracy(_predictions(spark, data_dir), Scratch(spark).folder).finish()
+    return monitoring.watch_slice_accuracy(_predictions(spark, data_dir), output_dir or Scratch(spark).folder).finish()
 
 
-def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_risk_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """An alert for every time that a customer's prediction turned from staying to leaving."""
-    return monitoring.raise_risk_alerts(_predictions(spark, data_dir), Scratch(spark).folder).finish()
+    return monitoring.raise_risk_alerts(_predictions(spark, data_dir), output_dir or Scratch(spark).folder).finish()
 
 
-def stream_outcome_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_outcome_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predictions paired with the customer records that later confirmed or refuted them."""
-    return monitoring.match_outcomes(_predictions(spark, data_dir), _updates(spark, data_dir), Scratch(spark).folder).finish()
+    predictions, updates = _predictions(spark, data_dir), _updates(spark, data_dir)
+    return monitoring.match_outcomes(predictions, updates, output_dir or Scratch(spark).folder).finish()
 
 
-def stream_validation_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_validation_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every registry notice, with whether it calls for a team notice or a validation."""
     events = stream_table(spark, data_dir, "registry_events", EVENT_SCHEMA)
-    return notices.dispatch_notices(events, ModelRegistry(spark, data_dir), Scratch(spark).folder).finish().drop("sent_at")
+    job = notices.dispatch_notices(events, ModelRegistry(spark, data_dir), output_dir or Scratch(spark).folder)
+    return job.finish().drop("sent_at")
 
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def decision_tree_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a regularised logistic regression on all customers."""
-    model = Run(spark, Scratch(spark).folder).model(lambda: training.fit_classifier(inputs.features(spark, data_dir), Logistic()))
+    features = inputs.features(spark, data_dir)
+    model = Run(spark, Scratch(spark).folder).model(lambda: training.fit_classifier(features, Logistic()))
     return diagnostics.coefficients(spark, model)
 
 
@@ -85,7 +86,9 @@ def train_with_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filling, scaling, encoding and a classifier fitted as one saved model; its answer for each raw row."""
     rows = inputs.bronze(spark, data_dir).where(F.col(RAW_LABEL).isin("Yes", "No"))
     trees = [candidate for candidate in CANDIDATES if candidate.family == "tree"]
-    predicted, _ = training.search_raw_table(rows, [*NUMBER_COLUMNS, *CATEGORY_COLUMNS], RAW_LABEL, Scratch(spark).folder, trees)
+    predicted, _ = training.search_raw_table(
+        rows, [*NUMBER_COLUMNS, *CATEGORY_COLUMNS], RAW_LABEL, Scratch(spark).folder, trees
+    )
     return predicted.select(KEY, SPLIT, RAW_LABEL, PREDICTED)
 
 

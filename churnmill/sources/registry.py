@@ -81,8 +81,10 @@ class ModelRegistry:
     def versions(self) -> list[ModelVersion]:
         """All versions, by ``model_id``."""
         if self._versions is None:
-            snapshots = self._store("versions").complete() if self._folder else []
-            table = self._store("versions").read(snapshots[-1:]) if snapshots else self._history("model_versions", VERSION_SCHEMA)
+            if self._folder and (snapshots := self._store("versions").complete()):
+                table = self._store("versions").read(snapshots[-1:])
+            else:
+                table = self._history("model_versions", VERSION_SCHEMA)
             fetched = (ModelVersion(*row) for row in collect_bounded(table, MAX_VERSIONS, "model versions"))
             self._versions = sorted(fetched, key=lambda version: version.model_id)
         return self._versions
@@ -101,7 +103,9 @@ class ModelRegistry:
         matching = [
             version
             for version in self.versions()
-            if version.model_name == model_name and stage in (None, version.stage) and number in (None, version.model_version)
+            if version.model_name == model_name
+            and stage in (None, version.stage)
+            and number in (None, version.model_version)
         ]
         if not matching:
             raise LookupError(f"model {model_name} has no version that matches stage={stage}, number={number}")
@@ -125,8 +129,8 @@ class ModelRegistry:
 
     def runnable(self, versions: Sequence[ModelVersion], features: Iterable[str]) -> dict[int, Classifier]:
         """By ``model_id``, the models of those versions that have parameters and read nothing but ``features``."""
-        offered = set(features)
-        return {model_id: model for model_id, model in self._available(versions).items() if offered.issuperset(model.inputs)}
+        offered, available = set(features), self._available(versions)
+        return {model_id: model for model_id, model in available.items() if offered.issuperset(model.inputs)}
 
     def register(self, model_name: str, run_id: str, **details: object) -> ModelVersion:
         """Add a run as a name's next version, with any further fields. A run is registered only once."""
@@ -147,11 +151,11 @@ class ModelRegistry:
         self._send([message])
         return message
 
-    def move(self, versions: Sequence[ModelVersion], stage: str) -> None:
-        """Move versions to a stage, in order. Each archives the versions of its name that it finds there."""
+    def move(self, moves: Sequence[tuple[ModelVersion, str]]) -> None:
+        """Move versions to stages, in order. Each archives the versions of its name that it finds there."""
         current = {version.model_id: version for version in self.versions()}
         messages = []
-        for moved in versions:
+        for moved, stage in moves:
             for version in list(current.values()):
                 makes_way = (version.model_name, version.stage) == (moved.model_name, stage)
                 target = stage if version.model_id == moved.model_id else ARCHIVED if makes_way else version.stage
@@ -198,13 +202,19 @@ class ModelRegistry:
     def _available(self, versions: Sequence[ModelVersion]) -> dict[int, Classifier]:
         """The models that can be had: saved ones, and those whose rows in the history make whole trees."""
         parameters = self._parameters([version.model_id for version in versions if not version.model_path])
-        models = {}
-        for version in versions:
-            if version.model_path and files.exists(self._spark, files.join(version.model_path, MODEL_FILE)):
-                models[version.model_id] = Classifier.load(self._spark, version.model_path)
-            elif model := _from_rows(version, parameters[version.model_id]):
-                models[version.model_id] = model
-        return models
+        models = {
+            version.model_id: self._saved(version.model_path) or _from_rows(version, parameters[version.model_id])
+            for version in versions
+        }
+        return {model_id: model for model_id, model in models.items() if model}
+
+    def _saved(self, model_path: str | None) -> Classifier | None:
+        if not (model_path and files.exists(self._spark, files.join(model_path, MODEL_FILE))):
+            return None
+        try:
+            return Classifier.load(self._spark, model_path)
+        except (KeyError, TypeError, ValueError):
+            return None
 
     def _parameters(self, model_ids: list[int]) -> dict[int, list[Row]]:
         by_model = defaultdict(list)
@@ -236,4 +246,5 @@ def _from_rows(version: ModelVersion, rows: Sequence[Row]) -> Classifier | None:
 
 
 def _message(event: str, version: ModelVersion, **details: object) -> str:
-    return json.dumps({"event": event, "model_name": version.model_name, "version": str(version.model_version), **details})
+    subject = {"model_name": version.model_name, "version": str(version.model_version)}
+    return json.dumps({"event": event, **subject, **details})

@@ -39,12 +39,14 @@ def watch_slice_accuracy(
         counts = slice_accuracy(fresh.withColumn("scored_date", F.to_date("scored_at")), keys)
         if earlier is not None:
             both = counts.withColumn("is_new", F.lit(True)).unionByName(report.read(), allowMissingColumns=True)
-            sums = both.groupBy(*keys).agg(F.sum("acc").alias("acc"), F.sum("obs").alias("obs"), F.max("is_new").alias("is_new"))
+            sums = both.groupBy(*keys).agg(
+                F.sum("acc").alias("acc"), F.sum("obs").alias("obs"), F.max("is_new").alias("is_new")
+            )
             counts = with_accuracy(sums.where("is_new").drop("is_new"))
         return counts.withColumn("demo_test", verdict("pct_acc"))
 
-    labelled = predictions.dropna(subset=[LABEL]).select("prediction_id", "scored_at", "model_id", *slices, LABEL, PREDICTION)
-    return _maintain(labelled, log, report, changes, output_dir, trigger)
+    rows = predictions.select("prediction_id", "scored_at", "model_id", *slices, LABEL, PREDICTION)
+    return _maintain(rows.dropna(subset=[LABEL]), log, report, changes, output_dir, trigger)
 
 
 def raise_risk_alerts(predictions: DataFrame, output_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamJob:
@@ -63,12 +65,19 @@ def raise_risk_alerts(predictions: DataFrame, output_dir: str, trigger: Trigger
             history = mostly_with_keys_of(earlier, fresh, KEY, extent.n_rows).withColumn("is_new", F.lit(False))
             # Of all that precedes the batch, only a customer's last row can be a neighbour of a new one.
             is_past = F.col("scored_at") < extent.earliest
-            rows = rows.unionByName(history.where(~is_past)).unionByName(newest_rows(history.where(is_past), [KEY], PREDICTION_ORDER))
+            last_of_past = newest_rows(history.where(is_past), [KEY], PREDICTION_ORDER)
+            rows = rows.unionByName(history.where(~is_past)).unionByName(last_of_past)
         turned = f"({PREDICTION} = 1 AND previous.{PREDICTION} <=> 0)"
         return (
             with_previous(rows, "prediction_id", PREDICTION, "is_new")
             .where(f"IF(is_new, {turned}, previous.is_new AND {PREDICTION} = 1)")
-            .selectExpr("prediction_id", KEY, "scored_at", "previous.prediction_id AS previous_prediction_id", f"NOT {turned} AS {WITHDRAWN}")
+            .selectExpr(
+                "prediction_id",
+                KEY,
+                "scored_at",
+                "previous.prediction_id AS previous_prediction_id",
+                f"NOT {turned} AS {WITHDRAWN}",
+            )
         )
 
     return _maintain(customer_predictions(predictions), log, alerts, changes, output_dir, trigger)
@@ -94,7 +103,8 @@ def match_outcomes(
         if earlier is not None:
             extent = Extent.of(fresh, "happened_at")
             in_reach = earlier.where(F.col("happened_at").between(extent.earliest - horizon, extent.latest + horizon))
-            events = events.unionByName(mostly_with_keys_of(in_reach, fresh, KEY, extent.n_rows).withColumn("is_new", F.lit(False)))
+            history = mostly_with_keys_of(in_reach, fresh, KEY, extent.n_rows)
+            events = events.unionByName(history.withColumn("is_new", F.lit(False)))
         return (
             with_outcomes(events.withColumn("record_is_new", F.col("is_new")), horizon, also=["record_is_new"])
             .where("outcome IS NOT NULL AND (is_new OR record_is_new)")

@@ -11,10 +11,20 @@ from churnmill.plans.inference import score_records
 from churnmill.schema import KEY, PREDICTION, PROBABILITY, RAW_SCHEMA, UPDATE_ORDER
 from churnmill.sources import files
 from churnmill.sources.csv_files import stream_csv
-from churnmill.streaming.sinks import UNTIL_CAUGHT_UP, ArrivalLog, KeyedTable, StreamJob, Trigger, stream_writer
+from churnmill.streaming.sinks import (
+    UNTIL_CAUGHT_UP,
+    ArrivalLog,
+    KeyedTable,
+    StreamJob,
+    Trigger,
+    mostly_with_keys_of,
+    stream_writer,
+)
 
 
-def ingest_files(spark: SparkSession, landing_dir: str, output_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamJob:
+def ingest_files(
+    spark: SparkSession, landing_dir: str, output_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamJob:
     """Append the rows of each CSV file that lands to the bronze table. The file sink commits each exactly once."""
     table = files.join(output_dir, "bronze_customers")
     rows = stream_csv(spark, landing_dir, RAW_SCHEMA)
@@ -22,7 +32,9 @@ def ingest_files(spark: SparkSession, landing_dir: str, output_dir: str, trigger
     return StreamJob(query, lambda: spark.read.schema(rows.schema).parquet(table))
 
 
-def upsert_features(updates: DataFrame, encoder: FeatureEncoder, output_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamJob:
+def upsert_features(
+    updates: DataFrame, encoder: FeatureEncoder, output_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamJob:
     """Keep each customer's newest complete record, encoded. An older record never replaces a newer one."""
     table = KeyedTable(updates.sparkSession, files.join(output_dir, "features"), [KEY])
 
@@ -32,8 +44,10 @@ def upsert_features(updates: DataFrame, encoder: FeatureEncoder, output_dir: str
         changes = newest_features(batch, encoder)
         if table.exists():
             age = F.struct(*UPDATE_ORDER)
-            stored = table.read().select(F.col(KEY).alias("_stored_key"), age.alias("_stored_age"))
-            changes = changes.join(stored, (F.col(KEY) == F.col("_stored_key")) & (age <= F.col("_stored_age")), "left_anti")
+            touched = mostly_with_keys_of(table.read(), batch, KEY, batch.count())
+            stored = touched.select(F.col(KEY).alias("_stored_key"), age.alias("_stored_age"))
+            is_outdated = (F.col(KEY) == F.col("_stored_key")) & (age <= F.col("_stored_age"))
+            changes = changes.join(stored, is_outdated, "left_anti")
         table.merge(changes, batch_id)
 
     return StreamJob(stream_writer(updates, output_dir, trigger).foreachBatch(merge).start(), table.read)
@@ -49,5 +63,7 @@ def score_updates(
 ) -> StreamJob:
     """Score every arriving record and append it to the predictions table, once per ``update_id``."""
     table = ArrivalLog(updates.sparkSession, files.join(output_dir, "predictions"), ["update_id"], "updated_at")
-    scored = score_records(updates, encoder, filler, model).select("update_id", KEY, "updated_at", PROBABILITY, PREDICTION)
+    scored = score_records(updates, encoder, filler, model).select(
+        "update_id", KEY, "updated_at", PROBABILITY, PREDICTION
+    )
     return StreamJob(stream_writer(scored, output_dir, trigger).foreachBatch(table.append_new).start(), table.read)

@@ -124,7 +124,8 @@ class KeyedTable:
         rows = self._copies.read(whole)
         if not pending:
             return rows
-        return self._overlay(rows, newest_rows(self._changes.read(pending, numbered=True), self._keys, ["batch"]).drop("batch"))
+        last_changes = newest_rows(self._changes.read(pending, numbered=True), self._keys, ["batch"])
+        return self._overlay(rows, last_changes.drop("batch"))
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace rows, one per key. A row whose optional ``withdrawn`` column is true removes its key."""

@@ -29,3 +29,12 @@ def test_a_query_is_shown(spark, small_dir, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda _: spark)
     cli.main(["query", "best_trial", small_dir])
     assert "experiment_id" in capsys.readouterr().out
+
+
+def test_a_stream_resumes_in_its_output_folder(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    for attempt in ("first", "second"):
+        places = ["--output-dir", str(tmp_path), "--save-to", str(tmp_path / attempt)]
+        cli.main(["stream", "stream_validation_requests", small_dir, *places])
+    assert len(pd.read_parquet(tmp_path / "second")) == load_pandas(small_dir, "registry_events").event_id.nunique()
+    assert [path.name for path in (tmp_path / "stream_validation_requests" / "dispatch").iterdir()] == ["batch=0"]

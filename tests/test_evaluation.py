@@ -31,7 +31,9 @@ def test_metrics_of_four_rows(frame):
 
 def test_ties_count_half_and_one_class_has_no_area(frame):
     rows = frame(SCORED, [(1, 0, 0.5, 0.0), (1, 1, 0.5, 0.0), (2, 0, 0.2, 0.0), (3, 1, 0.2, 0.0)])
-    assert rows_of(curves.roc_auc(rows, ["model_id"])) == [(1, 1, 1, 0.5, 0.5), (2, 0, 1, None, None), (3, 1, 0, None, 1.0)]
+    assert rows_of(curves.roc_auc(rows, ["model_id"])) == [
+        (1, 1, 1, 0.5, 0.5), (2, 0, 1, None, None), (3, 1, 0, None, 1.0)
+    ]
 
 
 def test_every_slice_must_be_strictly_above_the_threshold(frame):
@@ -47,7 +49,9 @@ def test_every_slice_must_be_strictly_above_the_threshold(frame):
         (5, 0, None, 1.0),
     ]
     schema = "prediction_id int, model_id int, senior int, churn int, predictions double"
-    gate = slices.slice_gate(frame(schema, [(n, *row) for n, row in enumerate(log)]), dict.fromkeys([1, 2, 3, 5], ["senior"]))
+    gate = slices.slice_gate(
+        frame(schema, [(n, *row) for n, row in enumerate(log)]), dict.fromkeys([1, 2, 3, 5], ["senior"])
+    )
     assert rows_of(gate) == [
         (1, 2, 1, 0.1, "fail"),
         (2, 1, 1, 0.55, "fail"),
@@ -111,7 +115,9 @@ def test_estimated_customer_counts_are_close(spark, medium_dir):
     result = monitoring.approx_customers_scored(spark, medium_dir).collect()
     assert len(result) == log.groupby(["model_id", "year_month"]).ngroups + log.model_id.nunique() + 1
     for row in result:
-        own = log[(log.model_id == (row.model_id or log.model_id)) & (log.year_month == (row.year_month or log.year_month))]
+        own = log[
+            (log.model_id == (row.model_id or log.model_id)) & (log.year_month == (row.year_month or log.year_month))
+        ]
         assert row.n_rows == len(own)
         assert row.customers_scored == pytest.approx(own.customerid.nunique(), rel=0.03)
         assert row.customers_flagged == pytest.approx(own.customerid[own.predictions == 1].nunique(), rel=0.03)

@@ -59,7 +59,8 @@ def margins(spark, small_dir, customers):
 
 @pytest.mark.parametrize("scales", [{}, dict.fromkeys(NAMES, Scale(0.5, 0.8))])
 def test_exact_values_follow_the_definition(frame, scales):
-    model, rows = Classifier(NAMES, MODEL.intercept, MODEL.weights, TREES, scales=scales), frame(SCHEMA, POINTS.tolist())
+    model = Classifier(NAMES, MODEL.intercept, MODEL.weights, TREES, scales=scales)
+    rows = frame(SCHEMA, POINTS.tolist())
     expected = [true_shapley(lambda record: plain_margin(model, record), point) for point in POINTS]
     np.testing.assert_allclose(attributions(rows, exact_shapley(model, rows, NAMES)), expected, atol=1e-12)
 
@@ -89,7 +90,9 @@ def test_class_attributions_add_up(spark, small_dir, customers, margins):
 
 
 def test_margin_attributions_add_up_and_give_the_ranking(spark, small_dir, customers, margins):
-    phi = explanation.shapley_trees(spark, small_dir).toPandas().pivot(index="customerid", columns="feature", values="phi")
+    phi = explanation.shapley_trees(spark, small_dir).toPandas().pivot(
+        index="customerid", columns="feature", values="phi"
+    )
     staging = margins("Staging", customers)
     np.testing.assert_allclose(phi.sum(axis=1), staging - staging.mean(), atol=1e-9)
 
@@ -99,7 +102,9 @@ def test_margin_attributions_add_up_and_give_the_ranking(spark, small_dir, custo
     for stage, expected in {"Staging": phi, "Production": (values - values.mean()) * weights}.items():
         ranked, read = ranking.loc[stage], expected.columns[expected.any()]
         np.testing.assert_allclose(ranked.importance, expected.abs().mean(), atol=1e-12)
-        np.testing.assert_allclose(ranked.value_correlation, expected[read].corrwith(values[read]).reindex(ranked.index))
+        np.testing.assert_allclose(
+            ranked.value_correlation, expected[read].corrwith(values[read]).reindex(ranked.index)
+        )
         assert list(ranked.importance_rank) == list(ranked.importance.round(10).rank(ascending=False, method="first"))
 
 

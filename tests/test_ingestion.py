@@ -54,21 +54,27 @@ def test_every_data_line_is_either_accepted_or_quarantined(spark, frame, tmp_pat
         line("c", totalcharges="$64.10"),
         line('"d"', monthlycharges='"+.5"', gender='6" nail'),
     ]
-    lines = frame("file_name string, line_no bigint, line_text string", [("f", n, text) for n, text in enumerate(texts, 1)])
+    lines = frame(
+        "file_name string, line_no bigint, line_text string", [("f", n, text) for n, text in enumerate(texts, 1)]
+    )
     assert rows_of(quarantine_lines(lines, str(tmp_path)).select("line_no", "reason", "n_fields")) == [
         (4, "stray_header", 21),
         (5, "too_few_fields", 1),
         (6, "too_many_fields", 22),
         (7, "bad_number", 21),
     ]
-    accepted = spark.read.parquet(str(tmp_path / "accepted")).select("customerid", "tenure", "monthlycharges", "churnstring")
+    accepted = spark.read.parquet(str(tmp_path / "accepted")).select(
+        "customerid", "tenure", "monthlycharges", "churnstring"
+    )
     assert rows_of(accepted) == [("a", None, 1.0, None), ("d", 1.0, 0.5, "No")]
 
 
 def test_conflicting_customers_are_withheld_and_a_rerun_changes_nothing(spark, database, tmp_path):
     kept, twin = line("kept", gender="Female", churnstring="Yes"), line("twin", gender="Female")
     dropped = line("dropped", gender="Rare", tenure="")
-    landing = write(tmp_path / "landing", "a.csv", HEADER, kept, kept, twin, twin, line("twin", gender="female"), dropped)
+    landing = write(
+        tmp_path / "landing", "a.csv", HEADER, kept, kept, twin, twin, line("twin", gender="female"), dropped
+    )
     for _ in range(2):
         table = ingest_and_featurize(spark, landing, str(tmp_path / "out"), database)
         assert rows_of(table.select("customerid", "churn", "gender_female", "gender_rare")) == [("kept", 1, 1, 0)]

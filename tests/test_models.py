@@ -24,7 +24,9 @@ from tests.plain_models import leaf_of, plain_boosting, plain_margin, prepared
 INPUTS = ["a", "b", "flag", "same"]
 SCHEMA = "customerid int, a double, b double, flag bigint, same double, churn int"
 TREE = Split("a", 1.0, -0.5, Split("flag", 0.5, 0.25, 2.0))
-SCALED = Classifier(INPUTS, 0.1, {"b": -0.3}, [TREE], {"a": 2.0, "b": 1.0, "flag": 0.4}, dict.fromkeys(INPUTS, Scale(0.2, 0.8)))
+SCALED = Classifier(
+    INPUTS, 0.1, {"b": -0.3}, [TREE], {"a": 2.0, "b": 1.0, "flag": 0.4}, dict.fromkeys(INPUTS, Scale(0.2, 0.8))
+)
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +36,9 @@ def table():
     a, b, flag = random.normal(size=600).round(1), random.normal(50, 9, 600), random.integers(0, 2, 600)
     b[::17], b[1] = np.nan, 1e4
     churn = random.random(600) < 1 / (1 + np.exp(1 - 2 * a - flag))
-    return pd.DataFrame({"customerid": range(600), "a": a, "b": b, "flag": flag, "same": 0.1, "churn": churn.astype(int)})
+    return pd.DataFrame(
+        {"customerid": range(600), "a": a, "b": b, "flag": flag, "same": 0.1, "churn": churn.astype(int)}
+    )
 
 
 @pytest.fixture
@@ -42,10 +46,10 @@ def rows(frame, table):
     return frame(SCHEMA, table.itertuples(index=False)).repartition(2)
 
 
-@pytest.mark.parametrize("sql_limit", [0, scoring.MAX_SQL_SIZE])
+@pytest.mark.parametrize("sql_limit", [0, scoring.MAX_SQL_LENGTH])
 @pytest.mark.parametrize("model", [Classifier(INPUTS, 0.5, {"b": 0.0}, [TREE, 0.0]), SCALED])
 def test_sql_and_numpy_score_alike(frame, monkeypatch, sql_limit, model):
-    monkeypatch.setattr(scoring, "MAX_SQL_SIZE", sql_limit)
+    monkeypatch.setattr(scoring, "MAX_SQL_LENGTH", sql_limit)
     values = [(0, 1.0, 3.0, 1), (1, 1.1, -2.0, 1), (2, 5.0, 0.0, 0), (3, None, 1.0, 0), (4, 0.0, float("nan"), 1)]
     for row in scoring.score(frame("id int, a double, b double, flag bigint", values), model).collect():
         margin = plain_margin(model, row.asDict())
@@ -115,7 +119,8 @@ def test_every_boosted_leaf_is_a_newton_step_on_the_residuals_of_all_earlier_tre
         paths, values = map(np.array, zip(*(leaf_of(tree, record) for record in records), strict=True))
         chance = 1 / (1 + np.exp(-margins))
         for path in set(paths):
-            gradient, curvature = (chance - table.churn)[paths == path].sum(), (chance * (1 - chance))[paths == path].sum()
+            gradient = (chance - table.churn)[paths == path].sum()
+            curvature = (chance * (1 - chance))[paths == path].sum()
             assert len(path) <= 3 and curvature > 0.8 * learner.min_child_weight
             assert values[paths == path][0] == pytest.approx(-0.3 * gradient / (curvature + 1))
         margins += values

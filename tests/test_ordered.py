@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from churnmill.operators.ordered import PIECE, least_after, nearest_value, running_totals, with_pieces
+from churnmill.operators.ordered import PIECE, OrderedGroups
 from tests.compare import assert_same_rows
 
 SCHEMA = "id bigint, customer string, at timestamp_ntz, amount bigint, note string"
@@ -28,6 +28,10 @@ def events(frame):
     return frame(SCHEMA, map(event, range(N_ROWS))).repartition(3)
 
 
+def by_customer(events):
+    return OrderedGroups.of(events, ["customer"], ORDER)
+
+
 def plain_window(keys, descending):
     return Window.partitionBy(*keys).orderBy(*map(F.desc if descending else F.asc, ORDER))
 
@@ -36,28 +40,32 @@ def plain_window(keys, descending):
 def test_running_totals(events, keys, descending):
     total = F.sum("amount")
     expected = events.withColumns(
-        {"amount_running": total.over(plain_window(keys, descending)), "amount_total": total.over(Window.partitionBy(*keys))}
+        {
+            "amount_running": total.over(plain_window(keys, descending)),
+            "amount_total": total.over(Window.partitionBy(*keys)),
+        }
     )
-    assert_same_rows(running_totals(events, keys, ORDER, ["amount"], descending), expected)
+    assert_same_rows(OrderedGroups.of(events, keys, ORDER).running_totals(events, ["amount"], descending), expected)
 
 
 @pytest.mark.parametrize("following", [False, True])
 def test_nearest_value_reaches_across_pieces_without_any(events, following):
     others = plain_window(["customer"], following).rowsBetween(Window.unboundedPreceding, -1)
     expected = events.withColumn("nearest", F.last("note", ignorenulls=True).over(others))
-    assert_same_rows(nearest_value(events, ["customer"], ORDER, "note", "nearest", following), expected)
+    assert_same_rows(by_customer(events).nearest_value(events, "note", "nearest", following), expected)
 
 
 def test_least_after(events):
     later = plain_window(["customer"], False).rowsBetween(1, Window.unboundedFollowing)
     expected = events.withColumn("least", F.min("amount").over(later))
-    assert_same_rows(least_after(events, ["customer"], ORDER, "amount", "least"), expected)
+    assert_same_rows(by_customer(events).least_after(events, "amount", "least"), expected)
 
 
 def test_no_piece_holds_much_of_a_hot_group(events):
-    largest = with_pieces(events, ["customer"], ORDER).groupBy("customer", PIECE).count().agg(F.max("count")).first()[0]
+    largest = by_customer(events).with_pieces(events).groupBy("customer", PIECE).count().agg(F.max("count")).first()[0]
     assert largest < N_ROWS / 20
 
 
 def test_no_rows(frame):
-    assert running_totals(frame(SCHEMA, []), ["customer"], ORDER, ["amount"]).count() == 0
+    nothing = frame(SCHEMA, [])
+    assert by_customer(nothing).running_totals(nothing, ["amount"]).count() == 0

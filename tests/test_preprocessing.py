@@ -7,7 +7,7 @@ from pyspark.ml import Pipeline, PipelineModel
 
 from churnmill.functions.naming import clean_name
 from churnmill.functions.sql_text import literal
-from churnmill.operators import encoding, vocabulary
+from churnmill.operators import encoding, keys, vocabulary
 from churnmill.operators.imputation import MeanImputer, ModeImputer
 from churnmill.operators.profiling import correlations, profile_columns
 from churnmill.operators.scaling import Standardizer
@@ -46,14 +46,23 @@ def test_indicators_merge_equal_names_and_ignore_nulls_and_unseen_values(frame):
     assert rows_of(encoded) == [(1, 0, 1), (2, 0, 0), (3, 1, 0), (4, 0, 0)]
 
 
+def test_a_column_without_any_value_leaves_no_trace(frame):
+    rows = frame("id int, empty string", [(1, None)])
+    assert encoding.IndicatorLearner(["empty"]).fit(rows).transform(rows).columns == ["id"]
+
+
 def test_too_many_categories_for_columns_is_an_error(spark):
     with pytest.raises(ValueError, match="categories"):
         encoding.IndicatorLearner(["id"]).fit(spark.range(encoding.MAX_FEATURES + 1))
 
 
-def test_a_large_vocabulary_is_joined_and_loses_no_value(frame):
+@pytest.mark.parametrize("broadcast_bytes", [0, keys.MAX_BROADCAST_BYTES])
+def test_a_large_vocabulary_is_joined_and_loses_no_value(frame, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", broadcast_bytes)
     values = sorted(f"v{number}" for number in range(3 * vocabulary.INLINE_VALUES))
-    learnt = vocabulary.learn_vocabulary(frame("big string, small string", [(v, "x") for v in values]), ["big", "small"])
+    learnt = vocabulary.learn_vocabulary(
+        frame("big string, small string", [(v, "x") for v in values]), ["big", "small"]
+    )
     later = [(number, "v0" if number % 2 else f"v{number}", None if number % 5 else "x") for number in range(300)]
     encoded = vocabulary.encode_sparse(frame("id int, big string, small string", later), learnt, ["big", "small"])
     for (_, big, small), (_, width, ones, n_null, n_unseen) in zip(later, rows_of(encoded), strict=True):
@@ -82,7 +91,9 @@ def test_stages_compose_in_a_pipeline_that_can_be_saved(frame, tmp_path):
 
 def test_correlation_survives_a_large_offset_and_is_null_for_constants(frame):
     rows = frame("a double, b double, c int", [(1e9 + x, -2.0 * x, 7) for x in range(10)])
-    assert rows_of(correlations(rows, ["c", "b", "a"])) == [("a", "b", pytest.approx(-1)), ("a", "c", None), ("b", "c", None)]
+    assert rows_of(correlations(rows, ["c", "b", "a"])) == [
+        ("a", "b", pytest.approx(-1)), ("a", "c", None), ("b", "c", None)
+    ]
 
 
 def test_profile_of_an_empty_table_lists_every_column(frame):

@@ -23,7 +23,9 @@ def test_rows_cross_to_python_once(spark, small_dir, name):
     assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan
 
 
-@pytest.mark.parametrize("name", ["roc_auc", "threshold_curve", "lift_deciles", "latest_prediction", "slice_error_rates"])
+@pytest.mark.parametrize(
+    "name", ["roc_auc", "threshold_curve", "lift_deciles", "latest_prediction", "slice_error_rates"]
+)
 def test_branches_share_one_narrow_scan(spark, small_dir, name):
     (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", final_plan(QUERIES[name](spark, small_dir)))
     assert len(columns.split(",")) <= 6

@@ -15,6 +15,7 @@ from churnmill.plans.inference import staging_inference
 from churnmill.plans.retraining import retrain_and_score
 from churnmill.plans.validation import validate_event, validate_requests
 from churnmill.queries import inputs, release
+from churnmill.sources import files
 from churnmill.sources.registry import NODE_SCHEMA, VERSION_SCHEMA, WEIGHT_SCHEMA, ModelRegistry
 from tests.compare import rows_of
 
@@ -66,6 +67,8 @@ def test_any_failed_check_rejects_and_the_last_approval_holds_staging(spark, fea
     submit("bare", artifacts=None)
     submit("alien", reads="unknown")
     submit("fine too", demographic_vars="x")
+    files.create_text(spark, str(tmp_path / "cut off" / "model.json"), '{"signature": [')
+    registry.request_staging(registry.register("churn", "cut", model_path=str(tmp_path / "cut off"), **DOCUMENTED), "")
     checks = validate_requests(registry.open_requests(), features, registry, str(tmp_path / "run"))
     assert rows_of(checks.drop("model_name", "worst_pct_acc")) == [
         (1, 1, 1, 1, 1, "none", "approve"),
@@ -75,13 +78,17 @@ def test_any_failed_check_rejects_and_the_last_approval_holds_staging(spark, fea
         (5, 1, 1, 1, 0, "none", "reject"),
         (6, 0, 1, 1, 1, "none", "reject"),
         (7, 1, 1, 1, 1, "pass", "approve"),
+        (8, 0, 1, 1, 1, "none", "reject"),
     ]
     reopened = ModelRegistry(spark, folder=str(tmp_path / "registry"))
-    assert [version.stage for version in reopened.versions()] == ["Archived", *["None"] * 5, "Staging"]
+    assert [version.stage for version in reopened.versions()] == [*["Archived"] * 6, "Staging", "Archived"]
+    assert reopened.open_requests().count() == 0
     assert reopened.register("churn", "unfair").model_version == 2
 
 
-def test_a_broken_notice_validates_nothing_and_a_sound_one_leads_to_scores(spark, features, registry, submit, database, tmp_path):
+def test_a_broken_notice_validates_nothing_and_a_sound_one_leads_to_scores(
+    spark, features, registry, submit, database, tmp_path
+):
     request = submit("fine", signature=["x", "senior"])
     assert validate_event(spark, request[:-1], "few_features", registry, str(tmp_path / "run")).count() == 0
     with pytest.raises(LookupError):
@@ -89,7 +96,8 @@ def test_a_broken_notice_validates_nothing_and_a_sound_one_leads_to_scores(spark
 
     validate_event(spark, request, "few_features", registry, str(tmp_path / "run"))
     for expected in (4, 8):
-        assert staging_inference(spark, "few_features", f"{database}.scores", str(tmp_path), registry).count() == expected
+        scores = staging_inference(spark, "few_features", f"{database}.scores", str(tmp_path), registry)
+        assert scores.count() == expected
     features.drop("x").createOrReplaceTempView("few_features")
     with pytest.raises(ValueError, match="lacks these columns: x"):
         staging_inference(spark, "few_features", f"{database}.scores", str(tmp_path), registry)
@@ -98,7 +106,11 @@ def test_a_broken_notice_validates_nothing_and_a_sound_one_leads_to_scores(spark
 def test_a_version_with_a_broken_tree_is_not_runnable(spark, frame, tmp_path):
     versions = [(number, "churn", number, "None", "tree", 0.0, *[None] * 7) for number in (1, 2, 3)]
     nodes = [(1, 0, 0, "", 0.0, -1, -1, 0.5), (2, 0, 0, "x", 0.0, 1, 2, 0.0), (3, 0, 0, "x", 0.0, 0, 0, 0.0)]
-    tables = {"versions": frame(VERSION_SCHEMA, versions), "nodes": frame(NODE_SCHEMA, nodes), "weights": frame(WEIGHT_SCHEMA, [])}
+    tables = {
+        "versions": frame(VERSION_SCHEMA, versions),
+        "nodes": frame(NODE_SCHEMA, nodes),
+        "weights": frame(WEIGHT_SCHEMA, []),
+    }
     for name, table in tables.items():
         table.write.parquet(str(tmp_path / f"model_{name}.parquet"))
     registry = ModelRegistry(spark, str(tmp_path))
@@ -115,7 +127,9 @@ def test_a_retrain_tries_every_family_and_marks_the_best(spark, medium_dir):
 def test_scores_are_appended_once_and_only_on_approval(spark, small_dir, database, tmp_path):
     def run(batch_id, table):
         table.createOrReplaceTempView("candidates")
-        result = retrain_and_score(spark, "candidates", f"{database}.scores", str(tmp_path), batch_id, learners=[Logistic()])
+        result = retrain_and_score(
+            spark, "candidates", f"{database}.scores", str(tmp_path), batch_id, learners=[Logistic()]
+        )
         return rows_of(result.groupBy("decision").count())
 
     sound = inputs.features(spark, small_dir)
@@ -125,20 +139,25 @@ def test_scores_are_appended_once_and_only_on_approval(spark, small_dir, databas
     assert rows_of(spark.table(f"{database}.scores").groupBy("batch_id").count()) == [(1, sound.count())]
 
 
-def test_the_life_cycle_resumes_and_keeps_the_staging_model_when_a_candidate_fails(spark, small_dir, database, tmp_path, monkeypatch):
+def test_the_life_cycle_resumes_and_keeps_the_staging_model_when_a_candidate_fails(
+    spark, small_dir, database, tmp_path, monkeypatch
+):
     base, encoder = inputs.features(spark, small_dir), inputs.frozen_encoder(spark, small_dir)
     january = inputs.updates(spark, small_dir).where("arrived_at < TIMESTAMP_NTZ'2024-02-01'")
     # February brings a new slice of two customers who are alike in all but churn, so no model can pass on it.
     model_record = january.dropna().where("churnstring = 'No'").first().asDict()
     twins = [
-        model_record | {"customerid": label, "churnstring": label, "seniorcitizen": 0.5, "arrived_at": datetime(2024, 2, 2)}
+        model_record | {
+            "customerid": label, "churnstring": label, "seniorcitizen": 0.5, "arrived_at": datetime(2024, 2, 2)
+        }
         for label in ("Yes", "No")
     ]
     updates = january.union(spark.createDataFrame(twins, january.schema))
 
     def catch_up():
         registry = ModelRegistry(spark, small_dir, str(tmp_path / "registry"))
-        return lifecycle.Lifecycle(spark, database, str(tmp_path), registry, encoder, [Logistic()]).catch_up(base, updates)
+        loop = lifecycle.Lifecycle(spark, database, str(tmp_path), registry, encoder, [Logistic()])
+        return loop.catch_up(base, updates)
 
     def stop_after_scoring(*arguments):
         monkeypatch.undo()

@@ -76,5 +76,6 @@ def test_sample_is_repeatable_and_unchanged(spark, small_dir):
     sample = features.sample_n(spark, small_dir).toPandas()
     assert sample.customerid.nunique() == len(sample.merge(load_pandas(small_dir, "customer_features"))) == 100
     rows = customers(spark, 300, 0)
-    assert sampling.sample_rows(rows, "key", 9, 1).collect() == sampling.sample_rows(rows.repartition(5), "key", 9, 1).collect()
+    chosen = sampling.sample_rows(rows, "key", 9, 1).collect()
+    assert sampling.sample_rows(rows.repartition(5), "key", 9, 1).collect() == chosen
     assert sampling.sample_rows(customers(spark, 3, 0), "key", 9, 1).count() == 3

@@ -18,7 +18,9 @@ from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.rough_data import load
 
 DELIVERIES = 3
-SCHEMAS = {"customer_updates": UPDATE_SCHEMA, "prediction_log": PREDICTION_EVENT_SCHEMA, "registry_events": EVENT_SCHEMA}
+SCHEMAS = {
+    "customer_updates": UPDATE_SCHEMA, "prediction_log": PREDICTION_EVENT_SCHEMA, "registry_events": EVENT_SCHEMA
+}
 TIMES = {"customer_updates": "updated_at", "prediction_log": "scored_at", "registry_events": "sent_at"}
 
 
@@ -44,7 +46,9 @@ def starters(spark, rough_dir, deliver, tmp_path):
     out, registry = str(tmp_path / "out"), ModelRegistry(spark, rough_dir)
     log, updates = (functools.partial(deliver, name) for name in ("prediction_log", "customer_updates"))
     return {
-        "stream_feature_upsert": lambda: records.upsert_features(updates(), inputs.frozen_encoder(spark, rough_dir), out),
+        "stream_feature_upsert": lambda: records.upsert_features(
+            updates(), inputs.frozen_encoder(spark, rough_dir), out
+        ),
         "stream_score": lambda: records.score_updates(
             updates(), *inputs.frozen_preprocessing(spark, rough_dir), registry.load("churn", "Staging"), out
         ),
@@ -90,7 +94,9 @@ def test_a_keyed_table_reads_the_same_before_and_after_a_rewrite(spark, frame, t
         rows = [(key, value, value is None) for key, value in changes.items()]
         table.merge(frame("key string, value int, withdrawn boolean", rows), batch_id)
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
-        assert sorted(table.read().collect(), key=lambda row: str(row.key)) == sorted(expected.items(), key=lambda item: str(item[0]))
+        assert sorted(table.read().collect(), key=lambda row: str(row.key)) == sorted(
+            expected.items(), key=lambda item: str(item[0])
+        )
     assert sorted(path.name for path in (tmp_path / "whole").iterdir()) == ["batch=0", "batch=3"]
 
 

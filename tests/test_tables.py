@@ -90,7 +90,9 @@ def test_only_newer_changes_replace_a_row(frame):
 
 def test_the_cleaned_log_has_every_prediction_once_and_unchanged(spark, rough_dir, tmp_path):
     deduplicate_log(read_table(spark, rough_dir, "prediction_log"), str(tmp_path / "log"))
-    assert_same_rows(spark.read.parquet(str(tmp_path / "log")), run_sql("SELECT DISTINCT * FROM prediction_log", rough_dir))
+    cleaned = spark.read.parquet(str(tmp_path / "log" / "snapshot=1"))
+    assert_same_rows(cleaned, run_sql("SELECT DISTINCT * FROM prediction_log", rough_dir))
+    assert deduplicate_log(cleaned, str(tmp_path / "log")).where("rows_after != rows_before").count() == 0
 
 
 def test_scratch_lies_in_the_configured_folder(spark):

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 
 from churnmill.models.classifier import BatchModel, Classifier
 from churnmill.models.diagnostics import loss_curve
+from churnmill.models.learners import Logistic
 from churnmill.models.tabular import MAX_CATEGORIES, Candidate
 from churnmill.operators.sampling import stratified_split
 from churnmill.plans import training as jobs
@@ -26,15 +27,19 @@ def test_baseline_model_and_its_loss_curve(spark, medium_dir, tmp_path):
     assert len(held_out) == -(-len(scores) // 4)
     assert plain_auc(held_out.churn, held_out.probability) > 0.8 and accuracy > 1 - held_out.churn.mean()
 
-    model, metrics = Classifier.load(spark, str(tmp_path / "model")), pd.read_parquet(tmp_path / "metrics").set_index("split")
+    model = Classifier.load(spark, str(tmp_path / "model"))
+    metrics = pd.read_parquet(tmp_path / "metrics").set_index("split")
     assert len(model.signature) == 45 and "churn" not in model.signature and len(model.trees) == 100
-    assert metrics.accuracy["validation"] == pytest.approx(accuracy) and json.loads(metrics.params["train"])["max_depth"] == 8
+    assert metrics.accuracy["validation"] == pytest.approx(accuracy)
+    assert json.loads(metrics.params["train"])["max_depth"] == 8
     explanation = pd.read_parquet(tmp_path / "explanation")
     assert len(explanation) == 45 and explanation.customerid.isin(held_out.customerid).all()
 
     rows = stratified_split(read_table(spark, medium_dir, "customer_features"), "customerid", "churn")
     curve = loss_curve(rows, model).toPandas().set_index("round_no")
-    assert list(curve.index) == list(range(1, 101)) and list(curve.index[curve.is_best]) == [curve.val_log_loss.idxmin()]
+    assert list(curve.index) == list(range(1, 101)) and list(curve.index[curve.is_best]) == [
+        curve.val_log_loss.idxmin()
+    ]
     assert curve.train_log_loss[100] == pytest.approx(metrics.log_loss["train"])
     assert curve.val_log_loss[100] == pytest.approx(metrics.log_loss["validation"])
     assert curve.val_log_loss[100] < 0.55 < curve.val_log_loss[1]
@@ -85,10 +90,10 @@ def test_cross_validation_scores_each_fold_with_a_model_of_the_others(spark, med
     assert min((table[name] == table.churn).mean() for name in ("tree_prediction", "logistic_prediction")) > 0.78
     assert len(pd.read_parquet(tmp_path / "metrics")) == 10
 
-    model = jobs.fit_classifier(features.join(result.where("fold != 2"), "customerid", "left_semi"), training.Logistic())
+    model = jobs.fit_classifier(features.join(result.where("fold != 2"), "customerid", "left_semi"), Logistic())
     fold = pd.read_parquet(tmp_path / "margins").query("fold == 2").merge(features.toPandas())
     expected = BatchModel(model, model.inputs).margins(fold[model.inputs].to_numpy(float))
-    np.testing.assert_allclose(fold.logistic_margin, expected, atol=1e-6)
+    np.testing.assert_allclose(fold.logistic, expected, atol=1e-6)
 
 
 def test_backtest_trains_only_on_what_was_known(spark, rough_dir):
