@@ -26,15 +26,16 @@ def customer_predictions(log: DataFrame) -> DataFrame:
     return log.where(_ABOUT_A_CUSTOMER).select("prediction_id", "model_id", KEY, "scored_at", PREDICTION)
 
 
-def with_previous(predictions: DataFrame, *columns: str) -> DataFrame:
+def with_previous(predictions: DataFrame, columns: Sequence[str], has_copies: bool = True) -> DataFrame:
     """Each prediction once, with ``previous``: a struct of ``columns`` from its customer's prediction before it."""
-    current = predictions.distinct().withColumn("_current", F.struct(*columns))
-    return OrderedGroups.of(predictions, [KEY], PREDICTION_ORDER).nearest_value(current, "_current", "previous")
+    current = (predictions.distinct() if has_copies else predictions).withColumn("_current", F.struct(*columns))
+    customers = OrderedGroups.of(predictions, [KEY], PREDICTION_ORDER)
+    return customers.nearest_value(current, "_current", "previous").drop("_current")
 
 
 def latest_predictions(log: DataFrame) -> DataFrame:
     """Each customer's current prediction, the one before it, and how many there have been."""
-    history = with_previous(customer_predictions(log), PREDICTION)
+    history = with_previous(customer_predictions(log), [PREDICTION])
     previous = F.col(f"previous.{PREDICTION}").alias("previous_predictions")
     last = F.max(F.struct(*PREDICTION_ORDER, "model_id", PREDICTION, previous))
     return (
@@ -80,7 +81,9 @@ def timeline(log: DataFrame, updates: DataFrame) -> DataFrame:
     return predictions.unionByName(records.dropna(), allowMissingColumns=True)
 
 
-def with_outcomes(events: DataFrame, horizon: timedelta = OUTCOME_HORIZON, also: Sequence[str] = ()) -> DataFrame:
+def with_outcomes(
+    events: DataFrame, horizon: timedelta = OUTCOME_HORIZON, also: Sequence[str] = (), has_copies: bool = True
+) -> DataFrame:
     """Each prediction of a timeline once, with what the record that settles it says.
 
     That is the customer's earliest record strictly after the prediction and within ``horizon``, the highest id
@@ -91,11 +94,12 @@ def with_outcomes(events: DataFrame, horizon: timedelta = OUTCOME_HORIZON, also:
     # At one instant, records (no prediction_id) sort first, and so do not follow that instant's predictions.
     order = ["happened_at", "prediction_id", "_highest_first"]
     marked = events.withColumn("_highest_first", F.bitwise_not("update_id"))
+    once = marked.distinct() if has_copies else marked
     record = F.when(F.isnotnull("update_id"), F.struct("happened_at", *supplied))
     in_time = F.col("_next.happened_at") <= F.col("happened_at") + horizon
     return (
         OrderedGroups.of(marked, [KEY], order)
-        .nearest_value(marked.distinct().withColumn("_record", record), "_record", "_next", following=True)
+        .nearest_value(once.withColumn("_record", record), "_record", "_next", following=True)
         .where("prediction_id IS NOT NULL")
         .withColumns({name: F.when(in_time, F.col(f"_next.{name}")) for name in supplied})
         .select(*events.columns, is_correct("outcome").alias("accurate"))

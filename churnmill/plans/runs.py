@@ -26,6 +26,10 @@ class Run:
         """The run's model as read back from its folder, fitted and saved first unless it is there already."""
         if not files.exists(self.spark, files.join(self.model_path, MODEL_FILE)):
             fit().save(self.spark, self.model_path)
+        return self.saved_model()
+
+    def saved_model(self) -> Classifier:
+        """The model of a run that has one."""
         return Classifier.load(self.spark, self.model_path)
 
     def record(self, name: str, rows: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def raise_risk_alerts(predictions: DataFrame, output_dir: str, trigger: Trigger
             rows = rows.unionByName(history.where(~is_past)).unionByName(last_of_past)
         turned = f"({PREDICTION} = 1 AND previous.{PREDICTION} <=> 0)"
         return (
-            with_previous(rows, "prediction_id", PREDICTION, "is_new")
+            with_previous(rows, ["prediction_id", PREDICTION, "is_new"], has_copies=False)
             .where(f"IF(is_new, {turned}, previous.is_new AND {PREDICTION} = 1)")
             .selectExpr(
                 "prediction_id",
@@ -105,8 +105,9 @@ def match_outcomes(
             in_reach = earlier.where(F.col("happened_at").between(extent.earliest - horizon, extent.latest + horizon))
             history = mostly_with_keys_of(in_reach, fresh, KEY, extent.n_rows)
             events = events.unionByName(history.withColumn("is_new", F.lit(False)))
+        events = events.withColumn("record_is_new", F.col("is_new"))
         return (
-            with_outcomes(events.withColumn("record_is_new", F.col("is_new")), horizon, also=["record_is_new"])
+            with_outcomes(events, horizon, also=["record_is_new"], has_copies=False)
             .where("outcome IS NOT NULL AND (is_new OR record_is_new)")
             .select("prediction_id", "model_id", KEY, PREDICTION, "update_id", "outcome", "accurate")
         )

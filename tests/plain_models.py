@@ -52,6 +52,19 @@ def plain_f1(labels: np.ndarray, predictions: np.ndarray) -> float:
     return total
 
 
+def plain_tree_hits(inputs: np.ndarray, labels: np.ndarray, depth: int) -> int:
+    """How many rows a tree gets right that always takes the split of least Gini impurity."""
+
+    def impurity(left: np.ndarray) -> float:
+        return sum(len(side) * side.var() for side in (labels[left], labels[~left]))
+
+    cuts = [column <= value for column in inputs.T for value in np.unique(column)[:-1]] if depth else []
+    if not cuts:
+        return max(labels.sum(), len(labels) - labels.sum())
+    left = min(cuts, key=impurity)
+    return sum(plain_tree_hits(inputs[side], labels[side], depth - 1) for side in (left, ~left))
+
+
 def plain_boosting(inputs: np.ndarray, labels: np.ndarray, learner: BoostedTrees) -> np.ndarray:
     """The training margins of textbook boosting: one whole tree after the other, on all rows and thresholds."""
     margins = np.zeros(len(labels))

@@ -154,10 +154,10 @@ def test_the_life_cycle_resumes_and_keeps_the_staging_model_when_a_candidate_fai
     ]
     updates = january.union(spark.createDataFrame(twins, january.schema))
 
-    def catch_up():
+    def catch_up(through=None):
         registry = ModelRegistry(spark, small_dir, str(tmp_path / "registry"))
         loop = lifecycle.Lifecycle(spark, database, str(tmp_path), registry, encoder, [Logistic()])
-        return loop.catch_up(base, updates)
+        return loop.catch_up(base, updates, through)
 
     def stop_after_scoring(*arguments):
         monkeypatch.undo()
@@ -167,6 +167,7 @@ def test_the_life_cycle_resumes_and_keeps_the_staging_model_when_a_candidate_fai
     monkeypatch.setattr(lifecycle, "append_scored_batch", stop_after_scoring)
     with pytest.raises(InterruptedError):
         catch_up()
+    assert catch_up(through="2024-01").count() == 1
     first, second = sorted(catch_up().collect())
 
     newest = ModelRegistry(spark, small_dir).find("churn").model_version

@@ -16,7 +16,7 @@ from churnmill.plans import training as jobs
 from churnmill.queries import training
 from churnmill.schema import NUMBER_COLUMNS
 from churnmill.sources.dataset import read_table, table_path
-from tests.plain_models import plain_auc
+from tests.plain_models import plain_auc, plain_tree_hits
 from tests.rough_data import load_pandas
 
 
@@ -72,7 +72,7 @@ def test_coefficients_minimise_the_objective(spark, small_dir):
 
 def test_rules_count_the_customers_they_describe(spark, small_dir):
     table = load_pandas(small_dir, "customer_features")
-    reaching = {"": table}
+    reaching, right = {"": table}, 0
     for node in sorted(training.train_decision_tree(spark, small_dir).collect()):
         own = reaching.pop(node.node_path)
         assert (node.n_rows, node.churners, node.predictions) == (len(own), own.churn.sum(), own.churn.mean() > 0.5)
@@ -80,7 +80,11 @@ def test_rules_count_the_customers_they_describe(spark, small_dir):
         if node.feature:
             left = own[node.feature] <= node.threshold
             reaching |= {node.node_path + "L": own[left], node.node_path + "R": own[~left]}
+        else:
+            right += (own.churn == node.predictions).sum()
     assert not reaching
+    inputs = table.drop(columns=["customerid", "churn"]).to_numpy()
+    assert right >= plain_tree_hits(inputs, table.churn.to_numpy(), depth=4) - 0.01 * len(table)
 
 
 def test_cross_validation_scores_each_fold_with_a_model_of_the_others(spark, medium_dir, tmp_path):
