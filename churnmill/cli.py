@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnmill.models.search import BUDGET_S
+from churnmill.models.search import BUDGET_S, SEARCH_SPACE, WIDE_SEARCH_SPACE
 from churnmill.plans import inference, ingestion, retraining, validation
 from churnmill.plans.lifecycle import Lifecycle
 from churnmill.queries import inputs
@@ -50,7 +50,9 @@ def _retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Search for a model, register the best and request Staging for it."""
     table, registry = _open(spark, args)
     run_dir = files.join(args.output_dir, "runs", args.run)
-    handover = retraining.monthly_retrain(spark, table, run_dir, registry, args.target, args.budget_s, args.model_name)
+    handover = retraining.monthly_retrain(
+        spark, table, run_dir, registry, args.target, args.budget_s, args.model_name, args.learners
+    )
     return handover.trials
 
 
@@ -74,13 +76,16 @@ def _retrain_and_score(spark: SparkSession, args: argparse.Namespace) -> DataFra
     """Search, validate the winner and, if it passes, append its scores as one batch."""
     table, _ = _open(spark, args)
     predictions = f"{args.database}.{args.predictions_table}"
-    return retraining.retrain_and_score(spark, table, predictions, args.output_dir, args.batch_id, args.budget_s)
+    return retraining.retrain_and_score(
+        spark, table, predictions, args.output_dir, args.batch_id, args.budget_s, args.learners
+    )
 
 
 def _lifecycle(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Refresh, retrain, validate and score for each month of updates that has not been run yet."""
     registry = ModelRegistry(spark, args.data_dir, files.join(args.output_dir, "registry"))
-    loop = Lifecycle(spark, args.database, args.output_dir, registry, inputs.frozen_encoder(spark, args.data_dir))
+    encoder = inputs.frozen_encoder(spark, args.data_dir)
+    loop = Lifecycle(spark, args.database, args.output_dir, registry, encoder, args.learners, args.budget_s)
     return loop.catch_up(inputs.features(spark, args.data_dir), inputs.updates(spark, args.data_dir), args.through)
 
 
@@ -151,7 +156,6 @@ def _parser() -> argparse.ArgumentParser:
     retrain = model_job("retrain", _retrain)
     retrain.add_argument("run", help="a name for the run, such as the month; the same name resumes it")
     retrain.add_argument("--target", default=LABEL)
-    retrain.add_argument("--budget-s", type=float, default=BUDGET_S)
 
     validate = model_job("validate", _validate)
     validate.add_argument("run", help="a name for the folder of the results")
@@ -162,5 +166,11 @@ def _parser() -> argparse.ArgumentParser:
     both = model_job("retrain-and-score", _retrain_and_score)
     both.add_argument("batch_id", type=int)
     both.add_argument("--predictions-table", default="churn_prediction_batches")
-    both.add_argument("--budget-s", type=float, default=BUDGET_S)
+
+    for searching in (lifecycle, retrain, both):
+        searching.set_defaults(learners=SEARCH_SPACE)
+        searching.add_argument("--budget-s", type=float, default=BUDGET_S, help="start no extra trial after this long")
+        searching.add_argument(
+            "--wide", dest="learners", action="store_const", const=WIDE_SEARCH_SPACE, help="try many more settings"
+        )
     return parser

@@ -1,4 +1,6 @@
-"""Calendar months of timestamps without a zone. The session's time zone plays no part."""
+"""Timestamps without a zone, and their calendar months. The session's time zone plays no part."""
+
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +8,11 @@ from pyspark.sql import functions as F
 from churnmill.functions.sql_text import quote
 
 
+def moment(time: datetime) -> Column:
+    """A time as a constant without a zone; ``lit`` would place it in the machine's."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 def year_month(timestamp: str) -> Column:
     """The month as ``YYYY-MM``, under the name ``year_month``."""
     return F.expr(f"substring_index(string(date({quote(timestamp)})), '-', 2)").alias("year_month")
@@ -23,6 +30,6 @@ def month_name(number: str) -> Column:
 
 
 def in_month(timestamp: str, month: str) -> Column:
-    """Whether a timestamp falls in the month ``YYYY-MM``, as a range that a scan can skip files by."""
+    """Whether a timestamp falls in the month ``YYYY-MM``."""
     start = F.lit(f"{month}-01").cast("timestamp_ntz")
     return (F.col(timestamp) >= start) & (F.col(timestamp) < start + F.expr("INTERVAL 1 MONTH"))

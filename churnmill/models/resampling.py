@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.functions.labels import is_correct
-from churnmill.functions.months import month_name, month_number
 from churnmill.functions.sql_text import array, double_array
+from churnmill.functions.times import month_name, month_number
 from churnmill.models.classifier import BatchModel, Classifier
 from churnmill.models.learners import DecisionTree, Logistic
 from churnmill.models.logistic import fit_logistic
@@ -82,6 +82,7 @@ def monthly_backtest(records: DataFrame, inputs: Sequence[str], logistic: Logist
     in_test = dated.where(F.col("month").isin(list(models)))
     margins = checkpoint(in_test.select("month", LABEL, own_model_margin(models, "month").alias("margin")))
     tested = with_scores(margins, F.col("margin"))
+    # This has at most MAX_SETS rows.
     accuracy = tested.groupBy("month").agg(F.avg(is_correct()).alias("accuracy"))
     train_rows = F.create_map(*(F.lit(value) for data in usable for value in (data.number, data.n_rows)))
     return (

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from churnmill.models.search import BUDGET_S, fit_within_budget
+from churnmill.models.search import Budget, fit_within_budget
 from churnmill.operators.assembly import assembly_stages
 from churnmill.operators.encoding import IndicatorLearner
 from churnmill.operators.frames import cached, fields, small_frame, spread
@@ -87,8 +87,8 @@ def search_table(
     validation: DataFrame,
     inputs: Sequence[str],
     target: str,
-    candidates: Sequence[Candidate] = CANDIDATES,
-    budget_s: float = BUDGET_S,
+    candidates: Sequence[Candidate],
+    budget: Budget,
 ) -> TabularResult:
     """Fit preprocessing and candidates on ``train``; the highest class-weighted F1 on ``validation`` wins."""
     spark = train.sparkSession
@@ -107,7 +107,7 @@ def search_table(
             judge = MulticlassClassificationEvaluator(labelCol="_class", metricName="f1")
             return model, judge.evaluate(model.transform(judging))
 
-        trials = [(candidate, *result) for candidate, result in fit_within_budget(spark, candidates, fit, budget_s)]
+        trials = [(candidate, *result) for candidate, result in fit_within_budget(spark, candidates, fit, budget)]
 
     winner, model, _ = max(trials, key=lambda trial: trial[2])
     records = [

@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnmill.functions.months import month_name, month_number
 from churnmill.functions.sql_text import array, literal, quote
+from churnmill.functions.times import month_name, month_number
 from churnmill.operators.encoding import FeatureEncoder, FeatureSpec
 from churnmill.operators.frames import elements
 from churnmill.operators.keys import once_each

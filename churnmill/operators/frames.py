@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -35,7 +36,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for a block of work. Lineage stays, so lost pieces are computed again."""
-    rows.persist()
+    # Unlike the default level, this one is compressed, which shrinks arrays of indicators severalfold.
+    rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield rows
     finally:

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.functions.labels import encode_label, is_correct
-from churnmill.functions.months import month_name, month_number, year_month
 from churnmill.functions.sql_text import number
+from churnmill.functions.times import month_name, month_number, year_month
 from churnmill.operators.frames import other_columns
 from churnmill.operators.keys import newest_rows
 from churnmill.operators.ordered import OrderedGroups

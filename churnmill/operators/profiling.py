@@ -49,6 +49,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         F.expr("count(text) + count(number) AS n_distinct"),
         F.expr("min(struct(-n AS rank, text)) FILTER (WHERE text IS NOT NULL) AS top"),
     )
+    # Both summaries have one row per column.
     return (
         small_frame(rows.sparkSession, [(name,) for name in rows.columns], "column_name string")
         .join(F.broadcast(named(counts, rows.columns)), "column_name", "left")

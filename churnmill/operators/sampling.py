@@ -29,8 +29,10 @@ VALIDATION = "validation"
 TEST = "test"
 
 # A pass divides a cell of draws into 2**CELL_BITS smaller ones.
-CELL_BITS = 8
-MAX_CELLS = 1_000_000
+CELL_BITS = 10
+# A cell with at most this many draws is resolved into single draws at once.
+FEW_DRAWS = 8_192
+MAX_CELLS = 2_000_000
 
 Quotas = Callable[[Mapping[Scalar, int]], Mapping[Scalar, list[int]]]
 
@@ -134,11 +136,13 @@ def _with_part(rows: DataFrame, drawn: Column, stratum: Column, quotas: Quotas,
     cutoffs = [_Cutoff(value, rank).narrowed(histograms[value]) for value in ends for rank in ends[value] if rank]
 
     while shift and cutoffs:
-        finer = shift - CELL_BITS if max(cutoff.size for cutoff in cutoffs) > 8 << CELL_BITS else 0
+        finer = max(shift - CELL_BITS, 0) if max(cutoff.size for cutoff in cutoffs) > FEW_DRAWS else 0
         inside = marked.where(F.shiftright("_draw", shift).isin([cutoff.cell for cutoff in cutoffs]))
         histograms = _histograms(inside, finer)
         cutoffs = [
-            cutoff.narrowed([entry for entry in histograms[cutoff.stratum] if entry[0] >> shift - finer == cutoff.cell])
+            cutoff.narrowed(
+                [entry for entry in histograms[cutoff.stratum] if entry[0] >> (shift - finer) == cutoff.cell]
+            )
             for cutoff in cutoffs
         ]
         shift = finer

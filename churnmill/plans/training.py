@@ -13,7 +13,7 @@ from churnmill.models.boosting import BoostedTrees
 from churnmill.models.classifier import Classifier
 from churnmill.models.learners import DecisionTree, Learner, params_json
 from churnmill.models.resampling import out_of_fold_margins
-from churnmill.models.search import BUDGET_S
+from churnmill.models.search import BUDGET_S, Budget
 from churnmill.models.tabular import CANDIDATES, Candidate, search_table
 from churnmill.models.training_set import training_set
 from churnmill.operators.encoding import model_inputs
@@ -102,11 +102,11 @@ def search_raw_table(
     The run keeps the ``trials`` and the winner with its preprocessing. Returns all used rows with their ``split``
     and the class ``predicted`` by the reloaded winner, and the winner's family.
     """
-    run = Run(rows.sparkSession, run_dir)
+    run, budget = Run(rows.sparkSession, run_dir), Budget(budget_s)
     # A raw table has no key to rely on, so a hash of the whole row stands in for one.
     distinct = rows.dropna(subset=[target]).distinct().withColumn("row_hash", F.xxhash64(F.to_json(F.struct("*"))))
     split = stratified_split(run.record("data", distinct), "row_hash", target, per_class=True).drop("row_hash")
-    result = search_table(part(split, TRAIN), part(split, VALIDATION), inputs, target, candidates, budget_s)
+    result = search_table(part(split, TRAIN), part(split, VALIDATION), inputs, target, candidates, budget)
     run.record("trials", result.trials)
     result.model.write().overwrite().save(run.model_path)
     return PipelineModel.load(run.model_path).transform(split), result.model_family

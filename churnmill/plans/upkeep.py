@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnmill.functions.months import year_month
+from churnmill.functions.times import year_month
 from churnmill.operators.encoding import FeatureEncoder
 from churnmill.operators.history import revenue_at_risk
 from churnmill.operators.keys import drop_copies

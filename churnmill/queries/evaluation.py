@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
-from churnmill.functions.months import year_month
+from churnmill.functions.times import year_month
 from churnmill.operators import curves, evaluation, slices
 from churnmill.queries import inputs
 from churnmill.schema import CATEGORY_COLUMNS, LABEL, NUMBER_COLUMNS, PROBABILITY, SLICE_COLUMNS

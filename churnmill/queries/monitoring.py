@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnmill.functions.months import year_month
+from churnmill.functions.times import year_month
 from churnmill.operators import drift, history, sketches
 from churnmill.plans.upkeep import refresh_dashboard
 from churnmill.queries import inputs

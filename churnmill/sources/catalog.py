@@ -25,15 +25,9 @@ def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _absolute(spark: SparkSession, path: str) -> str:
-    """The catalog resolves relative paths against the warehouse, and writers against the working folder."""
-    system, target = files.locate(spark, path)
-    return system.makeQualified(target).toString()
-
-
 def create_database(spark: SparkSession, database: str, folder: str) -> None:
     """Create a database, unless it exists. Its location is an empty folder inside ``folder``."""
-    location = _absolute(spark, files.join(folder, "_databases", database))
+    location = files.absolute(spark, files.join(folder, "_databases", database))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)} COMMENT {_text(OWNER_NOTE)} LOCATION {_text(location)}")
 
 
@@ -69,7 +63,7 @@ def register_table(
 
     If the name exists with the same columns it is moved in one step, so readers never find it missing.
     """
-    table, location = quote_table(name), _absolute(spark, path)
+    table, location = quote_table(name), files.absolute(spark, path)
     known = spark.catalog.tableExists(table)
     if known and spark.catalog.getTable(table).tableType != "EXTERNAL":
         raise ValueError(f"{name} is not an external table and is not replaced")
@@ -87,14 +81,14 @@ def register_table(
 
 def register_partitioned_table(spark: SparkSession, name: str, path: str, schema: StructType, by: str) -> None:
     """Create a Parquet table over the folders ``<path>/<by>=<whole number>``, present and future."""
+    files.make_folder(spark, path)
     table = quote_table(name)
     columns = ", ".join(f"{quote(field.name)} {field.dataType.simpleString()}" for field in schema)
     spark.sql(
         f"CREATE TABLE {table} ({columns}) USING parquet "
-        f"PARTITIONED BY ({quote(by)} bigint) LOCATION {_text(_absolute(spark, path))}"
+        f"PARTITIONED BY ({quote(by)} bigint) LOCATION {_text(files.absolute(spark, path))}"
     )
-    if files.exists(spark, path):
-        spark.catalog.recoverPartitions(table)
+    spark.catalog.recoverPartitions(table)
 
 
 def overwrite_folder(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:

@@ -17,6 +17,18 @@ def locate(spark: SparkSession, path: str):
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, which means the same to the catalog and to jobs in other working folders."""
+    system, target = locate(spark, path)
+    return system.makeQualified(target).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    system, target = locate(spark, path)
+    system.mkdirs(target)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, target = locate(spark, path)

@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnmill.functions.times import moment
 from churnmill.operators.history import OUTCOME_HORIZON, customer_predictions, timeline, with_outcomes, with_previous
 from churnmill.operators.keys import newest_rows
 from churnmill.operators.slices import slice_accuracy, verdict, with_accuracy
@@ -18,7 +19,6 @@ from churnmill.streaming.sinks import (
     UNTIL_CAUGHT_UP,
     WITHDRAWN,
     ArrivalLog,
-    Extent,
     KeyedTable,
     StreamJob,
     Trigger,
@@ -35,9 +35,9 @@ def watch_slice_accuracy(
     log = ArrivalLog(spark, files.join(output_dir, "seen"), ["prediction_id"], "scored_at")
     report = KeyedTable(spark, files.join(output_dir, "report"), keys)
 
-    def changes(fresh: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    def changes(fresh: DataFrame, batch_id: int) -> DataFrame:
         counts = slice_accuracy(fresh.withColumn("scored_date", F.to_date("scored_at")), keys)
-        if earlier is not None:
+        if report.exists():
             both = counts.withColumn("is_new", F.lit(True)).unionByName(report.read(), allowMissingColumns=True)
             sums = both.groupBy(*keys).agg(
                 F.sum("acc").alias("acc"), F.sum("obs").alias("obs"), F.max("is_new").alias("is_new")
@@ -58,13 +58,12 @@ def raise_risk_alerts(predictions: DataFrame, output_dir: str, trigger: Trigger
     log = ArrivalLog(spark, files.join(output_dir, "seen"), ["prediction_id"], "scored_at")
     alerts = KeyedTable(spark, files.join(output_dir, "alerts"), ["prediction_id"])
 
-    def changes(fresh: DataFrame, earlier: DataFrame | None) -> DataFrame:
-        rows = fresh.withColumn("is_new", F.lit(True))
-        if earlier is not None:
-            extent = Extent.of(fresh, "scored_at")
+    def changes(fresh: DataFrame, batch_id: int) -> DataFrame:
+        rows, extent = fresh.withColumn("is_new", F.lit(True)), log.extents[batch_id]
+        if extent.n_rows and (earlier := log.earlier(batch_id)) is not None:
             history = mostly_with_keys_of(earlier, fresh, KEY, extent.n_rows).withColumn("is_new", F.lit(False))
             # Of all that precedes the batch, only a customer's last row can be a neighbour of a new one.
-            is_past = F.col("scored_at") < extent.earliest
+            is_past = F.col("scored_at") < moment(extent.earliest)
             last_of_past = newest_rows(history.where(is_past), [KEY], PREDICTION_ORDER)
             rows = rows.unionByName(history.where(~is_past)).unionByName(last_of_past)
         turned = f"({PREDICTION} = 1 AND previous.{PREDICTION} <=> 0)"
@@ -98,11 +97,10 @@ def match_outcomes(
     log = ArrivalLog(spark, files.join(output_dir, "seen"), ["prediction_id", "update_id"], "happened_at")
     matches = KeyedTable(spark, files.join(output_dir, "matches"), ["prediction_id"])
 
-    def changes(fresh: DataFrame, earlier: DataFrame | None) -> DataFrame:
-        events = fresh.withColumn("is_new", F.lit(True))
-        if earlier is not None:
-            extent = Extent.of(fresh, "happened_at")
-            in_reach = earlier.where(F.col("happened_at").between(extent.earliest - horizon, extent.latest + horizon))
+    def changes(fresh: DataFrame, batch_id: int) -> DataFrame:
+        events, extent = fresh.withColumn("is_new", F.lit(True)), log.extents[batch_id]
+        in_reach = log.earlier(batch_id, extent.earliest - horizon, extent.latest + horizon) if extent.n_rows else None
+        if in_reach is not None:
             history = mostly_with_keys_of(in_reach, fresh, KEY, extent.n_rows)
             events = events.unionByName(history.withColumn("is_new", F.lit(False)))
         events = events.withColumn("record_is_new", F.col("is_new"))
@@ -119,14 +117,14 @@ def _maintain(
     rows: DataFrame,
     log: ArrivalLog,
     table: KeyedTable,
-    changes: Callable[[DataFrame, DataFrame | None], DataFrame],
+    changes: Callable[[DataFrame, int], DataFrame],
     output_dir: str,
     trigger: Trigger,
 ) -> StreamJob:
-    """Merge ``changes(new rows, earlier rows)`` into the table for every batch, exactly once."""
+    """Merge ``changes(new rows, batch id)`` into the table for every batch, exactly once."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if not table.has_merged(batch_id):
-            table.merge(changes(log.append_new(batch, batch_id), log.before(batch_id)), batch_id)
+            table.merge(changes(log.append_new(batch, batch_id), batch_id), batch_id)
 
     return StreamJob(stream_writer(rows, output_dir, trigger).foreachBatch(process).start(), table.read)

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from churnmill.functions.times import moment
 from churnmill.operators.keys import drop_copies, newest_rows
 from churnmill.sources import files
 from churnmill.sources.folders import NumberedFolders
@@ -41,49 +43,73 @@ def stream_writer(rows: DataFrame, output_dir: str, trigger: Trigger) -> DataStr
 
 @dataclass(frozen=True)
 class Extent:
-    """How many rows a batch has, and their earliest and latest time as constants that scans can skip files by."""
+    """How many rows a batch has, and their earliest and latest time; a batch without rows has neither."""
 
     n_rows: int
-    earliest: Column
-    latest: Column
+    earliest: datetime | None
+    latest: datetime | None
 
     @classmethod
     def of(cls, rows: DataFrame, time: str) -> "Extent":
         """Measure a batch."""
-        n_rows, *ends = rows.agg(F.count("*"), F.min(time).cast("string"), F.max(time).cast("string")).first()
-        return cls(n_rows, *(F.lit(end).cast(rows.schema[time].dataType) for end in ends))
+        return cls(*rows.agg(F.count("*"), F.min(time), F.max(time)).first())
+
+    @classmethod
+    def from_facts(cls, facts: Mapping) -> "Extent":
+        """The extent that ``facts`` gave."""
+        return cls(facts["n_rows"], *(end and datetime.fromisoformat(end) for end in facts["times"]))
+
+    def facts(self) -> dict:
+        """The extent as plain JSON data."""
+        return {"n_rows": self.n_rows, "times": [end and end.isoformat() for end in (self.earliest, self.latest)]}
 
 
 class ArrivalLog:
     """An append-only table that holds each row once, however often it is delivered.
 
-    Rows with equal ``ids`` must be copies. They then have the same ``time``, which bounds the search for them.
+    Rows with equal ``ids`` must be copies, and so have the same ``time``, which is never null and has no zone.
+    Every batch is stored with its span of times. Looking for a batch's copies therefore opens only the batches
+    that overlap it, and does not get slower as the log grows.
     """
 
     def __init__(self, spark: SparkSession, path: str, ids: Sequence[str], time: str):
         self._batches = NumberedFolders(spark, path, "batch")
         self._ids = list(ids)
         self._time = time
+        self.extents = {number: Extent.from_facts(self._batches.facts(number)) for number in self._batches.complete()}
 
     def read(self) -> DataFrame:
         """All rows."""
         return self._batches.read(self._batches.complete())
 
-    def before(self, batch_id: int) -> DataFrame | None:
-        """The rows of earlier batches, or None if this is the first."""
-        earlier = [number for number in self._batches.complete() if number < batch_id]
-        return self._batches.read(earlier) if earlier else None
+    def earlier(self, batch_id: int, start: datetime = datetime.min, end: datetime = datetime.max) -> DataFrame | None:
+        """The rows of earlier batches whose time lies from ``start`` to ``end``; None if no batch can have any."""
+        overlapping = [
+            number
+            for number, extent in self.extents.items()
+            if number < batch_id and extent.n_rows and extent.earliest <= end and extent.latest >= start
+        ]
+        if not overlapping:
+            return None
+        return self._batches.read(overlapping).where(F.col(self._time).between(moment(start), moment(end)))
 
     def append_new(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Append and return the rows of a batch that are new. A replayed batch returns the same rows again."""
-        if self._batches.is_complete(batch_id):
+        if batch_id in self.extents:
             return self._batches.read([batch_id])
-        fresh = drop_copies(batch, *self._ids)
-        if (earlier := self.before(batch_id)) is not None:
-            extent, identity = Extent.of(batch, self._time), F.struct(*self._ids).alias("_id")
-            seen = earlier.where(F.col(self._time).between(extent.earliest, extent.latest)).select(identity)
-            fresh = fresh.select("*", identity).join(seen, "_id", "left_anti").drop("_id")
-        return self._batches.commit(fresh, batch_id)
+        fresh = self._batches.write(self._unseen(batch, batch_id), batch_id)
+        extent = Extent.of(fresh, self._time)
+        self._batches.mark(batch_id, fresh.schema, **extent.facts())
+        self.extents[batch_id] = extent
+        return fresh
+
+    def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        rows = drop_copies(batch, *self._ids)
+        if not self.extents or not (extent := Extent.of(batch, self._time)).n_rows:
+            return rows
+        if (seen := self.earlier(batch_id, extent.earliest, extent.latest)) is None:
+            return rows
+        return _without_keys_of(rows, seen, self._ids)
 
 
 def mostly_with_keys_of(history: DataFrame, batch: DataFrame, key: str, n_rows: int) -> DataFrame:
@@ -145,11 +171,14 @@ class KeyedTable:
         return whole, [number for number in self._changes.complete() if whole and number > whole[0]]
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        # Unlike the columns themselves, structs of them match where they hold nulls.
-        key = F.struct(*self._keys).alias("_key")
-        unchanged = rows.select("*", key).join(changes.select(key), "_key", "left_anti").drop("_key")
-        return unchanged.unionByName(_standing(changes))
+        return _without_keys_of(rows, changes, self._keys).unionByName(_standing(changes))
 
 
 def _standing(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col(WITHDRAWN)).drop(WITHDRAWN)
+
+
+def _without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Unlike the columns themselves, structs of them match where they hold nulls.
+    key = F.struct(*keys).alias("_key")
+    return rows.select("*", key).join(others.select(key), "_key", "left_anti").drop("_key")

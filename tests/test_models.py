@@ -7,12 +7,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from churnmill.models import boosting
+from churnmill.models import boosting, logistic
 from churnmill.models.boosting import BoostedTrees
 from churnmill.models.classifier import Classifier, Predictor
 from churnmill.models.learners import DecisionTree, Logistic
 from churnmill.models.logistic import fit_logistic
-from churnmill.models.search import fit_within_budget
+from churnmill.models.search import Budget, fit_within_budget
 from churnmill.models.training_set import training_sets
 from churnmill.models.trees import Split
 from churnmill.operators import matrices, scoring
@@ -142,6 +142,20 @@ def test_a_single_class_is_always_predicted(rows, learner):
     assert rows_of(scoring.score(rows, model).select("predictions").distinct()) == [(1.0,)]
 
 
+@pytest.mark.parametrize(
+    ("module", "learner"), [(logistic, Logistic()), (boosting, BoostedTrees(n_trees=3, max_depth=2, subsample=0.5))]
+)
+def test_losing_every_cached_block_between_passes_changes_nothing(spark, rows, monkeypatch, module, learner):
+    def after_losing_the_cache(*arguments):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return matrices.fetch_sum(*arguments)
+
+    expected = fit_classifier(rows, learner)
+    monkeypatch.setattr(module, "fetch_sum", after_losing_the_cache)
+    assert fit_classifier(rows, learner) == expected
+
+
 def test_unusable_labels_are_refused(rows):
     with pytest.raises(ValueError, match="no labelled rows"):
         fit_classifier(rows.withColumn("churn", F.lit(None).cast("int")), Logistic())
@@ -151,5 +165,5 @@ def test_unusable_labels_are_refused(rows):
 
 def test_without_time_each_family_is_still_tried_once(spark):
     learners = [Logistic(), DecisionTree(), Logistic(penalty=9.0)]
-    assert [learner for learner, _ in fit_within_budget(spark, learners, repr, 0)] == learners[:2]
-    assert [learner for learner, _ in fit_within_budget(spark, learners, repr, 60)] == learners
+    assert [learner for learner, _ in fit_within_budget(spark, learners, repr, Budget(0))] == learners[:2]
+    assert [learner for learner, _ in fit_within_budget(spark, learners, repr, Budget(60))] == learners

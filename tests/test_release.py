@@ -89,12 +89,12 @@ def test_any_failed_check_rejects_and_the_last_approval_holds_staging(spark, fea
 def test_a_broken_notice_validates_nothing_and_a_sound_one_leads_to_scores(
     spark, features, registry, submit, database, tmp_path
 ):
-    request = submit("fine", signature=["x", "senior"])
+    request = submit("fine", signature=["x", "senior"], db_table="few_features")
     assert validate_event(spark, request[:-1], "few_features", registry, str(tmp_path / "run")).count() == 0
     with pytest.raises(LookupError):
         registry.load("churn", "Staging")
 
-    validate_event(spark, request, "few_features", registry, str(tmp_path / "run"))
+    validate_event(spark, request, "only_for_untagged_versions", registry, str(tmp_path / "run"))
     for expected in (4, 8):
         scores = staging_inference(spark, "few_features", f"{database}.scores", str(tmp_path), registry)
         assert scores.count() == expected

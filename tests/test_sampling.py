@@ -40,7 +40,8 @@ def test_shares_are_not_rounded_up_by_floating_point(spark):
     assert len(held_out(sampling.random_split(customers(spark, 100, 0), "key", share=0.07))) == 7
 
 
-def test_size_is_exact_when_cutoffs_take_several_passes(spark):
+def test_size_is_exact_when_cutoffs_take_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "FEW_DRAWS", 0)
     split = sampling.random_split(customers(spark, 1_000_003, 0), "key")
     assert split.where("split = 'test'").count() == 300_001
 

@@ -1,6 +1,7 @@
 """Streams give the batch answer however rows are ordered and batched, and across a crash in mid-batch."""
 
 import functools
+from datetime import datetime
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -73,10 +74,10 @@ def starters(spark, rough_dir, deliver, tmp_path):
 def test_stream_matches_the_batch_statement(starters, rough_dir, monkeypatch, name, crashing_table, after_marking):
     mark = NumberedFolders.mark
 
-    def crash_in_second_batch(folders, number, schema):
+    def crash_in_second_batch(folders, number, schema, **facts):
         crashes = number == 1 and folders.path.endswith(crashing_table)
         if after_marking or not crashes:
-            mark(folders, number, schema)
+            mark(folders, number, schema, **facts)
         if crashes:
             raise InterruptedError("a crash made up for the test")
 
@@ -100,6 +101,20 @@ def test_a_keyed_table_reads_the_same_before_and_after_a_rewrite(spark, frame, t
     assert sorted(path.name for path in (tmp_path / "whole").iterdir()) == ["batch=0", "batch=3"]
 
 
+def test_the_log_drops_copies_and_opens_only_batches_that_overlap(spark, frame, tmp_path):
+    def append(batch_id, *days):
+        log = sinks.ArrivalLog(spark, str(tmp_path), ["id"], "at")
+        batch = frame("id int, at timestamp_ntz", [(day, datetime(2024, 9, day)) for day in days])
+        return log, sorted(row.id for row in log.append_new(batch, batch_id).collect())
+
+    assert append(0, 1, 2, 2)[1] == [1, 2]
+    assert append(1)[1] == []
+    assert append(2, 8, 9)[1] == append(2, 8, 9)[1] == [8, 9]
+    log, fresh = append(3, 2, 3, 8)
+    assert fresh == [3]
+    assert all("batch=2" in path for path in log.earlier(4, start=datetime(2024, 9, 4)).inputFiles())
+
+
 def test_history_is_thinned_only_for_a_batch_that_is_small_enough_to_broadcast(frame):
     history, batch = frame("key string", [("a",), ("b",)]), frame("key string", [("a",), ("a",)])
     assert rows_of(sinks.mostly_with_keys_of(history, batch, "key", 2)) == [("a",)]
