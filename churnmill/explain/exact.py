@@ -34,7 +34,10 @@ class _Leaf(NamedTuple):
 
 
 def exact_shapley(model: Classifier, background: DataFrame, features: Sequence[str]) -> Column:
-    """An array of a row's Shapley values in the order of ``features``, which include the model's inputs."""
+    """An array of a row's Shapley values in the order of ``features``, which include the model's inputs.
+
+    Unless the model fills gaps itself, fill them first, in the background too; ``ModeImputer`` suits indicators.
+    """
     features = list(features)
     batch_model, trees = BatchModel(model, features), model.trees
     input_places = [features.index(name) for name in model.inputs]

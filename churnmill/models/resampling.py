@@ -73,8 +73,8 @@ def monthly_backtest(records: DataFrame, inputs: Sequence[str], logistic: Logist
     )
     months = sorted(month for (month,) in collect_bounded(dated.select("month").distinct(), MAX_SETS, "months"))
     spans = OrderedGroups.of(dated, [KEY], UPDATE_ORDER).least_after(dated, "known_from", "outdated_from")
-    is_current = "month >= known_from AND (outdated_from IS NULL OR month < outdated_from)"
-    current_in = F.expr(f"filter(CAST({array(map(str, months))} AS ARRAY<INT>), month -> {is_current})")
+    is_current = "tested >= known_from AND (outdated_from IS NULL OR tested < outdated_from)"
+    current_in = F.expr(f"filter(CAST({array(map(str, months))} AS ARRAY<INT>), tested -> {is_current})")
     with training_sets(spans, inputs, LABEL, current_in) as sets:
         usable = [data for data in sets if data.has_both_classes]
         models = dict(zip((data.number for data in usable), fit_logistic(usable, logistic.penalty), strict=True))

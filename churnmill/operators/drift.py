@@ -55,6 +55,7 @@ def baseline_bins(baseline: DataFrame, encoder: FeatureEncoder) -> list[Bins]:
     is_category = f"{array(literal(bool(specs[0].categories)) for specs in groups)}[position]"
     which_bit = f"array_position({array(f'{2**bit}D' for bit in range(max(map(len, groups))))}, value)"
     tenths_below = "10 * (n_running - n) DIV n_total"
+    # A column has ten cells at most, or one more than its indicators.
     cells = sorted(
         OrderedGroups.of(counts, ["position"], ["value"])
         .running_totals(counts, ["n"])
