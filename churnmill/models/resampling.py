@@ -6,13 +6,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnmill.concurrency import side_by_side
 from churnmill.functions.labels import is_correct
 from churnmill.functions.sql_text import array, double_array
 from churnmill.functions.times import month_name, month_number
 from churnmill.models.classifier import BatchModel, Classifier
 from churnmill.models.learners import DecisionTree, Logistic
 from churnmill.models.logistic import fit_logistic
-from churnmill.models.search import side_by_side
 from churnmill.models.training_set import MAX_SETS, training_sets
 from churnmill.operators.curves import roc_auc
 from churnmill.operators.frames import collect_bounded

@@ -45,11 +45,11 @@ def audit_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def require_unique_keys(rows: DataFrame, keys: Sequence[str]) -> None:
-    """Raise, naming a few offenders, unless the keys identify every row."""
+    """Raise, naming an offender, unless the keys identify every row."""
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    offenders = counts.where(f"_rows > 1 OR {_any_null(keys)}").drop("_rows").take(3)
-    if offenders:
-        raise ValueError(f"null or repeated keys, such as {[row.asDict() for row in offenders]}")
+    n_bad, example = counts.where(f"_rows > 1 OR {_any_null(keys)}").agg(F.count("*"), F.max(F.struct(*keys))).first()
+    if n_bad:
+        raise ValueError(f"{n_bad} null or repeated keys, such as {example.asDict()}")
 
 
 def settle_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -110,7 +110,7 @@ def indicator_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .withColumn("clean_name", clean_name_column(F.concat_ws("_", "source_column", "category")))
         .withColumn("_folded", F.lower("clean_name"))
     )
-    # Counting n_rows' sign keeps both branches on the same columns, so that they share one scan.
+    # n_rows is always positive. Mentioning it keeps the column in this branch, which can then share the scan.
     owners = named.groupBy("_folded").agg((F.count_if(F.col("n_rows") > 0) > 1).alias("collides"))
     return named.join(owners, "_folded").select("source_column", "category", "clean_name", "n_rows", "collides")
 

@@ -1,5 +1,6 @@
 """Starting streams, and the two kinds of table that their batches write to."""
 
+import itertools
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -124,7 +125,7 @@ def mostly_with_keys_of(history: DataFrame, batch: DataFrame, key: str, n_rows:
 
 
 class KeyedTable:
-    """A table with one row per key, changed batch by batch.
+    """A table with one row per key, changed by consecutively numbered batches.
 
     Rewriting a large table for every small batch would not keep up. So most batches store only their changes,
     which reading lays over the last whole copy, and every ``rewrite_every``-th batch stores a new whole copy.
@@ -168,7 +169,8 @@ class KeyedTable:
     def _parts(self) -> tuple[list[int], list[int]]:
         """The last whole copy, if there is one, and the batches of changes since."""
         whole = self._copies.complete()[-1:]
-        return whole, [number for number in self._changes.complete() if whole and number > whole[0]]
+        later = itertools.count(whole[0] + 1) if whole else ()
+        return whole, list(itertools.takewhile(self._changes.is_complete, later))
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return _without_keys_of(rows, changes, self._keys).unionByName(_standing(changes))
