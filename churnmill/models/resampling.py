@@ -20,7 +20,8 @@ from churnmill.operators.matrices import map_matrix
 from churnmill.operators.ordered import OrderedGroups
 from churnmill.operators.scoring import with_scores
 from churnmill.schema import KEY, LABEL, UPDATE_ORDER
-from churnmill.sources.scratch import checkpoint
+from churnmill.sources.catalog import overwrite_folder
+from churnmill.sources.scratch import Scratch, checkpoint
 
 
 def own_model_margin(models: Mapping[int, Classifier], chooser: str) -> Column:
@@ -73,6 +74,8 @@ def monthly_backtest(records: DataFrame, inputs: Sequence[str], logistic: Logist
     )
     months = sorted(month for (month,) in collect_bounded(dated.select("month").distinct(), MAX_SETS, "months"))
     spans = OrderedGroups.of(dated, [KEY], UPDATE_ORDER).least_after(dated, "known_from", "outdated_from")
+    # Written out, the rows are partitioned by their size; cached straight from the window, by the shuffle setting.
+    spans = overwrite_folder(spans, Scratch(records.sparkSession).path("spans"))
     is_current = "tested >= known_from AND (outdated_from IS NULL OR tested < outdated_from)"
     current_in = F.expr(f"filter(CAST({array(map(str, months))} AS ARRAY<INT>), tested -> {is_current})")
     with training_sets(spans, inputs, LABEL, current_in) as sets:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from churnmill.functions.sql_text import quote, quote_all
+from churnmill.functions.sql_text import array, quote, quote_all
 from churnmill.operators.frames import parallelism
 
 RANGES_PER_PARTITION = 8
@@ -93,23 +93,20 @@ class OrderedGroups:
     def with_pieces(self, rows: DataFrame) -> DataFrame:
         """Add ``PIECE``: the number of the row's range if its group is split, else ``WHOLE_GROUP``.
 
-        The cuts are constants of the plan, so a task that runs again puts every row in the same piece. A row
-        finds its range by a binary search in which each step is a column and holds only the cuts it can meet.
+        The cuts are constants of the plan, so a task that runs again puts every row in the same piece.
         """
         if not self.cuts:
             return rows.withColumn(PIECE, F.lit(WHOLE_GROUP))
         placed = rows.selectExpr("*", f"struct({_group_hash(self.keys)} AS _group, {quote_all(self.order)}) AS _place")
-        cuts_type, n_steps = ArrayType(placed.schema["_place"].dataType), len(self.cuts).bit_length()
-        steps = [F.expr("0 AS _step_0")]
-        for step in range(n_steps):
-            stride = 1 << (n_steps - step)
-            middles = ",".join(cut.json for cut in self.cuts[stride // 2 - 1 :: stride])
-            middle = F.get(F.from_json(F.lit(f"[{middles}]"), cuts_type, _EXACT_TIMES), f"_step_{step}")
-            upper_half = F.when(middle <= F.col("_place"), F.expr(f"2 * _step_{step} + 1"))
-            steps.append(upper_half.otherwise(F.expr(f"2 * _step_{step}")).alias(f"_step_{step + 1}"))
-        split_groups = ", ".join(sorted({f"{cut.group}L" for cut in self.cuts}))
-        piece = f"IF(_place._group IN ({split_groups}), _step_{n_steps}, {WHOLE_GROUP}) AS {PIECE}"
-        return placed.select("*", *steps).selectExpr(*map(quote, rows.columns), piece)
+        place_type = placed.schema["_place"].dataType.toNullable()
+        cuts = F.from_json(F.lit(f"[{','.join(cut.json for cut in self.cuts)}]"), ArrayType(place_type), _EXACT_TIMES)
+        is_split = F.expr(f"_place._group IN ({', '.join(sorted({f'{cut.group}L' for cut in self.cuts}))})")
+        piece = F.when(is_split, _bisect(cuts, len(self.cuts), F.col("_place")))
+        return (
+            placed.withColumn("_place", F.col("_place").cast(place_type))
+            .withColumn(PIECE, F.coalesce(piece, F.lit(WHOLE_GROUP)))
+            .drop("_place")
+        )
 
     def _compute(
         self, rows: DataFrame, summary: list[Column], inherited: dict[str, Column], results: dict[str, Column]
@@ -135,6 +132,20 @@ def _group_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({quote_all(keys) or 0})"
 
 
+def _bisect(cuts: Column, count: int, place: Column) -> Column:
+    """How many of ``count`` ascending cuts are at or below a place.
+
+    The search is a loop. Unrolled into a column per step, it would grow exponentially in Spark's optimizer.
+    """
+    steps = F.expr(array(str(1 << bit) for bit in reversed(range(count.bit_length()))))
+
+    def advance(passed: Column, step: Column) -> Column:
+        further = passed + step
+        return F.when(F.get(cuts, further - 1) <= place, further).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def _if_split(name: str) -> Column:
     return F.expr(f"IF({PIECE} = {WHOLE_GROUP}, NULL, {quote(name)})")
 

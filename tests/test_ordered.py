@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from churnmill.operators import ordered
 from churnmill.operators.ordered import PIECE, OrderedGroups
 from tests.compare import assert_same_rows
 
@@ -66,6 +67,14 @@ def test_no_piece_holds_much_of_a_hot_group(events):
     assert largest < N_ROWS / 20
 
 
+def test_the_many_cuts_of_a_large_cluster(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "parallelism", lambda _: 4000)
+    rows = spark.range(200_000).selectExpr("id % 2 AS customer", "id", "1 AS amount")
+    groups = OrderedGroups.of(rows, ["customer"], ["id"])
+    assert 10_000 < len(groups.cuts) < ordered.MAX_RANGES
+    assert groups.running_totals(rows, ["amount"]).where("amount_running = id DIV 2 + 1").count() == 200_000
+
+
 def test_no_rows(frame):
     nothing = frame(SCHEMA, [])
     assert by_customer(nothing).running_totals(nothing, ["amount"]).count() == 0
