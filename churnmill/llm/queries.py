@@ -6,19 +6,42 @@ Where an operator's output is as large as its input, the query reports digests o
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnmill.llm.bpe import encode_texts
+from churnmill.llm.html_extraction import extract_main_text
 from churnmill.llm.jaccard_join import jaccard_join
 from churnmill.llm.mixing import plan_mix
+from churnmill.llm.neighbours import NeighbourIndex
+from churnmill.llm.pretokenizer import tokenizer_file
+from churnmill.llm.quality import assess_quality, fit_line_model
 from churnmill.llm.substrings import remove_repeats
+from churnmill.llm.token_shards import TokenShards
+from churnmill.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from churnmill.operators.frames import spread
 from churnmill.sources.dataset import read_table
+from churnmill.sources.scratch import Scratch
 
+HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 SOURCE_WEIGHTS = (5, 2, 1)
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 
 
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """The classifier for these documents, learnt from the folder's labels but for the held-out fifth."""
+    return fit_toxicity(docs, read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out from learning."""
+    docs = _documents(spark, data_dir)
+    scored = score_toxicity(docs, toxicity_model(spark, docs, data_dir))
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
+
+
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates: 3-word shingles, linked at a Jaccard similarity of 0.9."""
     return jaccard_join(_documents(spark, data_dir), shingle_words=3, similarity=0.9)
@@ -35,3 +58,39 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix, as large as the corpus, whose sources weigh 5, 2, 1 in turn."""
     planned = plan_mix(_documents(spark, data_dir), SOURCE_WEIGHTS)
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return NeighbourIndex.build(vectors).search(vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
+    encoded = encode_texts(_documents(spark, data_dir), tokenizer_file(TOKENIZER), with_decoded=True)
+    return encoded.selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token shards; read back each one's place in the stream, length and checksum."""
+    docs = read_table(spark, data_dir, "documents")
+    shards = TokenShards.write(docs, Scratch(spark).path("tokens"), tokenizer_file(TOKENIZER), END_ID)
+    return shards.documents(as_bytes=True).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures, and whether enough of it is content to keep it."""
+    docs = _documents(spark, data_dir)
+    model = fit_line_model(docs, read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})"))
+    return assess_quality(docs, model).drop("boilerplate_lines")
