@@ -39,6 +39,8 @@ SIMILARITY = 0.8
 # A block holds about this many sets, and fewer if they have more than SET_SHINGLES shingles each.
 BLOCK_SETS = 512
 SET_SHINGLES = 400
+# The Bloom filter has at most so many 64-bit words. Once they fill up, more texts pass on to the exact join.
+MAX_FILTER_WORDS = 4 * 1024**2
 
 _LINKS = "node long, root long, n_links long"
 
@@ -153,10 +155,19 @@ def _shingle_sets(texts: DataFrame, classes: DataFrame, width: int) -> DataFrame
         is_chosen = digests == batch["digest"].to_numpy()
         return batch["node"].filter(is_chosen), to_lists(shingles, sizes).filter(is_chosen)
 
-    chosen = texts.toDF("node", "text").join(classes.select("node", "digest"), "node")
+    chosen = _probably_among(texts.toDF("node", "text"), classes).join(classes.select("node", "digest"), "node")
     return map_texts(chosen, shingle, "node long, shingles array<long>")
 
 
+def _probably_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``node`` is wanted and a few others, by a Bloom filter, so that the rest is never shuffled."""
+    word = F.expr(f"pmod(xxhash64(node), {min(wanted.count() // 4 + 1, MAX_FILTER_WORDS)})")
+    mask = F.expr(" | ".join(f"shiftleft(1L, hash(node, {probe}))" for probe in range(3)))
+    bloom = wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    is_marked = (word == F.col("word")) & (mask.bitwiseAND(F.col("bits")) == mask)
+    return rows.join(F.broadcast(bloom), is_marked, "left_semi")
+
+
 def _with_prefixes(sets: DataFrame, classes: DataFrame, threshold: Fraction) -> DataFrame:
     """The classes with their ``shared`` shingles, rarest first, and with those of them that are in the ``prefix``."""
     postings = sets.select("node", F.explode("shingles").alias("shingle"))
