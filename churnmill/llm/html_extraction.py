@@ -83,7 +83,8 @@ def _main_texts(pages: Sequence[Sequence[Block]], use_markup: bool) -> tuple[lis
     is_eligible = ~is_furniture & (levels == best_level[page_nos])
 
     # A page that would lose everything, or most of its declared article, is a near copy of the others.
-    eligible, unique = (run_sums(words.counts * chosen, per_page) for chosen in (is_eligible, is_eligible & ~is_template))
+    eligible = run_sums(words.counts * is_eligible, per_page)
+    unique = run_sums(words.counts * (is_eligible & ~is_template), per_page)
     is_copy = (unique == 0) | (best_level == ARTICLE) & (2 * unique < eligible)
     is_template &= ~(is_copy[page_nos] & is_eligible)
 

@@ -25,8 +25,9 @@ class LineCrf:
             start, end = end, end + length
             outside, inside, origins = 0.0, scores[start], []
             for score in scores[start + 1 : end]:
-                origins.append((inside + leave >= outside + stay_out, inside + stay_in >= outside + enter))
-                outside, inside = max(outside + stay_out, inside + leave), max(outside + enter, inside + stay_in) + score
+                ways_out, ways_in = (outside + stay_out, inside + leave), (outside + enter, inside + stay_in)
+                origins.append((ways_out[1] >= ways_out[0], ways_in[1] >= ways_in[0]))
+                outside, inside = max(ways_out), max(ways_in) + score
             path = [inside >= outside]
             for origin in reversed(origins):
                 path.append(origin[path[-1]])

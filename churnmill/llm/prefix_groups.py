@@ -1,5 +1,6 @@
 """What one task of the Jaccard join does with a pair of blocks: filter groups, expand them, verify members."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -60,22 +61,20 @@ def link_blocks(left: Block, other: Block | None, threshold: Fraction) -> Column
 def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     """How many elements each set of ``left`` has in common with each set of ``right``."""
     common = pc.unique(left.flatten().filter(pc.is_in(left.flatten(), right.flatten())))
-    cells = [
-        (len(sets), owners(sets.value_lengths().to_numpy()), pc.index_in(sets.flatten(), common).fill_null(-1).to_numpy())
-        for sets in (left, right)
-    ]
     overlaps = np.zeros((len(left), len(right)), np.int64)
-    for first in range(0, len(common), MATRIX_COLUMNS):
-        width = min(MATRIX_COLUMNS, len(common) - first)
-        ours, theirs = (_incidence(height, width, rows, columns - first) for height, rows, columns in cells)
+    for ours, theirs in zip(_incidences(left, common), _incidences(right, common)):
         overlaps += (ours @ theirs.T).astype(np.int64)
     return overlaps
 
 
-def _incidence(height: int, width: int, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    matrix, inside = np.zeros((height, width), np.float32), (columns >= 0) & (columns < width)
-    matrix[rows[inside], columns[inside]] = 1
-    return matrix
+def _incidences(sets: pa.ListArray, elements: pa.Array) -> Iterator[np.ndarray]:
+    """Which sets have which of the elements, as 0/1 matrices of ``MATRIX_COLUMNS`` elements each."""
+    rows, columns = owners(sets.value_lengths().to_numpy()), pc.index_in(sets.flatten(), elements)
+    matrix_nos, columns = np.divmod(columns.fill_null(-1).to_numpy(), MATRIX_COLUMNS)
+    for number, first in enumerate(range(0, len(elements), MATRIX_COLUMNS)):
+        matrix = np.zeros((len(sets), min(MATRIX_COLUMNS, len(elements) - first)), np.float32)
+        matrix[rows[matrix_nos == number], columns[matrix_nos == number]] = 1
+        yield matrix
 
 
 def _roots(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

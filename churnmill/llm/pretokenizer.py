@@ -30,7 +30,11 @@ _OTHERS = [byte for byte in range(256) if byte not in _PRINTABLE]
 BYTE_CHARS = "".join(chr(byte if byte in _PRINTABLE else 256 + _OTHERS.index(byte)) for byte in range(256))
 
 # The normalisers and pre-tokenisers under which the cuts between units are known to be safe.
-_NORMALIZERS = ({"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
+_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+)
 _WORD_SPLIT = {
     "type": "Split",
     "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -97,7 +101,8 @@ class UnitEncoder:
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._known: dict[str, bytes] = {}
 
-        # A unit ends where two bytes share a bit: 1 for white space after anything visible, 2 for a mark after a letter.
+        # A unit ends between two bytes whose entries in these tables share a bit: 1 stands for white space after
+        # anything visible, and 2 for punctuation after an ASCII letter.
         chars, inner = [chr(byte) for byte in range(256)], "".join(token[1:] for token in self._added)
         self._left = bytes((char > " ") + 2 * (char.isascii() and char.isalpha()) for char in chars)
         self._right = bytes(0 if char in inner else (char in SPACES) + 2 * (char in '!"#$%&)*,.:;?') for char in chars)
@@ -151,7 +156,8 @@ class UnitEncoder:
         if _PLAIN_WORD.fullmatch(unit):
             word = unit.lstrip() if self._drops_space else unit
             word = word.lower() if self._lowers else word
-            return [word if word.isascii() and word[0] != " " else word.encode().decode("latin-1").translate(BYTE_CHARS)]
+            is_own_spelling = word.isascii() and word[0] != " "
+            return [word if is_own_spelling else word.encode().decode("latin-1").translate(BYTE_CHARS)]
         pieces = []
         for place, part in enumerate(self._added_pattern.split(unit)):
             pieces += [self._added[part]] if place % 2 else [piece for piece, _ in self._split(self._normalize(part))]

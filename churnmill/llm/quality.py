@@ -66,7 +66,8 @@ def assess_quality(docs: DataFrame, model: LineCrf, min_content_share: float = M
     def assess(batch: pa.RecordBatch) -> Columns:
         lines = _Lines.of(batch["text"])
         is_content = model.decode(lines.features, lines.per_text)
-        amounts = (lines.words, lines.chars, lines.symbols, lines.is_repeat, lines.phrase_words, lines.chars * is_content)
+        content_chars = lines.chars * is_content
+        amounts = (lines.words, lines.chars, lines.symbols, lines.is_repeat, lines.phrase_words, content_chars)
         rejected = to_lists(lines.numbers[~is_content], run_sums(~is_content, lines.per_text))
         return batch["doc_id"], *(run_sums(amount, lines.per_text) for amount in amounts), rejected
 
@@ -150,7 +151,8 @@ class _Lines:
             "repeats_a_line": is_repeat,
         }
         matrix = np.minimum(np.column_stack([features[name] for name in _PRIOR_WEIGHTS]), 1)
-        return cls(per_text, ranges(0, all_per_text)[has_word], n_words, chars, symbols, is_repeat, phrase_words, matrix)
+        numbers = ranges(0, all_per_text)[has_word]
+        return cls(per_text, numbers, n_words, chars, symbols, is_repeat, phrase_words, matrix)
 
 
 def _in_repeated_phrase(words: Words, hashes: np.ndarray) -> np.ndarray:

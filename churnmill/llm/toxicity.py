@@ -112,7 +112,7 @@ def non_negative_risk(margins: np.ndarray, is_toxic: np.ndarray, prior: float) -
 
 @dataclass(frozen=True)
 class _Design:
-    """A sparse matrix with a row per text: ones for its terms, then its scaled log length, then a one."""
+    """A sparse matrix with a row per text: ones for its terms, then minus its log length, then a one."""
 
     rows: np.ndarray
     columns: np.ndarray
@@ -127,7 +127,8 @@ class _Design:
         return cls(cells >> 32, cells & 0xFFFFFFFF, np.log1p(n_words / 100), len(known))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, weights[self.columns], len(self.lengths)) - weights[-2] * self.lengths + weights[-1]
+        by_terms = np.bincount(self.rows, weights[self.columns], len(self.lengths))
+        return by_terms - weights[-2] * self.lengths + weights[-1]
 
     def transposed_times(self, slopes: np.ndarray) -> np.ndarray:
         by_term = np.bincount(self.columns, slopes[self.rows], self.n_terms)

@@ -24,9 +24,9 @@ def turns(frame):
 
 
 def test_the_fold_equals_replaying_the_log_in_order(events):
-    draw, state = random.Random(0), {}
+    draw, state, roles = random.Random(0), {}, ["user", "tool", None]
     log = [
-        (draw.choice([1, 2, None]), draw.choice([*range(40), None]), seq, kind, draw.choice(["a", "b", None]), f"{seq} ")
+        (draw.choice([1, 2, None]), draw.choice([*range(40), None]), seq, kind, draw.choice(roles), f"{seq} ")
         for seq, kind in enumerate(draw.choices([*KINDS, "delta", "delta", "typing", None], k=900))
     ]
     for conv_id, turn, _, kind, role, text in (event for event in log if event[3] in KINDS):

@@ -28,7 +28,8 @@ def folder(documents, frame, tmp_path):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     texts = {number: prose(number, 80) + " grobnik zarfle" * (number % 10 == 0) for number in range(600)}
-    texts |= {701: texts[1], 702: texts[2] + " more", 703: f"{prose(703, 80)} {PASSAGE}", 704: f"{PASSAGE}\n{prose(704, 80)}"}
+    texts |= {701: texts[1], 702: texts[2] + " more"}
+    texts |= {703: f"{prose(703, 80)} {PASSAGE}", 704: f"{PASSAGE}\n{prose(704, 80)}"}
     texts |= {705: None, 706: "", 707: prose(707, 50_000), None: "no id"}
     data_dir = folder([*texts.items(), (3, texts[3])], [(number, int(number % 10 == 0)) for number in range(400)])
     tables = [spark.read.parquet(f"{data_dir}/documents.parquet")]

@@ -44,13 +44,14 @@ def test_the_suffix_array_finds_what_comparing_all_windows_finds(streams, depth)
     ("page", "texts"),
     [
         ("<P> a\n<b>b</b>c &amp;amp; &#233;&lt;p&gt; <br/>1 < 2", ["a bc &amp; é<p>", "1 < 2"]),
-        ('<script>"</p>"</script><!-- <p>x --><p title="a>b">y<style>z</style></p><p>&nbsp;<p>cut <a href="', ["y", "cut"]),
+        ('<script>"</p>"</script><!-- <p>x --><p title="a>b">y<style>z</style></p>', ["y"]),
+        ('<p>&nbsp;<p>cut <a href="', ["cut"]),
         ('<p>a <span class="ad">buy</span>b<p hidden>c<p>d</div></b>', ["a b", "d"]),
         ('<ul><li class="share-link">x<li>y</ul><div id="comments"><article>z</article></div>', ["y"]),
         ('<form><main>x</main>y</form><div class="has-sidebar">z</div><a href="/">home</a> | <a>up</a>', ["x", "z"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
-    ids=["references", "hidden_markup", "inline_furniture", "implied_ends", "wrappers", "depth"],
+    ids=["references", "hidden_markup", "cut_off", "inline_furniture", "implied_ends", "wrappers", "depth"],
 )
 def test_blocks_of_rough_markup(page, texts):
     assert [block.text for block in read_blocks(page) if not block.is_furniture] == texts
@@ -58,7 +59,8 @@ def test_blocks_of_rough_markup(page, texts):
 
 def test_repetition_alone_removes_a_template_that_markup_does_not_name(pages):
     def article(number):
-        return [prose(number, 6), prose(1000 + number, 60), *[prose(7777, 30)] * (number % 10 == 0), "Yes."[: number % 5]]
+        quotation = [prose(7777, 30)] * (number % 10 == 0)
+        return [prose(number, 6), prose(1000 + number, 60), *quotation, "Yes."[: number % 5]]
 
     def page(number):
         body = "".join(f"<p>{line}</p>" for line in article(number))
@@ -86,7 +88,7 @@ def test_copies_keep_their_article_and_odd_rows_pass_through(pages):
 
 def test_the_query_returns_each_pages_article(spark, medium_dir):
     def article(page):
-        blocks = re.split(r"</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", ""))
+        blocks = re.split("</?(?:p|h1|br|b)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         return "\n".join(" ".join(words_of(html.unescape(block))) for block in blocks if block.strip())
 
     table = load_pandas(medium_dir, "pages")

@@ -15,7 +15,7 @@ from tests.llm.texts import prose, windows_of, words_of
 from tests.rough_data import load_pandas
 
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-SENTENCE = "The river rose slowly through the night, and by morning the lower fields had turned into one wide grey lake."
+SENTENCE = "The river rose fast through the night, and by morning the lower fields had become one big flat grey lake."
 
 
 def plain_measures(doc_id, text):
@@ -46,9 +46,9 @@ def test_training_overturns_a_wrong_prior():
 
 
 def test_odd_rows_are_measured_like_plain_counting(documents):
-    at_the_limit = f"{prose(1, 15)} {prose(2, 70)} {prose(1, 15)}"
-    texts = [None, "", "\n \n \n", "é😀\xa0<|>\r\né😀\xa0<|>\r\né😀\xa0<|>", "a " * 9, prose(0, 19), prose(0, 20), at_the_limit]
-    rows = [*enumerate(texts), (9, prose(3, 200_000, vocabulary=6).replace("w0 ", "\n")), (None, SENTENCE), (4, "a " * 9)]
+    texts = [None, "", "\n \n \n", "\r\n".join(["é😀\xa0<|>"] * 3), "a " * 9, prose(0, 19), prose(0, 20)]
+    texts += [f"{prose(1, 15)} {prose(2, 70)} {prose(1, 15)}", prose(3, 200_000, vocabulary=6).replace("w0 ", "\n")]
+    rows = [*enumerate(texts), (None, SENTENCE), (4, "a " * 9)]
     result = assess_quality(documents(rows), RULES_OF_THUMB)
     assert Counter(result.select(BASE).collect()) == Counter(plain_measures(*row) for row in rows)
     assert result.where("base_failed AND kept").count() == 0

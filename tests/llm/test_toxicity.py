@@ -35,7 +35,8 @@ def test_confirmed_examples_and_a_prior_find_the_unlabelled_toxic_texts(document
     model = fit_toxicity(documents(rows), confirmed, prior=1 / 8)
 
     unseen = [(number, text(number)) for number in range(3000, 3200)]
-    unseen += [(1, None), (2, ""), (3, prose(0, 300_000)), (8, f"{prose(0, 5000)} {' '.join(INSULTS).lower()}"), (2, "")]
+    unseen += [(1, None), (2, ""), (2, ""), (3, prose(0, 300_000))]
+    unseen.append((8, f"{prose(0, 5000)} {' '.join(INSULTS).lower()}"))
     scored = score_toxicity(documents(unseen), model).collect()
     assert len(scored) == len(unseen) and all(0 <= row.score <= 1 for row in scored)
     assert all(row.predicted == (row.doc_id % 8 == 0) == (row.score >= 0.5) for row in scored)
