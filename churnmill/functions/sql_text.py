@@ -15,16 +15,31 @@ Scalar = str | int | float | bool | None
 _PLAIN_TEXT = re.compile(r"[\w ,.()-]*")
 
 
-def quote(name: str) -> str:
-    """A column name that is safe in SQL whatever dots, hyphens or backticks it holds."""
+def column_name(name: str) -> str:
+    """A name as the DataFrame API takes it, whatever dots, hyphens or backticks it holds."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def quote(name: str) -> str:
+    """A name that is safe in SQL text. Spark replaces ``${...}`` even inside backticks, so that is spelt in escapes."""
+    return f"IDENTIFIER({string_literal(column_name(name))})" if "${" in name else column_name(name)
+
+
 def quote_all(names: Iterable[str]) -> str:
     """Quoted names, separated by commas."""
     return ", ".join(map(quote, names))
 
 
+def struct_of(names: Iterable[str]) -> str:
+    """A struct of columns, in which they keep their names."""
+    return f"named_struct({', '.join(f'{string_literal(name)}, {quote(name)}' for name in names)})"
+
+
+def string_literal(text: str) -> str:
+    """Text in quotes, for the places where SQL allows no expression."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
 def literal(value: Scalar) -> str:
     """A Python value as SQL. Doubles keep every bit, and text from the data is never read as syntax."""
     if value is None:

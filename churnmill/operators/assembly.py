@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnmill.functions.sql_text import quote
+from churnmill.functions.sql_text import column_name
 from churnmill.operators.imputation import Filler
 
 BUCKETS = 4096
@@ -28,7 +28,7 @@ def assembly_stages(
     """Stages that build one vector: ``numbers`` in order, then a block of buckets per ``hashed`` column."""
     blocks = {column: f"_{column}_buckets" for column in hashed}
     stages = [stage for column, block in blocks.items() for stage in hashing_stages(column, block, buckets)]
-    return [*stages, VectorAssembler(inputCols=[*map(quote, numbers), *blocks.values()], outputCol=output)]
+    return [*stages, VectorAssembler(inputCols=[*map(column_name, numbers), *blocks.values()], outputCol=output)]
 
 
 def apply_stages(rows: DataFrame, stages: Sequence[Transformer]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnmill.functions.labels import encode_label
 from churnmill.functions.naming import clean_name
-from churnmill.functions.sql_text import literal, quote
+from churnmill.functions.sql_text import column_name, literal, quote
 from churnmill.operators.frames import collect_bounded, fields
 from churnmill.operators.profiling import stack_categories
 from churnmill.operators.stages import ColumnEstimator, FittedStage, stage_param
@@ -130,7 +130,7 @@ def with_label(rows: DataFrame, raw_label: str = RAW_LABEL, label: str = LABEL)
 
 def drop_missing(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The rows in which none of ``columns`` (by default, no column at all) is null or NaN."""
-    return rows.dropna(subset=[quote(name) for name in columns or rows.columns])
+    return rows.dropna(subset=[column_name(name) for name in columns or rows.columns])
 
 
 def model_inputs(features: DataFrame, label: str = LABEL) -> list[str]:

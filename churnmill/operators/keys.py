@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnmill.functions.sql_text import quote, quote_all
+from churnmill.functions.sql_text import column_name, quote, quote_all, struct_of
 from churnmill.operators.frames import other_columns, parallelism
 
 MAX_BROADCAST_BYTES = 64 * 1024**2
@@ -32,12 +32,22 @@ def _any_null(keys: Sequence[str]) -> str:
     return "(" + " OR ".join(f"{quote(key)} IS NULL" for key in keys) + ")"
 
 
+def count_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Each distinct row once, with the number of its copies in the column ``name``."""
+    return rows.groupBy(*map(column_name, rows.columns)).agg(F.count("*").alias(name))
+
+
+def conflicting_keys(distinct_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that more than one of the rows has."""
+    return distinct_rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")
+
+
 def audit_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key that is null or has several rows, with ``n_rows``, ``n_variants`` and the ``problem``."""
-    variants = rows.groupBy(*map(quote, rows.columns)).agg(F.count("*").alias("_copies"))
     problem = f"CASE WHEN {_any_null(keys)} THEN 'null_key' WHEN n_variants = 1 THEN 'repeated' ELSE 'conflicting' END"
     return (
-        variants.groupBy(*keys)
+        count_copies(rows, "_copies")
+        .groupBy(*keys)
         .agg(F.sum("_copies").alias("n_rows"), F.count("*").alias("n_variants"))
         .where(f"n_rows > 1 OR {_any_null(keys)}")
         .withColumn("problem", F.expr(problem))
@@ -52,17 +62,10 @@ def require_unique_keys(rows: DataFrame, keys: Sequence[str]) -> None:
         raise ValueError(f"{n_bad} null or repeated keys, such as {example.asDict()}")
 
 
-def settle_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One of each key's rows, and in ``is_conflict`` whether the key has a row that differs from it."""
-    rest = f"struct({quote_all(other_columns(rows, *keys))})"
-    extremes = rows.groupBy(*keys).agg(F.expr(f"min({rest})").alias("_least"), F.expr(f"max({rest})").alias("_most"))
-    return extremes.selectExpr(*map(quote, keys), "_least.*", "_least != _most AS is_conflict")
-
-
 def newest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row by ``order``."""
-    rest = quote_all(other_columns(rows, *keys))
-    newest = rows.groupBy(*keys).agg(F.expr(f"max_by(struct({rest}), struct({quote_all(order)}))").alias("_row"))
+    rest = struct_of(other_columns(rows, *keys))
+    newest = rows.groupBy(*keys).agg(F.expr(f"max_by({rest}, {struct_of(order)})").alias("_row"))
     return newest.select(*keys, "_row.*")
 
 
@@ -71,12 +74,10 @@ def merge_newest(stored: DataFrame, changes: DataFrame, keys: Sequence[str], ord
 
     Both sides have the same columns and one row per key. A null in ``order`` is older than any value.
     """
-    rest = quote_all(other_columns(stored, *keys))
+    rest = struct_of(other_columns(stored, *keys))
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.selectExpr(
-            *map(quote, keys), f"struct({rest}) AS {side}", f"struct({quote_all(order)}) AS {side}_age"
-        )
+        return rows.selectExpr(*map(quote, keys), f"{rest} AS {side}", f"{struct_of(order)} AS {side}_age")
 
     both = packed(stored, "_old").join(packed(changes, "_new"), list(keys), "full")
     winner = "IF(_old IS NULL OR _new_age > _old_age, _new, _old) AS _row"
@@ -88,7 +89,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
     The table is measured, and broadcast if it is small. Otherwise a key's rows are dealt out by a hash of the
     whole row (so merge exact copies first), and a table row is repeated only for the salts that its key occurs
-    with. ``how`` is ``left``, ``inner`` or ``left_semi``.
+    with. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     table_bytes = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     if (table_bytes or 0) <= MAX_BROADCAST_BYTES:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from churnmill.functions.sql_text import quote
+from churnmill.functions.sql_text import quote, string_literal
 from churnmill.sources import files
 
 OWNER_NOTE = "Created by churnmill"
@@ -21,14 +21,11 @@ def table_folder(output_dir: str, name: str) -> str:
     return files.join(output_dir, name.rpartition(".")[2])
 
 
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def create_database(spark: SparkSession, database: str, folder: str) -> None:
     """Create a database, unless it exists. Its location is an empty folder inside ``folder``."""
-    location = files.absolute(spark, files.join(folder, "_databases", database))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)} COMMENT {_text(OWNER_NOTE)} LOCATION {_text(location)}")
+    note = string_literal(OWNER_NOTE)
+    location = string_literal(files.absolute(spark, files.join(folder, "_databases", database)))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)} COMMENT {note} LOCATION {location}")
 
 
 def reset_database(spark: SparkSession, database: str, folder: str) -> None:
@@ -68,14 +65,14 @@ def register_table(
     if known and spark.catalog.getTable(table).tableType != "EXTERNAL":
         raise ValueError(f"{name} is not an external table and is not replaced")
     if known and schema is not None and column_types(spark.table(table).schema) == column_types(schema):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(location)}")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {string_literal(location)}")
         spark.catalog.refreshTable(table)
     else:
         if known:
             spark.sql(f"DROP TABLE {table}")
         spark.catalog.createTable(table, location, file_format, schema)
     if properties:
-        pairs = ", ".join(f"{_text(key)} = {_text(value)}" for key, value in properties.items())
+        pairs = ", ".join(f"{string_literal(key)} = {string_literal(value)}" for key, value in properties.items())
         spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({pairs})")
 
 
@@ -86,7 +83,7 @@ def register_partitioned_table(spark: SparkSession, name: str, path: str, schema
     columns = ", ".join(f"{quote(field.name)} {field.dataType.simpleString()}" for field in schema)
     spark.sql(
         f"CREATE TABLE {table} ({columns}) USING parquet "
-        f"PARTITIONED BY ({quote(by)} bigint) LOCATION {_text(files.absolute(spark, path))}"
+        f"PARTITIONED BY ({quote(by)} bigint) LOCATION {string_literal(files.absolute(spark, path))}"
     )
     spark.catalog.recoverPartitions(table)
 

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from churnmill.operators.keys import merge_newest, settle_keys
+from churnmill.operators.keys import conflicting_keys, count_copies, merge_newest
 from churnmill.plans.upkeep import deduplicate_log
 from churnmill.sources import catalog
 from churnmill.sources.dataset import read_table
@@ -76,7 +76,9 @@ def test_a_repeated_batch_replaces_its_partial_attempt(spark, frame, database, t
 
 def test_copies_settle_and_differing_rows_conflict(frame):
     rows = frame("id string, x double", [("a", None), ("a", None), ("b", None), ("b", float("nan")), ("c", 1.0)])
-    assert rows_of(settle_keys(rows, ["id"]).drop("x")) == [("a", False), ("b", True), ("c", False)]
+    variants = count_copies(rows, "copies")
+    assert rows_of(variants.drop("x")) == [("a", 2), ("b", 1), ("b", 1), ("c", 1)]
+    assert rows_of(conflicting_keys(variants, ["id"])) == [("b",)]
 
 
 def test_only_newer_changes_replace_a_row(frame):
