@@ -10,17 +10,25 @@ from churnmill.schema import RAW_SCHEMA
 from churnmill.sources import files
 from churnmill.sources.catalog import create_database, overwrite_folder, quote_table, register_table, reset_database
 from churnmill.sources.csv_files import read_csv
+from churnmill.sources.feature_table import FeatureTable
 
 BRONZE_TABLE = "bronze_customers"
 FEATURE_TABLE = "churn_features"
 
 
+def own_feature_table(spark: SparkSession, output_dir: str, database: str) -> FeatureTable:
+    """The feature table that ``ingest_and_featurize`` builds with these arguments."""
+    return FeatureTable(spark, f"{database}.{FEATURE_TABLE}", files.join(output_dir, FEATURE_TABLE))
+
+
 def ingest_bronze(spark: SparkSession, input_dir: str, output_dir: str, database: str) -> DataFrame:
     """Start ``database`` afresh, load the CSV files below ``input_dir`` as its bronze table, and return that.
 
-    The table's files are in ``<output_dir>/bronze_customers``, where they replace those of an earlier run.
+    The table's files are in ``<output_dir>/bronze_customers``, where they replace those of an earlier run. A
+    feature table that was built from those is withdrawn.
     """
     reset_database(spark, database, output_dir)
+    own_feature_table(spark, output_dir, database).withdraw()
     return spark.table(quote_table(_load_bronze(spark, input_dir, output_dir, database)))
 
 

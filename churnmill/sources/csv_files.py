@@ -1,42 +1,46 @@
 """Headed CSV files, read with a declared schema.
 
-Fields bind by position and header text is ignored. No line is lost to a fault: surplus fields are dropped,
-and absent, empty or unreadable ones become null.
+Lines that are empty or only spaces are skipped, and a file's first other line is its header, whose text is
+ignored. Every further line gives a row, however wide or faulty: fields bind by position, surplus ones are dropped,
+and absent, empty or unreadable ones become null. Spark's CSV reader cannot promise that, so files are read as text.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from churnmill.functions.csv_fields import typed_field
-from churnmill.functions.sql_text import quote
+from churnmill.functions.csv_fields import split_fields, typed_field
 from churnmill.sources.dataset import BATCH_BYTES
 
-_OPTIONS = {
-    "header": "true",
-    "mode": "PERMISSIVE",
-    "escape": '"',
-    "recursiveFileLookup": "true",
-}
-
-
-def _as_text(schema: StructType) -> StructType:
-    # Spark's own conversion would take spellings such as "12d" and "Inf" for numbers.
-    return StructType([StructField(field.name, StringType()) for field in schema])
-
-
-def _typed(schema: StructType) -> list[Column]:
-    return [typed_field(F.col(quote(field.name)), field) for field in schema]
-
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of a file, or of all files below a folder. Large files are read in parallel pieces."""
-    return spark.read.options(**_OPTIONS).csv(path, _as_text(schema)).select(_typed(schema))
+    return _rows(spark.read.text(path, recursiveFileLookup=True), schema)
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The rows of the files that land below a folder, each with its ``file_name``."""
-    text = spark.readStream.options(**_OPTIONS, maxBytesPerTrigger=batch_bytes).csv(folder, _as_text(schema))
+    lines = spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(folder, recursiveFileLookup=True)
     # Spark reports the name as it stands in a URI, where a plus sign does not mean a space.
-    file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-    return text.select(file_name.alias("file_name"), *_typed(schema))
+    return _rows(lines, schema, file_name=F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))"))
+
+
+def _rows(lines: DataFrame, schema: StructType, **leading: Column) -> DataFrame:
+    opened_file = F.expr("IF(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0)")
+    filled = lines.withColumns(leading | {"opened_file": opened_file}).where(F.trim("value") != "")
+    data = filled.mapInArrow(_without_headers, filled.drop("opened_file").schema)
+    typed = [typed_field(F.get("fields", place), field) for place, field in enumerate(schema)]
+    return data.withColumn("fields", split_fields(F.col("value"))).select(*leading, *typed)
+
+
+def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop each line at which a task enters the first piece of a file. In later pieces, ``opened_file`` is 0."""
+    previous = 0
+    for batch in batches:
+        opened = np.append(previous, batch["opened_file"].to_numpy())
+        previous = opened[-1]
+        yield batch.drop_columns("opened_file").filter((opened[1:] == 0) | (opened[1:] == opened[:-1]))
