@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnmill.functions.labels import encode_label, is_correct
@@ -26,24 +26,22 @@ def customer_predictions(log: DataFrame) -> DataFrame:
     return log.where(_ABOUT_A_CUSTOMER).select("prediction_id", "model_id", KEY, "scored_at", PREDICTION)
 
 
-def with_previous(predictions: DataFrame, columns: Sequence[str], has_copies: bool = True) -> DataFrame:
-    """Each prediction once, with ``previous``: a struct of ``columns`` from its customer's prediction before it."""
-    current = (predictions.distinct() if has_copies else predictions).withColumn("_current", F.struct(*columns))
+def with_previous(predictions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``previous`` to predictions without copies: a struct of ``columns`` from the customer's one before."""
+    current = predictions.withColumn("_current", F.struct(*columns))
     customers = OrderedGroups.of(predictions, [KEY], PREDICTION_ORDER)
     return customers.nearest_value(current, "_current", "previous").drop("_current")
 
 
 def latest_predictions(log: DataFrame) -> DataFrame:
     """Each customer's current prediction, the one before it, and how many there have been."""
-    history = with_previous(customer_predictions(log), [PREDICTION])
-    previous = F.col(f"previous.{PREDICTION}").alias("previous_predictions")
-    last = F.max(F.struct(*PREDICTION_ORDER, "model_id", PREDICTION, previous))
-    return (
-        history.groupBy(KEY)
-        .agg(last.alias("last"), F.count("*").alias("n_predictions"))
-        .select(KEY, "last.*", "n_predictions")
-        .select(KEY, "prediction_id", "model_id", "scored_at", PREDICTION, "previous_predictions", "n_predictions")
-    )
+    once = customer_predictions(log).distinct()
+    # Spark applies the limit on the age in each task first, so a customer's other rows are not shuffled again.
+    age = F.row_number().over(Window.partitionBy(KEY).orderBy(*map(F.desc, PREDICTION_ORDER)))
+    current = [F.min_by(name, "age").alias(name) for name in ("prediction_id", "model_id", "scored_at", PREDICTION)]
+    previous = F.expr(f"max({PREDICTION}) FILTER (WHERE age = 2) AS previous_predictions")
+    last_two = once.withColumn("age", age).where("age <= 2").groupBy(KEY).agg(*current, previous)
+    return last_two.join(once.groupBy(KEY).agg(F.count("*").alias("n_predictions")), KEY)
 
 
 def revenue_at_risk(log: DataFrame, segments: list[Column], charge: str = "monthlycharges") -> DataFrame:

@@ -20,11 +20,12 @@ def deduplicate_log(log: DataFrame, output_dir: str) -> DataFrame:
     Each run makes a new snapshot in ``output_dir``, so it may read the one before.
     """
     snapshots = NumberedFolders(log.sparkSession, output_dir, "snapshot")
-    snapshots.commit(drop_copies(log, "prediction_id"), snapshots.unused_number())
-    copies = log.groupBy("prediction_id", "model_id", "scored_at").agg(F.count("*").alias("copies"))
-    return copies.groupBy("model_id", year_month("scored_at")).agg(
+    cleaned = snapshots.commit(drop_copies(log, "prediction_id"), snapshots.unused_number())
+    before = log.groupBy("prediction_id", "model_id", "scored_at").agg(F.count("*").alias("copies"))
+    both = before.unionByName(cleaned.selectExpr("model_id", "scored_at", "1 AS written"), allowMissingColumns=True)
+    return both.groupBy("model_id", year_month("scored_at")).agg(
         F.expr("sum(copies) AS rows_before"),
-        F.expr("count(*) AS rows_after"),
+        F.expr("count(written) AS rows_after"),
         F.expr("count_if(copies > 1) AS repeated_ids"),
     )
 
