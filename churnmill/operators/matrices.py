@@ -1,7 +1,10 @@
 """Matrix arithmetic inside tasks. Rows cross to Python as one array of doubles, which NumPy reads in place."""
 
+import functools
 import math
+import pickle
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
-# One process adds up at most this many sums of tasks, and at most about this many numbers.
+# One process merges at most this many states of tasks, and at most about this many numbers.
 MAX_FAN_IN = 64
 MAX_FETCH_CELLS = 16_000_000
 
-_TOTAL = StructType().add("total", BinaryType())
+State = TypeVar("State")
+_STATE = StructType().add("state", BinaryType())
 
 
 def to_matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -39,24 +43,36 @@ def map_matrix(function: Callable[[np.ndarray], np.ndarray], vectors: Column) ->
 
 
 def fetch_sum(rows: DataFrame, partial: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """Add up ``partial``, an array of the given shape, over all batches of the rows.
+    """Add up ``partial``, an array of the given shape, over all batches of the rows."""
+    total = fetch_merged(rows, partial, np.add, math.prod(shape))
+    return np.zeros(shape) + (0 if total is None else total)
 
-    Each task adds its own batches. While the tasks are many, their sums are added in further stages, a few
+
+def fetch_merged(
+    rows: DataFrame, partial: Callable[[pa.RecordBatch], State], merge: Callable[[State, State], State], cells: int
+) -> State | None:
+    """Merge ``partial``, a state of at most ``cells`` numbers, over all batches of the rows; None if there are none.
+
+    Each task merges its own batches. While the tasks are many, their states are merged in further stages, a few
     dozen to a task, so that what is finally fetched is small however large the input is.
     """
 
-    def summed(parts: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-        def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield pa.record_batch({"total": [sum(map(summand, batches), np.zeros(shape)).tobytes()]})
+    def merged(states: Iterator[State]) -> State | None:
+        return functools.reduce(merge, states, next(states, None))
+
+    def by_task(parts: DataFrame, state_of: Callable[[pa.RecordBatch], State]) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if (state := merged(map(state_of, batches))) is not None:
+                yield pa.record_batch({"state": [pickle.dumps(state)]})
 
-        return parts.mapInArrow(task_sum, _TOTAL)
+        return parts.mapInArrow(run, _STATE)
 
-    def add_totals(totals: pa.RecordBatch | pa.Table) -> np.ndarray:
-        return sum((np.frombuffer(total.as_buffer()).reshape(shape) for total in totals["total"]), np.zeros(shape))
+    def merge_rows(states: pa.RecordBatch | pa.Table) -> State | None:
+        return merged(pickle.loads(state.as_buffer()) for state in states["state"])
 
-    fan_in = min(max(MAX_FETCH_CELLS // max(math.prod(shape), 1), 2), MAX_FAN_IN)
-    totals, tasks = summed(rows, partial), rows.rdd.getNumPartitions()
+    fan_in = min(max(MAX_FETCH_CELLS // max(cells, 1), 2), MAX_FAN_IN)
+    states, tasks = by_task(rows, partial), rows.rdd.getNumPartitions()
     while tasks > fan_in:
         tasks = math.ceil(tasks / fan_in)
-        totals = summed(totals.repartition(tasks), add_totals)
-    return add_totals(totals.toArrow())
+        states = by_task(states.repartition(tasks), merge_rows)
+    return merge_rows(states.toArrow())

@@ -1,18 +1,21 @@
 """Counts, means and deviations of many columns in one pass.
 
-The columns are stacked and grouped by their position. That keeps the generated code small, where a separate
-aggregate for each of dozens of columns would exceed what Spark compiles.
+In SQL, the columns are stacked and grouped by their position. That keeps the generated code small, where a
+separate aggregate for each of dozens of columns would exceed what Spark compiles.
 """
 
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmill.functions.sql_text import double_array
 from churnmill.operators.frames import fields
+from churnmill.operators.matrices import fetch_merged, to_matrix
 
 
 class Moments(NamedTuple):
@@ -67,3 +70,49 @@ def fetch_moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, Moments]
     fetched = column_moments(rows, columns).select("position", *Moments._fields).collect()
     found = {position: Moments(*moments) for position, *moments in fetched}
     return {name: found.get(position, Moments()) for position, name in enumerate(columns)}
+
+
+def fetch_set_moments(rows: DataFrame, vector: str, sets: str, width: int, max_sets: int) -> dict[int, list[Moments]]:
+    """For each set that the array ``sets`` puts rows in, the moments at each position of the array ``vector``.
+
+    Whole batches are reduced in NumPy, so no row is repeated per set or position. Too many sets are an error.
+    """
+
+    def bounded(states: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+        if len(states) > max_sets:
+            raise ValueError(f"more than {max_sets} sets")
+        return states
+
+    def partial(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
+        values, numbers = to_matrix(batch[vector]), batch[sets].flatten().to_numpy()
+        members = batch[sets].value_parent_indices().to_numpy()
+        return bounded({number: _summary(values[members[numbers == number]]) for number in np.unique(numbers).tolist()})
+
+    def merge(ours: dict[int, np.ndarray], theirs: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+        return bounded(ours | theirs | {both: _pooled(ours[both], theirs[both]) for both in ours.keys() & theirs})
+
+    states = fetch_merged(rows, partial, merge, len(Moments._fields) * width * max_sets) or {}
+    return {number: [_moments(*column) for column in states[number].T.tolist()] for number in sorted(states)}
+
+
+def _summary(values: np.ndarray) -> np.ndarray:
+    """Per column: rows, values, their mean, the sum of their squared deviations, their minimum and maximum."""
+    counts = np.count_nonzero(~np.isnan(values), axis=0)
+    means = np.nansum(values, axis=0) / np.maximum(counts, 1)
+    squares, extremes = np.nansum((values - means) ** 2, axis=0), (np.fmin.reduce(values), np.fmax.reduce(values))
+    return np.stack([np.full(len(counts), len(values)), counts, means, squares, *extremes])
+
+
+def _pooled(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """The summary of two summaries' rows together (Chan, Golub and LeVeque, 1979)."""
+    rows, counts, _, squares = ours[:4] + theirs[:4]
+    gap, share = theirs[2] - ours[2], theirs[1] / np.maximum(counts, 1)
+    extremes = np.fmin(ours[4], theirs[4]), np.fmax(ours[5], theirs[5])
+    return np.stack([rows, counts, ours[2] + gap * share, squares + gap**2 * ours[1] * share, *extremes])
+
+
+def _moments(n_rows: float, n_values: float, mean: float, squares: float, least: float, most: float) -> Moments:
+    if not n_values:
+        return Moments(int(n_rows))
+    deviation = math.sqrt(squares / n_values) if least < most else 0.0
+    return Moments(int(n_rows), int(n_values), mean, deviation, least, most)
