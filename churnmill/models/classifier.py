@@ -3,6 +3,8 @@
 import dataclasses
 import functools
 import json
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -45,16 +47,25 @@ class Classifier:
         """The features that the model actually reads, sorted."""
         return sorted({*self.weights, *(split.feature for tree in self.trees for split in splits(tree))})
 
+    @functools.cached_property
+    def n_terms(self) -> int:
+        """How many weights and splits the model has."""
+        return len(self.weights) + sum(1 for tree in self.trees for _ in splits(tree))
+
     def prepared_sql(self, name: str) -> str:
         """SQL for an input after filling and scaling."""
-        value = f"coalesce({number(name)}, {literal(self.fill_values[name])})" if self.fill_values else quote(name)
-        return self.scales[name].sql(value) if self.scales else value
+        return self.scales[name].sql(self._filled_sql(name)) if self.scales else self._filled_sql(name)
+
+    def _filled_sql(self, name: str) -> str:
+        return f"coalesce({number(name)}, {literal(self.fill_values[name])})" if self.fill_values else quote(name)
 
     def margin_sql(self) -> str:
         """SQL for the margin; null for a row that cannot be scored."""
-        inputs = {name: self.prepared_sql(name) for name in self.inputs}
-        terms = [literal(float(self.intercept))]
-        terms += [f"{literal(weight)} * {inputs[name]}" for name, weight in self.weights.items()]
+        inputs, scales = {name: self.prepared_sql(name) for name in self.inputs}, defaultdict(Scale, self.scales)
+        # The scaling is folded into the weights and the intercept, which leaves one product per input.
+        slopes = {name: weight / (scales[name].std or math.inf) for name, weight in self.weights.items()}
+        terms = [literal(float(self.intercept - sum(slope * scales[name].mean for name, slope in slopes.items())))]
+        terms += [f"{literal(slope)} * {self._filled_sql(name)}" for name, slope in slopes.items()]
         terms += [tree_sql(tree, inputs) for tree in self.trees]
         if not self.fill_values:
             # A comparison would hide a gap, whereas a product with zero passes it on to the sum.

@@ -13,10 +13,10 @@ from churnmill.operators.stages import ColumnEstimator, FittedStage, stage_param
 
 
 class Scale(NamedTuple):
-    """A column's mean and deviation."""
+    """A column's mean and deviation. The default changes nothing."""
 
-    mean: float
-    std: float
+    mean: float = 0.0
+    std: float = 1.0
 
     @classmethod
     def after_filling(cls, column: Moments) -> "Scale":

@@ -13,16 +13,15 @@ from churnmill.operators.frames import fields
 from churnmill.operators.matrices import map_matrix
 from churnmill.schema import PREDICTION, PROBABILITY
 
-# Models whose SQL is at most this long are scored inside the JVM. Much beyond it, the generated method is too
-# large for the JVM to compile, and NumPy on Arrow batches is several times faster.
-MAX_SQL_LENGTH = 4_000
+# Models with at most this many weights and splits together are scored inside the JVM. Much beyond it, the
+# generated method is too large for the JVM to compile, and NumPy on Arrow batches is several times faster.
+MAX_SQL_TERMS = 64
 
 
 def margins(models: Sequence[Classifier]) -> Column:
     """An array with each model's margin. The models share one reading of their inputs."""
-    in_sql = array(model.margin_sql() for model in models)
-    if len(in_sql) <= MAX_SQL_LENGTH:
-        return F.expr(in_sql).cast("array<double>")
+    if sum(model.n_terms for model in models) <= MAX_SQL_TERMS:
+        return F.expr(array(model.margin_sql() for model in models)).cast("array<double>")
     inputs = sorted({name for model in models for name in model.inputs})
     batch_models = [BatchModel(model, inputs) for model in models]
 
