@@ -22,9 +22,10 @@ from churnmill.models.classifier import BatchModel, Classifier
 from churnmill.models.trees import Comparison, Split, Tree
 from churnmill.operators.matrices import fetch_sum, map_matrix, to_matrix
 
-# Bounds on the model: different features along one path, and doubles in all tables together (256 MB).
+# A leaf has two to the power of its path's different features as patterns, so those are bounded.
 MAX_PATH_FEATURES = 12
-MAX_TABLE_CELLS = 32_000_000
+# So many doubles of lookup tables (32 MB) are made once and shipped. Tasks make any others leaf by leaf.
+SHIPPED_TABLE_CELLS = 4_000_000
 
 
 class _Leaf(NamedTuple):
@@ -48,29 +49,31 @@ def exact_shapley(model: Classifier, background: DataFrame, features: Sequence[s
         return prepared, _leaves(trees, batch_model.comparison(prepared), len(batch))
 
     outline = list(read_batch(np.empty((0, len(features))))[1])
-    _require_small(outline)
+    widths = np.array([len(leaf.features) for leaf in outline], int)
+    if widths.max(initial=0) > MAX_PATH_FEATURES:
+        raise ValueError("the model's trees are too deep for exact tables; use sampled_shapley")
 
     def tally(batch: pa.RecordBatch) -> np.ndarray:
         prepared, leaves = read_batch(to_matrix(batch.column(0)))
         counts = (np.bincount(leaf.patterns, minlength=1 << len(leaf.features)) for leaf in leaves)
         return np.concatenate([[len(batch)], prepared.sum(axis=0), *counts])
 
-    ends = np.cumsum([1, len(input_places), *(1 << len(leaf.features) for leaf in outline)])
+    ends = np.cumsum([1, len(input_places), *(1 << widths)])
     totals = fetch_sum(background.select(vector), tally, (ends[-1],))
     _, means, *pattern_shares = np.split(totals / max(totals[0], 1), ends[:-1])
-    tables = [
-        list(zip(map(features.index, leaf.features), leaf.value * _lookup_table(shares), strict=True))
-        for leaf, shares in zip(outline, pattern_shares, strict=True)
-    ]
+    n_shipped = np.searchsorted(np.cumsum(widths << widths), SHIPPED_TABLE_CELLS)
+    shipped = list(map(_lookup_table, outline, pattern_shares[:n_shipped]))
+    place_of = {name: place for place, name in enumerate(features)}
 
     def attribute(batch: np.ndarray) -> np.ndarray:
         prepared, leaves = read_batch(batch)
         phi = np.zeros((len(features), len(batch)))
         phi[input_places] += ((prepared - means) * batch_model.weights).T
-        for leaf, table in zip(leaves, tables, strict=True):
+        for number, leaf in enumerate(leaves):
+            table = shipped[number] if number < n_shipped else _lookup_table(leaf, pattern_shares[number])
             patterns = leaf.patterns.astype(np.intp)
-            for place, credit in table:
-                phi[place] += credit.take(patterns)
+            for name, credit in zip(leaf.features, table, strict=True):
+                phi[place_of[name]] += credit.take(patterns)
         return phi.T
 
     return map_matrix(attribute, vector)
@@ -94,16 +97,10 @@ def _leaves(trees: Sequence[Tree], goes_right: Comparison, n_rows: int) -> Itera
         yield from descend(tree, (), np.zeros(n_rows, np.uint16))
 
 
-def _require_small(leaves: Sequence[_Leaf]) -> None:
-    widths = [len(leaf.features) for leaf in leaves]
-    if max(widths, default=0) > MAX_PATH_FEATURES or sum(width << width for width in widths) > MAX_TABLE_CELLS:
-        raise ValueError("the model's trees are too deep for exact tables; use sampled_shapley")
-
-
-def _lookup_table(shares: np.ndarray) -> np.ndarray:
-    """For a leaf of value 1, each feature's credit by explained pattern, given the background's pattern shares."""
-    fails, gain = _game(len(shares).bit_length() - 1)
-    return (gain @ (shares[:, None] * fails) - fails * (gain.T @ shares)[:, None]).T
+def _lookup_table(leaf: _Leaf, shares: np.ndarray) -> np.ndarray:
+    """Each of a leaf's features' credit by explained pattern, given the background's pattern shares."""
+    fails, gain = _game(len(leaf.features))
+    return leaf.value * (gain @ (shares[:, None] * fails) - fails * (gain.T @ shares)[:, None]).T
 
 
 @functools.cache

@@ -120,3 +120,37 @@ def test_permutation_importance_is_close_to_the_mean_over_all_lenders(spark, sma
         scrambled = sum(lender.pop("proportion") * accuracy(customers.assign(**lender)) for lender in lenders)
         allowed = 1.5 / math.sqrt(len(customers)) if read & set(names) else 1e-12
         assert abs(result.accuracy_drop[source] - (accuracy(customers) - scrambled)) <= allowed
+
+
+def test_exact_values_of_a_hundred_full_trees_of_depth_eight_add_up(frame):
+    random, names = np.random.default_rng(8), [f"x{number}" for number in range(12)]
+
+    def grow(unused):
+        if len(unused) == len(names) - 8:
+            return random.normal()
+        feature, *rest = random.permutation(unused).tolist()
+        return Split(feature, 0.5, grow(rest), grow(rest))
+
+    model, points = Classifier(names, trees=[grow(names) for _ in range(100)]), random.random((30, len(names)))
+    rows = frame(", ".join(f"{name} double" for name in names), points.tolist())
+    expected = BatchModel(model, names).margins(points)
+    phi = attributions(rows, exact_shapley(model, rows, names))
+    np.testing.assert_allclose(phi.sum(axis=1), expected - expected.mean(), atol=1e-9)
+
+
+def test_class_attributions_are_within_their_error_bound(spark, small_dir, customers):
+    result = explanation.shapley_values(spark, small_dir).toPandas()
+    model, random = ModelRegistry(spark, small_dir).load("churn", "Production"), np.random.default_rng(9)
+    terms = customers.drop(columns="churn") * model.weights
+    starts = terms[result.groupby("customerid").in_background.all()].to_numpy().repeat(40, axis=0)
+
+    def closely(own):
+        """The mean of 4,000 fresh walks, on which a linear model's margin is a running sum."""
+        orders = random.random(starts.shape).argsort(axis=1)
+        changes = np.take_along_axis(own - starts, orders, axis=1)
+        steps = np.column_stack([model.intercept + starts.sum(axis=1), changes])
+        return np.bincount(orders.ravel(), np.diff(1.0 * (steps.cumsum(axis=1) > 0)).ravel()) / len(starts)
+
+    phi = result.pivot(index="customerid", columns="feature", values="phi")
+    errors = phi - np.apply_along_axis(closely, 1, terms.to_numpy())
+    assert math.sqrt((errors**2).mean(axis=None)) <= 0.02
