@@ -4,6 +4,7 @@ Plain Parquet has no transactions. A job that must survive a stop writes each sn
 of its own and then marks it with one small file; readers skip folders without the mark.
 """
 
+import bisect
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -33,6 +34,14 @@ class NumberedFolders:
         marks = files.glob(self.spark, files.join(self.folder("*"), MARK))
         return sorted(_number(mark.removesuffix(f"/{MARK}")) for mark in marks)
 
+    def complete_from(self, first: int) -> range:
+        """The same from ``first`` on, for folders that are marked in order without gaps. Nothing is listed."""
+        reach = 1
+        while self.is_complete(first + reach - 1):
+            reach *= 2
+        numbers = range(first, first + reach - 1)
+        return numbers[: bisect.bisect(numbers, False, key=lambda number: not self.is_complete(number))]
+
     def is_complete(self, number: int) -> bool:
         """Whether a folder is marked."""
         return files.exists(self.spark, files.join(self.folder(number), MARK))

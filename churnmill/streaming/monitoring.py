@@ -1,6 +1,6 @@
 """Streams of predictions: accuracy by slice, alerts, and outcomes.
 
-A batch first logs its new rows, then recomputes only what they can have changed and merges that into the result.
+A batch first logs its new rows, then recomputes only what they can have changed and appends that to the result.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,77 +9,106 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnmill.functions.times import moment
 from churnmill.operators.history import OUTCOME_HORIZON, customer_predictions, timeline, with_outcomes, with_previous
 from churnmill.operators.keys import newest_rows
 from churnmill.operators.slices import slice_accuracy, verdict, with_accuracy
 from churnmill.schema import KEY, LABEL, PREDICTION, PREDICTION_ORDER, SLICE_COLUMNS
 from churnmill.sources import files
+from churnmill.sources.scratch import checkpoint
 from churnmill.streaming.sinks import (
     UNTIL_CAUGHT_UP,
-    WITHDRAWN,
     ArrivalLog,
+    DatedLog,
+    Extent,
     KeyedTable,
     StreamJob,
     Trigger,
+    last_written,
     mostly_with_keys_of,
     stream_writer,
 )
 
+ALERT_SCHEMA = f"prediction_id bigint, {KEY} string, scored_at timestamp_ntz, previous_prediction_id bigint"
+MATCH_SCHEMA = (
+    f"prediction_id bigint, model_id bigint, {KEY} string, {PREDICTION} double, update_id bigint, outcome int, "
+    "accurate int"
+)
+
 
 def watch_slice_accuracy(
     predictions: DataFrame, output_dir: str, slices: Sequence[str] = SLICE_COLUMNS, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamJob:
     """Keep a report of accuracy per day, model and slice. A late row counts on the day it was scored."""
     spark, keys = predictions.sparkSession, ["scored_date", "model_id", *slices]
-    log = ArrivalLog(spark, files.join(output_dir, "seen"), ["prediction_id"], "scored_at")
-    report = KeyedTable(spark, files.join(output_dir, "report"), keys)
+    labelled = predictions.dropna(subset=[LABEL])
+    rows = labelled.select("prediction_id", "scored_at", "model_id", *slices, LABEL, PREDICTION)
+
+    def judged(counts: DataFrame) -> DataFrame:
+        return with_accuracy(counts).withColumn("demo_test", verdict("pct_acc"))
 
     def changes(fresh: DataFrame, batch_id: int) -> DataFrame:
-        counts = slice_accuracy(fresh.withColumn("scored_date", F.to_date("scored_at")), keys)
-        if report.exists():
-            both = counts.withColumn("is_new", F.lit(True)).unionByName(report.read(), allowMissingColumns=True)
-            sums = both.groupBy(*keys).agg(
-                F.sum("acc").alias("acc"), F.sum("obs").alias("obs"), F.max("is_new").alias("is_new")
-            )
-            counts = with_accuracy(sums.where("is_new").drop("is_new"))
-        return counts.withColumn("demo_test", verdict("pct_acc"))
+        return judged(slice_accuracy(fresh.withColumn("scored_date", F.to_date("scored_at")), keys))
 
-    rows = predictions.select("prediction_id", "scored_at", "model_id", *slices, LABEL, PREDICTION)
-    return _maintain(rows.dropna(subset=[LABEL]), log, report, changes, output_dir, trigger)
+    def add_up(counts: DataFrame) -> DataFrame:
+        return judged(counts.groupBy(*keys).agg(F.sum("acc").alias("acc"), F.sum("obs").alias("obs")))
+
+    log = ArrivalLog(spark, files.join(output_dir, "seen"), rows.schema, ["prediction_id"], "scored_at")
+    report = KeyedTable(spark, files.join(output_dir, "report"), changes(rows, 0).schema, add_up)
+    return _maintain(rows, log, report, changes, output_dir, trigger)
 
 
 def raise_risk_alerts(predictions: DataFrame, output_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamJob:
     """Keep a table of the predictions at which a customer turned from staying to leaving.
 
-    A late row takes its place in the customer's history, and may add, change or withdraw an alert.
+    A row that comes in order needs only its customer's ``latest`` prediction. A late row takes its place in the
+    customer's history, and may add, change or withdraw an alert. For it, the ``links`` from its own day on are
+    enough, as each prediction is logged there with its predecessor whenever that changes.
     """
-    spark = predictions.sparkSession
-    log = ArrivalLog(spark, files.join(output_dir, "seen"), ["prediction_id"], "scored_at")
-    alerts = KeyedTable(spark, files.join(output_dir, "alerts"), ["prediction_id"])
+    spark, rows = predictions.sparkSession, customer_predictions(predictions).drop("model_id")
+    step = [*PREDICTION_ORDER, PREDICTION]
+
+    def newest(known: DataFrame) -> DataFrame:
+        return newest_rows(known, [KEY], PREDICTION_ORDER)
+
+    def standing(alerts: DataFrame) -> DataFrame:
+        return last_written(alerts, "prediction_id").where("previous_prediction_id IS NOT NULL")
+
+    log = ArrivalLog(spark, files.join(output_dir, "seen"), rows.schema, ["prediction_id"], "scored_at")
+    link_schema = rows.withColumns({"is_new": F.lit(True), "previous": F.struct(*step)}).schema
+    links = DatedLog(spark, files.join(output_dir, "links"), link_schema, "scored_at")
+    latest = KeyedTable(spark, files.join(output_dir, "latest"), rows.schema, newest)
+    alerts = KeyedTable(spark, files.join(output_dir, "alerts"), ALERT_SCHEMA, standing)
+
+    def neighbours(fresh: DataFrame, batch_id: int) -> DataFrame:
+        """Earlier predictions, among which are all that come directly before or after a new one."""
+        n_rows, age = log.extent(batch_id).n_rows, F.struct(*PREDICTION_ORDER)
+        last = checkpoint(latest.read(lambda known: mostly_with_keys_of(known, fresh, [KEY], n_rows)))
+        firsts = fresh.groupBy(KEY).agg(F.min(age).alias("first"))
+        late = firsts.join(last, KEY).where(F.col("first") < age).select(KEY, "first.scored_at")
+        if not (extent := Extent.of(late, "scored_at")).n_rows:
+            return last
+        since = links.earlier(batch_id, range(extent.days[0], links.last_day(batch_id - 1) + 1))
+        both_ends = F.inline(F.array(F.struct(*step), F.struct(*(f"previous.{name}" for name in step))))
+        chains = mostly_with_keys_of(since, late, [KEY], extent.n_rows).select(KEY, both_ends).dropna()
+        return checkpoint(last.unionByName(chains).distinct())
+
+    def new_links(fresh: DataFrame, batch_id: int) -> DataFrame:
+        known = fresh.withColumn("is_new", F.lit(True))
+        if batch_id:
+            known = known.unionByName(neighbours(fresh, batch_id).withColumn("is_new", F.lit(False)))
+        changed = with_previous(known, [*step, "is_new"]).where("is_new OR previous.is_new")
+        return changed.withColumn("previous", F.col("previous").dropFields("is_new"))
 
     def changes(fresh: DataFrame, batch_id: int) -> DataFrame:
-        rows, extent = fresh.withColumn("is_new", F.lit(True)), log.extents[batch_id]
-        if extent.n_rows and (earlier := log.earlier(batch_id)) is not None:
-            history = mostly_with_keys_of(earlier, fresh, KEY, extent.n_rows).withColumn("is_new", F.lit(False))
-            # Of all that precedes the batch, only a customer's last row can be a neighbour of a new one.
-            is_past = F.col("scored_at") < moment(extent.earliest)
-            last_of_past = newest_rows(history.where(is_past), [KEY], PREDICTION_ORDER)
-            rows = rows.unionByName(history.where(~is_past)).unionByName(last_of_past)
-        turned = f"({PREDICTION} = 1 AND previous.{PREDICTION} <=> 0)"
-        return (
-            with_previous(rows, ["prediction_id", PREDICTION, "is_new"], has_copies=False)
-            .where(f"IF(is_new, {turned}, previous.is_new AND {PREDICTION} = 1)")
-            .selectExpr(
-                "prediction_id",
-                KEY,
-                "scored_at",
-                "previous.prediction_id AS previous_prediction_id",
-                f"NOT {turned} AS {WITHDRAWN}",
-            )
-        )
+        linked = links.append(batch_id, lambda: new_links(fresh, batch_id))
+        latest.merge(newest(fresh), batch_id)
+        latest.compact()
+        # An earlier prediction that gets no predecessor of 0 here has its alert withdrawn, if it had one.
+        cause = F.when(F.col(f"previous.{PREDICTION}") == 0, F.col("previous.prediction_id"))
+        leavers = linked.where((F.col(PREDICTION) == 1) & (cause.isNotNull() | ~F.col("is_new")))
+        return leavers.select("prediction_id", KEY, "scored_at", cause.alias("previous_prediction_id"))
 
-    return _maintain(customer_predictions(predictions), log, alerts, changes, output_dir, trigger)
+    return _maintain(rows, log, alerts, changes, output_dir, trigger)
 
 
 def match_outcomes(
@@ -93,15 +122,17 @@ def match_outcomes(
 
     Either side may come first, and a late record replaces the match if it is the earlier one.
     """
-    spark = predictions.sparkSession
-    log = ArrivalLog(spark, files.join(output_dir, "seen"), ["prediction_id", "update_id"], "happened_at")
-    matches = KeyedTable(spark, files.join(output_dir, "matches"), ["prediction_id"])
+    spark, rows = predictions.sparkSession, timeline(predictions, updates).dropna(subset=[KEY])
+    log = ArrivalLog(spark, files.join(output_dir, "seen"), rows.schema, ["prediction_id", "update_id"], "happened_at")
+    matches = KeyedTable(
+        spark, files.join(output_dir, "matches"), MATCH_SCHEMA, lambda found: last_written(found, "prediction_id")
+    )
 
     def changes(fresh: DataFrame, batch_id: int) -> DataFrame:
-        events, extent = fresh.withColumn("is_new", F.lit(True)), log.extents[batch_id]
-        in_reach = log.earlier(batch_id, extent.earliest - horizon, extent.latest + horizon) if extent.n_rows else None
-        if in_reach is not None:
-            history = mostly_with_keys_of(in_reach, fresh, KEY, extent.n_rows)
+        events, extent, reach = fresh.withColumn("is_new", F.lit(True)), log.extent(batch_id), horizon.days + 1
+        if batch_id:
+            in_reach = log.earlier(batch_id, {day + shift for day in extent.days for shift in range(-reach, reach + 1)})
+            history = checkpoint(mostly_with_keys_of(in_reach, fresh, [KEY], extent.n_rows))
             events = events.unionByName(history.withColumn("is_new", F.lit(False)))
         events = events.withColumn("record_is_new", F.col("is_new"))
         return (
@@ -110,7 +141,7 @@ def match_outcomes(
             .select("prediction_id", "model_id", KEY, PREDICTION, "update_id", "outcome", "accurate")
         )
 
-    return _maintain(timeline(predictions, updates).dropna(subset=[KEY]), log, matches, changes, output_dir, trigger)
+    return _maintain(rows, log, matches, changes, output_dir, trigger)
 
 
 def _maintain(
@@ -127,4 +158,4 @@ def _maintain(
         if not table.has_merged(batch_id):
             table.merge(changes(log.append_new(batch, batch_id), batch_id), batch_id)
 
-    return StreamJob(stream_writer(rows, output_dir, trigger).foreachBatch(process).start(), table.read)
+    return StreamJob(stream_writer(rows, output_dir, trigger).foreachBatch(process).start(), table.read, table.compact)

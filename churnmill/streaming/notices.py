@@ -20,7 +20,8 @@ def dispatch_notices(
 
     Nothing is sent from here; whoever delivers messages or starts jobs reads that table.
     """
-    table = ArrivalLog(events.sparkSession, files.join(output_dir, "dispatch"), ["event_id"], "sent_at")
+    schema = dispatch(events, registry.versions_table(), model_name).schema
+    table = ArrivalLog(events.sparkSession, files.join(output_dir, "dispatch"), schema, ["event_id"], "sent_at")
 
     def append(batch: DataFrame, batch_id: int) -> None:
         # A notice usually concerns a version that was registered after the stream began.

@@ -1,25 +1,17 @@
 """Streams of customer records: into the bronze table, into the feature table, and through a model."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnmill.models.classifier import Classifier
 from churnmill.operators.encoding import FeatureEncoder
 from churnmill.operators.imputation import Filler
+from churnmill.operators.keys import newest_rows
 from churnmill.plans.featurization import newest_features
 from churnmill.plans.inference import score_records
 from churnmill.schema import KEY, PREDICTION, PROBABILITY, RAW_SCHEMA, UPDATE_ORDER
 from churnmill.sources import files
 from churnmill.sources.csv_files import stream_csv
-from churnmill.streaming.sinks import (
-    UNTIL_CAUGHT_UP,
-    ArrivalLog,
-    KeyedTable,
-    StreamJob,
-    Trigger,
-    mostly_with_keys_of,
-    stream_writer,
-)
+from churnmill.streaming.sinks import UNTIL_CAUGHT_UP, ArrivalLog, KeyedTable, StreamJob, Trigger, stream_writer
 
 
 def ingest_files(
@@ -36,21 +28,17 @@ def upsert_features(
     updates: DataFrame, encoder: FeatureEncoder, output_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamJob:
     """Keep each customer's newest complete record, encoded. An older record never replaces a newer one."""
-    table = KeyedTable(updates.sparkSession, files.join(output_dir, "features"), [KEY])
+    table = KeyedTable(
+        updates.sparkSession,
+        files.join(output_dir, "features"),
+        newest_features(updates, encoder).schema,
+        lambda records: newest_rows(records, [KEY], UPDATE_ORDER),
+    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.has_merged(batch_id):
-            return
-        changes = newest_features(batch, encoder)
-        if table.exists():
-            age = F.struct(*UPDATE_ORDER)
-            touched = mostly_with_keys_of(table.read(), batch, KEY, batch.count())
-            stored = touched.select(F.col(KEY).alias("_stored_key"), age.alias("_stored_age"))
-            is_outdated = (F.col(KEY) == F.col("_stored_key")) & (age <= F.col("_stored_age"))
-            changes = changes.join(stored, is_outdated, "left_anti")
-        table.merge(changes, batch_id)
+        table.merge(newest_features(batch, encoder), batch_id)
 
-    return StreamJob(stream_writer(updates, output_dir, trigger).foreachBatch(merge).start(), table.read)
+    return StreamJob(stream_writer(updates, output_dir, trigger).foreachBatch(merge).start(), table.read, table.compact)
 
 
 def score_updates(
@@ -62,8 +50,9 @@ def score_updates(
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamJob:
     """Score every arriving record and append it to the predictions table, once per ``update_id``."""
-    table = ArrivalLog(updates.sparkSession, files.join(output_dir, "predictions"), ["update_id"], "updated_at")
     scored = score_records(updates, encoder, filler, model).select(
         "update_id", KEY, "updated_at", PROBABILITY, PREDICTION
     )
+    folder = files.join(output_dir, "predictions")
+    table = ArrivalLog(updates.sparkSession, folder, scored.schema, ["update_id"], "updated_at")
     return StreamJob(stream_writer(scored, output_dir, trigger).foreachBatch(table.append_new).start(), table.read)

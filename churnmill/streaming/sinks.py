@@ -1,15 +1,17 @@
-"""Starting streams, and the two kinds of table that their batches write to."""
+"""Starting streams, and the two kinds of table that their batches append to."""
 
-import itertools
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from churnmill.functions.sql_text import quote
 from churnmill.functions.times import moment
+from churnmill.operators.frames import small_frame
 from churnmill.operators.keys import drop_copies, newest_rows
 from churnmill.sources import files
 from churnmill.sources.folders import NumberedFolders
@@ -18,22 +20,31 @@ from churnmill.sources.folders import NumberedFolders
 Trigger = Mapping[str, object]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-WITHDRAWN = "withdrawn"
+Transformation = Callable[[DataFrame], DataFrame]
+
+BATCH = "batch"
 
 # The keys of a batch with at most this many rows are broadcast, as 8-byte hashes, to thin out the history.
 MAX_BROADCAST_KEYS = 2_000_000
+# A table is worth rewriting once its pending changes are this share of its rows.
+COMPACTION_SHARE = 0.5
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A started stream, and the way to read the table that it maintains."""
+    """A started stream, the way to read its table, and the way to compact that table if this has become worthwhile.
+
+    ``compact`` may be called while the stream runs, which is how a stream that never ends keeps its reads fast.
+    """
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    compact: Callable[[], None] = lambda: None
 
     def finish(self) -> DataFrame:
         """Wait until the stream ends, and return its table."""
         self.query.awaitTermination()
+        self.compact()
         return self.read()
 
 
@@ -44,143 +55,152 @@ def stream_writer(rows: DataFrame, output_dir: str, trigger: Trigger) -> DataStr
 
 @dataclass(frozen=True)
 class Extent:
-    """How many rows a batch has, and their earliest and latest time; a batch without rows has neither."""
+    """How many rows there are, and on which days, counted from 1970."""
 
     n_rows: int
-    earliest: datetime | None
-    latest: datetime | None
+    days: Sequence[int]
 
     @classmethod
     def of(cls, rows: DataFrame, time: str) -> "Extent":
-        """Measure a batch."""
-        return cls(*rows.agg(F.count("*"), F.min(time), F.max(time)).first())
-
-    @classmethod
-    def from_facts(cls, facts: Mapping) -> "Extent":
-        """The extent that ``facts`` gave."""
-        return cls(facts["n_rows"], *(end and datetime.fromisoformat(end) for end in facts["times"]))
+        """Measure some rows."""
+        return cls(*rows.agg(F.count("*"), F.sort_array(F.collect_set(_day(time)))).first())
 
-    def facts(self) -> dict:
-        """The extent as plain JSON data."""
-        return {"n_rows": self.n_rows, "times": [end and end.isoformat() for end in (self.earliest, self.latest)]}
 
+class DatedLog:
+    """An append-only table of batches numbered from 0, whose ``time`` is never null and has no zone.
 
-class ArrivalLog:
-    """An append-only table that holds each row once, however often it is delivered.
-
-    Rows with equal ``ids`` must be copies, and so have the same ``time``, which is never null and has no zone.
-    Every batch is stored with its span of times. Looking for a batch's copies therefore opens only the batches
-    that overlap it, and does not get slower as the log grows.
+    Each batch is stored in order of time, with its days and the last day of the log so far. Looking up some days
+    therefore goes back only as far as those days do, and does not get slower as the log grows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, ids: Sequence[str], time: str):
-        self._batches = NumberedFolders(spark, path, "batch")
-        self._ids = list(ids)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, time: str):
+        self._batches = NumberedFolders(spark, path, BATCH)
+        self._nothing = small_frame(spark, [], schema)
         self._time = time
-        self.extents = {number: Extent.from_facts(self._batches.facts(number)) for number in self._batches.complete()}
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._batches.read(self._batches.complete())
-
-    def earlier(self, batch_id: int, start: datetime = datetime.min, end: datetime = datetime.max) -> DataFrame | None:
-        """The rows of earlier batches whose time lies from ``start`` to ``end``; None if no batch can have any."""
-        overlapping = [
-            number
-            for number, extent in self.extents.items()
-            if number < batch_id and extent.n_rows and extent.earliest <= end and extent.latest >= start
-        ]
-        if not overlapping:
-            return None
-        return self._batches.read(overlapping).where(F.col(self._time).between(moment(start), moment(end)))
+        return self._rows(self._batches.complete_from(0))
+
+    def extent(self, batch_id: int) -> Extent:
+        """The extent of a stored batch."""
+        facts = self._batches.facts(batch_id)
+        return Extent(facts["n_rows"], facts["days"])
+
+    def last_day(self, batch_id: int) -> int | None:
+        """The last day of all rows up to and including a batch."""
+        return self._batches.facts(batch_id)["last_day"] if batch_id >= 0 else None
+
+    def earlier(self, batch_id: int, days: Collection[int]) -> DataFrame:
+        """The rows that the batches before this one have on the given days."""
+        wanted, sharing = set(days), []
+        for number in reversed(range(batch_id if wanted else 0)):
+            facts = self._batches.facts(number)
+            if facts["last_day"] is None or facts["last_day"] < min(wanted):
+                break
+            if not wanted.isdisjoint(facts["days"]):
+                sharing.append(number)
+        if not sharing:
+            return self._nothing
+        since = moment(datetime(1970, 1, 1) + timedelta(min(wanted)))
+        return self._rows(sharing).where((F.col(self._time) >= since) & _day(self._time).isin(wanted))
+
+    def append(self, batch_id: int, rows: Callable[[], DataFrame]) -> DataFrame:
+        """Store a batch's rows and return them. A replayed batch is not computed again."""
+        if self._batches.is_complete(batch_id):
+            return self._rows([batch_id])
+        written = self._batches.write(rows().sortWithinPartitions(self._time), batch_id)
+        extent = Extent.of(written, self._time)
+        last_day = max((day for day in (*extent.days, self.last_day(batch_id - 1)) if day is not None), default=None)
+        self._batches.mark(batch_id, written.schema, n_rows=extent.n_rows, days=extent.days, last_day=last_day)
+        return written
+
+    def _rows(self, numbers: Sequence[int]) -> DataFrame:
+        return self._batches.read(numbers) if numbers else self._nothing
+
+
+class ArrivalLog(DatedLog):
+    """A log that holds each row once, however often it is delivered. Rows with equal ``ids`` must be copies."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, ids: Sequence[str], time: str):
+        super().__init__(spark, path, schema, time)
+        self._ids = list(ids)
 
     def append_new(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Append and return the rows of a batch that are new. A replayed batch returns the same rows again."""
-        if batch_id in self.extents:
-            return self._batches.read([batch_id])
-        fresh = self._batches.write(self._unseen(batch, batch_id), batch_id)
-        extent = Extent.of(fresh, self._time)
-        self._batches.mark(batch_id, fresh.schema, **extent.facts())
-        self.extents[batch_id] = extent
-        return fresh
+        return self.append(batch_id, lambda: self._unseen(batch, batch_id))
 
     def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         rows = drop_copies(batch, *self._ids)
-        if not self.extents or not (extent := Extent.of(batch, self._time)).n_rows:
-            return rows
-        if (seen := self.earlier(batch_id, extent.earliest, extent.latest)) is None:
+        if batch_id == 0:
             return rows
-        return _without_keys_of(rows, seen, self._ids)
+        extent = Extent.of(batch, self._time)
+        seen = mostly_with_keys_of(self.earlier(batch_id, extent.days), batch, self._ids, extent.n_rows)
+        # Unlike the columns themselves, structs of them match where they hold nulls.
+        identity = F.struct(*self._ids).alias("_identity")
+        return rows.select("*", identity).join(seen.select(identity), "_identity", "left_anti").drop("_identity")
 
 
-def mostly_with_keys_of(history: DataFrame, batch: DataFrame, key: str, n_rows: int) -> DataFrame:
-    """At least those rows of ``history`` whose key occurs in a batch of ``n_rows`` rows, without a shuffle.
+def mostly_with_keys_of(history: DataFrame, batch: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """At least those rows of ``history`` whose keys occur in a batch of ``n_rows`` rows, without a shuffle.
 
     A batch too large to broadcast touches much of the history anyway, which is then returned whole.
     """
     if n_rows > MAX_BROADCAST_KEYS:
         return history
-    touched = batch.select(F.xxhash64(key).alias("_touched")).distinct()
-    return history.join(F.broadcast(touched), F.xxhash64(key) == F.col("_touched"), "left_semi")
+    touched = batch.select(F.xxhash64(*keys).alias("_touched")).distinct()
+    return history.join(F.broadcast(touched), F.xxhash64(*keys) == F.col("_touched"), "left_semi")
 
 
 class KeyedTable:
-    """A table with one row per key, changed by consecutively numbered batches.
+    """A table with one row per key, to which batches numbered from 0 only ever append their changes.
 
-    Rewriting a large table for every small batch would not keep up. So most batches store only their changes,
-    which reading lays over the last whole copy, and every ``rewrite_every``-th batch stores a new whole copy.
+    So a batch neither reads nor rewrites the table. Reading lays the changes over the last whole copy: ``reduce``
+    gets all their rows, with the number of each one's ``batch``, and leaves one row per key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], rewrite_every: int = 20):
-        self._copies = NumberedFolders(spark, files.join(path, "whole"), "batch")
-        self._changes = NumberedFolders(spark, files.join(path, "changes"), "batch")
-        self._keys = list(keys)
-        self._rewrite_every = rewrite_every
-
-    def exists(self) -> bool:
-        """Whether any batch has been merged."""
-        return bool(self._copies.complete())
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, reduce: Transformation):
+        self._copies = NumberedFolders(spark, files.join(path, "whole"), BATCH)
+        self._changes = NumberedFolders(spark, files.join(path, "changes"), BATCH)
+        self._nothing = small_frame(spark, [], schema)
+        self._reduce = reduce
 
     def has_merged(self, batch_id: int) -> bool:
-        """Whether this batch has been merged, in which case a replay of it must do nothing."""
-        return self._copies.is_complete(batch_id) or self._changes.is_complete(batch_id)
+        """Whether this batch has been merged."""
+        return (self._changes if batch_id else self._copies).is_complete(batch_id)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def merge(self, changes: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows, one per key. A replayed batch changes nothing."""
+        if not self.has_merged(batch_id):
+            (self._changes if batch_id else self._copies).commit(changes, batch_id)
+
+    def read(self, narrow: Transformation = lambda rows: rows) -> DataFrame:
+        """The current rows, or those of the keys that ``narrow`` lets through."""
         whole, pending = self._parts()
-        rows = self._copies.read(whole)
-        if not pending:
-            return rows
-        last_changes = newest_rows(self._changes.read(pending, numbered=True), self._keys, ["batch"])
-        return self._overlay(rows, last_changes.drop("batch"))
+        return self._current(whole, pending, narrow) if whole else self._nothing
 
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Insert or replace rows, one per key. A row whose optional ``withdrawn`` column is true removes its key."""
-        if WITHDRAWN not in changes.columns:
-            changes = changes.withColumn(WITHDRAWN, F.lit(False))
+    def compact(self) -> None:
+        """Store a new whole copy if the changes are many. Over time that rewrites at most three rows per change."""
         whole, pending = self._parts()
-        if not whole:
-            self._copies.commit(_standing(changes), batch_id)
-        elif len(pending) + 1 >= self._rewrite_every:
-            self._copies.commit(self._overlay(self.read(), changes), batch_id)
-        else:
-            self._changes.commit(changes, batch_id)
-
-    def _parts(self) -> tuple[list[int], list[int]]:
+        if pending and self._changes.read(pending).count() >= COMPACTION_SHARE * self._copies.read(whole).count():
+            self._copies.commit(self._current(whole, pending, lambda rows: rows), pending[-1])
+
+    def _parts(self) -> tuple[Sequence[int], Sequence[int]]:
         """The last whole copy, if there is one, and the batches of changes since."""
         whole = self._copies.complete()[-1:]
-        later = itertools.count(whole[0] + 1) if whole else ()
-        return whole, list(itertools.takewhile(self._changes.is_complete, later))
+        return whole, self._changes.complete_from(whole[0] + 1) if whole else ()
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return _without_keys_of(rows, changes, self._keys).unionByName(_standing(changes))
+    def _current(self, whole: Sequence[int], pending: Sequence[int], narrow: Transformation) -> DataFrame:
+        if not pending:
+            return narrow(self._copies.read(whole))
+        rows = self._copies.read(whole, numbered=True).unionByName(self._changes.read(pending, numbered=True))
+        return self._reduce(narrow(rows)).drop(BATCH)
 
 
-def _standing(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col(WITHDRAWN)).drop(WITHDRAWN)
+def last_written(rows: DataFrame, *keys: str) -> DataFrame:
+    """A ``reduce`` for a keyed table in which a later batch replaces a key's row."""
+    return newest_rows(rows, keys, [BATCH])
 
 
-def _without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Unlike the columns themselves, structs of them match where they hold nulls.
-    key = F.struct(*keys).alias("_key")
-    return rows.select("*", key).join(others.select(key), "_key", "left_anti").drop("_key")
+def _day(time: str) -> Column:
+    return F.expr(f"unix_date(date({quote(time)}))")

@@ -1,6 +1,8 @@
 """Streams give the batch answer however rows are ordered and batched, and across a crash in mid-batch."""
 
 import functools
+import os
+from collections import Counter, defaultdict
 from datetime import datetime
 
 import numpy as np
@@ -19,6 +21,15 @@ from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.rough_data import load
 
 DELIVERIES = 3
+STEADY_BATCHES = 6
+STREAMS = [
+    "stream_feature_upsert",
+    "stream_score",
+    "stream_slice_accuracy",
+    "stream_risk_alerts",
+    "stream_outcome_join",
+    "stream_validation_requests",
+]
 SCHEMAS = {
     "customer_updates": UPDATE_SCHEMA, "prediction_log": PREDICTION_EVENT_SCHEMA, "registry_events": EVENT_SCHEMA
 }
@@ -42,10 +53,9 @@ def deliver(spark, rough_dir, tmp_path):
     return stream
 
 
-@pytest.fixture
-def starters(spark, rough_dir, deliver, tmp_path):
+def start(spark, name, rough_dir, deliver, tmp_path):
     out, registry = str(tmp_path / "out"), ModelRegistry(spark, rough_dir)
-    log, updates = (functools.partial(deliver, name) for name in ("prediction_log", "customer_updates"))
+    log, updates = (functools.partial(deliver, table) for table in ("prediction_log", "customer_updates"))
     return {
         "stream_feature_upsert": lambda: records.upsert_features(
             updates(), inputs.frozen_encoder(spark, rough_dir), out
@@ -57,7 +67,7 @@ def starters(spark, rough_dir, deliver, tmp_path):
         "stream_risk_alerts": lambda: monitoring.raise_risk_alerts(log(), out),
         "stream_outcome_join": lambda: monitoring.match_outcomes(log(), updates(), out),
         "stream_validation_requests": lambda: notices.dispatch_notices(deliver("registry_events"), registry, out),
-    }
+    }[name]()
 
 
 @pytest.mark.parametrize(
@@ -66,12 +76,15 @@ def starters(spark, rough_dir, deliver, tmp_path):
         ("stream_feature_upsert", "changes", False),
         ("stream_score", "predictions", True),
         ("stream_slice_accuracy", "changes", True),
-        ("stream_risk_alerts", "changes", False),
+        ("stream_risk_alerts", "latest/changes", True),
+        ("stream_risk_alerts", "alerts/changes", False),
         ("stream_outcome_join", "seen", True),
         ("stream_validation_requests", "dispatch", False),
     ],
 )
-def test_stream_matches_the_batch_statement(starters, rough_dir, monkeypatch, name, crashing_table, after_marking):
+def test_stream_matches_the_batch_statement(
+    spark, rough_dir, deliver, tmp_path, monkeypatch, name, crashing_table, after_marking
+):
     mark = NumberedFolders.mark
 
     def crash_in_second_batch(folders, number, schema, **facts):
@@ -83,39 +96,81 @@ def test_stream_matches_the_batch_statement(starters, rough_dir, monkeypatch, na
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
         patch.setattr(NumberedFolders, "mark", crash_in_second_batch)
-        starters[name]().finish()
+        start(spark, name, rough_dir, deliver, tmp_path).finish()
     expected = run_sql(statement(name), rough_dir)
-    assert_same_rows(starters[name]().finish().select(expected.column_names), expected)
-
-
-def test_a_keyed_table_reads_the_same_before_and_after_a_rewrite(spark, frame, tmp_path):
-    table, expected = sinks.KeyedTable(spark, str(tmp_path), ["key"], rewrite_every=3), {}
-    batches = [{"a": 0, None: 0, "b": 0}, {"a": None, None: 1}, {"a": 2, "c": None}, {"b": None}, {None: 4}]
+    assert_same_rows(start(spark, name, rough_dir, deliver, tmp_path).finish().select(expected.column_names), expected)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_on_an_empty_folder_gives_an_empty_table(spark, rough_dir, tmp_path, name):
+    (empty := tmp_path / "empty").mkdir()
+    job = start(spark, name, rough_dir, lambda table: stream_parquet(spark, str(empty), SCHEMAS[table]), tmp_path)
+    expected = run_sql(statement(name), rough_dir)[:0]
+    assert_same_rows(job.finish().select(expected.column_names), expected)
+
+
+@pytest.mark.parametrize("name", STREAMS[:-1])
+def test_the_work_of_a_batch_does_not_grow_with_the_history(spark, rough_dir, tmp_path, monkeypatch, name):
+    def steady(table):
+        """Every batch is the same forty days over again with new ids, and 3% of its rows are up to a month late."""
+        schema, rows = load(rough_dir, table).schema, load(rough_dir, table)[:300].to_pandas()
+        days = np.where(np.arange(len(rows)) < 9, -30, 40) * np.random.default_rng(0).random(len(rows))
+        (tmp_path / table).mkdir()
+        for number in range(STEADY_BATCHES):
+            rows[rows.columns[0]] = number * len(rows) + np.arange(len(rows))
+            rows[TIMES[table]] = np.datetime64("2024-01-01", "us") + ((40 * number + days) * 86_400).astype("m8[s]")
+            rows.to_parquet(tmp_path / table / f"{number}.parquet", schema=schema)
+            os.utime(tmp_path / table / f"{number}.parquet", (number, number))
+        return stream_parquet(spark, str(tmp_path / table), SCHEMAS[table], batch_bytes=1)
+
+    work, current, thin, write = defaultdict(Counter), Counter(), sinks.mostly_with_keys_of, NumberedFolders.write
+
+    def counting_thin(history, *arguments):
+        current.update(opened=history.count(), shuffled=thin(history, *arguments).count())
+        return thin(history, *arguments)
+
+    def counting_write(folders, rows, number):
+        written = write(folders, rows, number)
+        work[number].update(current, written=written.count())
+        current.clear()
+        return written
+
+    for module in (sinks, monitoring):
+        monkeypatch.setattr(module, "mostly_with_keys_of", counting_thin)
+    monkeypatch.setattr(NumberedFolders, "write", counting_write)
+    start(spark, name, rough_dir, steady, tmp_path).query.awaitTermination()
+    assert len(work) == STEADY_BATCHES and all(work[number] == work[3] for number in range(4, STEADY_BATCHES))
+
+
+def test_a_keyed_table_is_rewritten_only_when_its_changes_justify_it(spark, frame, tmp_path):
+    def standing(rows):
+        return sinks.last_written(rows, "key").where("value IS NOT NULL")
+
+    table, expected = sinks.KeyedTable(spark, str(tmp_path), "key string, value int", standing), {}
+    batches = [dict.fromkeys([*"abcdefg", None], 0), {"a": None, None: 1}, {"a": 2, "c": None}, {"b": None}, {None: 4}]
     for batch_id, changes in enumerate(batches):
-        rows = [(key, value, value is None) for key, value in changes.items()]
-        table.merge(frame("key string, value int, withdrawn boolean", rows), batch_id)
+        table.merge(frame("key string, value int", changes.items()), batch_id)
+        table.compact()
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
-        assert sorted(table.read().collect(), key=lambda row: str(row.key)) == sorted(
-            expected.items(), key=lambda item: str(item[0])
-        )
-    assert sorted(path.name for path in (tmp_path / "whole").iterdir()) == ["batch=0", "batch=3"]
+        assert Counter(table.read().collect()) == Counter(expected.items())
+    assert sorted(path.name for path in (tmp_path / "whole").iterdir()) == ["batch=0", "batch=2"]
 
 
-def test_the_log_drops_copies_and_opens_only_batches_that_overlap(spark, frame, tmp_path):
+def test_the_log_drops_copies_and_opens_only_batches_that_share_a_day(spark, frame, tmp_path):
     def append(batch_id, *days):
-        log = sinks.ArrivalLog(spark, str(tmp_path), ["id"], "at")
-        batch = frame("id int, at timestamp_ntz", [(day, datetime(2024, 9, day)) for day in days])
+        batch = frame("id int, at timestamp_ntz", [(day, datetime(1970, 1, 1 + day)) for day in days])
+        log = sinks.ArrivalLog(spark, str(tmp_path), batch.schema, ["id"], "at")
         return log, sorted(row.id for row in log.append_new(batch, batch_id).collect())
 
     assert append(0, 1, 2, 2)[1] == [1, 2]
     assert append(1)[1] == []
     assert append(2, 8, 9)[1] == append(2, 8, 9)[1] == [8, 9]
-    log, fresh = append(3, 2, 3, 8)
-    assert fresh == [3]
-    assert all("batch=2" in path for path in log.earlier(4, start=datetime(2024, 9, 4)).inputFiles())
+    log, fresh = append(3, 2, 3, 8, 20)
+    assert fresh == [3, 20] and rows_of(log.earlier(4, range(4, 9)).select("id")) == [(8,)]
+    assert all("batch=2" in path for path in log.earlier(4, range(4, 9)).inputFiles())
 
 
 def test_history_is_thinned_only_for_a_batch_that_is_small_enough_to_broadcast(frame):
     history, batch = frame("key string", [("a",), ("b",)]), frame("key string", [("a",), ("a",)])
-    assert rows_of(sinks.mostly_with_keys_of(history, batch, "key", 2)) == [("a",)]
-    assert sinks.mostly_with_keys_of(history, batch, "key", sinks.MAX_BROADCAST_KEYS + 1) is history
+    assert rows_of(sinks.mostly_with_keys_of(history, batch, ["key"], 2)) == [("a",)]
+    assert sinks.mostly_with_keys_of(history, batch, ["key"], sinks.MAX_BROADCAST_KEYS + 1) is history
