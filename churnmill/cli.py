@@ -6,15 +6,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from churnmill.models.search import BUDGET_S, SEARCH_SPACE, WIDE_SEARCH_SPACE
-from churnmill.plans import inference, ingestion, retraining, validation
+from churnmill.plans import inference, ingestion, releases, retraining, training, validation
 from churnmill.plans.lifecycle import Lifecycle
+from churnmill.plans.runs import Run, TrialHistory
 from churnmill.queries import inputs
 from churnmill.queries.index import QUERIES
 from churnmill.schema import LABEL, MODEL_NAME
 from churnmill.session import build_session
 from churnmill.sources import files
-from churnmill.sources.catalog import create_database, table_folder
-from churnmill.sources.feature_table import FeatureTable
+from churnmill.sources.catalog import create_database
 from churnmill.sources.registry import ModelRegistry
 from churnmill.streaming.records import ingest_files
 
@@ -46,6 +46,35 @@ def _featurize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ingestion.ingest_and_featurize(spark, args.input_dir, args.output_dir, args.database)
 
 
+def _baseline(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Go from CSV files through the baseline model and its release checks to scores."""
+    return releases.release_baseline(spark, args.input_dir, args.output_dir, args.database, args.model_name, args.run)
+
+
+def _tree_experiment(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fit and save a small decision tree, without registering it."""
+    table, _ = _open(spark, args)
+    return training.run_tree_experiment(spark, table, files.join(args.output_dir, "runs", args.run))
+
+
+def _register(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Register the model of a finished run and request Staging for it."""
+    table, registry = _open(spark, args)
+    run = Run(spark, files.join(args.output_dir, "runs", args.run))
+    return registry.versions_table([retraining.hand_over(run, table, registry, args.model_name).version])
+
+
+def _trials(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the trials of all searches so far."""
+    return TrialHistory(spark, files.join(args.output_dir, "runs")).trials()
+
+
+def _promote(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Move the newest Staging version to Production if it passes the release checks."""
+    table, registry = _open(spark, args)
+    return validation.promote(table, registry, files.join(args.output_dir, "promotions", args.run), args.model_name)
+
+
 def _retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Search for a model, register the best and request Staging for it."""
     table, registry = _open(spark, args)
@@ -53,7 +82,7 @@ def _retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     handover = retraining.monthly_retrain(
         spark, table, run_dir, registry, args.target, args.budget_s, args.model_name, args.learners
     )
-    return handover.trials
+    return handover.run.table("trials")
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -62,7 +91,7 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     run_dir = files.join(args.output_dir, "checks", args.run)
     if args.event is not None:
         return validation.validate_event(spark, args.event, table, registry, run_dir)
-    return validation.validate_requests(registry.open_requests(), spark.table(table), registry, run_dir)
+    return validation.validate_requests(registry.open_requests(), table, registry, run_dir)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -105,9 +134,9 @@ def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[str, ModelRegi
     registry = ModelRegistry(spark, args.registry_history, files.join(args.output_dir, "registry"))
     if args.feature_table:
         return args.feature_table, registry
-    name = f"{args.database}.{ingestion.FEATURE_TABLE}"
-    FeatureTable(spark, name, table_folder(args.output_dir, name)).read()
-    return name, registry
+    table = ingestion.own_feature_table(spark, args.output_dir, args.database)
+    table.read()
+    return table.name, registry
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -153,6 +182,16 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=[name for name in QUERIES if name.startswith("stream_")])
     stream.add_argument("data_dir")
 
+    baseline = job("baseline", _baseline)
+    baseline.add_argument("input_dir")
+    baseline.add_argument("--run", default="baseline", help="a name for the run; the same name resumes it")
+    baseline.add_argument("--model-name", default=MODEL_NAME)
+
+    model_job("tree-experiment", _tree_experiment).add_argument("run", help="a name for the run")
+    model_job("register", _register).add_argument("run", help="the name of the run")
+    model_job("promote", _promote).add_argument("run", help="a name for the folder of the results")
+    job("trials", _trials)
+
     retrain = model_job("retrain", _retrain)
     retrain.add_argument("run", help="a name for the run, such as the month; the same name resumes it")
     retrain.add_argument("--target", default=LABEL)

@@ -1,6 +1,7 @@
 """Submitting Spark jobs from several threads. One fit can use the gaps between the passes of another."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -21,6 +22,20 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Seq
         return [future.result() for future in futures]
 
 
+def in_advance(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], lead: int
+) -> Iterator[tuple[Item, Result]]:
+    """Each item with the result of ``work``, in order. Work on up to ``lead`` later items goes on meanwhile."""
+    with ThreadPoolExecutor(lead) as pool:
+        started = deque()
+        for item in items:
+            started.append((item, pool.submit(inheritable_thread_target(spark)(work), item)))
+            if len(started) > lead:
+                first, future = started.popleft()
+                yield first, future.result()
+        yield from ((item, future.result()) for item, future in started)
+
+
 def one_ahead(spark: SparkSession, steps: Iterator[Item]) -> Iterator[Item]:
     """The items of ``steps``, none of which is None. The next is worked out while the caller handles this one."""
     advance = inheritable_thread_target(spark)(lambda: next(steps, None))

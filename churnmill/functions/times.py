@@ -27,9 +27,3 @@ def month_number(timestamp: str) -> Column:
 def month_name(number: str) -> Column:
     """A ``month_number`` as ``YYYY-MM``, under the name ``year_month``."""
     return F.expr(f"format_string('%04d-%02d', {quote(number)} DIV 12, {quote(number)} % 12 + 1)").alias("year_month")
-
-
-def in_month(timestamp: str, month: str) -> Column:
-    """Whether a timestamp falls in the month ``YYYY-MM``."""
-    start = F.lit(f"{month}-01").cast("timestamp_ntz")
-    return (F.col(timestamp) >= start) & (F.col(timestamp) < start + F.expr("INTERVAL 1 MONTH"))

@@ -7,28 +7,37 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from churnmill.functions.sql_text import array, column_name, literal, quote
 from churnmill.models.search import Budget, fit_within_budget
 from churnmill.operators.assembly import assembly_stages
-from churnmill.operators.encoding import IndicatorLearner
-from churnmill.operators.frames import cached, fields, small_frame, spread
+from churnmill.operators.frames import cached, collect_bounded, fields, small_frame, spread, with_expressions
 from churnmill.operators.imputation import Filler
 from churnmill.operators.moments import fetch_moments
-from churnmill.operators.profiling import stack_categories
 from churnmill.operators.scaling import Scale, Scaler
-from churnmill.operators.stages import ColumnEstimator
+from churnmill.operators.stages import ColumnEstimator, FittedStage, stage_param
+from churnmill.schema import PREDICTION, PROBABILITY
+from churnmill.sources import files
 
-# A text column with more values than about this many is hashed, where others get an indicator per value.
-MAX_CATEGORIES = 100
+# Every value of the text columns is part of the model. More are an error: such a column should be hashed.
+MAX_CATEGORIES = 1_000_000
 
+SIGNATURE_FILE = "signature.json"
 PREDICTED = "predicted"
+# How the class that counts as 1 is spelt in a text, a whole-number and a floating-point target.
+POSITIVE_CLASSES = ("Yes", "1", "1.0")
 
 FAMILIES = {"logistic": LogisticRegression, "tree": DecisionTreeClassifier}
 
+TRIAL_SCHEMA = (
+    "trial_id int, model_family string, params string, run_status string, val_f1_score double, is_best boolean"
+)
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -49,43 +58,106 @@ CANDIDATES = (
 )
 
 
+@dataclass(frozen=True)
+class TabularModel:
+    """A ``pipeline`` from the raw columns in ``signature`` to the class in ``predicted``."""
+
+    signature: Sequence[str]
+    pipeline: PipelineModel
+
+    @property
+    def inputs(self) -> list[str]:
+        """The columns that the model reads, sorted."""
+        return sorted(self.signature)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted``."""
+        return self._answers(rows).select("_row.*", PREDICTED)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the ``probability`` of the class that counts as 1, and ``predictions``: 1.0 if that is above a half."""
+        classes = self.pipeline.stages[-1].getLabels()
+        positive = [vector_to_array(PROBABILITY)[no] for no, name in enumerate(classes) if name in POSITIVE_CLASSES]
+        scored = self._answers(rows).select("_row.*", sum(positive, F.lit(0.0)).alias("_chance"))
+        answers = {PROBABILITY: F.col("_chance"), PREDICTION: F.expr("double(_chance > 0.5)")}
+        return scored.withColumns(answers).drop("_chance")
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the pipeline and then the signature, which marks it as whole. A saved model is never replaced."""
+        if files.exists(spark, files.join(folder, SIGNATURE_FILE)):
+            raise FileExistsError(folder)
+        self.pipeline.write().overwrite().save(folder)
+        files.create_text(spark, files.join(folder, SIGNATURE_FILE), json.dumps(list(self.signature)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "TabularModel":
+        """Read a saved model."""
+        return cls(json.loads(files.read_text(spark, files.join(folder, SIGNATURE_FILE))), PipelineModel.load(folder))
+
+    def _answers(self, rows: DataFrame) -> DataFrame:
+        """The pipeline's columns, beside the unchanged input in ``_row``."""
+        inputs = [column_name(field.name) for field in fields(rows, self.signature)]
+        return self.pipeline.transform(rows.select(*inputs, F.struct("*").alias("_row")))
+
+
 @dataclass(frozen=True)
 class TabularResult:
-    """One row per finished trial, and the winner as a pipeline from raw rows to the class in ``predicted``."""
+    """One row per trial, and the winner."""
 
     trials: DataFrame
-    model: PipelineModel
-    model_family: str
+    model: TabularModel
+    winner: Candidate
+    val_f1_score: float
+
+
+class CategoryLister(FittedStage):
+    """Lists a row's text values in ``_categories``, each behind the number of its column. Nulls are left out."""
+
+    textColumns = stage_param("textColumns", "the columns whose values are listed")
+
+    def __init__(self, columns: Sequence[str] = ()):
+        super().__init__(textColumns=list(columns))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        columns = enumerate(self.getOrDefault(self.textColumns))
+        values = array(f"{literal(f'{number} ')} || string({quote(name)})" for number, name in columns)
+        return with_expressions(dataset, {"_categories": f"array_compact({values})"})
 
 
 class Preprocessor(ColumnEstimator):
     """Learns to turn raw columns into the vector ``features``. No value, missing or unseen, costs a row.
 
-    Numbers are mean-filled and standardized, texts with few values become indicators, and others are hashed.
+    Numbers are mean-filled and standardized, and each value of a text column gets a sparse indicator. Only the
+    columns that are named as ``hashed`` go into hash buckets instead.
     """
 
+    hashedColumns = stage_param("hashedColumns", "the text columns that are hashed")
+
+    def __init__(self, columns: Sequence[str] = (), hashed: Sequence[str] = ()):
+        super().__init__(columns)
+        self._set(hashedColumns=list(hashed))
+
     def _fit(self, dataset: DataFrame) -> PipelineModel:
-        columns = fields(dataset, self.getInputCols())
+        columns, hashed = fields(dataset, self.getInputCols()), self.getOrDefault(self.hashedColumns)
         numbers = [field.name for field in columns if isinstance(field.dataType, NumericType)]
-        texts = [field.name for field in columns if field.name not in numbers]
-        hashed = _many_valued(dataset, texts)
-        encoder = IndicatorLearner([name for name in texts if name not in hashed]).fit(dataset)
+        texts = [field.name for field in columns if field.name not in (*numbers, *hashed)]
         scales = {name: Scale.after_filling(column) for name, column in fetch_moments(dataset, numbers).items()}
-        filler = Filler({name: scale.mean for name, scale in scales.items()})
-        return PipelineModel([filler, Scaler(scales), encoder, *assembly_stages([*numbers, *encoder.features], hashed)])
+        stages, parts = [Filler({name: scale.mean for name, scale in scales.items()}), Scaler(scales)], numbers
+        if texts and (vocabulary := _vocabulary(dataset, texts)):
+            indicators = CountVectorizerModel.from_vocabulary(vocabulary, "_categories", "_indicators")
+            stages, parts = [*stages, CategoryLister(texts), indicators], [*numbers, "_indicators"]
+        return PipelineModel([*stages, *assembly_stages(parts, hashed)])
 
 
-def _many_valued(rows: DataFrame, texts: Sequence[str]) -> list[str]:
-    if not texts:
-        return []
-    counts = stack_categories(rows, texts).groupBy("source_column").agg(F.approx_count_distinct("category", 0.1))
-    return sorted(name for name, count in counts.collect() if count > MAX_CATEGORIES)
+def _vocabulary(rows: DataFrame, texts: Sequence[str]) -> list[str]:
+    seen = CategoryLister(texts).transform(rows).select(F.explode("_categories")).distinct()
+    return sorted(value for (value,) in collect_bounded(seen, MAX_CATEGORIES, "text values; name the columns to hash"))
 
 
 def search_table(
     train: DataFrame,
     validation: DataFrame,
-    inputs: Sequence[str],
+    preprocessor: Preprocessor,
     target: str,
     candidates: Sequence[Candidate],
     budget: Budget,
@@ -93,7 +165,7 @@ def search_table(
     """Fit preprocessing and candidates on ``train``; the highest class-weighted F1 on ``validation`` wins."""
     spark = train.sparkSession
     indexer = StringIndexer(inputCol=target, outputCol="_class", stringOrderType="alphabetAsc")
-    classes, preprocessing = Pipeline(stages=[indexer, Preprocessor(inputs)]).fit(train).stages
+    classes, preprocessing = Pipeline(stages=[indexer, preprocessor]).fit(train).stages
 
     def examples(rows: DataFrame, unknown_class: str) -> DataFrame:
         numbered = classes.transform(rows, {classes.handleInvalid: unknown_class})
@@ -105,16 +177,16 @@ def search_table(
         def fit(candidate: Candidate) -> tuple:
             model = candidate.estimator().fit(fitting)
             judge = MulticlassClassificationEvaluator(labelCol="_class", metricName="f1")
-            return model, judge.evaluate(model.transform(judging))
+            return judge.evaluate(model.transform(judging)), model
 
-        trials = [(candidate, *result) for candidate, result in fit_within_budget(spark, candidates, fit, budget)]
+        attempts = fit_within_budget(spark, candidates, fit, budget)
 
-    winner, model, _ = max(trials, key=lambda trial: trial[2])
-    records = [
-        (trial_id, candidate.family, json.dumps(candidate.params), f1_score, candidate is winner)
-        for trial_id, (candidate, _, f1_score) in enumerate(trials, 1)
-    ]
-    schema = "trial_id int, model_family string, params string, val_f1_score double, is_best boolean"
+    winner = max((attempt for attempt in attempts if attempt.result), key=lambda attempt: attempt.result[0])
+    records = []
+    for trial_id, attempt in enumerate(attempts, 1):
+        setting = (trial_id, attempt.candidate.family, json.dumps(attempt.candidate.params))
+        records.append((*setting, attempt.status, attempt.result and attempt.result[0], attempt is winner))
+    f1_score, model = winner.result
     naming = IndexToString(inputCol="prediction", outputCol=PREDICTED, labels=classes.labels)
-    whole = PipelineModel([*preprocessing.stages, model, naming])
-    return TabularResult(small_frame(spark, records, schema), whole, winner.family)
+    whole = TabularModel(preprocessor.getInputCols(), PipelineModel([*preprocessing.stages, model, naming]))
+    return TabularResult(small_frame(spark, records, TRIAL_SCHEMA), whole, winner.candidate, f1_score)

@@ -1,12 +1,17 @@
 """The notices that the model registry sends out, and what each one calls for."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnmill.functions.json_fields import text_fields
+from churnmill.operators.keys import lookup_join, once_each
+from churnmill.schema import KEY
+from churnmill.sources.scratch import checkpoint
 
+VERSION_CREATED = "MODEL_VERSION_CREATED"
 STAGE_REQUESTED = "TRANSITION_REQUEST_CREATED"
 STAGE_CHANGED = "MODEL_VERSION_TRANSITIONED_STAGE"
+STAGES = ("None", "Staging", "Production", "Archived")
 
 _ASKS_FOR_STAGING = (
     f"event_name = '{STAGE_REQUESTED}' AND model_id IS NOT NULL AND coalesce(to_stage, 'Staging') = 'Staging'"
@@ -42,3 +47,35 @@ def dispatch(events: DataFrame, versions: DataFrame, watched_model: str) -> Data
         (watched & F.col("event_name").isin(STAGE_REQUESTED, STAGE_CHANGED)).eqNullSafe(True).alias("send_notice"),
         (watched & F.expr(_ASKS_FOR_STAGING)).eqNullSafe(True).alias("run_validation"),
     )
+
+
+def stage_spells(events: DataFrame, versions: DataFrame) -> DataFrame:
+    """One row per creation or stage change of a known version: its ``stage`` from ``entered_at`` until ``left_at``.
+
+    ``age_s`` is the time since the version's first creation notice, and null without one.
+    """
+    stage = F.when(F.col("event_name") == VERSION_CREATED, STAGES[0])
+    stage = stage.when((F.col("event_name") == STAGE_CHANGED) & F.col("to_stage").isin(*STAGES), F.col("to_stage"))
+    parsed = parse_events(events, versions).withColumn("stage", stage).dropna(subset=["model_id", "stage"])
+    changes = once_each(parsed, "event_id", "model_id", "event_name", "stage", F.col("sent_at").alias("entered_at"))
+    version = Window.partitionBy("model_id")
+    created_at = F.min(F.when(F.col("event_name") == VERSION_CREATED, F.col("entered_at"))).over(version)
+    left_at = F.lead("entered_at").over(version.orderBy("entered_at", "event_id"))
+    age_s = (F.col("entered_at") - created_at).cast("decimal(24, 6)").cast("double")
+    return changes.withColumns({"left_at": left_at, "age_s": age_s}).drop("event_name")
+
+
+def with_use(spells: DataFrame, log: DataFrame) -> DataFrame:
+    """Add to each spell how many different predictions its version made then, and about how many customers."""
+    spell = F.struct("event_id", "entered_at", "left_at")
+    by_version = checkpoint(spells.groupBy("model_id").agg(F.collect_list(spell).alias("spells")))
+    # A prediction looks its spell up among its version's few, so the log is not repeated per spell.
+    is_current = "spell.entered_at <= scored_at AND (spell.left_at IS NULL OR scored_at < spell.left_at)"
+    use = (
+        lookup_join(once_each(log, "prediction_id", "model_id", "scored_at", KEY), by_version, ["model_id"], "inner")
+        .groupBy(F.expr(f"get(filter(spells, spell -> {is_current}), 0).event_id").alias("event_id"), KEY)
+        .count()
+        .groupBy("event_id")
+        .agg(F.sum("count").alias("n_predictions"), F.count(KEY).alias("n_customers"))
+    )
+    return spells.join(use, "event_id", "left").fillna(0, ["n_predictions", "n_customers"])

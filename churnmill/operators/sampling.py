@@ -54,11 +54,13 @@ def stratified_split(
     share: float = 0.25,
     seed: int = VALIDATION_SEED,
     per_class: bool = False,
+    apply_to: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``split``: ``validation`` for ``share`` of the rows, rounded up, and ``train`` for the rest.
 
     Classes contribute in proportion, places left over going to the largest remainders and then to the smaller
     label. With ``per_class``, each class's share is rounded up by itself, so that even the rarest is held out.
+    Given ``apply_to``, it is these rows that are returned, each in the part that its key and label have in ``rows``.
     """
 
     def quotas(sizes: Mapping[Scalar, int]) -> dict[Scalar, list[int]]:
@@ -67,7 +69,7 @@ def stratified_split(
         places = _apportion(_rounded_up(share, sum(sizes.values())), sizes)
         return {stratum: [count] for stratum, count in places.items()}
 
-    return _with_part(rows, draw(key, seed), F.col(label), quotas, SPLIT, [VALIDATION, TRAIN])
+    return _with_part(rows, draw(key, seed), F.col(label), quotas, SPLIT, [VALIDATION, TRAIN], apply_to)
 
 
 def random_split(rows: DataFrame, key: str | Column, share: float = 0.3, seed: int = TEST_SEED) -> DataFrame:
@@ -127,9 +129,18 @@ class _Cutoff:
         return _Cutoff(self.stratum, self.rank - (reached[place] - size), cell, size)
 
 
-def _with_part(rows: DataFrame, drawn: Column, stratum: Column, quotas: Quotas, name: str, parts: list) -> DataFrame:
+def _with_part(
+    rows: DataFrame,
+    drawn: Column,
+    stratum: Column,
+    quotas: Quotas,
+    name: str,
+    parts: list,
+    apply_to: DataFrame | None = None,
+) -> DataFrame:
     """Add a column that names each row's part. ``quotas`` gives, per stratum, the ranks at which parts end."""
-    marked = rows.withColumns({"_draw": drawn, "_stratum": stratum})
+    marks = {"_draw": drawn, "_stratum": stratum}
+    marked = rows.withColumns(marks)
     shift = 64 - CELL_BITS
     histograms = _histograms(marked, shift)
     ends = quotas({value: sum(size for _, size in cells) for value, cells in histograms.items()})
@@ -151,7 +162,7 @@ def _with_part(rows: DataFrame, drawn: Column, stratum: Column, quotas: Quotas,
     for cutoff in cutoffs:
         passed[cutoff.stratum] += f" + int(_draw > {cutoff.cell}L)"
     part = F.expr(f"array({', '.join(map(literal, parts))})[{switch('_stratum', passed, '0')}]")
-    return marked.withColumn(name, part).drop("_draw", "_stratum")
+    return (marked if apply_to is None else apply_to.withColumns(marks)).withColumn(name, part).drop(*marks)
 
 
 def _histograms(marked: DataFrame, shift: int) -> dict[Scalar, list[tuple[int, int]]]:

@@ -1,15 +1,31 @@
 """The folder of one training run: its model, and the tables that document it."""
 
+import dataclasses
+import hashlib
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from churnmill.models.classifier import MODEL_FILE, Classifier
+from churnmill.models.saved import Model, load_model
+from churnmill.models.search import TRIAL_SCHEMA
+from churnmill.schema import LABEL
 from churnmill.sources import files
 from churnmill.sources.catalog import overwrite_folder
 
 
+@dataclass(frozen=True)
+class ModelCard:
+    """What the registry needs to know about a run's model. Only the winner of a search brings its own ``run_id``."""
+
+    model_family: str
+    description: str
+    label: str = LABEL
+    run_id: str | None = None
+
+
 @dataclass(frozen=True)
 class Run:
     """A run is known by its folder. Starting a job on the same folder again resumes it with the same model."""
@@ -19,27 +35,61 @@ class Run:
 
     @property
     def model_path(self) -> str:
-        """Where the run's model is saved."""
-        return files.join(self.folder, "model")
+        """Where the run's model is saved, as a full URI."""
+        return files.absolute(self.spark, self.path("model"))
 
-    def model(self, fit: Callable[[], Classifier]) -> Classifier:
+    def path(self, name: str) -> str:
+        """A path inside the run's folder."""
+        return files.join(self.folder, name)
+
+    def model(self, fit: Callable[[], tuple[Model, ModelCard]]) -> Model:
         """The run's model as read back from its folder, fitted and saved first unless it is there already."""
-        if not files.exists(self.spark, files.join(self.model_path, MODEL_FILE)):
-            fit().save(self.spark, self.model_path)
+        if saved := load_model(self.spark, self.model_path):
+            return saved
+        model, card = fit()
+        run_id = card.run_id or hashlib.sha256(self.model_path.encode()).hexdigest()[:32]
+        files.write_text(self.spark, self.path("card.json"), json.dumps(dataclasses.asdict(card) | {"run_id": run_id}))
+        model.save(self.spark, self.model_path)
         return self.saved_model()
 
-    def saved_model(self) -> Classifier:
+    def saved_model(self) -> Model:
         """The model of a run that has one."""
-        return Classifier.load(self.spark, self.model_path)
+        if saved := load_model(self.spark, self.model_path):
+            return saved
+        raise FileNotFoundError(f"the run in {self.folder} has saved no model")
+
+    def card(self) -> ModelCard:
+        """The card of a run that has a model."""
+        return ModelCard(**json.loads(files.read_text(self.spark, self.path("card.json"))))
 
     def record(self, name: str, rows: DataFrame) -> DataFrame:
         """Write one of the run's tables and return it as written."""
-        return overwrite_folder(rows, files.join(self.folder, name))
+        return overwrite_folder(rows, self.path(name))
 
     def table(self, name: str) -> DataFrame:
         """One of the run's tables."""
-        return self.spark.read.parquet(files.join(self.folder, name))
+        return self.spark.read.parquet(self.path(name))
 
     def artifacts(self) -> list[str]:
         """The names of all that the run has written."""
-        return [path.rpartition("/")[2] for path in files.glob(self.spark, files.join(self.folder, "*"))]
+        return [path.rpartition("/")[2] for path in files.glob(self.spark, self.path("*"))]
+
+
+@dataclass(frozen=True)
+class TrialHistory:
+    """The trials of all searches whose runs lie in one folder. Each search adds its own; none is ever rewritten."""
+
+    spark: SparkSession
+    runs_dir: str
+
+    def trials(self) -> DataFrame:
+        """One row per trial, failed ones included. ``model_path`` locates the model of a finished one."""
+        every = self.spark.read.schema(TRIAL_SCHEMA).parquet(files.join(self.runs_dir, "*", "trials"))
+        return every.where("run_id IS NOT NULL")
+
+    def load(self, run_id: str) -> Model:
+        """A finished trial's model, whether or not it was ever registered."""
+        trial = self.trials().where((F.col("run_id") == run_id) & F.isnotnull("model_path")).first()
+        if trial and (model := load_model(self.spark, trial.model_path)):
+            return model
+        raise LookupError(f"no trial {run_id} has a saved model")

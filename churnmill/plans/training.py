@@ -2,19 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnmill.explain.sampled import BACKGROUND_SEED, BACKGROUND_SIZE, sampled_shapley
 from churnmill.explain.summaries import stack_attributions
 from churnmill.functions.labels import class_of, is_correct
+from churnmill.functions.sql_text import struct_of
 from churnmill.models.boosting import BoostedTrees
 from churnmill.models.classifier import Classifier
 from churnmill.models.learners import DecisionTree, Learner, params_json
 from churnmill.models.resampling import out_of_fold_margins
-from churnmill.models.search import BUDGET_S, Budget
-from churnmill.models.tabular import CANDIDATES, Candidate, search_table
+from churnmill.models.search import BUDGET_S, Budget, describe_winner
+from churnmill.models.tabular import CANDIDATES, Candidate, Preprocessor, TabularModel, search_table
 from churnmill.models.training_set import training_set
 from churnmill.operators.encoding import model_inputs
 from churnmill.operators.evaluation import classification_metrics
@@ -31,7 +31,7 @@ from churnmill.operators.sampling import (
     with_folds,
 )
 from churnmill.operators.scoring import score, with_scores
-from churnmill.plans.runs import Run
+from churnmill.plans.runs import ModelCard, Run
 from churnmill.schema import KEY, LABEL, PREDICTION, PROBABILITY
 from churnmill.sources.catalog import quote_table
 
@@ -42,6 +42,12 @@ def fit_classifier(features: DataFrame, learner: Learner, label: str = LABEL) ->
         return learner.fit(data)
 
 
+def fit_in_run(run: Run, features: DataFrame, learner: Learner) -> Classifier:
+    """``fit_classifier`` as the saved model of a run, which can then be registered."""
+    card = ModelCard(learner.family, f"A {learner.family} model of {LABEL}, fitted with {params_json(learner)}.")
+    return run.model(lambda: (fit_classifier(features, learner), card))
+
+
 def train_baseline(
     spark: SparkSession, snapshot_path: str, run_dir: str, learner: Learner = BoostedTrees()
 ) -> DataFrame:
@@ -51,7 +57,7 @@ def train_baseline(
     """
     run = Run(spark, run_dir)
     rows = stratified_split(spark.read.parquet(snapshot_path), KEY, LABEL)
-    model = run.model(lambda: fit_classifier(part(rows, TRAIN), learner))
+    model = fit_in_run(run, part(rows, TRAIN), learner)
 
     scores = run.record("scores", score(spread(rows), model).select(KEY, SPLIT, LABEL, PROBABILITY, PREDICTION))
     run.record("metrics", classification_metrics(scores, [SPLIT]).withColumn("params", F.lit(params_json(learner))))
@@ -69,7 +75,7 @@ def run_tree_experiment(
     """Fit a small tree on 70% of the customers; return everyone's prediction and the accuracy on the rest."""
     run = Run(spark, run_dir)
     rows = random_split(spark.table(quote_table(feature_table)), KEY)
-    model = run.model(lambda: fit_classifier(part(rows, TRAIN), learner))
+    model = fit_in_run(run, part(rows, TRAIN), learner)
 
     scored = score(rows, model).select(KEY, SPLIT, LABEL, PREDICTION)
     settings = [F.lit(getattr(learner, name)).alias(name) for name in ("max_depth", "max_leaf_nodes")]
@@ -96,17 +102,33 @@ def search_raw_table(
     run_dir: str,
     candidates: Sequence[Candidate] = CANDIDATES,
     budget_s: float = BUDGET_S,
+    classes: Sequence[str] | None = None,
+    hashed: Sequence[str] = (),
+    refit: bool = False,
 ) -> tuple[DataFrame, str]:
     """Search models for any target of a raw table, holding out a quarter of each class's distinct rows.
 
-    The run keeps the ``trials`` and the winner with its preprocessing. Returns all used rows with their ``split``
-    and the class ``predicted`` by the reloaded winner, and the winner's family.
+    A row is labelled if its target is one of ``classes``, by default if it has any. The inputs in ``hashed`` go into
+    hash buckets. With ``refit``, the winning candidate is fitted once more, on all labelled rows. The run keeps the
+    ``trials`` and the winner with its preprocessing.
+
+    Returns every row with its ``split`` (null if it is not labelled) and the class ``predicted`` by the reloaded
+    winner, and the winner's family.
     """
-    run, budget = Run(rows.sparkSession, run_dir), Budget(budget_s)
+    run, budget, preprocessor = Run(rows.sparkSession, run_dir), Budget(budget_s), Preprocessor(inputs, hashed)
+    is_labelled = F.col(target).isin(*classes) if classes else F.isnotnull(target)
     # A raw table has no key to rely on, so a hash of the whole row stands in for one.
-    distinct = rows.dropna(subset=[target]).distinct().withColumn("row_hash", F.xxhash64(F.to_json(F.struct("*"))))
-    split = stratified_split(run.record("data", distinct), "row_hash", target, per_class=True).drop("row_hash")
-    result = search_table(part(split, TRAIN), part(split, VALIDATION), inputs, target, candidates, budget)
-    run.record("trials", result.trials)
-    result.model.write().overwrite().save(run.model_path)
-    return PipelineModel.load(run.model_path).transform(split), result.model_family
+    row_hash = F.xxhash64(F.to_json(F.expr(struct_of(rows.columns))))
+    distinct = run.record("data", rows.where(is_labelled).distinct())
+
+    def fit() -> tuple[TabularModel, ModelCard]:
+        split = stratified_split(distinct, row_hash, target, per_class=True)
+        result = search_table(part(split, TRAIN), part(split, VALIDATION), preprocessor, target, candidates, budget)
+        run.record("trials", result.trials)
+        card = ModelCard(result.winner.family, describe_winner(result.winner.family, result.val_f1_score), target)
+        if refit:
+            result = search_table(rows.where(is_labelled), distinct, preprocessor, target, [result.winner], budget)
+        return result.model, card
+
+    model, every = run.model(fit), stratified_split(distinct, row_hash, target, per_class=True, apply_to=rows)
+    return model.predict(every.withColumn(SPLIT, F.when(is_labelled, F.col(SPLIT)))), run.card().model_family

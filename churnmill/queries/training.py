@@ -7,7 +7,7 @@ from churnmill.models import diagnostics
 from churnmill.models.boosting import BoostedTrees
 from churnmill.models.learners import DecisionTree, Logistic
 from churnmill.models.resampling import monthly_backtest
-from churnmill.models.tabular import CANDIDATES, PREDICTED
+from churnmill.models.tabular import PREDICTED
 from churnmill.operators import trials
 from churnmill.operators.evaluation import confusion_matrix
 from churnmill.operators.sampling import SPLIT, TRAIN, VALIDATION, part, stratified_split
@@ -37,8 +37,7 @@ def decision_tree_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a regularised logistic regression on all customers."""
-    features = inputs.features(spark, data_dir)
-    model = Run(spark, Scratch(spark).folder).model(lambda: training.fit_classifier(features, Logistic()))
+    model = training.fit_in_run(Run(spark, Scratch(spark).folder), inputs.features(spark, data_dir), Logistic())
     return diagnostics.coefficients(spark, model)
 
 
@@ -70,12 +69,13 @@ def automl_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per trial of a model search for churn."""
     run = Run(spark, Scratch(spark).folder)
     search_features(run, inputs.features(spark, data_dir))
-    return run.table("trials")
+    stored = run.table("trials")
+    return stored.select(*stored.columns[: stored.columns.index("run_id")], "run_status")
 
 
 def automl_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out confusion matrix of the best model for the contract type, searched on raw bronze rows."""
-    rows = inputs.bronze(spark, data_dir).where(F.col("contract").isin(*CONTRACT_TYPES))
+    rows = inputs.bronze(spark, data_dir).where(F.col("contract").isin(*CONTRACT_TYPES)).distinct()
     columns = [name for name in (*NUMBER_COLUMNS, *CATEGORY_COLUMNS) if name != "contract"]
     predicted, family = training.search_raw_table(rows, columns, "contract", Scratch(spark).folder)
     matrix = confusion_matrix(part(predicted, VALIDATION), "contract", PREDICTED, CONTRACT_TYPES)
@@ -84,11 +84,8 @@ def automl_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_with_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filling, scaling, encoding and a classifier fitted as one saved model; its answer for each raw row."""
-    rows = inputs.bronze(spark, data_dir).where(F.col(RAW_LABEL).isin("Yes", "No"))
-    trees = [candidate for candidate in CANDIDATES if candidate.family == "tree"]
-    predicted, _ = training.search_raw_table(
-        rows, [*NUMBER_COLUMNS, *CATEGORY_COLUMNS], RAW_LABEL, Scratch(spark).folder, trees
-    )
+    rows, columns = inputs.bronze(spark, data_dir), [*NUMBER_COLUMNS, *CATEGORY_COLUMNS]
+    predicted, _ = training.search_raw_table(rows, columns, RAW_LABEL, Scratch(spark).folder, classes=["No", "Yes"])
     return predicted.select(KEY, SPLIT, RAW_LABEL, PREDICTED)
 
 

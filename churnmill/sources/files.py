@@ -47,6 +47,18 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(target) or ())
 
 
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """One of the files that Spark has committed below a folder, found without listing the others."""
+    system, target = locate(spark, folder)
+    if system.exists(target):
+        listing = system.listFiles(target, True)
+        while listing.hasNext():
+            path = listing.next().getPath()
+            if path.getName().startswith("part-") and "/_temporary/" not in path.toString():
+                return path.toString()
+    return None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, target = locate(spark, path)
@@ -57,16 +69,22 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file that nobody reads yet."""
+    system, target = locate(spark, path)
+    stream = system.create(target)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
     system, target = locate(spark, path)
     if system.exists(target):
         raise FileExistsError(path)
     _, draft = locate(spark, join(target.getParent().toString(), f"_draft-{uuid.uuid4().hex}"))
-    stream = system.create(draft)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    write_text(spark, draft.toString(), text)
     if not system.rename(draft, target):
         raise OSError(f"could not create {path}")

@@ -11,15 +11,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from churnmill.models.classifier import MODEL_FILE, Classifier
+from churnmill.models.classifier import Classifier
+from churnmill.models.saved import Model, load_model
 from churnmill.models.trees import Split, Tree
-from churnmill.operators.events import STAGE_CHANGED, STAGE_REQUESTED, parse_events
+from churnmill.operators.events import STAGE_CHANGED, STAGE_REQUESTED, STAGES, parse_events
 from churnmill.operators.frames import collect_bounded, small_frame
 from churnmill.sources import files
 from churnmill.sources.dataset import table_path
 from churnmill.sources.folders import NumberedFolders
 
-UNSTAGED, STAGING, PRODUCTION, ARCHIVED = "None", "Staging", "Production", "Archived"
+UNSTAGED, STAGING, PRODUCTION, ARCHIVED = STAGES
 
 # These tables describe models and do not grow with the customer data.
 MAX_VERSIONS = 100_000
@@ -28,7 +29,7 @@ MAX_PARAMETERS = 2_000_000
 VERSION_SCHEMA = (
     "model_id bigint, model_name string, model_version bigint, stage string, model_family string, "
     "intercept double, description string, signature array<string>, demographic_vars string, "
-    "artifacts array<string>, run_id string, db_table string, model_path string"
+    "artifacts array<string>, run_id string, db_table string, model_path string, label string"
 )
 WEIGHT_SCHEMA = "model_id bigint, feature string, weight double"
 NODE_SCHEMA = (
@@ -40,7 +41,7 @@ EVENT_SCHEMA = "event_id bigint, sent_at timestamp_ntz, event_message string"
 
 @dataclass(frozen=True)
 class ModelVersion:
-    """A row of the versions table. ``db_table`` and ``demographic_vars`` tell validation where and what to test."""
+    """A row of the versions table. ``db_table``, ``label`` and ``demographic_vars`` tell validation what to test."""
 
     model_id: int
     model_name: str
@@ -55,6 +56,7 @@ class ModelVersion:
     run_id: str | None = None
     db_table: str | None = None
     model_path: str | None = None
+    label: str | None = None
 
     def slice_columns(self, features: Iterable[str]) -> list[str] | None:
         """The features that ``demographic_vars`` lists; None if there is no list or it names anything else."""
@@ -73,7 +75,7 @@ class ModelRegistry:
     """
 
     def __init__(self, spark: SparkSession, history_dir: str | None = None, folder: str | None = None):
-        self._spark = spark
+        self.spark = spark
         self._history_dir = history_dir
         self._folder = folder
         self._versions: list[ModelVersion] | None = None
@@ -96,7 +98,7 @@ class ModelRegistry:
     def versions_table(self, versions: Iterable[ModelVersion] | None = None) -> DataFrame:
         """Some or all versions as a DataFrame."""
         chosen = self.versions() if versions is None else versions
-        return small_frame(self._spark, map(dataclasses.astuple, chosen), VERSION_SCHEMA)
+        return small_frame(self.spark, map(dataclasses.astuple, chosen), VERSION_SCHEMA)
 
     def find(self, model_name: str, stage: str | None = None, number: int | None = None) -> ModelVersion:
         """A name's highest version, among those in ``stage`` or with ``number`` if these are given."""
@@ -111,15 +113,15 @@ class ModelRegistry:
             raise LookupError(f"model {model_name} has no version that matches stage={stage}, number={number}")
         return max(matching, key=lambda version: version.model_version)
 
-    def load(self, model_name: str, stage: str | None = None, number: int | None = None) -> Classifier:
+    def load(self, model_name: str, stage: str | None = None, number: int | None = None) -> Model:
         """The model of the version that ``find`` picks."""
         return self.models([self.find(model_name, stage, number)])[0]
 
-    def by_stage(self, model_name: str, *stages: str) -> dict[str, Classifier]:
+    def by_stage(self, model_name: str, *stages: str) -> dict[str, Model]:
         """A name's current model in each of several stages."""
         return dict(zip(stages, self.models([self.find(model_name, stage) for stage in stages]), strict=True))
 
-    def models(self, versions: Sequence[ModelVersion]) -> list[Classifier]:
+    def models(self, versions: Sequence[ModelVersion]) -> list[Model]:
         """The models of versions that must all have one."""
         available = self._available(versions)
         for version in versions:
@@ -127,7 +129,7 @@ class ModelRegistry:
                 raise LookupError(f"version {version.model_version} of {version.model_name} has no usable parameters")
         return [available[version.model_id] for version in versions]
 
-    def runnable(self, versions: Sequence[ModelVersion], features: Iterable[str]) -> dict[int, Classifier]:
+    def runnable(self, versions: Sequence[ModelVersion], features: Iterable[str]) -> dict[int, Model]:
         """By ``model_id``, the models of those versions that have parameters and read nothing but ``features``."""
         offered, available = set(features), self._available(versions)
         return {model_id: model for model_id, model in available.items() if offered.issuperset(model.inputs)}
@@ -170,7 +172,7 @@ class ModelRegistry:
     def events(self) -> DataFrame:
         """The notices that the changes made here have caused."""
         batches = self._store("events").complete()
-        return self._store("events").read(batches) if batches else small_frame(self._spark, [], EVENT_SCHEMA)
+        return self._store("events").read(batches) if batches else small_frame(self.spark, [], EVENT_SCHEMA)
 
     def open_requests(self) -> DataFrame:
         """Of those notices, the ones about versions that have not reached any stage."""
@@ -180,13 +182,13 @@ class ModelRegistry:
 
     def _history(self, name: str, schema: str) -> DataFrame:
         if self._history_dir is None:
-            return small_frame(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(table_path(self._history_dir, name))
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(table_path(self._history_dir, name))
 
     def _store(self, name: str) -> NumberedFolders:
         if self._folder is None:
             raise ValueError("this registry has no folder for changes and can only be read")
-        return NumberedFolders(self._spark, files.join(self._folder, name), "change")
+        return NumberedFolders(self.spark, files.join(self._folder, name), "change")
 
     def _save(self, versions: list[ModelVersion]) -> None:
         store = self._store("versions")
@@ -197,9 +199,9 @@ class ModelRegistry:
         store, now = self._store("events"), datetime.now(UTC).replace(tzinfo=None)
         first_id = uuid.uuid4().int >> 66
         events = [(event_id, now, message) for event_id, message in enumerate(messages, first_id)]
-        store.commit(small_frame(self._spark, events, EVENT_SCHEMA), store.unused_number())
+        store.commit(small_frame(self.spark, events, EVENT_SCHEMA), store.unused_number())
 
-    def _available(self, versions: Sequence[ModelVersion]) -> dict[int, Classifier]:
+    def _available(self, versions: Sequence[ModelVersion]) -> dict[int, Model]:
         """The models that can be had: saved ones, and those whose rows in the history make whole trees."""
         parameters = self._parameters([version.model_id for version in versions if not version.model_path])
         models = {
@@ -208,11 +210,9 @@ class ModelRegistry:
         }
         return {model_id: model for model_id, model in models.items() if model}
 
-    def _saved(self, model_path: str | None) -> Classifier | None:
-        if not (model_path and files.exists(self._spark, files.join(model_path, MODEL_FILE))):
-            return None
+    def _saved(self, model_path: str | None) -> Model | None:
         try:
-            return Classifier.load(self._spark, model_path)
+            return load_model(self.spark, model_path) if model_path else None
         except (KeyError, TypeError, ValueError):
             return None
 

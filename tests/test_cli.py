@@ -23,6 +23,9 @@ def test_from_files_to_predictions(spark, small_dir, database, tmp_path, monkeyp
     assert list(run("validate", "2024-01").decision) == ["approve"]
     scores = run("score")
     assert len(scores) == len(features) and (scores.predictions == scores.churn).mean() > 0.75
+    assert list(run("promote", "2024-01").new_stage) == ["Production"] and len(run("trials")) == 3
+    assert len(run("tree-experiment", "small-tree")) == len(features)
+    assert list(run("register", "small-tree").model_version) == [2]
 
 
 def test_a_query_is_shown(spark, small_dir, monkeypatch, capsys):

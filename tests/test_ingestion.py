@@ -1,7 +1,19 @@
 """CSV files on their way to the bronze and feature tables. All lines here, faults included, are made up."""
 
-from churnmill.plans.ingestion import ingest_and_featurize, ingest_bronze, quarantine_lines
-from churnmill.schema import NUMBER_COLUMNS, RAW_COLUMNS
+import pytest
+
+from churnmill.models.boosting import BoostedTrees
+from churnmill.models.learners import DecisionTree, Logistic
+from churnmill.operators.encoding import model_inputs
+from churnmill.operators.keys import newest_rows
+from churnmill.operators.scaling import Standardizer
+from churnmill.plans.featurization import at_a_glance
+from churnmill.plans.inference import append_scored_batch
+from churnmill.plans.ingestion import ingest_and_featurize, ingest_bronze, own_feature_table, quarantine_lines
+from churnmill.plans.training import fit_classifier
+from churnmill.schema import NUMBER_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from churnmill.sources.csv_files import read_csv
+from churnmill.sources.prediction_table import PredictionTable
 from churnmill.streaming.records import ingest_files
 from tests.compare import rows_of
 
@@ -88,3 +100,47 @@ def test_the_stream_takes_each_file_once_across_restarts(spark, tmp_path):
         landing = write(tmp_path / "landing", name, HEADER, line(customer))
         table = ingest_files(spark, landing, str(tmp_path / "out")).finish()
     assert rows_of(table.select("customerid", "file_name")) == [("a", "first.csv"), ("b", "100% né+w.csv")]
+
+
+def test_lines_of_tabs_and_very_wide_lines_give_one_row_each(spark, tmp_path):
+    wide = line("wide") + ",x" * 30_000
+    landing = write(tmp_path / "landing", "a.csv", HEADER, "\t", " \t\t ", "  ", wide, line("last"))
+    write(tmp_path / "landing", "b.csv", "\t", line("below a header of tabs"))
+    expected = [("\t", None), (" \t\t ", None), ("below a header of tabs", "No"), ("last", "No"), ("wide", "No")]
+    for table in (read_csv(spark, landing, RAW_SCHEMA), ingest_files(spark, landing, str(tmp_path / "out")).finish()):
+        assert rows_of(table.select("customerid", "churnstring")) == expected
+
+
+def test_a_file_that_is_read_in_pieces_loses_only_its_header(spark, tmp_path):
+    landing = write(tmp_path / "landing", "a.csv", "", *(line(f"{number:03}") for number in range(500)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 4000)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rows = read_csv(session, landing, RAW_SCHEMA).select("customerid")
+    assert rows.rdd.getNumPartitions() > 5 and rows_of(rows) == [(f"{number:03}",) for number in range(1, 500)]
+
+
+def test_a_reset_withdraws_the_feature_table_until_it_is_built_again(spark, database, tmp_path):
+    places = write(tmp_path / "landing", "a.csv", HEADER, line("a")), str(tmp_path / "out"), database
+    ingest_and_featurize(spark, *places)
+    ingest_bronze(spark, *places)
+    with pytest.raises(FileNotFoundError):
+        own_feature_table(spark, *places[1:]).read()
+    assert ingest_and_featurize(spark, *places).count() == 1
+
+
+def test_categories_that_look_like_sql_can_be_listed_trained_on_and_scored(spark, database, tmp_path):
+    names = {"${amount}": "${amount}", "it's`": "it's`", "a.b": "a.b", " ": ""}
+    lines = [
+        line(f"{no:03}", paymentmethod=list(names)[no % 4], churnstring="No" if no % 4 else "Yes") for no in range(120)
+    ]
+    table = ingest_and_featurize(spark, write(tmp_path / "landing", "a.csv", HEADER, *lines), str(tmp_path), database)
+    for (_, active), name in zip(rows_of(at_a_glance(table).select("customerid", "active")), names.values()):
+        assert [part for part in active.split("|") if part.startswith("payment")] == [f"paymentmethod_{name}"]
+    assert Standardizer(model_inputs(table)).fit(table).transform(table).columns == table.columns
+    assert newest_rows(table, ["customerid"], ["tenure"]).columns == table.columns
+
+    scores = PredictionTable(spark, f"{database}.scores", str(tmp_path / "scores"))
+    for number, learner in enumerate([Logistic(), DecisionTree(), BoostedTrees(2, 0.5, 1, subsample=1.0)]):
+        assert append_scored_batch(table, number, fit_classifier(table, learner), scores, number) == 30
+    assert scores.read().where("predictions = churn").count() == 360

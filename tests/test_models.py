@@ -14,10 +14,11 @@ from churnmill.models.learners import DecisionTree, Logistic
 from churnmill.models.logistic import fit_logistic
 from churnmill.models.search import Budget, fit_within_budget
 from churnmill.models.training_set import training_sets
-from churnmill.models.trees import Split
+from churnmill.models.trees import Split, nodes
 from churnmill.operators import matrices, scoring
 from churnmill.operators.scaling import Scale
 from churnmill.plans.training import fit_classifier
+from churnmill.sources.dataset import read_table
 from tests.compare import rows_of
 from tests.plain_models import leaf_of, plain_boosting, plain_margin, prepared
 
@@ -46,10 +47,10 @@ def rows(frame, table):
     return frame(SCHEMA, table.itertuples(index=False)).repartition(2)
 
 
-@pytest.mark.parametrize("sql_limit", [0, scoring.MAX_SQL_LENGTH])
+@pytest.mark.parametrize("sql_limit", [0, scoring.MAX_SQL_TERMS])
 @pytest.mark.parametrize("model", [Classifier(INPUTS, 0.5, {"b": 0.0}, [TREE, 0.0]), SCALED])
 def test_sql_and_numpy_score_alike(frame, monkeypatch, sql_limit, model):
-    monkeypatch.setattr(scoring, "MAX_SQL_LENGTH", sql_limit)
+    monkeypatch.setattr(scoring, "MAX_SQL_TERMS", sql_limit)
     values = [(0, 1.0, 3.0, 1), (1, 1.1, -2.0, 1), (2, 5.0, 0.0, 0), (3, None, 1.0, 0), (4, 0.0, float("nan"), 1)]
     for row in scoring.score(frame("id int, a double, b double, flag bigint", values), model).collect():
         margin = plain_margin(model, row.asDict())
@@ -103,7 +104,7 @@ def test_a_tree_takes_the_best_gini_split(rows, table):
     def impurity(left):
         return sum(len(side) * side.var(ddof=0) for side in (table.churn[left], table.churn[~left]) if len(side))
 
-    (root,) = fit_classifier(rows, DecisionTree(max_depth=4, max_leaf_nodes=3)).trees
+    (root,) = fit_classifier(rows, DecisionTree(max_depth=4, max_leaf_nodes=2)).trees
     left = table[root.feature] <= root.threshold
     assert impurity(left) == pytest.approx(min(impurity(table.a <= value) for value in table.a.unique()))
     assert 1 / (1 + np.exp(-root.left)) == pytest.approx(table.churn[left].mean())
@@ -165,5 +166,30 @@ def test_unusable_labels_are_refused(rows):
 
 def test_without_time_each_family_is_still_tried_once(spark):
     learners = [Logistic(), DecisionTree(), Logistic(penalty=9.0)]
-    assert [learner for learner, _ in fit_within_budget(spark, learners, repr, Budget(0))] == learners[:2]
-    assert [learner for learner, _ in fit_within_budget(spark, learners, repr, Budget(60))] == learners
+    assert [attempt.candidate for attempt in fit_within_budget(spark, learners, repr, Budget(0))] == learners[:2]
+    assert [attempt.candidate for attempt in fit_within_budget(spark, learners, repr, Budget(60))] == learners
+
+
+def test_a_failed_trial_stops_no_search_and_costs_its_family_nothing(spark):
+    def fit(learner):
+        return 1 / learner.penalty
+
+    attempts = fit_within_budget(spark, [Logistic(0.0), Logistic(2.0), Logistic(4.0)], fit, Budget(0))
+    assert [(attempt.status, attempt.result) for attempt in attempts] == [("FAILED", None), ("FINISHED", 0.5)]
+    with pytest.raises(ZeroDivisionError):
+        fit_within_budget(spark, [Logistic(0.0)], fit, Budget(0))
+
+
+def test_a_leaf_limit_prunes_the_tree_and_leaves_its_depth(rows, table):
+    model = fit_classifier(rows, DecisionTree(max_depth=8, max_leaf_nodes=16))
+    leaves = {path: node for path, node in nodes(model.trees[0]) if not isinstance(node, Split)}
+    assert len(leaves) == 16 and 4 < max(map(len, leaves)) <= 8
+    reached = [leaf_of(model.trees[0], prepared(model, record))[0] for record in table.to_dict("records")]
+    shares = {path: 1 / (1 + np.exp(-value)) for path, value in leaves.items()}
+    assert shares == pytest.approx(table.churn.groupby(reached).mean().to_dict(), abs=1e-5)
+
+
+def test_a_linear_model_of_all_features_is_scored_in_the_jvm(spark, small_dir):
+    features = read_table(spark, small_dir, "customer_features")
+    scored = scoring.score(features, fit_classifier(features, Logistic()))
+    assert "Python" not in scored._jdf.queryExecution().executedPlan().toString()

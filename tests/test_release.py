@@ -1,23 +1,32 @@
-"""From a search to Staging. The registry notices here, broken ones included, are made up."""
+"""From a search to Production. The registry notices here, broken ones included, are made up."""
 
 import json
 from datetime import datetime
+from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from churnmill.functions.json_fields import is_json_object, whole_number_field
+from churnmill.models.boosting import BoostedTrees
 from churnmill.models.classifier import Classifier
-from churnmill.models.learners import Logistic
-from churnmill.plans import lifecycle
+from churnmill.models.learners import DecisionTree, Logistic
+from churnmill.operators.trials import best_trials, family_summary
+from churnmill.plans import lifecycle, releases
 from churnmill.plans.inference import staging_inference
-from churnmill.plans.retraining import retrain_and_score
-from churnmill.plans.validation import validate_event, validate_requests
+from churnmill.plans.retraining import hand_over, monthly_retrain, retrain_and_score
+from churnmill.plans.runs import Run, TrialHistory
+from churnmill.plans.training import run_tree_experiment
+from churnmill.plans.validation import promote, validate_event, validate_requests
 from churnmill.queries import inputs, release
 from churnmill.sources import files
+from churnmill.sources.dataset import read_table
 from churnmill.sources.registry import NODE_SCHEMA, VERSION_SCHEMA, WEIGHT_SCHEMA, ModelRegistry
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
+from tests.plain_models import plain_auc, plain_f1
+from tests.rough_data import UNCHANGED, load_pandas
 
 DOCUMENTED = {"description": "Long enough to say something.", "signature": ["x"], "artifacts": ["plot"]}
 
@@ -104,7 +113,7 @@ def test_a_broken_notice_validates_nothing_and_a_sound_one_leads_to_scores(
 
 
 def test_a_version_with_a_broken_tree_is_not_runnable(spark, frame, tmp_path):
-    versions = [(number, "churn", number, "None", "tree", 0.0, *[None] * 7) for number in (1, 2, 3)]
+    versions = [(number, "churn", number, "None", "tree", 0.0, *[None] * 8) for number in (1, 2, 3)]
     nodes = [(1, 0, 0, "", 0.0, -1, -1, 0.5), (2, 0, 0, "x", 0.0, 1, 2, 0.0), (3, 0, 0, "x", 0.0, 0, 0, 0.0)]
     tables = {
         "versions": frame(VERSION_SCHEMA, versions),
@@ -175,3 +184,107 @@ def test_the_life_cycle_resumes_and_keeps_the_staging_model_when_a_candidate_fai
     assert (second.model_version, second.decision, second.staging_version) == (newest + 2, "reject", newest + 1)
     batches = pd.read_parquet(tmp_path / "churn_predictions").batch_id.value_counts().to_dict()
     assert batches == {202401: first.customers, 202402: first.customers + 2}
+
+
+def test_the_monthly_query_tries_every_family_in_every_month(spark, small_dir, tmp_path):
+    for name in UNCHANGED:
+        (tmp_path / f"{name}.parquet").symlink_to(Path(small_dir, f"{name}.parquet"))
+    spring = inputs.updates(spark, small_dir).where("arrived_at < TIMESTAMP_NTZ'2024-06-01'")
+    spring.write.parquet(str(tmp_path / "customer_updates.parquet"))
+    report = release.monthly_lifecycle(spark, str(tmp_path)).collect()
+    assert [row.year_month for row in report] == [f"2024-0{month}" for month in range(1, 6)]
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    for row in report:
+        (trials,) = map(pd.read_parquet, shared.glob(f"*/runs/{row.year_month}/trials"))
+        assert set(trials.model_family[trials.run_status == "FINISHED"]) == {"logistic", "tree", "boosted"}
+        assert row.val_f1_score == trials.val_f1_score.max() and 0 < row.predicted_churners < row.customers
+
+
+def test_old_requests_leave_every_production_model_in_place(spark, medium_dir, tmp_path):
+    registry = ModelRegistry(spark, medium_dir, str(tmp_path / "registry"))
+    before = [version for version in registry.versions() if version.stage == "Production"]
+    events = read_table(spark, medium_dir, "registry_events")
+    validate_requests(events, inputs.features(spark, medium_dir), registry, str(tmp_path / "run"))
+    registry.refresh()
+    assert len(before) == 2 and [version for version in registry.versions() if version.stage == "Production"] == before
+
+
+def test_a_request_that_is_delivered_again_changes_nothing(spark, features, registry, submit, tmp_path):
+    def stages():
+        return [version.stage for version in ModelRegistry(spark, folder=str(tmp_path / "registry")).versions()]
+
+    requests = [submit(run_id) for run_id in ("first", "second", "third")]
+    for request in requests:
+        validate_event(spark, request, "few_features", registry, str(tmp_path / "run"))
+        if request != requests[-1]:
+            promote(features, registry, str(tmp_path / "run"), "churn")
+    promote(features, registry, str(tmp_path / "run"), "another name")
+    for request in reversed(requests):
+        validate_event(spark, request, "few_features", registry, str(tmp_path / "run"))
+        assert stages() == ["Archived", "Production", "Staging"]
+
+
+def test_each_version_is_checked_on_its_own_table_and_target(spark, small_dir, features, registry, submit, tmp_path):
+    submit("untagged", demographic_vars="x")
+    inputs.features(spark, small_dir).withColumn("loyal", F.expr("1 - churn")).createOrReplaceTempView("loyalty")
+    monthly_retrain(spark, "loyalty", str(tmp_path / "search"), registry, "loyal", learners=[Logistic()])
+    untagged, loyalty = sorted(validate_requests(registry.open_requests(), features, registry, str(tmp_path)).collect())
+    assert (untagged.worst_pct_acc, loyalty.decision) == (2 / 3, "approve") and loyalty.worst_pct_acc > 0.7
+
+
+def test_the_tree_experiment_can_be_registered_and_approved(spark, medium_dir, registry, tmp_path):
+    inputs.features(spark, medium_dir).createOrReplaceTempView("all_features")
+    run_tree_experiment(spark, "all_features", str(tmp_path / "tree"))
+    request = hand_over(Run(spark, str(tmp_path / "tree")), "all_features", registry).request
+    assert validate_event(spark, request, "unused", registry, str(tmp_path / "run")).first().demo_test == "pass"
+    assert registry.find("churn", "Staging").model_family == "tree"
+
+
+def test_the_baseline_goes_from_files_to_scores_and_a_rerun_doubles_nothing(spark, medium_dir, database, tmp_path):
+    load_pandas(medium_dir, "bronze_customers").to_csv(tmp_path / "export.csv", index=False)
+    places, learner = (str(tmp_path / "export.csv"), str(tmp_path), database), BoostedTrees(8, 0.3, 3, subsample=0.5)
+    first, again = (releases.release_baseline(spark, *places, learner=learner).toArrow() for _ in range(2))
+    assert_same_rows(first, again)
+    result = first.to_pandas()
+    held_out, is_right = result[result.split == "validation"], result.predictions == result.churn
+    assert set(zip(result.model_version, result.decision)) == {(1, "approve")}
+    assert result.worst_pct_acc[0] == is_right.groupby([result.seniorcitizen, result.gender_female]).mean().min()
+    assert len(held_out) == -(-len(result) // 4) and plain_auc(held_out.churn, held_out.probability) > 0.78
+    assert spark.table(f"{database}.release_scores").count() == len(result)
+
+
+def test_a_model_with_its_own_preprocessing_is_released_and_scores_every_record(spark, medium_dir):
+    result = release.raw_model_release(spark, medium_dir).toPandas()
+    records = load_pandas(medium_dir, "customer_updates")
+    n_labelled = load_pandas(medium_dir, "bronze_customers").churnstring.isin(["Yes", "No"]).sum()
+    assert sorted(result.update_id) == sorted(set(records.update_id)) and result.probability.between(0, 1).all()
+    assert set(zip(result.n_labelled, result.decision)) == {(n_labelled, "approve")} and result.worst_pct_acc[0] > 0.55
+    judged = result.merge(records[["update_id", "churnstring"]])
+    assert plain_auc(judged.churnstring.map({"Yes": 1, "No": 0}), judged.probability) > 0.78
+
+
+def test_the_winner_is_released_from_a_history_that_holds_a_failed_trial(spark, medium_dir):
+    trials = release.search_history_release(spark, medium_dir).toPandas().sort_values("run_id", ignore_index=True)
+    assert list(trials.run_status) == ["FAILED", *["FINISHED"] * 5] and trials.val_rows.nunique() == 1
+    assert trials.loc[0, ["val_f1_score", "tp", "decision"]].isna().all()
+    for trial in trials[1:].itertuples():
+        counts = np.array([trial.tp, trial.fp, trial.fn, trial.tn], int)
+        f1_score = plain_f1(np.repeat([1, 0, 1, 0], counts), np.repeat([1, 1, 0, 0], counts))
+        assert counts.sum() == trial.val_rows and trial.val_f1_score == pytest.approx(f1_score)
+    (winner,) = trials.dropna(subset="decision").itertuples()
+    newest = ModelRegistry(spark, medium_dir).find("churn").model_version
+    assert (winner.Index, winner.model_version) == (trials.val_f1_score.idxmax(), newest + 1)
+    assert winner.decision == "approve"
+
+
+def test_the_librarys_own_searches_can_be_compared_like_recorded_ones(spark, small_dir, registry, tmp_path):
+    inputs.features(spark, small_dir).createOrReplaceTempView("all_features")
+    learners = [DecisionTree(max_depth=-1), Logistic()]
+    for month in ("may", "june"):
+        monthly_retrain(spark, "all_features", str(tmp_path / "runs" / month), registry, learners=learners)
+    history = TrialHistory(spark, str(tmp_path / "runs"))
+    assert set(read_table(spark, small_dir, "trial_runs").dtypes) <= set(history.trials().dtypes)
+    winners = best_trials(history.trials()).select("run_id", "n_trials", "n_ranked")
+    assert rows_of(winners) == sorted((version.run_id, 2, 1) for version in registry.versions())
+    assert rows_of(family_summary(history.trials()).select("model_family", "n_wins")) == [("logistic", 2), ("tree", 0)]
+    assert history.load(registry.find("churn").run_id) == registry.load("churn")

@@ -1,6 +1,7 @@
 """The training jobs, judged on customers that their models never saw."""
 
 import json
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -10,12 +11,13 @@ from pyspark.ml import PipelineModel
 from churnmill.models.classifier import BatchModel, Classifier
 from churnmill.models.diagnostics import loss_curve
 from churnmill.models.learners import Logistic
-from churnmill.models.tabular import MAX_CATEGORIES, Candidate
+from churnmill.models.tabular import CANDIDATES, Candidate
 from churnmill.operators.sampling import stratified_split
 from churnmill.plans import training as jobs
 from churnmill.queries import training
 from churnmill.schema import NUMBER_COLUMNS
 from churnmill.sources.dataset import read_table, table_path
+from tests.compare import assert_same_rows, run_sql
 from tests.plain_models import plain_auc, plain_tree_hits
 from tests.rough_data import load_pandas
 
@@ -122,11 +124,53 @@ def test_search_for_a_target_of_several_classes(spark, medium_dir):
     assert matrix.query("actual == predicted").n_rows.sum() > held_out.max() + 0.02 * held_out.sum()
 
 
-def test_a_saved_pipeline_hashes_many_valued_text_and_takes_unseen_values(spark, frame, tmp_path):
+@pytest.mark.parametrize(("hashed", "name_width"), [(["name"], 4096), ([], 300)])
+def test_a_saved_pipeline_hashes_only_named_text_and_takes_unseen_values(spark, frame, tmp_path, hashed, name_width):
     schema = "name string, colour string, size double, kind string"
-    rows = [(f"n{n}", ["red", "blue"][n % 2], float(n), ["warm", "cold"][n % 2]) for n in range(4 * MAX_CATEGORIES)]
+    rows = [(f"n{n}", ["red", "blue"][n % 2], float(n), ["warm", "cold"][n % 2]) for n in range(400)]
     candidates = [Candidate("logistic", {"regParam": 0.1, "maxIter": 3})]
-    jobs.search_raw_table(frame(schema, rows), ["name", "colour", "size"], "kind", str(tmp_path), candidates)
+    inputs = ["name", "colour", "size"]
+    jobs.search_raw_table(frame(schema, rows), inputs, "kind", str(tmp_path), candidates, hashed=hashed)
     later = frame(schema, [(None, "red", None, None), ("new", "blue", float("nan"), None), ("x", "green", 1.0, None)])
     answers = PipelineModel.load(str(tmp_path / "model")).transform(later.drop("kind")).collect()
-    assert [row.predicted for row in answers][:2] == ["warm", "cold"] and answers[2].features.size == 3 + 4096
+    assert [row.predicted for row in answers][:2] == ["warm", "cold"] and answers[2].features.size == 3 + name_width
+
+
+def test_the_baseline_is_the_same_from_one_file_and_from_three_shuffled_ones(spark, medium_dir, tmp_path):
+    shuffled = read_table(spark, medium_dir, "customer_features").repartition(3).sortWithinPartitions("totalcharges")
+    shuffled.write.parquet(table_path(str(tmp_path), "customer_features"))
+    assert_same_rows(training.baseline_train(spark, str(tmp_path)), training.baseline_train(spark, medium_dir))
+
+
+def test_the_loss_falls_over_all_hundred_trees(spark, small_dir):
+    curve = training.train_gbt(spark, small_dir).toPandas().sort_values("round_no")
+    assert list(curve.round_no) == list(range(1, 101)) and curve.is_best.sum() == 1
+    assert curve.train_log_loss.is_monotonic_decreasing and curve.val_log_loss.iloc[-1] < curve.val_log_loss.iloc[0]
+
+
+def test_a_search_reports_every_setting_of_every_family(spark, small_dir):
+    trials = training.automl_classify(spark, small_dir).toPandas()
+    assert sorted(trials.model_family) == ["boosted", "logistic", "logistic", "tree", "tree"]
+    assert set(trials.run_status) == {"FINISHED"}
+    assert trials.val_f1_score[trials.is_best].item() == trials.val_f1_score.max()
+
+
+def test_every_candidate_is_tried_and_every_raw_row_answered(spark, rough_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.glob("*/trials"))
+    result = training.train_with_preprocessing(spark, rough_dir)
+    is_labelled = "coalesce(churnstring IN ('Yes', 'No'), false)"
+    expected = run_sql(f"SELECT customerid, churnstring, {is_labelled} AS is_split FROM bronze_customers", rough_dir)
+    assert_same_rows(result.selectExpr("customerid", "churnstring", "split IS NOT NULL AS is_split"), expected)
+    answers = result.toPandas()
+    held_out = answers[answers.split == "validation"].drop_duplicates()
+    assert set(answers.predicted) == {"Yes", "No"} and (held_out.predicted == held_out.churnstring).mean() > 0.7
+    (trials,) = map(pd.read_parquet, set(shared.glob("*/trials")) - earlier)
+    assert list(trials.model_family) == [candidate.family for candidate in CANDIDATES]
+    assert trials.val_f1_score.notna().all()
+
+
+def test_cross_validation_gives_every_customer_one_fold(spark, small_dir):
+    result = training.cross_validate(spark, small_dir).toPandas()
+    assert sorted(result.customerid) == sorted(load_pandas(small_dir, "customer_features").customerid)
+    assert set(result.fold) == set(range(5)) and result.notna().all(axis=None)
