@@ -1,6 +1,7 @@
 """Models for a raw table with any target: preprocessing follows the columns' types, and all is one pipeline."""
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -83,16 +84,16 @@ class TabularModel:
         return scored.withColumns(answers).drop("_chance")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the pipeline and then the signature, which marks it as whole. A saved model is never replaced."""
-        if files.exists(spark, files.join(folder, SIGNATURE_FILE)):
-            raise FileExistsError(folder)
-        self.pipeline.write().overwrite().save(folder)
-        files.create_text(spark, files.join(folder, SIGNATURE_FILE), json.dumps(list(self.signature)))
+        """Write the pipeline to a new subfolder, then the file that points to it. A saved model is never replaced."""
+        parts = {"signature": list(self.signature), "pipeline": f"pipeline-{uuid.uuid4().hex}"}
+        self.pipeline.save(files.join(folder, parts["pipeline"]))
+        files.create_text(spark, files.join(folder, SIGNATURE_FILE), json.dumps(parts))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TabularModel":
         """Read a saved model."""
-        return cls(json.loads(files.read_text(spark, files.join(folder, SIGNATURE_FILE))), PipelineModel.load(folder))
+        parts = json.loads(files.read_text(spark, files.join(folder, SIGNATURE_FILE)))
+        return cls(parts["signature"], PipelineModel.load(files.join(folder, parts["pipeline"])))
 
     def _answers(self, rows: DataFrame) -> DataFrame:
         """The pipeline's columns, beside the unchanged input in ``_row``."""

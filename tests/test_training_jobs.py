@@ -6,12 +6,11 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 
 from churnmill.models.classifier import BatchModel, Classifier
 from churnmill.models.diagnostics import loss_curve
 from churnmill.models.learners import Logistic
-from churnmill.models.tabular import CANDIDATES, Candidate
+from churnmill.models.tabular import CANDIDATES, Candidate, TabularModel
 from churnmill.operators.sampling import stratified_split
 from churnmill.plans import training as jobs
 from churnmill.queries import training
@@ -132,7 +131,7 @@ def test_a_saved_pipeline_hashes_only_named_text_and_takes_unseen_values(spark,
     inputs = ["name", "colour", "size"]
     jobs.search_raw_table(frame(schema, rows), inputs, "kind", str(tmp_path), candidates, hashed=hashed)
     later = frame(schema, [(None, "red", None, None), ("new", "blue", float("nan"), None), ("x", "green", 1.0, None)])
-    answers = PipelineModel.load(str(tmp_path / "model")).transform(later.drop("kind")).collect()
+    answers = TabularModel.load(spark, str(tmp_path / "model")).pipeline.transform(later.drop("kind")).collect()
     assert [row.predicted for row in answers][:2] == ["warm", "cold"] and answers[2].features.size == 3 + name_width
 
 
