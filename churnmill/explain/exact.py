@@ -8,6 +8,7 @@ Explained rows are never paired with background rows, and the tables' size depen
 """
 
 import functools
+import itertools
 import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -62,15 +63,16 @@ def exact_shapley(model: Classifier, background: DataFrame, features: Sequence[s
     totals = fetch_sum(background.select(vector), tally, (ends[-1],))
     _, means, *pattern_shares = np.split(totals / max(totals[0], 1), ends[:-1])
     n_shipped = np.searchsorted(np.cumsum(widths << widths), SHIPPED_TABLE_CELLS)
-    shipped = list(map(_lookup_table, outline, pattern_shares[:n_shipped]))
+    leaf_values = [leaf.value for leaf in outline]
+    shipped, unshipped = list(_lookup_tables(leaf_values, pattern_shares[:n_shipped])), pattern_shares[n_shipped:]
     place_of = {name: place for place, name in enumerate(features)}
 
     def attribute(batch: np.ndarray) -> np.ndarray:
         prepared, leaves = read_batch(batch)
         phi = np.zeros((len(features), len(batch)))
         phi[input_places] += ((prepared - means) * batch_model.weights).T
-        for number, leaf in enumerate(leaves):
-            table = shipped[number] if number < n_shipped else _lookup_table(leaf, pattern_shares[number])
+        tables = itertools.chain(shipped, _lookup_tables(leaf_values[n_shipped:], unshipped))
+        for leaf, table in zip(leaves, tables, strict=True):
             patterns = leaf.patterns.astype(np.intp)
             for name, credit in zip(leaf.features, table, strict=True):
                 phi[place_of[name]] += credit.take(patterns)
@@ -97,13 +99,14 @@ def _leaves(trees: Sequence[Tree], goes_right: Comparison, n_rows: int) -> Itera
         yield from descend(tree, (), np.zeros(n_rows, np.uint16))
 
 
-def _lookup_table(leaf: _Leaf, shares: np.ndarray) -> np.ndarray:
-    """Each of a leaf's features' credit by explained pattern, given the background's pattern shares."""
-    fails, gain = _game(len(leaf.features))
-    return leaf.value * (gain @ (shares[:, None] * fails) - fails * (gain.T @ shares)[:, None]).T
+def _lookup_tables(leaf_values: Sequence[float], pattern_shares: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each leaf, its features' credit by explained pattern, given the background's pattern shares."""
+    game = functools.cache(_game)
+    for value, shares in zip(leaf_values, pattern_shares):
+        fails, gain = game(len(shares).bit_length() - 1)
+        yield value * (gain @ (shares[:, None] * fails) - fails * (gain.T @ shares)[:, None]).T
 
 
-@functools.cache
 def _game(width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each pattern's bits, and ``gain[a, b]``: the credit of a feature that explained ``a`` passes and ``b`` fails.
 

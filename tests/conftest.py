@@ -1,5 +1,6 @@
 """The session and the data folders that all tests share."""
 
+import contextlib
 import os
 import uuid
 from pathlib import Path
@@ -22,7 +23,9 @@ def spark(tmp_path_factory):
         # No result may depend on the session's zone, so the tests run in one that has daylight saving time.
         "spark.sql.session.timeZone": "America/Santiago",
     }
-    return build_session(8, settings)
+    # Started elsewhere, the workers cannot import this package, just as on a cluster where it is not installed.
+    with contextlib.chdir(tmp_path_factory.mktemp("workers")):
+        return build_session(8, settings)
 
 
 def data_folder(name):
