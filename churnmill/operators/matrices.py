@@ -1,6 +1,7 @@
 """Matrix arithmetic inside tasks. Rows cross to Python as one array of doubles, which NumPy reads in place."""
 
 import functools
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterator
@@ -16,10 +17,22 @@ from pyspark.sql.types import BinaryType, StructType
 MAX_FAN_IN = 64
 MAX_FETCH_CELLS = 16_000_000
 
+# A worker that has imported NumPy, pandas and Arrow has far more objects than this.
+_IMPORTED_OBJECTS = 10_000
+
 State = TypeVar("State")
 _STATE = StructType().add("state", BinaryType())
 
 
+def freeze_imports() -> None:
+    """Exempt what a Python worker has imported from garbage collection, once.
+
+    Spark runs a full collection after every task, which otherwise takes longer than a short task itself.
+    """
+    if gc.get_freeze_count() < _IMPORTED_OBJECTS:
+        gc.freeze()
+
+
 def to_matrix(vectors: pa.ListArray) -> np.ndarray:
     """A batch of equally long arrays as a matrix with a row for each. Nulls become NaN."""
     values = vectors.flatten().to_numpy(zero_copy_only=False)
@@ -62,6 +75,7 @@ def fetch_merged(
 
     def by_task(parts: DataFrame, state_of: Callable[[pa.RecordBatch], State]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            freeze_imports()
             if (state := merged(map(state_of, batches))) is not None:
                 yield pa.record_batch({"state": [pickle.dumps(state)]})
 
