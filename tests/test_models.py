@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from churnmill.models import boosting, logistic
+from churnmill.models import boosting, growing, logistic
 from churnmill.models.boosting import BoostedTrees
 from churnmill.models.classifier import Classifier, Predictor
 from churnmill.models.learners import DecisionTree, Logistic
@@ -144,7 +144,8 @@ def test_a_single_class_is_always_predicted(rows, learner):
 
 
 @pytest.mark.parametrize(
-    ("module", "learner"), [(logistic, Logistic()), (boosting, BoostedTrees(n_trees=3, max_depth=2, subsample=0.5))]
+    ("module", "learner"),
+    [(logistic, Logistic()), (growing, DecisionTree(2)), (growing, BoostedTrees(3, max_depth=2, subsample=0.5))],
 )
 def test_losing_every_cached_block_between_passes_changes_nothing(spark, rows, monkeypatch, module, learner):
     def after_losing_the_cache(*arguments):
@@ -189,6 +190,11 @@ def test_a_leaf_limit_prunes_the_tree_and_leaves_its_depth(rows, table):
     assert shares == pytest.approx(table.churn.groupby(reached).mean().to_dict(), abs=1e-5)
 
 
+def test_a_tree_is_the_same_for_every_layout(rows):
+    learner = DecisionTree(max_depth=6, max_bins=16)
+    assert fit_classifier(rows, learner).trees == fit_classifier(rows.repartition(5, "a"), learner).trees
+
+
 def test_a_linear_model_of_all_features_is_scored_in_the_jvm(spark, small_dir):
     features = read_table(spark, small_dir, "customer_features")
     scored = scoring.score(features, fit_classifier(features, Logistic()))
