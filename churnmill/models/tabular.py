@@ -4,8 +4,9 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
@@ -155,6 +156,16 @@ def _vocabulary(rows: DataFrame, texts: Sequence[str]) -> list[str]:
     return sorted(value for (value,) in collect_bounded(seen, MAX_CATEGORIES, "text values; name the columns to hash"))
 
 
+class _Fit(NamedTuple):
+    model: Transformer
+    f1_score: float
+    merit: float
+
+
+def _measure(answers: DataFrame, metric: str) -> float:
+    return MulticlassClassificationEvaluator(labelCol="_class", metricName=metric).evaluate(answers)
+
+
 def search_table(
     train: DataFrame,
     validation: DataFrame,
@@ -162,8 +173,12 @@ def search_table(
     target: str,
     candidates: Sequence[Candidate],
     budget: Budget,
+    by_log_loss: bool = False,
 ) -> TabularResult:
-    """Fit preprocessing and candidates on ``train``; the highest class-weighted F1 on ``validation`` wins."""
+    """Fit preprocessing and candidates on ``train``; the highest class-weighted F1 on ``validation`` wins.
+
+    Where the probabilities matter and not just the classes, let the lowest log loss win instead.
+    """
     spark = train.sparkSession
     indexer = StringIndexer(inputCol=target, outputCol="_class", stringOrderType="alphabetAsc")
     classes, preprocessing = Pipeline(stages=[indexer, preprocessor]).fit(train).stages
@@ -175,19 +190,20 @@ def search_table(
     # A class that only validation has gets a number of its own there, and counts against every candidate.
     with cached(examples(train, "error")) as fitting, cached(examples(validation, "keep")) as judging:
 
-        def fit(candidate: Candidate) -> tuple:
+        def fit(candidate: Candidate) -> _Fit:
             model = candidate.estimator().fit(fitting)
-            judge = MulticlassClassificationEvaluator(labelCol="_class", metricName="f1")
-            return judge.evaluate(model.transform(judging)), model
+            answers = model.transform(judging)
+            f1_score, known = _measure(answers, "f1"), answers.where(F.col("_class") < len(classes.labels))
+            return _Fit(model, f1_score, -_measure(known, "logLoss") if by_log_loss else f1_score)
 
         attempts = fit_within_budget(spark, candidates, fit, budget)
 
-    winner = max((attempt for attempt in attempts if attempt.result), key=lambda attempt: attempt.result[0])
+    winner = max((attempt for attempt in attempts if attempt.result), key=lambda attempt: attempt.result.merit)
     records = []
     for trial_id, attempt in enumerate(attempts, 1):
         setting = (trial_id, attempt.candidate.family, json.dumps(attempt.candidate.params))
-        records.append((*setting, attempt.status, attempt.result and attempt.result[0], attempt is winner))
-    f1_score, model = winner.result
+        records.append((*setting, attempt.status, attempt.result and attempt.result.f1_score, attempt is winner))
+    model, f1_score, _ = winner.result
     naming = IndexToString(inputCol="prediction", outputCol=PREDICTED, labels=classes.labels)
     whole = TabularModel(preprocessor.getInputCols(), PipelineModel([*preprocessing.stages, model, naming]))
     return TabularResult(small_frame(spark, records, TRIAL_SCHEMA), whole, winner.candidate, f1_score)

@@ -104,13 +104,13 @@ def search_raw_table(
     budget_s: float = BUDGET_S,
     classes: Sequence[str] | None = None,
     hashed: Sequence[str] = (),
-    refit: bool = False,
+    for_scoring: bool = False,
 ) -> tuple[DataFrame, str]:
     """Search models for any target of a raw table, holding out a quarter of each class's distinct rows.
 
     A row is labelled if its target is one of ``classes``, by default if it has any. The inputs in ``hashed`` go into
-    hash buckets. With ``refit``, the winning candidate is fitted once more, on all labelled rows. The run keeps the
-    ``trials`` and the winner with its preprocessing.
+    hash buckets. A model ``for_scoring`` is chosen by its log loss, not its F1, and then fitted once more on all
+    labelled rows. The run keeps the ``trials`` and the winner with its preprocessing.
 
     Returns every row with its ``split`` (null if it is not labelled) and the class ``predicted`` by the reloaded
     winner, and the winner's family.
@@ -123,10 +123,11 @@ def search_raw_table(
 
     def fit() -> tuple[TabularModel, ModelCard]:
         split = stratified_split(distinct, row_hash, target, per_class=True)
-        result = search_table(part(split, TRAIN), part(split, VALIDATION), preprocessor, target, candidates, budget)
+        parts = part(split, TRAIN), part(split, VALIDATION)
+        result = search_table(*parts, preprocessor, target, candidates, budget, by_log_loss=for_scoring)
         run.record("trials", result.trials)
         card = ModelCard(result.winner.family, describe_winner(result.winner.family, result.val_f1_score), target)
-        if refit:
+        if for_scoring:
             result = search_table(rows.where(is_labelled), distinct, preprocessor, target, [result.winner], budget)
         return result.model, card
 
