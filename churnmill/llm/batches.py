@@ -3,18 +3,21 @@
 A text is never cut, so a task needs memory in proportion to the slice size or to its longest text.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-SLICE_BYTES = 2 * 1024**2
+SLICE_BYTES = 1024**2
+BATCH_BYTES = 4 * SLICE_BYTES
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[np.ndarray | pa.Array]
 
@@ -25,6 +28,15 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send text to Python ``BATCH_BYTES`` at a time, unless the session has a limit of its own.
+
+    Spark's default is 64 MB, of which each task holds several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive rows whose sizes, but for the last one's, add up to less than ``limit``."""
     part = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
@@ -43,22 +55,23 @@ def batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     return lambda columns: pa.record_batch(list(columns), schema=arrow_schema)
 
 
-def map_texts(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str, slice_bytes: int = SLICE_BYTES
-) -> DataFrame:
-    """Replace each slice of rows that have a ``text`` column by the columns that ``function`` makes of it."""
-    make_batch = batch_maker(schema)
+def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Batches that have a ``text`` column, cut into slices."""
+    for batch in batches:
+        yield from (batch[part] for part in slices(byte_lengths(batch["text"]), slice_bytes))
+        pa.default_memory_pool().release_unused()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(byte_lengths(batch["text"]), slice_bytes):
-                yield make_batch(function(batch[part]))
 
-    return rows.mapInArrow(run, schema)
+def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    """Replace each slice of rows that have a ``text`` column by the columns that ``function`` makes of it."""
+    limit_arrow_batches(rows.sparkSession)
+    make_batch = batch_maker(schema)
+    return rows.mapInArrow(lambda batches: (make_batch(function(part)) for part in text_slices(batches)), schema)
 
 
 def text_function(function: Callable[..., np.ndarray | pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that applies ``function`` to slices of a text column and of any further columns."""
+    limit_arrow_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def run(*columns: pa.Array) -> pa.Array:
