@@ -42,8 +42,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row of the mix its ``doc_id``, ``n_tokens`` and token ``ids``."""
-    return encode_texts(docs, tokenizer_file(TOKENIZER)).selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids")
+    """Give each row of the mix its ``doc_id``, ``n_tokens``, token ``ids``, and a digest of what these decode to."""
+    encoded = encode_texts(docs, tokenizer_file(TOKENIZER), with_decoded=True)
+    return encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256")
 
 
 STAGES = [
