@@ -38,12 +38,17 @@ _SPACE = re.compile(r"[ \t-\r]+")
 
 
 class Block(NamedTuple):
-    """A block's text; a hash of the elements around it; and whether these are furniture, or declare the article."""
+    """A block's text; a hash of the elements around it; and whether these are furniture, or declare the article.
+
+    ``depth`` counts those elements, and ``shared_depth`` the ones that are also around the block before.
+    """
 
     text: str
     slot: int
     is_furniture: bool
     level: int
+    depth: int
+    shared_depth: int
 
 
 class _Element(NamedTuple):
@@ -59,20 +64,24 @@ def read_blocks(page: str) -> tuple[Block, ...]:
     Outside a declared article, a block made of links alone is furniture.
     """
     stack, open_counts = [_Element("", 0, False, PLAIN)], Counter()
-    blocks, pieces, holder, has_prose = [], [], stack[0], False
+    blocks, pieces, holder, has_prose, depth, shared_depth = [], [], stack[0], False, 1, 1
 
     def end_block() -> None:
+        nonlocal shared_depth
         text = "".join(pieces)
         pieces.clear()
         if not text.isspace():
             text = (_SPACE.sub(" ", text) if _LOOSE_SPACE.search(text) else text).strip(" ")
             is_menu = not has_prose and holder.level < ARTICLE
-            blocks.append(Block(text, holder.slot, holder.is_furniture or is_menu, holder.level))
+            blocks.append(Block(text, holder.slot, holder.is_furniture or is_menu, holder.level, depth, shared_depth))
+            shared_depth = depth
 
     def close(name: str) -> None:
+        nonlocal shared_depth
         remaining = open_counts[name] - 1
         while 0 <= remaining < open_counts[name]:
             open_counts[stack.pop().name] -= 1
+        shared_depth = min(shared_depth, len(stack))
 
     parts = [*_MARKUP.split(page), None, "/", "p", ""]
     for text, slash, name, attributes in zip(parts[0::5], parts[2::5], parts[3::5], parts[4::5]):
@@ -97,12 +106,14 @@ def read_blocks(page: str) -> tuple[Block, ...]:
         if is_block or holder.is_furniture > stack[-1].is_furniture:
             if pieces:
                 end_block()
-            holder, has_prose = stack[-1], False
+            holder, depth, has_prose = stack[-1], len(stack), False
     return tuple(blocks)
 
 
 def _element(parent: _Element, name: str, attributes: str) -> _Element:
-    is_furniture, level, kind = name in FURNITURE_TAGS, {"main": MAIN, "article": ARTICLE}.get(name, PLAIN), name
+    level, kind = {"main": MAIN, "article": ARTICLE}.get(name, PLAIN), name
+    # An article inside an article is a comment on it.
+    is_furniture = name in FURNITURE_TAGS or level == parent.level == ARTICLE
     if attributes:
         values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
         names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()

@@ -5,10 +5,14 @@ streams, words and element boundaries alike, are concatenated. The suffix array
 substrings that distinct pages repeat. Blocks covered by such template text go, and the unique runs stay.
 
 Repetition cannot reveal the template of a host with one or two pages, nor unique furniture such as comments.
-So markup then removes what it names as furniture and, where a page declares its article, what lies outside.
+So markup then removes what it names as furniture, and what lies outside a declared article or after the element
+that holds the site's unique runs.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +42,11 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _EXTRACTED = "page_id long, url string, text string, n_template_words long"
 
 
-def extract_main_text(pages: DataFrame, use_markup: bool = True, shard_pages: int = SHARD_PAGES) -> DataFrame:
+def extract_main_text(pages: DataFrame, shard_pages: int = SHARD_PAGES) -> DataFrame:
     """The article of each whole ``html`` page: its blocks in page order, one per line.
 
     Returns one row per input row: ``page_id``, ``url``, ``text``, ``n_chars`` and ``n_template_words``, the words that
-    went as repeated template. Without ``use_markup``, repetition alone decides.
+    went as repeated template.
 
     Null or empty html gives an empty text. Pages without a readable host count as one site. Pages with the same
     content count once, and repetition never empties a page, so copies keep their text. Null and repeated ids pass
@@ -59,7 +63,7 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True, shard_pages: in
     def extract(group: pa.Table) -> pa.Table:
         blocks = [read_blocks(page) for page in group["html"].to_pylist()]
         distinct = list(dict.fromkeys(blocks))
-        results = dict(zip(distinct, zip(*_main_texts(distinct, use_markup))))
+        results = dict(zip(distinct, zip(*_main_texts(distinct))))
         keys = [group[name].combine_chunks() for name in ("page_id", "url")]
         return pa.Table.from_batches([make_batch([*keys, *map(list, zip(*map(results.get, blocks)))])])
 
@@ -68,14 +72,14 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True, shard_pages: in
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_template_words")
 
 
-def _main_texts(pages: Sequence[Sequence[Block]], use_markup: bool) -> tuple[list[str], list[int]]:
+def _main_texts(pages: Sequence[Sequence[Block]]) -> tuple[list[str], list[int]]:
     """For the distinct pages of a shard, each one's text and its number of template words."""
     per_page, blocks = np.array(list(map(len, pages))), [block for page in pages for block in page]
     if not blocks:
         return [""] * len(pages), [0] * len(pages)
-    texts, slots, is_furniture, levels = zip(*blocks)
+    texts, slots, is_furniture, levels, *_ = zip(*blocks)
     words, page_nos = Words.of(pa.array(texts)), owners(per_page)
-    is_furniture, levels = np.array(is_furniture) & use_markup, np.array(levels) * use_markup
+    is_furniture, levels = np.array(is_furniture), np.array(levels)
     is_template = _template_blocks(words, np.array(slots, np.uint64), per_page, levels == ARTICLE)
 
     best_level = np.zeros(len(pages), np.int64)
@@ -88,10 +92,28 @@ def _main_texts(pages: Sequence[Sequence[Block]], use_markup: bool) -> tuple[lis
     is_copy = (unique == 0) | (best_level == ARTICLE) & (2 * unique < eligible)
     is_template &= ~(is_copy[page_nos] & is_eligible)
 
-    kept = [[] for _ in pages]
-    for place in np.flatnonzero(is_eligible & ~is_template).tolist():
-        kept[page_nos[place]].append(texts[place])
-    return ["\n".join(lines) for lines in kept], run_sums(words.counts * is_template, per_page).tolist()
+    kept, shared_depth = [[] for _ in pages], 0
+    for page_no, block, stays in zip(page_nos.tolist(), blocks, (is_eligible & ~is_template).tolist()):
+        shared_depth = min(shared_depth, block.shared_depth)
+        if stays:
+            kept[page_no].append(block._replace(shared_depth=shared_depth))
+            shared_depth = block.depth
+    articles = ["\n".join(block.text for block in page) for page in _without_tails(kept)]
+    return articles, run_sums(words.counts * is_template, per_page).tolist()
+
+
+def _without_tails(pages: list[list[Block]]) -> Iterator[list[Block]]:
+    """End each page that declares no article with the element around its body, where the site's long runs are."""
+    weights = Counter()
+    for page in pages:
+        for slot, run in groupby(page, attrgetter("slot")):
+            weights[slot] += sum(len(block.text) for block in run) ** 2
+    for page in pages:
+        if page and page[0].level < ARTICLE:
+            last = max(range(len(page)), key=lambda place: (weights[page[place].slot], place))
+            beyond = (at for at in range(last + 1, len(page)) if page[at].shared_depth < page[last].depth - 1)
+            page = page[: next(beyond, None)]
+        yield page
 
 
 def _template_blocks(words: Words, slots: np.ndarray, per_page: np.ndarray, in_article: np.ndarray) -> np.ndarray:

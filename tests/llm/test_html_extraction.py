@@ -14,6 +14,7 @@ from churnmill.llm.html_blocks import read_blocks
 from churnmill.llm.html_extraction import extract_main_text
 from churnmill.llm.suffix_array import pages_sharing, suffix_array
 from tests.compare import rows_of
+from tests.conftest import data_folder
 from tests.llm.texts import prose, windows_of, words_of
 from tests.rough_data import load_pandas
 
@@ -65,7 +66,8 @@ def test_repetition_alone_removes_a_template_that_markup_does_not_name(pages):
     def page(number):
         body = "".join(f"<p>{line}</p>" for line in article(number))
         rotating = f"<section><div>{prose(5000 + number % 4, 12)}</div></section>"
-        return f"<div>Home</div><div>{prose(9000, 9)}</div>{rotating}<div>{body}<p>{prose(9001, 15)}</p></div>"
+        replies = "".join(f"<div><div>{prose(2000 + 3 * number + no, 20)}</div></div>" for no in range(number % 3))
+        return f"<div>Home</div><div>{prose(9000, 9)}</div>{rotating}<div>{body}<p>{prose(9001, 15)}</p></div>{replies}"
 
     rows = [(number, f"https://Big.example:80/{number}", page(number)) for number in range(300)]
     result = extract_main_text(pages([*rows, (999, "http://lone.example", page(0))]), shard_pages=100).collect()
@@ -86,11 +88,22 @@ def test_copies_keep_their_article_and_odd_rows_pass_through(pages):
     assert extract_main_text(pages([])).count() == 0
 
 
-def test_the_query_returns_each_pages_article(spark, medium_dir):
-    def article(page):
-        blocks = re.split("</?(?:p|h1|br|b)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(" ".join(words_of(html.unescape(block))) for block in blocks if block.strip())
+def declared_article(page):
+    blocks = re.split("</?(?:p|h1|br|b)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+    return "\n".join(" ".join(words_of(html.unescape(block))) for block in blocks if block.strip())
+
+
+def test_a_large_site_needs_no_telling_markup(pages):
+    table = load_pandas(data_folder("sf0.1"), "pages")
+    hosts = table.url.str.split("/").str[2]
+    site = table[hosts == hosts.mode()[0]].sort_values("page_id")
+    bare = site.html.str.replace(r"<(/?)(?:nav|article|footer)>", r"<\1section>", regex=True)
+    bare = bare.str.replace(r'</?a\b[^>]*>| class="ad"', "", regex=True)
+    result = extract_main_text(pages(zip(site.page_id, site.url, bare, strict=True))).toPandas().sort_values("page_id")
+    assert (result.text.to_numpy() == site.html.map(declared_article)).mean() > 0.95
 
+
+def test_the_query_returns_each_pages_article(spark, medium_dir):
     table = load_pandas(medium_dir, "pages")
-    expected = sorted(zip(table.page_id, table.url, map(article, table.html), strict=True))
+    expected = sorted(zip(table.page_id, table.url, map(declared_article, table.html), strict=True))
     assert rows_of(queries.page_texts(spark, medium_dir).select("page_id", "url", "text")) == expected
