@@ -44,7 +44,8 @@ _WORD_SPLIT = {
 _BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 _PRETOKENIZERS = ([_BYTES | {"use_regex": True}], [_WORD_SPLIT, _BYTES | {"use_regex": False}])
 
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# A run of Latin-1 letters is one piece under each of them, and normalising changes at most its case.
+_PLAIN_WORD = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 # The second-to-last UTF-8 byte of every white space character outside ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
@@ -96,6 +97,7 @@ class UnitEncoder:
         self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._lowers, self._drops_space = self._normalize("A") == "a", not self._split(" ")
+        self._is_plain = re.compile((f"[{SPACES}]*" if self._drops_space else " ?") + _PLAIN_WORD).fullmatch
         self._added = {token.content: id_ for id_, token in tokenizer.get_added_tokens_decoder().items()}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -153,7 +155,7 @@ class UnitEncoder:
 
     def _pieces(self, unit: str) -> list[str | int]:
         """A unit's pieces in byte characters, and the ids of any added tokens among them."""
-        if _PLAIN_WORD.fullmatch(unit):
+        if self._is_plain(unit):
             word = unit.lstrip() if self._drops_space else unit
             word = word.lower() if self._lowers else word
             is_own_spelling = word.isascii() and word[0] != " "

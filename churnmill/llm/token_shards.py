@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from churnmill.llm.batches import SLICE_BYTES, Columns, batch_maker, byte_lengths, id_and_text, slices
+from churnmill.llm.batches import Columns, batch_maker, id_and_text, slices, text_slices
 from churnmill.llm.pretokenizer import UnitEncoder, per_worker
 from churnmill.llm.ragged import from_lists, offsets_of, to_lists
 from churnmill.llm.wavelet import BitPlane, WaveletMatrix
 from churnmill.sources import files
 
 SHARD_TOKENS = 4 * 1024**2
+WRITE_SLICE_BYTES = 4 * 1024**2
 READ_SLICE_TOKENS = 1024**2
 
 _SHARDS = "part int, start_in_part long, n_tokens long, doc_ids array<long>, lengths array<int>, planes array<binary>"
@@ -151,10 +152,9 @@ def _library_encoder(spec: str) -> UnitEncoder:
 
 def _encoded(batches: Iterable[pa.RecordBatch], encoder: UnitEncoder, end_id: int) -> Iterator[Columns]:
     """For each slice of documents: their ids, their lengths, and all their tokens."""
-    for batch in batches:
-        for part in slices(byte_lengths(batch["text"]), SLICE_BYTES):
-            ids, lengths = from_lists(encoder.encode(batch["text"][part]))
-            yield batch["doc_id"][part], lengths + 1, np.insert(ids, lengths.cumsum(), end_id)
+    for part in text_slices(batches, WRITE_SLICE_BYTES):
+        ids, lengths = from_lists(encoder.encode(part["text"]))
+        yield part["doc_id"], lengths + 1, np.insert(ids, lengths.cumsum(), end_id)
 
 
 def _shard_contents(encoded: Iterable[Columns], shard_tokens: int) -> Iterator[Columns]:
