@@ -126,12 +126,12 @@ def _private_counts(texts: DataFrame, width: int) -> DataFrame:
     """
     buckets = Buckets.for_texts(texts)
 
-    def post(batch: pa.RecordBatch) -> Columns:
+    def post(batch: pa.RecordBatch) -> tuple[Postings, np.ndarray]:
         shingles, counts = Words.of(pc.ascii_lower(batch["text"])).shingles(width)
         doc_ids, (codes, firsts) = np.repeat(batch["doc_id"].to_numpy(), counts), first_appearances(shingles)
         holders, distinct = doc_ids[firsts], shingles[firsts]
         is_shared = np.bincount(codes[doc_ids != holders[codes]], minlength=len(firsts)) > 0
-        return buckets.pack(Postings(holders, (distinct >> 32).astype(np.uint32), is_shared), distinct)
+        return Postings(holders, (distinct >> 32).astype(np.uint32), is_shared), distinct
 
     def count(postings: Postings) -> Columns:
         is_private = ~(postings.marks | pd.Index(postings.values).duplicated(keep=False))
@@ -142,9 +142,8 @@ def _private_counts(texts: DataFrame, width: int) -> DataFrame:
         codes, doc_ids = pd.factorize(postings.doc_ids)
         return doc_ids, np.bincount(codes, postings.values).astype(np.int64)
 
-    # The order makes a task that runs again post the same.
-    blocks = map_texts(texts.sortWithinPartitions("doc_id", "text"), post, BLOCKS)
-    return buckets.reduce(buckets.reduce(blocks, count, BLOCKS), add_up, "doc_id long, n_private long")
+    by_document = buckets.reduce(buckets.post(texts, post), count, BLOCKS)
+    return buckets.reduce(by_document, add_up, "doc_id long, n_private long")
 
 
 def _shingle_sets(texts: DataFrame, classes: DataFrame, width: int) -> DataFrame:

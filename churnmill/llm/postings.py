@@ -5,7 +5,7 @@ word that it stands for. So tasks pack the postings bound for one bucket into on
 and NumPy reduces each bucket. Buckets grow in number with the corpus, not in size.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -15,10 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnmill.llm.batches import Columns, batch_maker
+from churnmill.llm.batches import Columns, batch_maker, limit_arrow_batches, text_slices
 from churnmill.llm.words import mix
 
 BUCKET_TEXT_BYTES = 6 * 1024**2
+# A task gathers so many postings before it packs them, so that a row stays long when the buckets are many.
+PACK_POSTINGS = 500_000
+
 BLOCKS = "bucket long, lane long, n_postings int, packed binary, values binary"
 
 
@@ -43,13 +46,35 @@ class Buckets:
     """
 
     count: int
-    fan_out: int = 2048
+    fan_out: int = 16_384
 
     @classmethod
     def for_texts(cls, docs: DataFrame) -> "Buckets":
         """As many buckets as keep one of them to the postings of ``BUCKET_TEXT_BYTES`` of text."""
         return cls((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_TEXT_BYTES + 1)
 
+    def post(self, texts: DataFrame, function: Callable[[pa.RecordBatch], tuple[Postings, np.ndarray]]) -> DataFrame:
+        """``pack`` the postings and routes that ``function`` makes of each slice of texts, which ascend by id."""
+        limit_arrow_batches(texts.sparkSession)
+        make_batch = batch_maker(BLOCKS)
+
+        def packed(pending: list[Columns]) -> pa.RecordBatch:
+            *columns, routes = map(np.concatenate, zip(*pending))
+            pending.clear()
+            return make_batch(self.pack(Postings(*columns), routes))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pending = []
+            for postings, routes in map(function, text_slices(batches)):
+                pending.append((*postings, routes))
+                if sum(len(piece[0]) for piece in pending) >= PACK_POSTINGS:
+                    yield packed(pending)
+            if pending:
+                yield packed(pending)
+
+        # In this order, a task that runs again cuts the same slices and so posts the same.
+        return texts.sortWithinPartitions("doc_id", "text").mapInArrow(run, BLOCKS)
+
     def pack(self, postings: Postings, routes: np.ndarray) -> Columns:
         """Rows of ``BLOCKS`` in which postings with equal ``routes`` are bound for the same bucket."""
         lane = int(mix(postings.doc_ids).sum() >> 1)

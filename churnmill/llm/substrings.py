@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnmill.llm.batches import Columns, id_and_text, map_texts, text_function
+from churnmill.llm.batches import Columns, id_and_text, text_function
 from churnmill.llm.postings import BLOCKS, Buckets, Postings
 from churnmill.llm.ragged import from_lists, offsets_of, owners, run_sums, to_lists
 from churnmill.llm.words import MULTIPLIERS, Words, first_appearances, mix, rabin_karp
@@ -55,7 +55,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, buckets: Bucke
     texts = id_and_text(docs).where("doc_id IS NOT NULL")
     buckets = buckets or Buckets.for_texts(texts)
 
-    def post(batch: pa.RecordBatch) -> Columns:
+    def post(batch: pa.RecordBatch) -> tuple[Postings, np.ndarray]:
         words = Words.of(batch["text"])
         word_hashes, (starts, counts) = words.hashes(), words.windows(window)
         hashes, routes = (rabin_karp(word_hashes, starts, starts + window, base) for base in MULTIPLIERS)
@@ -68,7 +68,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, buckets: Bucke
         is_sent = is_repeat.copy()
         is_sent[firsts] = True
         sent = np.flatnonzero(is_sent)
-        return buckets.pack(Postings(doc_ids, hashes, is_repeat).take(sent), routes[sent])
+        return Postings(doc_ids, hashes, is_repeat).take(sent), routes[sent]
 
     def count(postings: Postings) -> Columns:
         is_repeat, open_cases = postings.marks.copy(), np.flatnonzero(~postings.marks)
@@ -84,9 +84,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, buckets: Bucke
         doc_ids, counts = np.unique(postings.doc_ids, return_counts=True)
         return doc_ids, to_lists(postings.values[order].view(np.int64), counts)
 
-    # The order makes a hash's first holder its smallest, and makes a task that runs again post the same.
-    blocks = map_texts(texts.sortWithinPartitions("doc_id", "text"), post, BLOCKS)
-    return buckets.reduce(buckets.reduce(blocks, count, BLOCKS), gather, "doc_id long, hashes array<long>")
+    by_document = buckets.reduce(buckets.post(texts, post), count, BLOCKS)
+    return buckets.reduce(by_document, gather, "doc_id long, hashes array<long>")
 
 
 def _with_cuts(docs: DataFrame, window: int, buckets: Buckets | None) -> DataFrame:

@@ -6,8 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from churnmill.llm.batches import map_texts, slices
-from churnmill.llm.postings import BLOCKS, Buckets, Postings
+from churnmill.llm.batches import slices
+from churnmill.llm.postings import Buckets, Postings
 from churnmill.llm.words import Words
 from churnmill.llm.workspace import Workspace
 from churnmill.sources import files
@@ -34,10 +34,10 @@ def test_slices_cover_all_rows_and_end_after_a_large_one():
 
 
 @pytest.mark.parametrize("buckets", [Buckets(1), Buckets(7), Buckets(20, fan_out=3)])
-def test_postings_with_one_route_meet_in_one_bucket_over_any_number_of_hops(spark, buckets):
+def test_postings_with_one_route_meet_in_one_bucket_over_any_number_of_hops(spark, monkeypatch, buckets):
     def post(batch):
-        ids = batch["id"].to_numpy()
-        return buckets.pack(Postings(ids * 2**54, (ids % 50).astype(np.uint32), ids % 2 == 0), ids % 50)
+        ids = batch["doc_id"].to_numpy()
+        return Postings(ids * 2**54, (ids % 50).astype(np.uint32), ids % 2 == 0), ids % 50
 
     def describe(postings):
         values, counts = np.unique(postings.values, return_counts=True)
@@ -45,11 +45,22 @@ def test_postings_with_one_route_meet_in_one_bucket_over_any_number_of_hops(spar
         is_intact = (ids % 50 == postings.values).all() and (postings.marks == (ids % 2 == 0)).all()
         return values, counts, np.full(len(values), is_intact)
 
-    blocks = map_texts(spark.range(-500, 500, 1, 4).selectExpr("id", "'x' AS text"), post, BLOCKS, slice_bytes=60)
+    monkeypatch.setattr("churnmill.llm.postings.PACK_POSTINGS", 60)
+    blocks = buckets.post(spark.range(-500, 500, 1, 4).selectExpr("id AS doc_id", "repeat('x', 30000) AS text"), post)
     found = buckets.reduce(blocks, describe, "value long, count long, is_intact boolean")
     assert rows_of(found) == [(value, 20, True) for value in range(50)]
 
 
+def test_a_task_that_runs_again_posts_the_same_whatever_order_its_rows_come_in(spark):
+    def post(batch):
+        firsts = batch["doc_id"].to_numpy()[:1]
+        return Postings(firsts, firsts.astype(np.uint64), firsts > 0), firsts
+
+    texts = spark.range(0, 100, 1, 1).selectExpr("id AS doc_id", "repeat('x', 50000) AS text")
+    reversed_texts = texts.withColumn("doc_id", 99 - texts["doc_id"])
+    assert rows_of(Buckets(3).post(texts, post)) == rows_of(Buckets(3).post(reversed_texts, post))
+
+
 def test_a_workspace_removes_only_its_own_tables(spark):
     lasting = Workspace(spark).store("rows", spark.range(3))
     with Workspace(spark) as work:
