@@ -37,8 +37,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 
 # A block holds about this many sets, and fewer if they have more than SET_SHINGLES shingles each.
-BLOCK_SETS = 512
-SET_SHINGLES = 400
+BLOCK_SETS = 128
+SET_SHINGLES = 800
 # The Bloom filter has at most so many 64-bit words. Once they fill up, more texts pass on to the exact join.
 MAX_FILTER_WORDS = 4 * 1024**2
 
