@@ -90,9 +90,9 @@ def fit_toxicity(
 
     with Workspace(docs.sparkSession) as work:
         sample = work.store("sample", map_texts(texts.join(F.broadcast(chosen), "doc_id"), _describe, _SAMPLE))
-        terms = _candidate_terms(sample)
-        if not (len(terms) and prior):
-            return ToxicityModel(terms[:0], np.array([0.0, -8.0]))
+        terms = _candidate_terms(sample, prior)
+        if not len(terms):
+            return ToxicityModel(terms, np.array([0.0, -8.0]))
         rows = _restricted(sample, terms)
         rows = draw(rows, max_positives + max_unlabelled, "text_hash", "is_toxic").toArrow()
 
@@ -172,8 +172,12 @@ def _describe(batch: pa.RecordBatch) -> Columns:
     return text_hashes, families, batch["is_toxic"], n_words, distinct
 
 
-def _candidate_terms(sample: DataFrame) -> np.ndarray:
-    """The terms that are most clearly commoner in toxic texts than in unlabelled ones. A family counts once."""
+def _candidate_terms(sample: DataFrame, prior: float) -> np.ndarray:
+    """The terms that are most clearly commoner in toxic texts than in unlabelled ones. A family counts once.
+
+    A term must raise the chance of toxicity to the square root of the prior. That keeps out everyday words, which
+    a large sample finds slightly but significantly uneven, and which would make the design matrix dense.
+    """
     one_each = sample.groupBy("is_toxic", "family").agg(F.min_by("terms", "text_hash").alias("terms"))
     sizes = dict(sample.groupBy("is_toxic").agg(F.count_distinct("family")).collect())
     n_toxic, n_unlabelled = sizes.get(True, 0), sizes.get(False, 0)
@@ -184,9 +188,9 @@ def _candidate_terms(sample: DataFrame) -> np.ndarray:
         .withColumn("expected", F.expr(f"{n_toxic} * greatest(elsewhere, 1) / {n_unlabelled + 1}"))
     )
     evidence = F.expr("seen * ln(seen / expected) - seen + expected")
-    telling = counts.where(f"seen >= {MIN_EXAMPLES} AND seen > expected").where(evidence >= MIN_EVIDENCE)
-    best = telling.orderBy(evidence.desc(), "term").limit(MAX_TERMS).select("term").collect()
-    return np.array([row.term for row in best], np.int32)
+    telling = counts.where(f"seen >= {MIN_EXAMPLES} AND seen * sqrt({prior}D) >= expected")
+    best = telling.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "term").limit(MAX_TERMS)
+    return np.array([row.term for row in best.collect()], np.int32)
 
 
 def _restricted(sample: DataFrame, terms: np.ndarray) -> DataFrame:
