@@ -17,19 +17,19 @@ from pyspark.sql.types import BinaryType, StructType
 MAX_FAN_IN = 64
 MAX_FETCH_CELLS = 16_000_000
 
-# A worker that has imported NumPy, pandas and Arrow has far more objects than this.
-_IMPORTED_OBJECTS = 10_000
+# Importing pandas or Arrow makes more objects than this, and a task fewer.
+_IMPORTED_OBJECTS = 20_000
 
 State = TypeVar("State")
 _STATE = StructType().add("state", BinaryType())
 
 
 def freeze_imports() -> None:
-    """Exempt what a Python worker has imported from garbage collection, once.
+    """Exempt what a Python worker has imported from garbage collection.
 
     Spark runs a full collection after every task, which otherwise takes longer than a short task itself.
     """
-    if gc.get_freeze_count() < _IMPORTED_OBJECTS:
+    if len(gc.get_objects()) > _IMPORTED_OBJECTS:
         gc.freeze()
 
 
