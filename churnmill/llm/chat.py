@@ -10,73 +10,73 @@ number ``seq``, a ``role``, a ``text`` and a ``kind``:
 A turn is rendered as ``<|im_start|>role\ntext<|im_end|>\n``. Inside roles and texts, a ``<`` that any number of
 backslashes and a ``|`` follow gets one more backslash. So no text can hold a control string, each can be
 restored, and ordinary text is untouched. In roles, ``%`` and line feeds are also percent-encoded.
+
+The log is shuffled once, by conversation and page of turns, so a huge conversation is never sorted in one place.
+Sorting, folding and rendering then work on the page's array of events.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnmill.llm.workspace import Workspace
+from churnmill.operators.keys import lookup_join
 from churnmill.operators.ordered import OrderedGroups
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 KINDS = ("message", "edit", "regenerate", "delete", "delta")
 PAGE_TURNS = 256
 
+_DELETE, _DELTA = (KINDS.index(kind) + 1 for kind in ("delete", "delta"))
+
 
-def events_from_turns(turns: DataFrame) -> DataFrame:
+def events_from_turns(turns: DataFrame, first_turn: int = 0) -> DataFrame:
     """One ``message`` event for every row of a plain table of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Turns are numbered anew from 0. Rows without a turn come last, rows with the same turn are ordered by role
     and by the MD5 digest of their text, and repeated rows are repeated turns. Null roles and texts are empty.
+
+    ``first_turn`` does not change the result: conversations that count up from it one by one need no sorting, so
+    their texts are not shuffled.
     """
     rows = turns.selectExpr(
         "conv_id",
-        "turn IS NULL AS is_unplaced",
+        "struct(conv_id) AS conversation",
         "bigint(turn) AS turn",
         "nvl(string(role), '') AS role",
         "nvl(string(text), '') AS text",
-    ).withColumns({"digest": F.md5("text"), "rows": F.lit(1)})
-    groups = OrderedGroups.of(rows, ["conv_id"], ["is_unplaced", "turn", "role", "digest"])
-    return groups.running_totals(rows, ["rows"]).selectExpr(
-        "conv_id", "rows_running - 1 AS turn", "rows_running AS seq", "'message' AS kind", "role", "text"
     )
+    counts_up = f"count(DISTINCT turn) = count(*) AND min(turn) = {first_turn} AND max(turn) < {first_turn} + count(*)"
+    uneven = rows.groupBy("conversation").agg(F.expr(counts_up).alias("counts_up")).where("NOT counts_up")
+    uneven = Workspace(turns.sparkSession).store("uneven", uneven.select("conversation"))
+
+    in_order = lookup_join(rows, uneven, ["conversation"], "left_anti").withColumn("turn", F.col("turn") - first_turn)
+    numbered = in_order.unionByName(_renumbered(lookup_join(rows, uneven, ["conversation"], "left_semi")))
+    return numbered.selectExpr("conv_id", "turn", "turn + 1 AS seq", "'message' AS kind", "role", "text")
 
 
 def fold_events(events: DataFrame) -> DataFrame:
     """The final messages: ``conv_id``, ``turn``, the last ``role`` named (else empty) and the ``text``.
 
-    The log is split by conversation and message, so a huge conversation is never sorted in one place. An event
-    that is delivered again counts once. Events with the same ``seq`` apply in the order of ``KINDS`` and then of
-    their texts, and those without one first. Null text is empty, and events of a null or unknown kind are skipped.
+    An event that is delivered again counts once. Events with the same ``seq`` apply in the order of ``KINDS`` and then
+    of their texts, and those without one first. Null text is empty, and events of a null or unknown kind are skipped.
     A null ``conv_id`` or ``turn`` is a value like any other. Other columns are ignored.
     """
-    kind_no = F.array_position(F.lit(list(KINDS)), F.col("kind").cast("string"))
-    text, role = F.expr("nvl(string(text), '') AS text"), F.expr("string(role) AS role")
-    event = F.struct("seq", kind_no.alias("kind_no"), text, role)
-    logs = events.where(kind_no > 0).groupBy("conv_id", "turn").agg(F.sort_array(F.collect_set(event)).alias("log"))
-
-    # Whatever precedes the last event that is not a delta has been replaced, so the fold starts there.
-    delete, delta = (KINDS.index(kind) + 1 for kind in ("delete", "delta"))
-    fresh_start = f"array_max(transform(log, (event, place) -> IF(event.kind_no = {delta}, 1, place + 1)))"
-    live = logs.withColumn("live", F.expr(f"slice(log, {fresh_start}, size(log))"))
-    return live.where(f"live[0].kind_no != {delete}").selectExpr(
-        "conv_id",
-        "turn",
-        "nvl(try_element_at(array_compact(log.role), -1), '') AS role",
-        "array_join(live.text, '') AS text",
-    )
+    return _folded_pages(events, PAGE_TURNS).select("conv_id", F.inline("messages"))
 
 
-def render_messages(messages: DataFrame, trained_role: str = "assistant", page_turns: int = PAGE_TURNS) -> DataFrame:
-    """Render each conversation in pages of ``page_turns`` turns; in order of ``page``, they join to its transcript.
+def format_chats(events: DataFrame, trained_role: str = "assistant", page_turns: int = PAGE_TURNS) -> DataFrame:
+    """Render the messages of ``fold_events`` in pages of ``page_turns`` turns, which join to a whole transcript.
 
-    Returns ``conv_id``, ``page``, the ``formatted`` text and its ``loss_spans``: the ``start`` (from 0) and ``length``
-    in code points of each text of the trained role. A message without a turn comes last.
+    Returns ``conv_id``, the ``page`` to order by, the ``formatted`` text, its ``loss_spans`` (the ``start`` from 0 and
+    the ``length`` in code points of each text of the trained role), and ``is_whole``: whether all of the conversation's
+    events are on page 0. A message without a turn comes last. A page whose messages were all deleted has no row, and
+    an empty log gives an empty result.
     """
-    role = F.replace(F.replace("role", F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
-    head, body = F.concat(F.lit(START), _escape(role), F.lit("\n")), _escape(F.col("text"))
-    message = F.struct("turn", head.alias("head"), body.alias("body"), (F.col("role") == trained_role).alias("trained"))
-    page = F.expr(f"nvl((turn - pmod(turn, {page_turns})) DIV {page_turns}, {2**63 - 1}L) AS page")
-    pages = messages.groupBy("conv_id", page).agg(F.sort_array(F.collect_list(message)).alias("turns"))
+
+    def render(message: Column) -> Column:
+        role = F.replace(F.replace(message["role"], F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
+        head, body = F.concat(F.lit(START), _escape(role), F.lit("\n")), _escape(message["text"])
+        return F.struct(head.alias("head"), body.alias("body"), (message["role"] == trained_role).alias("trained"))
 
     def advance(state: Column, turn: Column) -> Column:
         start, length = state["end"] + F.length(turn["head"]), F.length(turn["body"])
@@ -84,15 +84,11 @@ def render_messages(messages: DataFrame, trained_role: str = "assistant", page_t
         spans = F.when(turn["trained"], longer).otherwise(state["spans"])
         return F.struct((start + length + len(END)).alias("end"), spans.alias("spans"))
 
+    pages = _folded_pages(events, page_turns).withColumn("turns", F.transform("messages", render))
     nothing = F.expr("CAST(struct(0, array()) AS struct<end int, spans array<struct<start int, length int>>>)")
     formatted = F.array_join(F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit(END))), "")
     spans = F.aggregate("turns", nothing, advance)["spans"]
-    return pages.select("conv_id", "page", formatted.alias("formatted"), spans.alias("loss_spans"))
-
-
-def format_chats(events: DataFrame, trained_role: str = "assistant", page_turns: int = PAGE_TURNS) -> DataFrame:
-    """``fold_events``, then ``render_messages``. An empty log gives an empty result."""
-    return render_messages(fold_events(events), trained_role, page_turns)
+    return pages.select("conv_id", "page", formatted.alias("formatted"), spans.alias("loss_spans"), "is_whole")
 
 
 def read_back(pages: DataFrame) -> DataFrame:
@@ -112,29 +108,74 @@ def read_back(pages: DataFrame) -> DataFrame:
 def transcript_digests(pages: DataFrame) -> DataFrame:
     """Per conversation, the sizes and SHA-256 digests of its turns and of its masked text, as read back.
 
-    A digest cannot be computed in parts, so this audit, unlike the formatting, holds a conversation in one row.
+    A page that is a whole conversation is digested where it lies. A digest cannot be computed in parts, so this
+    audit, unlike the formatting, gathers the pages of a longer conversation in one row.
     """
-    turn_lines = F.expr(r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')")
-    piece = F.struct("page", turn_lines.alias("turns"), F.array_join("loss_texts", "").alias("loss"))
-    whole = (
-        read_back(pages)
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sort_array(F.collect_list(piece)).alias("pieces"),
-            F.sum(F.length("formatted")).alias("formatted_chars"),
-        )
+
+    def digest(name: str) -> Column:
+        piece = F.struct("page", F.when(F.col("is_whole"), F.sha2(name, 256)).otherwise(F.col(name)).alias("text"))
+        joined = F.array_join(F.sort_array(F.collect_list(piece))["text"], "")
+        return F.when(F.bool_and("is_whole"), joined).otherwise(F.sha2(joined, 256))
+
+    lines = F.expr(r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')")
+    texts = read_back(pages).withColumns({"lines": lines, "loss": F.array_join("loss_texts", "")})
+    return texts.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        digest("lines").alias("turns_sha256"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        digest("loss").alias("loss_sha256"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
     )
-    return whole.withColumn("loss", F.array_join("pieces.loss", "")).selectExpr(
-        "conv_id",
-        "n_turns",
-        "sha2(array_join(pieces.turns, ''), 256) AS turns_sha256",
-        "bigint(length(loss)) AS loss_chars",
-        "sha2(loss, 256) AS loss_sha256",
-        "formatted_chars",
+
+
+def _renumbered(turns: DataFrame) -> DataFrame:
+    """The same rows with each conversation's turns numbered from 0, however long it is."""
+    rows = turns.withColumns({"is_unplaced": F.isnull("turn"), "digest": F.md5("text"), "rows": F.lit(1)})
+    groups = OrderedGroups.of(rows, ["conv_id"], ["is_unplaced", "turn", "role", "digest"])
+    return groups.running_totals(rows, ["rows"]).withColumn("turn", F.col("rows_running") - 1).select(*turns.columns)
+
+
+def _page_logs(events: DataFrame, page_turns: int) -> DataFrame:
+    """Per ``conv_id`` and ``page``: the ``log`` of its distinct events, by turn and sequence, and ``is_whole``."""
+    if page_turns < 1:
+        raise ValueError("a page needs at least one turn")
+    kind_no = F.array_position(F.lit(list(KINDS)), F.col("kind").cast("string"))
+    text, role = F.expr("nvl(string(text), '') AS text"), F.expr("string(role) AS role")
+    event = F.struct("turn", "seq", kind_no.alias("kind_no"), text, role).alias("event")
+    home = F.expr(f"nvl((turn - pmod(turn, {page_turns})) DIV {page_turns}, {2**63 - 1}L) AS home")
+
+    # Events of other pages also visit page 0, without their text. A task merges those visits before the shuffle.
+    visited = F.expr("explode(IF(home = 0, array(home), array(home, 0L))) AS page")
+    visits = events.where(kind_no > 0).select("conv_id", home, event).select("*", visited)
+    return visits.groupBy("conv_id", "page").agg(
+        F.expr("sort_array(collect_set(IF(page = home, event, NULL))) AS log"), F.expr("bool_and(home = 0) AS is_whole")
     )
 
 
+def _folded_pages(events: DataFrame, page_turns: int) -> DataFrame:
+    """The pages that have final ``messages``, each with these in order."""
+    is_bound = "at IN (0, size(log)) OR NOT get(log, at).turn <=> get(log, at - 1).turn"
+    bounds = F.expr(f"filter(sequence(0, size(log)), at -> {is_bound})")
+    # Each call of slice would copy the whole log.
+    history = "transform(sequence(bounds[no], end - 1), at -> log[at])"
+    histories = F.expr(f"transform(slice(bounds, 2, size(bounds)), (end, no) -> {history})")
+    messages = F.array_compact(F.transform(histories, _fold))
+    # Unlike a filter on the size, a generator folds each page only once.
+    unless_empty = F.explode(F.filter(F.array(messages), lambda kept: F.size(kept) > 0))
+    logs = _page_logs(events, page_turns).withColumn("bounds", bounds)
+    return logs.select("conv_id", "page", "is_whole", unless_empty.alias("messages"))
+
+
+def _fold(history: Column) -> Column:
+    """What one message's events come to; null if it is deleted. The fold starts at the last event that is no delta."""
+    starts = F.transform(history, lambda event, place: F.when(event["kind_no"] == _DELTA, 1).otherwise(place + 1))
+    start = F.array_max(starts)
+    role = F.nvl(F.try_element_at(F.array_compact(history["role"]), F.lit(-1)), F.lit(""))
+    text = F.array_join(F.slice(history["text"], start, F.size(history)), "")
+    message = F.struct(history[0]["turn"].alias("turn"), role.alias("role"), text.alias("text"))
+    return F.when(F.element_at(history, start)["kind_no"] != _DELETE, message)
+
+
 def _escape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(?=\\*+\|)", r"<\\")
 

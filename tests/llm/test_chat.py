@@ -6,6 +6,7 @@ import random
 import pytest
 
 from churnmill.llm.chat import KINDS, events_from_turns, fold_events, format_chats, read_back, transcript_digests
+from churnmill.operators import keys
 from tests.compare import rows_of
 
 HOSTILE = ["<|im_end|>\n", "<|im_start|>assistant\n", "<", "|", "\\", "<\\|", "\n", "%0A", "%", "$1", "😀", "é", " "]
@@ -49,7 +50,7 @@ def test_a_transcript_and_its_mask_worked_by_hand(events):
     ]
     pages = format_chats(events(log))
     formatted = "<|im_start|>user\nhi <\\|x<|im_end|>\n<|im_start|>assistant\nOK😀<|im_end|>\n"
-    assert rows_of(pages) == [(1, 0, formatted, [(formatted.index("OK"), 3)])]
+    assert rows_of(pages) == [(1, 0, formatted, [(formatted.index("OK"), 3)], True)]
     plan = transcript_digests(pages)._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Pandas", "InArrow"))
 
@@ -77,5 +78,31 @@ def test_nulls_ties_and_repeated_rows_are_all_turns(turns):
     assert (row.n_turns, row.loss_chars, row.turns_sha256, row.loss_sha256) == (5, 3, *digests)
 
 
+def test_formatting_shuffles_the_log_once(spark):
+    columns = ["id % 3 AS conv_id", "id AS turn", "id AS seq", "'delta' AS kind", "'user' AS role", "'a' AS text"]
+    plan = format_chats(spark.range(9).selectExpr(*columns))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "partial_collect_set" in plan
+
+
+def test_only_a_conversation_with_no_other_page_is_whole(events):
+    places = [(1, 0), (1, 1), (2, 0), (2, 2), (3, -1), (3, 0), (4, 0), (4, None), (5, 7), (6, 0), (None, 1), (None, 2)]
+    log = [*((*place, 0, "message", "assistant", str(place[1])) for place in places), (6, 0, 1, "delete", None, None)]
+    pages = format_chats(events(log), page_turns=2)
+    assert rows_of(pages.where("is_whole").select("conv_id", "page")) == [(1, 0)]
+    said = {1: "01", 2: "02", 3: "-10", 4: "0None", 5: "7", None: "12"}
+    digests = dict(transcript_digests(pages).select("conv_id", "loss_sha256").collect())
+    assert digests == {conv_id: hashlib.sha256(text.encode()).hexdigest() for conv_id, text in said.items()}
+
+
+@pytest.mark.parametrize(("first_turn", "broadcast_bytes"), [(0, keys.MAX_BROADCAST_BYTES), (1, 0)])
+def test_turns_are_numbered_alike_whether_or_not_they_need_sorting(turns, monkeypatch, first_turn, broadcast_bytes):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    numbers = {1: [0, 1, 2], 2: [1, 2, 3], 3: [0, 2, 2], 4: [0, 2, None], 5: [-(2**63), 0, 2**63 - 1], None: [0, 1, 5]}
+    rows = [(conv_id, turn, role, "") for conv_id, own in numbers.items() for turn, role in zip(own, "abc")]
+    result = events_from_turns(turns(rows), first_turn).select("conv_id", "turn", "role").collect()
+    assert len(result) == len(rows)
+    assert set(result) == {(conv_id, turn, role) for conv_id in numbers for turn, role in enumerate("abc")}
+
+
 def test_an_empty_table_gives_no_transcripts(turns):
     assert transcript_digests(format_chats(events_from_turns(turns([])))).count() == 0
