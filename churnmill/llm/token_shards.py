@@ -98,14 +98,18 @@ class TokenShards:
         return _map_shards(self._placed(), unpack, schema)
 
     def tokens_at(self, positions: Sequence[int]) -> DataFrame:
-        """The ``token`` at each given ``position`` that lies inside the stream."""
+        """The ``token`` at each given ``position`` inside the stream. Only their shards are searched."""
         wanted = np.unique(np.array(positions, np.int64))
 
         def access(shard: _Shard) -> Iterator[Columns]:
             own = wanted[slice(*np.searchsorted(wanted, [shard.start, shard.start + shard.offsets[-1]]))]
             yield own, shard.ids.access(own - shard.start)
 
-        return _map_shards(self._placed(), access, "position long, token int")
+        holds = F.exists(F.lit(wanted), lambda at: at.between(F.col("start"), F.expr("start + n_tokens - 1")))
+        holders = self._placed().where(holds).select("part", "start_in_part").collect()
+        # There is at most one holder per position. Unlike the filter above, these two reach the files' statistics.
+        in_part, at_start = (F.col(key).isin({row[key] for row in holders}) for key in ("part", "start_in_part"))
+        return _map_shards(self._placed().where(in_part & at_start & holds), access, "position long, token int")
 
     def counts(self, tokens: Sequence[int]) -> DataFrame:
         """How often each given ``token`` occurs in the stream: two ranks per plane and shard."""
@@ -133,7 +137,7 @@ class TokenShards:
     def _placed(self) -> DataFrame:
         # There is one part per shuffle partition of the write.
         shards = self._read("shards", _SHARDS).join(F.broadcast(self._read("parts", _PARTS)), "part")
-        return shards.selectExpr("part_start + start_in_part AS start", "doc_ids", "lengths", "planes")
+        return shards.withColumn("start", F.expr("part_start + start_in_part"))
 
 
 def _library_encoder(spec: str) -> UnitEncoder:
@@ -189,7 +193,7 @@ def _map_shards(shards: DataFrame, function: Callable[[_Shard], Iterator[Columns
                 matrix = WaveletMatrix([BitPlane(plane, int(offsets[-1])) for plane in planes.as_py()])
                 yield from map(make_batch, function(_Shard(start.as_py(), doc_ids.values, offsets, matrix)))
 
-    return shards.mapInArrow(run, schema)
+    return shards.select("start", "doc_ids", "lengths", "planes").mapInArrow(run, schema)
 
 
 def _to_binaries(values: np.ndarray, lengths: np.ndarray) -> pa.Array:

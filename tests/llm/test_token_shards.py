@@ -46,6 +46,9 @@ def test_odd_rows_come_back_in_order_and_can_be_searched(documents, tmp_path):
 
     places = [0, 1999, 2000, 7777, len(stream) - 1]
     assert rows_of(shards.tokens_at([-1, *places, len(stream)])) == [(place, stream[place][2]) for place in places]
+    assert shards.tokens_at([]).count() == shards.tokens_at([len(stream)]).count() == 0
+    plan = shards.tokens_at([0])._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(part,0), EqualTo(start_in_part,0)" in plan
     assert rows_of(shards.counts([1, 40_000])) == [(1, len(rows)), (40_000, 0)]
     token = stream[5][2]
     assert rows_of(shards.occurrences(token)) == [(at, *own[:2]) for at, own in enumerate(stream) if own[2] == token]
