@@ -46,33 +46,40 @@ class SubstringTables:
         substrings = codes.view(np.uint16)
         self._bases = np.arange(substrings.shape[1]) << SUBSTRING_BITS
         keys = (substrings + self._bases).ravel()
-        self._rows = np.argsort(keys) // len(self._bases)
-        self._counts = np.bincount(keys, minlength=len(self._bases) << SUBSTRING_BITS)
-        self._starts, self._is_filled = offsets_of(self._counts), self._counts > 0
+        self._rows = (np.argsort(keys) // len(self._bases)).astype(np.int32)
+        self._counts = np.bincount(keys, minlength=len(self._bases) << SUBSTRING_BITS).astype(np.int32)
+        self._starts, self._is_filled = offsets_of(self._counts).astype(np.int32), self._counts > 0
         weights = np.bitwise_count(np.arange(1 << SUBSTRING_BITS))
         self._flips = [np.flatnonzero(weights == weight) for weight in range(SUBSTRING_BITS + 1)]
 
     def nearest(self, code: np.ndarray, at_least: int) -> np.ndarray:
         """Every row within the smallest Hamming radius that holds ``at_least`` rows; all rows if there are fewer.
 
-        A code that differs in more than s bits of each of m substrings differs in at least m (s + 1) bits. So once
-        each table has been probed with up to s flips, every nearer code has been seen.
+        Once all m tables have been probed with fewer than s flips, and t of them with s flips, a code that has not been
+        seen differs in at least m s + t bits. Probing ends as soon as that exceeds the radius, which narrows as codes
+        are found.
         """
-        keys, is_seen = code.view(np.uint16) + self._bases, np.zeros(len(self._codes), bool)
+        keys, last = code.view(np.uint16) + self._bases, min(at_least, len(self._codes)) - 1
+        radius = SUBSTRING_BITS * len(keys)
+        distances, is_seen = np.full(len(self._codes), radius + 1, np.int32), np.zeros(len(self._codes), bool)
         for weight, flips in enumerate(self._flips):
-            probes = (keys[:, None] ^ flips).ravel()
-            probes = probes.compress(self._is_filled[probes])
-            is_seen[self._rows[ranges(self._starts[probes], self._counts[probes])]] = True
-            rows = np.flatnonzero(is_seen)
-            distances = hamming(self._codes[rows], code)
-            if np.count_nonzero(distances < len(keys) * (weight + 1)) >= at_least:
-                return rows[distances <= np.partition(distances, at_least - 1)[at_least - 1]]
-        return rows
+            if radius < len(keys) * weight:
+                break
+            probes = (keys[: radius - len(keys) * weight + 1, None] ^ flips).ravel()
+            probes, was_seen = probes.compress(self._is_filled.take(probes)), is_seen.copy()
+            is_seen[self._rows.take(ranges(self._starts.take(probes), self._counts.take(probes)))] = True
+            new = np.flatnonzero(is_seen > was_seen)
+            distances[new] = hamming(self._codes.take(new, axis=0), code)
+            inside = distances[distances <= radius]
+            if len(inside) > last:
+                radius = int(np.partition(inside, last)[last])
+        return np.flatnonzero(distances <= radius)
 
 
 def hamming(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
     """In how many bits each of ``codes`` differs from ``code``."""
-    return np.bitwise_count((codes ^ code).view(np.uint64)).sum(axis=1, dtype=np.int64)
+    by_word = (np.bitwise_count((words ^ word).view(np.uint64)) for words, word in zip(codes.T, code))
+    return sum(by_word, np.zeros(len(codes), np.int32))
 
 
 def _nearest_rotation(matrix: np.ndarray) -> np.ndarray:

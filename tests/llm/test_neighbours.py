@@ -39,6 +39,16 @@ def test_probing_finds_every_code_within_the_radius(at_least):
         assert np.array_equal(tables.nearest(code, at_least), np.flatnonzero(distances <= radius))
 
 
+def test_probing_ends_early_without_losing_codes_whose_differences_are_spread_evenly():
+    # Code number d has d bits set, dealt in turn to its four substrings: the last that probing would meet.
+    counts = (np.arange(65)[:, None] + np.arange(3, -1, -1)) // 4
+    codes = np.repeat(((1 << counts) - 1).astype(np.uint16), 2, axis=0)
+    codes[::2] = codes[::2, ::-1]
+    tables = SubstringTables(codes.view(np.int64))
+    for distance in range(65):
+        assert np.array_equal(tables.nearest(np.zeros(1, np.int64), 2 * distance + 1), np.arange(2 * distance + 2))
+
+
 @pytest.mark.parametrize("shape", ["even", "clustered", "uneven_lengths"])
 def test_recall_holds_over_several_shards_and_blocks(embeddings, monkeypatch, shape):
     monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 80)
