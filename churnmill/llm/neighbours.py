@@ -3,6 +3,9 @@
 Every vector gets a binary code and a shard, by a hash of its id, so that copies of one vector spread evenly. A
 task takes one shard and one block of queries, retrieves every code within a Hamming radius of each query,
 and reranks those rows by their floats. Only the best few per query and shard are shuffled to be merged.
+
+Blocks are searched one after the other, and each one's answers are stored. So the shuffle files hold one copy of the
+index however many queries there are, and a lost executor costs no finished block.
 """
 
 import math
@@ -10,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnmill.llm.batches import batch_maker
@@ -24,7 +27,7 @@ CODE_BITS = 256
 SAMPLE_ROWS = 8192
 CALIBRATION_QUERIES = 200
 SHARD_ROWS = 16_384
-BLOCK_QUERIES = 4096
+BLOCK_QUERIES = 16_384
 
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -70,9 +73,31 @@ class NeighbourIndex:
         id. Queries take part on the same terms as indexed rows. The radius is as wide as it takes to reach
         ``recall`` against brute force within the sample.
         """
-        quantizer, share, make_batch = self.quantizer, self.shortlist_share(k, recall), batch_maker(_FOUND)
+        if k < 1 or shard_rows < 1 or not 0 < recall <= 1:
+            raise ValueError("k and the shard size must be positive, and the recall above 0 and at most 1")
+        share, results = self.shortlist_share(k, recall), Workspace(queries.sparkSession)
+        with Workspace(queries.sparkSession) as work:
+            wanted = work.store("queries", _usable(queries).where(F.size("vector") == self.sample.shape[1]))
+            n_blocks = wanted.count() // BLOCK_QUERIES + 1
+            for block_no in range(n_blocks):
+                block = wanted.where(f"pmod(xxhash64('block', vec_id), {n_blocks}) = {block_no}")
+                found = results.store("neighbours", self._search_block(block, k, share, shard_rows), append=True)
+        return found
+
+    def shortlist_share(self, k: int, recall: float) -> float:
+        """The share of the sample, nearest by code, that holds ``recall`` of its rows' true ``k`` nearest."""
+        codes, needed = self.quantizer.encode(self.sample), []
+        for query, code in zip(self.sample[:CALIBRATION_QUERIES], codes):
+            by_code = hamming(codes, code)
+            truth = np.argsort(_distances(self.sample, query))[1 : k + 1]
+            needed.extend(np.searchsorted(np.sort(by_code), by_code[truth]) + 1)
+        return float(np.quantile(needed or [1], recall)) / len(self.sample)
+
+    def _search_block(self, queries: DataFrame, k: int, share: float, shard_rows: int) -> DataFrame:
+        """Send a block of queries to every shard, rerank a ``share`` of each shard per query, and merge the best."""
+        quantizer, n_shards, make_batch = self.quantizer, self.n_rows // shard_rows + 1, batch_maker(_FOUND)
 
-        def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
+        def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
             found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
             if len(block) and len(shard):
                 ids, vectors, wanted = shard["vec_id"].to_numpy(), _matrix(shard["vector"]), _matrix(block["vector"])
@@ -86,26 +111,11 @@ class NeighbourIndex:
                     found.append((np.full(len(best), query_id), ids[near[best]], distances[best]))
             return pa.Table.from_batches([make_batch(map(np.concatenate, zip(*found)))])
 
-        wanted = _usable(queries).where(F.size("vector") == self.sample.shape[1])
-        counts = {"shard": self.n_rows // shard_rows + 1, "block": wanted.count() // BLOCK_QUERIES + 1}
-
-        def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
-            dealt = rows.withColumn(own, F.expr(f"int(pmod(xxhash64('{own}', vec_id), {counts[own]}))"))
-            return dealt.withColumn(other, F.expr(f"explode(sequence(0, {counts[other] - 1}))")).groupBy(*counts)
-
-        pairs = tiles(wanted, "block", "shard").cogroup(tiles(self.rows, "shard", "block"))
+        visits = queries.withColumn("shard", F.expr(f"explode(sequence(0, {n_shards - 1}))")).groupBy("shard")
+        shards = self.rows.withColumn("shard", F.expr(f"int(pmod(xxhash64('shard', vec_id), {n_shards}))"))
+        candidates = visits.cogroup(shards.groupBy("shard")).applyInArrow(search_shard, _FOUND)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        ranked = pairs.applyInArrow(search_tile, _FOUND).select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
-
-    def shortlist_share(self, k: int, recall: float) -> float:
-        """The share of the sample, nearest by code, that holds ``recall`` of its rows' true ``k`` nearest."""
-        codes, needed = self.quantizer.encode(self.sample), []
-        for query, code in zip(self.sample[:CALIBRATION_QUERIES], codes):
-            by_code = hamming(codes, code)
-            truth = np.argsort(_distances(self.sample, query))[1 : k + 1]
-            needed.extend(np.searchsorted(np.sort(by_code), by_code[truth]) + 1)
-        return float(np.quantile(needed or [1], recall)) / len(self.sample)
+        return candidates.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -22,13 +22,13 @@ class Workspace:
         system, folder = files.locate(self._spark, self._scratch.folder)
         system.delete(folder, True)
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write the rows and read them back. The shuffle files that led to them are freed at once."""
+    def store(self, name: str, rows: DataFrame, append: bool = False) -> DataFrame:
+        """Write the rows and read the table back. The shuffle files that led to them are freed at once."""
         settings, path = self._spark.conf, self._scratch.path(name)
         before = settings.get(_FREE_SHUFFLES)
         settings.set(_FREE_SHUFFLES, "true")
         try:
-            rows.write.parquet(path)
+            rows.write.parquet(path, mode="append" if append else "error")
         finally:
             settings.set(_FREE_SHUFFLES, before)
         return self._spark.read.schema(rows.schema).parquet(path)
