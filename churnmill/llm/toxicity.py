@@ -4,11 +4,12 @@ Unlabelled text is clean text with a share ``prior`` of toxic text mixed in. So
 estimated as the loss on unlabelled text minus ``prior`` times that on toxic text. A flexible model drives this
 estimate below zero by memorising its examples; the non-negative risk (Kiryo et al., 2017) stops it at zero.
 
-The model is linear in the presence of terms, which are words and word stems, with non-negative weights, and in the
-logarithm of the length. Clean text around a toxic passage therefore hardly dilutes it.
+The model is linear in the strengths of terms, which are words and word stems, with non-negative weights, and in the
+logarithm of the length. Clean text around a toxic passage therefore hardly dilutes it. A term's strength is 1 for one
+use and approaches 2 for many, so a repeated insult counts for more than a chance mention.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,11 @@ MIN_EXAMPLES = 3
 MIN_EVIDENCE = 6.0
 SPARSITY = 0.03
 TRAINING_STEPS = 400
+# Each step hides this share of the terms, so that those which mostly come together also earn weights of their own.
+DROPOUT = 0.3
 
 _LETTERS = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
-_SAMPLE = "text_hash long, family long, is_toxic boolean, n_words long, terms array<int>"
+_SAMPLE = "text_hash long, family long, is_toxic boolean, n_words long, terms array<int>, uses array<int>"
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,7 @@ class ToxicityModel:
 
         def scores(texts: pa.Array) -> np.ndarray:
             terms, text_nos, n_words = _terms(texts)
-            return sigmoid(_Design.of(terms, text_nos, n_words, self.terms).times(self.weights))
+            return sigmoid(_Design.of(terms, np.ones_like(terms), text_nos, n_words, self.terms).times(self.weights))
 
         return text_function(scores, "double")(text.cast("string"))
 
@@ -96,8 +99,8 @@ def fit_toxicity(
         rows = _restricted(sample, terms)
         rows = draw(rows, max_positives + max_unlabelled, "text_hash", "is_toxic").toArrow()
 
-    held, n_held = from_lists(rows["terms"].combine_chunks())
-    design = _Design.of(held, owners(n_held), rows["n_words"].to_numpy(), terms)
+    (held, n_held), (uses, _) = (from_lists(rows[name].combine_chunks()) for name in ("terms", "uses"))
+    design = _Design.of(held, uses, owners(n_held), rows["n_words"].to_numpy(), terms)
     return ToxicityModel(terms, _minimise_risk(design, rows["is_toxic"].to_numpy(), prior))
 
 
@@ -112,36 +115,45 @@ def non_negative_risk(margins: np.ndarray, is_toxic: np.ndarray, prior: float) -
 
 @dataclass(frozen=True)
 class _Design:
-    """A sparse matrix with a row per text: ones for its terms, then minus its log length, then a one."""
+    """A sparse matrix with a row per text: its terms' strengths, then minus its log length, then a one."""
 
     rows: np.ndarray
     columns: np.ndarray
+    strengths: np.ndarray
     lengths: np.ndarray
     n_terms: int
 
     @classmethod
-    def of(cls, terms: np.ndarray, text_nos: np.ndarray, n_words: np.ndarray, known: np.ndarray) -> "_Design":
+    def of(
+        cls, terms: np.ndarray, uses: np.ndarray, text_nos: np.ndarray, n_words: np.ndarray, known: np.ndarray
+    ) -> "_Design":
         places = pc.index_in(terms, pa.array(known))
         found = np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False))
-        cells = np.unique(text_nos[found] << 32 | places.drop_null().to_numpy())
-        return cls(cells >> 32, cells & 0xFFFFFFFF, np.log1p(n_words / 100), len(known))
+        cells, cell_nos = np.unique(text_nos[found] << 32 | places.drop_null().to_numpy(), return_inverse=True)
+        totals = np.bincount(cell_nos, uses[found])
+        return cls(cells >> 32, cells & 0xFFFFFFFF, 2 * totals / (totals + 1), np.log1p(n_words / 100), len(known))
+
+    def thinned(self, random: np.random.Generator) -> "_Design":
+        is_shown = random.random(len(self.strengths)) >= DROPOUT
+        return replace(self, strengths=self.strengths * is_shown / (1 - DROPOUT))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        by_terms = np.bincount(self.rows, weights[self.columns], len(self.lengths))
+        by_terms = np.bincount(self.rows, weights[self.columns] * self.strengths, len(self.lengths))
         return by_terms - weights[-2] * self.lengths + weights[-1]
 
     def transposed_times(self, slopes: np.ndarray) -> np.ndarray:
-        by_term = np.bincount(self.columns, slopes[self.rows], self.n_terms)
+        by_term = np.bincount(self.columns, slopes[self.rows] * self.strengths, self.n_terms)
         return np.concatenate([by_term, [-slopes @ self.lengths, slopes.sum()]])
 
 
 def _minimise_risk(design: _Design, is_toxic: np.ndarray, prior: float) -> np.ndarray:
     """The weights with the least risk, where a unit of weight costs as much as ``SPARSITY`` missed examples."""
     is_weight = np.arange(design.n_terms + 2) <= design.n_terms
-    price = SPARSITY * prior / max(is_toxic.sum(), 1)
+    price, random = SPARSITY * prior / max(is_toxic.sum(), 1), np.random.default_rng(0)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        return design.transposed_times(non_negative_risk(design.times(weights), is_toxic, prior)[1]) + price * is_weight
+        shown = design.thinned(random)
+        return shown.transposed_times(non_negative_risk(shown.times(weights), is_toxic, prior)[1]) + price * is_weight
 
     start = np.where(is_weight, 0.0, -2.0)
     return adam(gradient, start, TRAINING_STEPS, rate=0.1, floor=np.where(is_weight, 0.0, -np.inf))
@@ -160,16 +172,16 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _describe(batch: pa.RecordBatch) -> Columns:
     """Rows of ``_SAMPLE``. A text's family is its smallest shingle hash, which its near copies usually share."""
     terms, text_nos, n_words = _terms(batch["text"])
-    cells = np.sort(text_nos << 32 | terms.view(np.uint32))
-    cells = cells[np.diff(cells, prepend=-1) > 0]
-    distinct = to_lists(cells.astype(np.int32), np.bincount(cells >> 32, minlength=len(batch)))
+    cells, uses = np.unique(text_nos << 32 | terms.view(np.uint32), return_counts=True)
+    n_distinct = np.bincount(cells >> 32, minlength=len(batch))
+    lists = [to_lists(values.astype(np.int32), n_distinct) for values in (cells, uses)]
 
     words = Words.of(batch["text"])
     shingles, counts = words.shingles(5)
     families = np.zeros(len(batch), np.int64)
     families[counts > 0] = np.minimum.reduceat(shingles.view(np.int64), offsets_of(counts[counts > 0])[:-1])
     text_hashes = words.span_hashes(words.text_starts[:-1], np.diff(words.text_starts)).view(np.int64)
-    return text_hashes, families, batch["is_toxic"], n_words, distinct
+    return text_hashes, families, batch["is_toxic"], n_words, *lists
 
 
 def _candidate_terms(sample: DataFrame, prior: float) -> np.ndarray:
@@ -195,4 +207,5 @@ def _candidate_terms(sample: DataFrame, prior: float) -> np.ndarray:
 
 def _restricted(sample: DataFrame, terms: np.ndarray) -> DataFrame:
     """The sample with only the given terms."""
-    return sample.withColumn("terms", F.expr(f"filter(terms, term -> term IN ({', '.join(map(str, terms))}))"))
+    kept = F.expr(f"filter(arrays_zip(terms, uses), cell -> cell.terms IN ({', '.join(map(str, terms))}))")
+    return sample.withColumn("kept", kept).select("text_hash", "is_toxic", "n_words", "kept.terms", "kept.uses")

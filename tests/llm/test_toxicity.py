@@ -44,6 +44,15 @@ def test_confirmed_examples_and_a_prior_find_the_unlabelled_toxic_texts(document
     assert clean.columns == documents([]).columns and clean.count() == len(unseen) - 26
 
 
+def test_repeating_an_insult_raises_the_score_by_less_and_less(documents, frame):
+    confirmed = frame("doc_id long, toxic int", [(number, 1) for number in range(0, 800, 16)])
+    model = fit_toxicity(documents([(number, text(number)) for number in range(800)]), confirmed, prior=1 / 8)
+    texts = [(uses, " ".join([INSULTS[0]] * uses + ["-"] * (60 - uses))) for uses in range(4)]
+    scores = score_toxicity(documents(texts), model).toPandas().sort_values("doc_id").score.to_numpy()
+    gains = np.diff(np.log(scores / (1 - scores)))
+    assert gains[0] > gains[1] > gains[2] > 0
+
+
 def test_without_examples_nothing_is_toxic(documents, frame):
     model = fit_toxicity(documents([]), frame("doc_id long, toxic int", []))
     assert [row.predicted for row in score_toxicity(documents([(None, text(8))]), model).collect()] == [0]
