@@ -1,8 +1,10 @@
-"""Main-text extraction that learns each site's template from a suffix array over its pages.
+"""Main-text extraction that learns each site's template from suffix arrays over all its pages.
 
-Pages are grouped by host, and a large host is dealt out over shards of a few hundred pages. A shard's token
-streams, words and element boundaries alike, are concatenated. The suffix array shows which tokens lie in long
-substrings that distinct pages repeat. Blocks covered by such template text go, and the unique runs stay.
+Pages are parsed into shards of a few hundred. A shard's token streams, words and element boundaries alike, are
+concatenated, and its suffix array counts the distinct pages of a host that have each window of tokens. These counts
+are summed over all shards by the windows' 64-bit hashes, which shows the tokens that lie in long substrings that a
+host repeats anywhere. Blocks covered by such template text go, and the unique runs stay. Every decision is taken
+from totals over the whole host, so shards only bound a task's memory.
 
 Repetition cannot reveal the template of a host with one or two pages, nor unique furniture such as comments.
 So markup then removes what it names as furniture, and what lies outside a declared article or after the element
@@ -10,26 +12,31 @@ that holds the site's unique runs.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from itertools import groupby
-from operator import attrgetter
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnmill.llm.batches import batch_maker
-from churnmill.llm.html_blocks import ARTICLE, Block, read_blocks
-from churnmill.llm.ragged import offsets_of, owners, run_sums
-from churnmill.llm.suffix_array import pages_sharing
-from churnmill.llm.words import Words
+from churnmill.llm.batches import Columns
+from churnmill.llm.html_blocks import ARTICLE
+from churnmill.llm.html_shards import Shard, map_shards, pack_pages
+from churnmill.llm.postings import Buckets, Postings
+from churnmill.llm.ragged import offsets_of, run_sums, to_lists
+from churnmill.llm.suffix_array import pages_sharing, window_counts
+from churnmill.llm.words import first_appearances
 from churnmill.llm.workspace import Workspace
 from churnmill.operators.keys import lookup_join
 
-# A shard holds about this many pages, and fewer if they have more than PAGE_BYTES each.
+# A shard holds at most this many pages, and fewer if they are long.
 SHARD_PAGES = 256
-PAGE_BYTES = 32 * 1024
+# Window hashes outweigh the text, so they are summed and joined back in parts, one part's shuffle on disk at a time.
+PARTS = 4
+# A bucket sums as many windows as this much compressed text has.
+BUCKET_PACKED_BYTES = 2 * 1024**2
 
 MIN_REPEAT_TOKENS = 8
 # A block, or a place in the layout, is covered if this share of its words is.
@@ -40,91 +47,168 @@ EVERYWHERE_PAGES = 5
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _EXTRACTED = "page_id long, url string, text string, n_template_words long"
+# Shards that share a 32-bit address also get each other's totals, which does no harm.
+_ADDRESS = "int(xxhash64(shard) >> 32)"
+_REPEATS = "address int, hashes array<long>, counts array<long>"
+_COVERAGE = "shard long, is_everywhere array<boolean>, key array<long>, repeated array<long>, words array<long>"
+_CHOICES = "shard long, stays array<boolean>, n_template_words array<long>, key array<long>, weight array<long>"
 
 
 def extract_main_text(pages: DataFrame, shard_pages: int = SHARD_PAGES) -> DataFrame:
     """The article of each whole ``html`` page: its blocks in page order, one per line.
 
     Returns one row per input row: ``page_id``, ``url``, ``text``, ``n_chars`` and ``n_template_words``, the words that
-    went as repeated template.
+    went as repeated template. The result depends neither on ``shard_pages`` nor on the layout of the table.
 
     Null or empty html gives an empty text. Pages without a readable host count as one site. Pages with the same
     content count once, and repetition never empties a page, so copies keep their text. Null and repeated ids pass
     through. Other columns are ignored, and an empty table gives an empty result.
     """
     rows = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", "nvl(string(html), '') AS html")
-    rows = rows.withColumn("host", F.lower(F.regexp_extract(F.expr("nvl(url, '')"), _HOST, 1)))
-    load = F.sum(F.greatest(F.octet_length("html"), F.lit(PAGE_BYTES))) / (shard_pages * PAGE_BYTES)
-    large_hosts = rows.groupBy("host").agg(F.ceil(load).alias("n_shards")).where("n_shards > 1")
-    large_hosts = Workspace(pages.sparkSession).store("large_hosts", large_hosts)
-    shard = F.expr("pmod(xxhash64(page_id, url, html), nvl(n_shards, 1))")
-    make_batch = batch_maker(_EXTRACTED)
-
-    def extract(group: pa.Table) -> pa.Table:
-        blocks = [read_blocks(page) for page in group["html"].to_pylist()]
-        distinct = list(dict.fromkeys(blocks))
-        results = dict(zip(distinct, zip(*_main_texts(distinct))))
-        keys = [group[name].combine_chunks() for name in ("page_id", "url")]
-        return pa.Table.from_batches([make_batch([*keys, *map(list, zip(*map(results.get, blocks)))])])
-
-    shards = lookup_join(rows, large_hosts, ["host"], "left").withColumn("shard", shard).groupBy("host", "shard")
-    extracted = shards.applyInArrow(extract, _EXTRACTED)
+    rows = rows.withColumn("site", F.xxhash64(F.lower(F.regexp_extract(F.expr("nvl(url, '')"), _HOST, 1))))
+    tables = Workspace(pages.sparkSession)
+    shards = tables.store("shards", pack_pages(rows, shard_pages))
+    shards = lookup_join(shards.drop("contents"), tables.store("copies", _copies(shards)), ["shard"], "left")
+    parsed = shards.drop("page_ids", "urls")
+
+    with Workspace(pages.sparkSession) as work:
+        coverage = _store_coverage(parsed, _store_repeats(parsed, work), work)
+        slots = coverage.selectExpr("shard", "inline(arrays_zip(key, repeated, words))")
+        covered = parsed.drop("text").join(coverage.select("shard", "is_everywhere"), "shard")
+        choices = tables.store("choices", map_shards(_with_totals(covered, slots, work, "slots"), _choose, _CHOICES))
+
+    weights = choices.selectExpr("shard", "inline(arrays_zip(key, weight))")
+    chosen = shards.join(choices.select("shard", "stays", "n_template_words"), "shard")
+    extracted = map_shards(_with_totals(chosen, weights, tables, "weights"), _main_texts, _EXTRACTED)
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_template_words")
 
 
-def _main_texts(pages: Sequence[Sequence[Block]]) -> tuple[list[str], list[int]]:
-    """For the distinct pages of a shard, each one's text and its number of template words."""
-    per_page, blocks = np.array(list(map(len, pages))), [block for page in pages for block in page]
-    if not blocks:
-        return [""] * len(pages), [0] * len(pages)
-    texts, slots, is_furniture, levels, *_ = zip(*blocks)
-    words, page_nos = Words.of(pa.array(texts)), owners(per_page)
-    is_furniture, levels = np.array(is_furniture), np.array(levels)
-    is_template = _template_blocks(words, np.array(slots, np.uint64), per_page, levels == ARTICLE)
-
-    best_level = np.zeros(len(pages), np.int64)
+def _copies(shards: DataFrame) -> DataFrame:
+    """For each shard that has any, the places of the pages whose content an earlier page of their host has."""
+    pages = shards.selectExpr("shard", "posexplode(arrays_zip(sites, contents)) AS (place, page)")
+    firsts = pages.groupBy("page.sites", "page.contents").agg(F.min(F.struct("shard", "place")).alias("first"))
+    originals = firsts.select("first.*").groupBy("shard").agg(F.collect_list("place").alias("originals"))
+    copies = "array_except(sequence(0, size(sites) - 1), nvl(originals, array())) AS copies"
+    return shards.join(originals, "shard", "left").selectExpr("shard", copies).where("size(copies) > 0")
+
+
+def _store_repeats(shards: DataFrame, work: Workspace) -> DataFrame:
+    """Rows of ``_REPEATS``: the ``hashes`` of a shard's windows that several pages of a host have, and how many do."""
+    n_bytes = shards.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = Buckets(n_bytes // (PARTS * BUCKET_PACKED_BYTES) + 1)
+    for part in range(PARTS):
+        posted = buckets.post(shards.withColumn("doc_id", F.expr(_ADDRESS)), partial(_post_windows, part))
+        repeats = work.store("repeats", buckets.reduce(posted, _sum_windows, _REPEATS), append=True)
+    return repeats
+
+
+def _store_coverage(shards: DataFrame, repeats: DataFrame, work: Workspace) -> DataFrame:
+    """Each shard's row of ``_COVERAGE``, from its ``repeats`` and its hosts' numbers of distinct pages."""
+    sites = shards.selectExpr("shard", "copies", "posexplode(sites) AS (place, key)").groupBy("shard", "key")
+    sites = sites.agg(F.expr("count_if(copies IS NULL OR NOT array_contains(copies, place)) AS n_pages"))
+    sized = _with_totals(shards, work.store("sites", sites), work, "sizes")
+    addresses = shards.selectExpr("shard", f"{_ADDRESS} AS address")
+    for part in range(PARTS):
+        found = repeats.where(f"pmod(address, {PARTS}) = {part}").join(addresses, "address")
+        found = found.groupBy("shard").agg(F.collect_list(F.struct("hashes", "counts")).alias("pieces"))
+        found = found.selectExpr("shard", "flatten(pieces.hashes) AS hashes", "flatten(pieces.counts) AS counts")
+        counted = sized.where(f"pmod({_ADDRESS}, {PARTS}) = {part}").join(found, "shard", "left")
+        coverage = work.store("coverage", map_shards(counted, _coverage, _COVERAGE), append=True)
+    return coverage
+
+
+def _post_windows(part: int, batch: pa.RecordBatch) -> tuple[Postings, np.ndarray]:
+    """One posting per shard and window in a part of the hashes. Its id holds the shard's address and page count."""
+    pieces = []
+    for shard in Shard.each(batch):
+        tokens, lengths, _ = shard.tokens()
+        # A copy adds nothing to the counts, but its windows are posted so that their totals come back.
+        hashes, counts = window_counts(tokens, lengths, MIN_REPEAT_TOKENS, shard.is_original)
+        is_due = hashes % PARTS == part
+        pieces.append((shard.row["doc_id"].as_py() << 32 | counts[is_due], hashes[is_due].view(np.uint64)))
+    ids, hashes = map(np.concatenate, zip(*pieces))
+    return Postings(ids, hashes, np.zeros(len(ids), bool)), hashes
+
+
+def _sum_windows(postings: Postings) -> Columns:
+    """Rows of ``_REPEATS``: for each address, its windows that are on several pages, with their totals."""
+    codes = first_appearances(postings.values)[0]
+    totals = np.bincount(codes, postings.doc_ids & 0xFFFFFFFF).astype(np.int64)[codes]
+    repeats = np.flatnonzero(totals > 1)
+    repeats = repeats[np.argsort(postings.doc_ids[repeats])]
+    addresses, lengths = np.unique((postings.doc_ids[repeats] >> 32).astype(np.int32), return_counts=True)
+    return addresses, to_lists(postings.values[repeats].view(np.int64), lengths), to_lists(totals[repeats], lengths)
+
+
+def _with_totals(shards: DataFrame, parts: DataFrame, work: Workspace, name: str) -> DataFrame:
+    """Sum the amounts in ``parts``, one row per ``shard`` and ``key``, and give each shard its keys' ``totals``."""
+    amounts = parts.drop("shard", "key").columns
+    sums = parts.groupBy("key").agg(*(F.sum(F.col(amount).cast("decimal(38)")).alias(amount) for amount in amounts))
+    wanted = lookup_join(parts.select("shard", "key"), work.store(name, sums), ["key"], "inner")
+    totals = wanted.groupBy("shard").agg(F.collect_list(F.struct("key", *amounts)).alias("totals"))
+    return shards.join(totals, "shard", "left")
+
+
+def _totals(shard: Shard, amount: str, keys: np.ndarray) -> np.ndarray:
+    """The sum of an amount over all shards, for each of the given keys."""
+    sums = {entry["key"]: float(entry[amount]) for entry in shard.row["totals"].as_py() or []}
+    return np.array([sums[key] for key in keys.tolist()])
+
+
+def _coverage(shard: Shard) -> Columns:
+    """A row of ``_COVERAGE``: whether each block is on most pages of its host; each slot's repeated and all words."""
+    (tokens, lengths, is_word), n_words = shard.tokens(), shard.blocks["n_words"]
+    repeats = shard.array("hashes"), shard.array("counts")
+    n_pages = pages_sharing(tokens, lengths, MIN_REPEAT_TOKENS, repeats)[is_word]
+    most = np.maximum(EVERYWHERE_PAGES, EVERYWHERE_SHARE * _totals(shard, "n_pages", shard.sites))
+    is_everywhere = run_sums(n_pages >= np.repeat(most[shard.page_nos], n_words), n_words) >= COVERED_SHARE * n_words
+
+    slots, slot_nos = np.unique(shard.slots, return_inverse=True)
+    amounts = [amount * shard.is_original[shard.page_nos] for amount in (run_sums(n_pages > 1, n_words), n_words)]
+    sums = [np.bincount(slot_nos, amount).astype(np.int64) for amount in amounts]
+    return [[cell] for cell in (shard.row["shard"].as_py(), is_everywhere, slots, *sums)]
+
+
+def _choose(shard: Shard) -> Columns:
+    """A row of ``_CHOICES``: the blocks that stay, each page's template words, and the weight of each slot's runs."""
+    per_page, page_nos = shard.per_page, shard.page_nos
+    n_words, is_furniture, levels = (shard.blocks[name] for name in ("n_words", "is_furniture", "level"))
+    # Template is on most pages, or fills a place in the layout whose text is nearly always a repeat.
+    is_covered = _totals(shard, "repeated", shard.slots) >= COVERED_SHARE * _totals(shard, "words", shard.slots)
+    is_template = shard.array("is_everywhere") | is_covered & (levels != ARTICLE)
+
+    best_level = np.zeros(len(per_page), np.int64)
     np.maximum.at(best_level, page_nos, levels * ~is_furniture)
     is_eligible = ~is_furniture & (levels == best_level[page_nos])
 
     # A page that would lose everything, or most of its declared article, is a near copy of the others.
-    eligible = run_sums(words.counts * is_eligible, per_page)
-    unique = run_sums(words.counts * (is_eligible & ~is_template), per_page)
+    eligible = run_sums(n_words * is_eligible, per_page)
+    unique = run_sums(n_words * (is_eligible & ~is_template), per_page)
     is_copy = (unique == 0) | (best_level == ARTICLE) & (2 * unique < eligible)
     is_template &= ~(is_copy[page_nos] & is_eligible)
 
-    kept, shared_depth = [[] for _ in pages], 0
-    for page_no, block, stays in zip(page_nos.tolist(), blocks, (is_eligible & ~is_template).tolist()):
-        shared_depth = min(shared_depth, block.shared_depth)
-        if stays:
-            kept[page_no].append(block._replace(shared_depth=shared_depth))
-            shared_depth = block.depth
-    articles = ["\n".join(block.text for block in page) for page in _without_tails(kept)]
-    return articles, run_sums(words.counts * is_template, per_page).tolist()
-
-
-def _without_tails(pages: list[list[Block]]) -> Iterator[list[Block]]:
-    """End each page that declares no article with the element around its body, where the site's long runs are."""
-    weights = Counter()
-    for page in pages:
-        for slot, run in groupby(page, attrgetter("slot")):
-            weights[slot] += sum(len(block.text) for block in run) ** 2
-    for page in pages:
-        if page and page[0].level < ARTICLE:
-            last = max(range(len(page)), key=lambda place: (weights[page[place].slot], place))
-            beyond = (at for at in range(last + 1, len(page)) if page[at].shared_depth < page[last].depth - 1)
-            page = page[: next(beyond, None)]
-        yield page
-
-
-def _template_blocks(words: Words, slots: np.ndarray, per_page: np.ndarray, in_article: np.ndarray) -> np.ndarray:
-    """Whether each block is on most pages, or fills a place in the layout whose text is nearly always a repeat."""
-    bounds = offsets_of(words.counts)
-    edges = np.column_stack([bounds[:-1], bounds[1:]]).ravel()
-    tokens = np.insert(words.hashes(), edges, np.column_stack([slots, ~slots]).ravel())
-    is_word = np.insert(np.ones(bounds[-1], bool), edges, False)
-    n_pages = pages_sharing(tokens, run_sums(words.counts + 2, per_page), MIN_REPEAT_TOKENS)[is_word]
-
-    everywhere = run_sums(n_pages >= max(EVERYWHERE_PAGES, EVERYWHERE_SHARE * len(per_page)), words.counts)
-    slot_nos, repeated = np.unique(slots, return_inverse=True)[1], run_sums(n_pages > 1, words.counts)
-    is_template_slot = np.bincount(slot_nos, repeated) >= COVERED_SHARE * np.bincount(slot_nos, words.counts)
-    return (everywhere >= COVERED_SHARE * words.counts) | is_template_slot[slot_nos] & ~in_article
+    stays = is_eligible & ~is_template
+    weights, sizes = Counter(), shard.blocks["n_chars"] * shard.is_original[page_nos]
+    kept = zip(*(column[stays].tolist() for column in (page_nos, shard.slots, sizes)))
+    for (_, slot), run in groupby(kept, itemgetter(0, 1)):
+        weights[slot] += sum(size for *_, size in run) ** 2
+    n_removed = run_sums(n_words * is_template, per_page)
+    return [[cell] for cell in (shard.row["shard"].as_py(), stays, n_removed, list(weights), list(weights.values()))]
+
+
+def _main_texts(shard: Shard) -> Columns:
+    """Rows of ``_EXTRACTED``."""
+    texts, stays, articles = shard.texts(), shard.array("stays"), []
+    kept, weights = np.flatnonzero(stays), _totals(shard, "weight", shard.slots[stays])
+    for start, end in pairwise(offsets_of(run_sums(stays, shard.per_page))):
+        articles.append("\n".join(texts[at] for at in _without_tail(shard.blocks, kept[start:end], weights[start:end])))
+    return shard.row["page_ids"].as_py(), shard.row["urls"].as_py(), articles, shard.array("n_template_words")
+
+
+def _without_tail(blocks: np.ndarray, kept: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """End a page that declares no article with the element around its body, where the site's long runs are."""
+    if not len(kept) or blocks["level"][kept[0]] == ARTICLE:
+        return kept
+    last = kept[weights == weights.max()][-1]
+    beyond = np.flatnonzero(blocks["shared_depth"][last + 1 : kept[-1] + 1] < blocks["depth"][last] - 1)
+    return kept[kept <= last + beyond[0]] if len(beyond) else kept

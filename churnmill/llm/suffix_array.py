@@ -2,8 +2,11 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from churnmill.llm.ragged import owners
+from churnmill.llm.ragged import offsets_of, owners, ranges
+from churnmill.llm.words import mix, rabin_karp
 
 
 def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -25,18 +28,40 @@ def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
         ranks[order] = np.cumsum(~is_tied)
 
 
-def pages_sharing(tokens: np.ndarray, page_lengths: np.ndarray, min_tokens: int) -> np.ndarray:
-    """For each token, the most pages that have one same substring of at least ``min_tokens`` around it."""
+def window_counts(
+    tokens: np.ndarray, page_lengths: np.ndarray, width: int, is_counted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each distinct window of ``width`` tokens, and how many counted pages have it, be it one or none."""
     ends = page_lengths.cumsum()
     # A separator of its own after each page keeps repeats from running into the next.
     stream = np.insert(pd.factorize(tokens)[0] + len(ends), ends, np.arange(len(ends)))
-    order, is_tied = suffix_array(stream, min_tokens)
+    order, is_tied = suffix_array(stream, width)
 
     run_nos, pages = np.cumsum(~is_tied) - 1, owners(page_lengths + 1)[order]
     is_new_page = ~is_tied | (np.diff(pages, prepend=-1) != 0)
-    from_here = np.empty(len(stream), np.int32)
-    from_here[order] = np.bincount(run_nos[is_new_page])[run_nos]
+    starts = (order - pages)[~is_tied]
+    is_whole = starts + width <= ends[pages[~is_tied]]
+    counts = np.bincount(run_nos[is_new_page & is_counted[pages]], minlength=len(starts))
+    return _window_hashes(tokens, starts[is_whole], width), counts[is_whole]
+
+
+def pages_sharing(
+    tokens: np.ndarray, page_lengths: np.ndarray, min_tokens: int, totals: tuple[np.ndarray, np.ndarray] | None = None
+) -> np.ndarray:
+    """For each token, the most pages that have one same substring of at least ``min_tokens`` around it.
+
+    ``totals`` are the ``window_counts`` of all pages, if these are only some. Windows on one page may be left out.
+    """
+    hashes, counts = totals or window_counts(tokens, page_lengths, min_tokens, np.ones(len(page_lengths), bool))
+    starts = ranges(offsets_of(page_lengths)[:-1], np.maximum(page_lengths - min_tokens + 1, 0))
+    places = pc.index_in(_window_hashes(tokens, starts, min_tokens), pa.array(hashes)).fill_null(len(counts))
+    from_here = np.ones(len(tokens), np.int64)
+    from_here[starts] = np.append(counts, 1)[places.to_numpy()]
     covering = from_here.copy()
     for shift in range(1, min_tokens):
         np.maximum(covering[shift:], from_here[:-shift], out=covering[shift:])
-    return covering[stream >= len(ends)]
+    return covering
+
+
+def _window_hashes(tokens: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    return rabin_karp(mix(tokens), starts, starts + width).view(np.int64)

@@ -77,6 +77,29 @@ def test_repetition_alone_removes_a_template_that_markup_does_not_name(pages):
     assert {row.n_template_words for row in result} == {0, 37}
 
 
+@pytest.mark.parametrize("shard_pages", [1, 7, 1000])
+def test_the_whole_host_decides_whatever_the_shard_size(pages, shard_pages):
+    cases = []
+    for number in range(60):
+        body, box = prose(number, 40), prose(5000 + number // 2, 12)
+        # Each box has a single twin, which a small shard seldom holds.
+        cases.append(("boxes", f"<section>{box}</section><div><p>{body}</div>", body, 12))
+    cases += [cases[0]] * 5
+    # Neither another host's pages nor copies in other markup make a text a repeat.
+    cases += [("lone", f"<!-- {no} -->{cases[0][1]}", f"{prose(5000, 12)}\n{prose(0, 40)}", 0) for no in range(6)]
+    for number in range(10):
+        body, plug, quotation = prose(100 + number, 60), prose(6000, 12) * (number < 6), prose(6001, 12) * (number > 4)
+        text = f"{body}\n{quotation}".strip()
+        cases.append(("plugs", f"<article><p>{plug}<p>{body}<p>{quotation}</article>", text, 12 * (number < 6)))
+        # One reply is longer than its page's body; only the other pages show which of the two is the body.
+        body, reply = prose(200 + number, 60 if number else 10), prose(300 + number, 10 if number else 50)
+        cases.append(("replies", f"<div><p>{body}</div><section><div>{reply}</div></section>", body, 0))
+
+    rows = [(no, f"https://{host}.example/{no}", page) for no, (host, page, *_) in enumerate(cases)]
+    result = extract_main_text(pages(rows), shard_pages).select("page_id", "text", "n_template_words").collect()
+    assert sorted(map(tuple, result)) == [(no, *case[2:]) for no, case in enumerate(cases)]
+
+
 def test_copies_keep_their_article_and_odd_rows_pass_through(pages):
     story, long = prose(0, 80), prose(1, 200_000)
     rows = [(number, "//a.example/", f"<nav>x</nav><article><p>{story}<p>{number}</article>") for number in range(8)]
