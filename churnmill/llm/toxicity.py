@@ -17,14 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnmill.llm.batches import Columns, id_and_text, map_texts, text_function
+from churnmill.llm.batches import Columns, batch_maker, id_and_text, map_texts, text_function
 from churnmill.llm.fitting import adam, draw, sigmoid
-from churnmill.llm.ragged import from_lists, offsets_of, owners, to_lists
+from churnmill.llm.ragged import from_lists, offsets_of, owners, run_sums, to_lists
 from churnmill.llm.words import Words
 from churnmill.llm.workspace import Workspace
 
 STEM_BYTES = (4, 5, 6, 7)
-MAX_TERMS = 2048
 # A term is a candidate if so many toxic texts have it, and chance explains their number this badly (in nats).
 MIN_EXAMPLES = 3
 MIN_EVIDENCE = 6.0
@@ -185,7 +184,7 @@ def _describe(batch: pa.RecordBatch) -> Columns:
 
 
 def _candidate_terms(sample: DataFrame, prior: float) -> np.ndarray:
-    """The terms that are most clearly commoner in toxic texts than in unlabelled ones. A family counts once.
+    """All terms that are clearly commoner in toxic texts than in unlabelled ones. A family counts once.
 
     A term must raise the chance of toxicity to the square root of the prior. That keeps out everyday words, which
     a large sample finds slightly but significantly uneven, and which would make the design matrix dense.
@@ -201,11 +200,18 @@ def _candidate_terms(sample: DataFrame, prior: float) -> np.ndarray:
     )
     evidence = F.expr("seen * ln(seen / expected) - seen + expected")
     telling = counts.where(f"seen >= {MIN_EXAMPLES} AND seen * sqrt({prior}D) >= expected")
-    best = telling.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "term").limit(MAX_TERMS)
+    best = telling.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "term")
     return np.array([row.term for row in best.collect()], np.int32)
 
 
 def _restricted(sample: DataFrame, terms: np.ndarray) -> DataFrame:
-    """The sample with only the given terms."""
-    kept = F.expr(f"filter(arrays_zip(terms, uses), cell -> cell.terms IN ({', '.join(map(str, terms))}))")
-    return sample.withColumn("kept", kept).select("text_hash", "is_toxic", "n_words", "kept.terms", "kept.uses")
+    """The sample with only the given terms, which may be too many to list in a statement."""
+    make_batch = batch_maker(_SAMPLE)
+
+    def restrict(batch: pa.RecordBatch) -> pa.RecordBatch:
+        (held, n_held), (uses, _) = from_lists(batch["terms"]), from_lists(batch["uses"])
+        is_kept = pc.is_in(held, pa.array(terms)).to_numpy(zero_copy_only=False)
+        lists = [to_lists(values[is_kept], run_sums(is_kept, n_held)) for values in (held, uses)]
+        return make_batch([*batch.columns[:-2], *lists])
+
+    return sample.mapInArrow(lambda batches: map(restrict, batches), _SAMPLE)

@@ -53,6 +53,18 @@ def test_repeating_an_insult_raises_the_score_by_less_and_less(documents, frame)
     assert gains[0] > gains[1] > gains[2] > 0
 
 
+def test_a_rare_insult_counts_however_many_terms_have_more_evidence(documents, frame):
+    common = [prose(number, 600, vocabulary=2500).replace("w", "x") for number in range(100)]
+    rare = [f"{prose(number, 20, vocabulary=50)} vexmo" for number in range(100, 108)]
+    clean = [prose(number, 20, vocabulary=50) for number in range(108, 1080)]
+    confirmed = frame("doc_id long, toxic int", [(number, 1) for number in range(108)])
+    model = fit_toxicity(documents(enumerate(common + rare + clean)), confirmed, prior=0.1)
+
+    unseen = [(0, prose(5000, 20, vocabulary=50)), (1, f"{prose(5000, 20, vocabulary=50)} vexmo")]
+    assert {row.doc_id: row.predicted for row in score_toxicity(documents(unseen), model).collect()} == {0: 0, 1: 1}
+    assert len(model.terms) > 2500
+
+
 def test_without_examples_nothing_is_toxic(documents, frame):
     model = fit_toxicity(documents([]), frame("doc_id long, toxic int", []))
     assert [row.predicted for row in score_toxicity(documents([(None, text(8))]), model).collect()] == [0]
