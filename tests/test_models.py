@@ -7,15 +7,17 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from churnmill.models import boosting, growing, logistic
+from churnmill.models import binned, boosting, growing, logistic
 from churnmill.models.boosting import BoostedTrees
 from churnmill.models.classifier import Classifier, Predictor
+from churnmill.models.examples import unpack_examples
 from churnmill.models.learners import DecisionTree, Logistic
 from churnmill.models.logistic import fit_logistic
 from churnmill.models.search import Budget, fit_within_budget
-from churnmill.models.training_set import training_sets
+from churnmill.models.training_set import training_set, training_sets
 from churnmill.models.trees import Split, nodes
 from churnmill.operators import matrices, scoring
+from churnmill.operators.frames import default_settings
 from churnmill.operators.scaling import Scale
 from churnmill.plans.training import fit_classifier
 from churnmill.sources.dataset import read_table
@@ -199,3 +201,47 @@ def test_a_linear_model_of_all_features_is_scored_in_the_jvm(spark, small_dir):
     features = read_table(spark, small_dir, "customer_features")
     scored = scoring.score(features, fit_classifier(features, Logistic()))
     assert "Python" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_training_rows_are_cached_in_blocks_that_keep_every_value(rows, table):
+    with training_sets(rows, INPUTS, "churn", F.expr("IF(customerid < 100, array(3, 8), array(8))")) as sets:
+        blocks = sets[0].rows.toArrow()
+    assert len(blocks) == 2
+    for number, own in ((3, table[:100]), (8, table)):
+        found = np.hstack([examples.values for examples in unpack_examples(blocks, [number])])
+        expected = own[[*INPUTS, "churn"]].to_numpy().T
+        np.testing.assert_array_equal(found[:, np.lexsort(found)], expected[:, np.lexsort(expected)])
+
+
+def test_trees_with_as_many_bins_share_their_binned_rows(spark, rows, monkeypatch):
+    learners, made, to_blocks = [DecisionTree(1), DecisionTree(2)], [], binned.to_blocks
+    monkeypatch.setattr(binned, "to_blocks", lambda *arguments: made.append(to_blocks(*arguments)) or made[-1])
+    with training_set(rows, INPUTS, "churn") as data:
+        attempts = fit_within_budget(spark, learners, lambda learner: learner.fit(data), Budget(60))
+        assert [attempt.status for attempt in attempts] == ["FINISHED"] * 2
+        assert [blocks.storageLevel.useMemory for blocks in made] == [True]
+    assert not made[0].storageLevel.useMemory
+
+
+def test_bundled_inputs_get_the_histograms_that_each_has_alone():
+    random, sizes = np.random.default_rng(5), np.array([2, 256, 2, 2, 1, 2, 2, 5, 2, 2, 2])
+    offsets = sizes.cumsum() - sizes
+    bundles = binned.Binning(offsets, np.repeat(range(len(sizes)), sizes), np.zeros(sizes.sum())).bundles()
+    bins = random.integers(0, sizes[:, None], (len(sizes), 500)).astype(np.uint8)
+    leaves, weights = random.integers(0, 4, 500), random.integers(-9, 9, (2, 500)) / 8
+    found, expected = np.zeros((2, 2, 4, sizes.sum()))
+    for bundle in bundles:
+        bundle.add(found, leaves, bundle.codes(bins), weights)
+    for row in range(500):
+        expected[:, leaves[row], offsets + bins[:, row]] += weights[:, [row]]
+    assert len(bundles) == 5
+    np.testing.assert_array_equal(found, expected)
+
+
+def test_a_fit_keeps_its_code_compilable_and_leaves_the_sessions_settings_as_they_were(spark, rows):
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    with training_set(rows, INPUTS, "churn"):
+        assert spark.conf.get(setting) == "8000"
+    assert spark.conf.get(setting, None) is None
+    with default_settings(spark, {setting: "9000"}), training_set(rows, INPUTS, "churn"):
+        assert spark.conf.get(setting) == "9000"

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnmill.operators.keys import conflicting_keys, count_copies, merge_newest
 from churnmill.plans.upkeep import deduplicate_log
@@ -90,6 +91,14 @@ def test_only_newer_changes_replace_a_row(frame):
     assert rows_of(merge_newest(merged, changes, ["id"], ["at"])) == rows_of(merged)
 
 
+def test_a_merge_leaves_untouched_rows_out_of_the_shuffle(spark, frame):
+    stored = spark.range(0, 4000, 1, 4).selectExpr("nullif(id, 7) AS id", "int(id DIV 1000) AS origin", "1 AS at")
+    changes = frame("id int, origin int, at int", [(3, -1, 2), (5000, -1, 2), (None, -1, 2)])
+    merged = merge_newest(stored, changes, ["id"], ["at"]).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(merged) == 4002 and sorted(merged.id[merged.origin < 0].fillna(-1)) == [-1, 3, 5000]
+    assert (merged.dropna().groupby("task").origin.nunique() == 1).all()
+
+
 def test_the_cleaned_log_has_every_prediction_once_and_unchanged(spark, rough_dir, tmp_path):
     deduplicate_log(read_table(spark, rough_dir, "prediction_log"), str(tmp_path / "log"))
     cleaned = spark.read.parquet(str(tmp_path / "log" / "snapshot=1"))
