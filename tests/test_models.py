@@ -1,6 +1,8 @@
 """Scoring and fitting, against plain row-by-row versions."""
 
 import dataclasses
+import gc
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from churnmill.models import binned, boosting, growing, logistic
 from churnmill.models.boosting import BoostedTrees
-from churnmill.models.classifier import Classifier, Predictor
+from churnmill.models.classifier import BatchModel, Classifier, Predictor
 from churnmill.models.examples import unpack_examples
 from churnmill.models.learners import DecisionTree, Logistic
 from churnmill.models.logistic import fit_logistic
@@ -245,3 +247,25 @@ def test_a_fit_keeps_its_code_compilable_and_leaves_the_sessions_settings_as_the
     assert spark.conf.get(setting, None) is None
     with default_settings(spark, {setting: "9000"}), training_set(rows, INPUTS, "churn"):
         assert spark.conf.get(setting) == "9000"
+
+
+def test_scoring_with_a_tree_frees_each_batch_without_a_garbage_collection():
+    model, batch = BatchModel(SCALED, SCALED.inputs), np.ones((10_000, len(SCALED.inputs)))
+    gc.disable()
+    tracemalloc.start()
+    try:
+        for _ in range(20):
+            model.margins(batch)
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+        gc.enable()
+    assert held < batch.nbytes
+
+
+def test_a_worker_gets_a_large_partitions_blocks_a_few_at_a_time(spark):
+    rows = spark.range(0, 600_000, 1, 1).selectExpr("id AS customerid", "id % 9 AS a", "id % 2 AS churn")
+    with training_set(rows, ["a"], "churn") as data:
+        for blocks in (data.rows, binned.binned(data, 16)[1]):
+            sizes = matrices.fetch_merged(blocks, lambda batch: [batch.nbytes], list.__add__, 1)
+            assert max(sizes) < 5e6 and sum(sizes) > 10e6
