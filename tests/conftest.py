@@ -59,3 +59,18 @@ def database(spark, tmp_path):
     name = f"test_{uuid.uuid4().hex}"
     create_database(spark, name, str(tmp_path))
     return name
+
+
+@pytest.fixture
+def fetched_bytes(spark, monkeypatch):
+    """The size of each Arrow table that the test fetches from the executors."""
+    sizes, kind = [], type(spark.range(0))
+    to_arrow = kind.toArrow
+
+    def measured(rows):
+        table = to_arrow(rows)
+        sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(kind, "toArrow", measured)
+    return sizes

@@ -269,3 +269,12 @@ def test_a_worker_gets_a_large_partitions_blocks_a_few_at_a_time(spark):
         for blocks in (data.rows, binned.binned(data, 16)[1]):
             sizes = matrices.fetch_merged(blocks, lambda batch: [batch.nbytes], list.__add__, 1)
             assert max(sizes) < 5e6 and sum(sizes) > 10e6
+
+
+def test_deep_histograms_are_fetched_once_however_many_tasks_count_them(rows, fetched_bytes):
+    with training_set(rows.repartition(6), INPUTS, "churn") as data:
+        binning, blocks = binned.binned(data, 256)
+        tree = growing.GrowingTree(0, tuple(np.full(2**level, 5 * level) for level in range(8)), np.zeros(256))
+        alone, summed = (growing.fetch_histograms(each, binning, [tree]) for each in (blocks.coalesce(1), blocks))
+    np.testing.assert_array_equal(summed, alone)
+    assert fetched_bytes[-1] < 1.01 * summed[0].nbytes
