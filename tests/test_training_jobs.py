@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from churnmill.models.boosting import BoostedTrees
 from churnmill.models.classifier import BatchModel, Classifier
 from churnmill.models.diagnostics import loss_curve
 from churnmill.models.learners import Logistic
@@ -173,3 +174,10 @@ def test_cross_validation_gives_every_customer_one_fold(spark, small_dir):
     result = training.cross_validate(spark, small_dir).toPandas()
     assert sorted(result.customerid) == sorted(load_pandas(small_dir, "customer_features").customerid)
     assert set(result.fold) == set(range(5)) and result.notna().all(axis=None)
+
+
+def test_a_snapshot_of_many_files_costs_the_baseline_one_histogram_a_pass(spark, small_dir, tmp_path, fetched_bytes):
+    features, snapshot = read_table(spark, small_dir, "customer_features"), str(tmp_path / "snapshot")
+    features.repartition(8).write.parquet(snapshot)
+    scores = jobs.train_baseline(spark, snapshot, str(tmp_path / "run"), BoostedTrees(n_trees=1))
+    assert scores.count() == features.count() and max(fetched_bytes) < 1.3e6
