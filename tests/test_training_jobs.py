@@ -12,7 +12,7 @@ from churnmill.models.classifier import BatchModel, Classifier
 from churnmill.models.diagnostics import loss_curve
 from churnmill.models.learners import Logistic
 from churnmill.models.tabular import CANDIDATES, Candidate, TabularModel
-from churnmill.operators.sampling import stratified_split
+from churnmill.operators.sampling import part, stratified_split
 from churnmill.plans import training as jobs
 from churnmill.queries import training
 from churnmill.schema import NUMBER_COLUMNS
@@ -181,3 +181,9 @@ def test_a_snapshot_of_many_files_costs_the_baseline_one_histogram_a_pass(spark,
     features.repartition(8).write.parquet(snapshot)
     scores = jobs.train_baseline(spark, snapshot, str(tmp_path / "run"), BoostedTrees(n_trees=1))
     assert scores.count() == features.count() and max(fetched_bytes) < 1.3e6
+
+
+def test_a_loss_curve_over_many_partitions_fetches_one_histogram_a_pass(spark, small_dir, fetched_bytes):
+    rows = stratified_split(read_table(spark, small_dir, "customer_features"), "customerid", "churn").repartition(8)
+    model = jobs.fit_classifier(part(rows, "train"), BoostedTrees(n_trees=2))
+    assert loss_curve(rows, model).count() == 2 and max(fetched_bytes) < 1.3e6
