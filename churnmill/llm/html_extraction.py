@@ -4,7 +4,8 @@ Pages are parsed into shards of a few hundred. A shard's token streams, words an
 concatenated, and its suffix array counts the distinct pages of a host that have each window of tokens. These counts
 are summed over all shards by the windows' 64-bit hashes, which shows the tokens that lie in long substrings that a
 host repeats anywhere. Blocks covered by such template text go, and the unique runs stay. Every decision is taken
-from totals over the whole host, so shards only bound a task's memory.
+from totals over the whole host, so shards only bound a task's memory. They are stored once, in buckets by address,
+and stay there: totals and decisions travel to the text.
 
 Repetition cannot reveal the template of a host with one or two pages, nor unique furniture such as comments.
 So markup then removes what it names as furniture, and what lies outside a declared article or after the element
@@ -23,12 +24,13 @@ from pyspark.sql import functions as F
 
 from churnmill.llm.batches import Columns
 from churnmill.llm.html_blocks import ARTICLE
-from churnmill.llm.html_shards import Shard, map_shards, pack_pages
+from churnmill.llm.html_shards import Shard, map_shards, pack_pages, with_address
 from churnmill.llm.postings import Buckets, Postings
 from churnmill.llm.ragged import offsets_of, run_sums, to_lists
 from churnmill.llm.suffix_array import pages_sharing, window_counts
 from churnmill.llm.words import first_appearances
 from churnmill.llm.workspace import Workspace
+from churnmill.operators.frames import parallelism
 from churnmill.operators.keys import lookup_join
 
 # A shard holds at most this many pages, and fewer if they are long.
@@ -47,8 +49,7 @@ EVERYWHERE_PAGES = 5
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _EXTRACTED = "page_id long, url string, text string, n_template_words long"
-# Shards that share a 32-bit address also get each other's totals, which does no harm.
-_ADDRESS = "int(xxhash64(shard) >> 32)"
+# Shards that share an address also get each other's repeats, which does no harm.
 _REPEATS = "address int, hashes array<long>, counts array<long>"
 _COVERAGE = "shard long, is_everywhere array<boolean>, key array<long>, repeated array<long>, words array<long>"
 _CHOICES = "shard long, stays array<boolean>, n_template_words array<long>, key array<long>, weight array<long>"
@@ -67,22 +68,28 @@ def extract_main_text(pages: DataFrame, shard_pages: int = SHARD_PAGES) -> DataF
     rows = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", "nvl(string(html), '') AS html")
     rows = rows.withColumn("site", F.xxhash64(F.lower(F.regexp_extract(F.expr("nvl(url, '')"), _HOST, 1))))
     tables = Workspace(pages.sparkSession)
-    shards = tables.store("shards", pack_pages(rows, shard_pages))
-    shards = lookup_join(shards.drop("contents"), tables.store("copies", _copies(shards)), ["shard"], "left")
-    parsed = shards.drop("page_ids", "urls")
+    shards = tables.store_bucketed("shards", pack_pages(rows, shard_pages), "address", _shard_buckets(pages))
+    copies = with_address(tables.store("copies", _copies(shards)))
+    parsed = shards.drop("contents", "page_ids", "urls")
 
     with Workspace(pages.sparkSession) as work:
-        coverage = _store_coverage(parsed, _store_repeats(parsed, work), work)
+        repeats = _store_repeats(tables.unbucketed("shards").select(parsed.columns), copies, work)
+        coverage = _store_coverage(parsed, copies, repeats, work)
         slots = coverage.selectExpr("shard", "inline(arrays_zip(key, repeated, words))")
-        covered = parsed.drop("text").join(coverage.select("shard", "is_everywhere"), "shard")
-        choices = tables.store("choices", map_shards(_with_totals(covered, slots, work, "slots"), _choose, _CHOICES))
+        covered = [copies, with_address(coverage.select("shard", "is_everywhere")), _shard_totals(slots, work, "slots")]
+        choices = tables.store("choices", map_shards(parsed.drop("text"), covered, _choose, _CHOICES))
 
     weights = choices.selectExpr("shard", "inline(arrays_zip(key, weight))")
-    chosen = shards.join(choices.select("shard", "stays", "n_template_words"), "shard")
-    extracted = map_shards(_with_totals(chosen, weights, tables, "weights"), _main_texts, _EXTRACTED)
+    chosen = [copies, with_address(choices.drop("key", "weight")), _shard_totals(weights, tables, "weights")]
+    extracted = map_shards(shards.drop("contents"), chosen, _main_texts, _EXTRACTED)
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_template_words")
 
 
+def _shard_buckets(pages: DataFrame) -> int:
+    """Two buckets for each task that reads pages, because a hash fills them unevenly."""
+    return max(2 * pages.select().rdd.getNumPartitions(), parallelism(pages.sparkSession))
+
+
 def _copies(shards: DataFrame) -> DataFrame:
     """For each shard that has any, the places of the pages whose content an earlier page of their host has."""
     pages = shards.selectExpr("shard", "posexplode(arrays_zip(sites, contents)) AS (place, page)")
@@ -92,28 +99,27 @@ def _copies(shards: DataFrame) -> DataFrame:
     return shards.join(originals, "shard", "left").selectExpr("shard", copies).where("size(copies) > 0")
 
 
-def _store_repeats(shards: DataFrame, work: Workspace) -> DataFrame:
-    """Rows of ``_REPEATS``: the ``hashes`` of a shard's windows that several pages of a host have, and how many do."""
+def _store_repeats(shards: DataFrame, copies: DataFrame, work: Workspace) -> DataFrame:
+    """Rows of ``_REPEATS``: the ``hashes`` of an address's windows that several pages of a host have, and how many."""
     n_bytes = shards.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = Buckets(n_bytes // (PARTS * BUCKET_PACKED_BYTES) + 1)
+    texts = lookup_join(shards, copies.drop("address"), ["shard"], "left").withColumnRenamed("address", "doc_id")
     for part in range(PARTS):
-        posted = buckets.post(shards.withColumn("doc_id", F.expr(_ADDRESS)), partial(_post_windows, part))
+        posted = buckets.post(texts, partial(_post_windows, part))
         repeats = work.store("repeats", buckets.reduce(posted, _sum_windows, _REPEATS), append=True)
     return repeats
 
 
-def _store_coverage(shards: DataFrame, repeats: DataFrame, work: Workspace) -> DataFrame:
+def _store_coverage(shards: DataFrame, copies: DataFrame, repeats: DataFrame, work: Workspace) -> DataFrame:
     """Each shard's row of ``_COVERAGE``, from its ``repeats`` and its hosts' numbers of distinct pages."""
-    sites = shards.selectExpr("shard", "copies", "posexplode(sites) AS (place, key)").groupBy("shard", "key")
+    sites = lookup_join(shards.select("shard", "sites"), copies.drop("address"), ["shard"], "left")
+    sites = sites.selectExpr("shard", "copies", "posexplode(sites) AS (place, key)").groupBy("shard", "key")
     sites = sites.agg(F.expr("count_if(copies IS NULL OR NOT array_contains(copies, place)) AS n_pages"))
-    sized = _with_totals(shards, work.store("sites", sites), work, "sizes")
-    addresses = shards.selectExpr("shard", f"{_ADDRESS} AS address")
+    sent = [copies, repeats, _shard_totals(work.store("sites", sites), work, "sizes")]
     for part in range(PARTS):
-        found = repeats.where(f"pmod(address, {PARTS}) = {part}").join(addresses, "address")
-        found = found.groupBy("shard").agg(F.collect_list(F.struct("hashes", "counts")).alias("pieces"))
-        found = found.selectExpr("shard", "flatten(pieces.hashes) AS hashes", "flatten(pieces.counts) AS counts")
-        counted = sized.where(f"pmod({_ADDRESS}, {PARTS}) = {part}").join(found, "shard", "left")
-        coverage = work.store("coverage", map_shards(counted, _coverage, _COVERAGE), append=True)
+        is_due = f"pmod(address, {PARTS}) = {part}"
+        counted = map_shards(shards.where(is_due), [table.where(is_due) for table in sent], _coverage, _COVERAGE)
+        coverage = work.store("coverage", counted, append=True)
     return coverage
 
 
@@ -135,23 +141,23 @@ def _sum_windows(postings: Postings) -> Columns:
     codes = first_appearances(postings.values)[0]
     totals = np.bincount(codes, postings.doc_ids & 0xFFFFFFFF).astype(np.int64)[codes]
     repeats = np.flatnonzero(totals > 1)
-    repeats = repeats[np.argsort(postings.doc_ids[repeats])]
+    # In order of address, and once for each, however many of its shards have the window.
+    repeats = repeats[np.unique((postings.doc_ids[repeats] >> 32) * len(codes) + codes[repeats], return_index=True)[1]]
     addresses, lengths = np.unique((postings.doc_ids[repeats] >> 32).astype(np.int32), return_counts=True)
     return addresses, to_lists(postings.values[repeats].view(np.int64), lengths), to_lists(totals[repeats], lengths)
 
 
-def _with_totals(shards: DataFrame, parts: DataFrame, work: Workspace, name: str) -> DataFrame:
+def _shard_totals(parts: DataFrame, work: Workspace, name: str) -> DataFrame:
     """Sum the amounts in ``parts``, one row per ``shard`` and ``key``, and give each shard its keys' ``totals``."""
     amounts = parts.drop("shard", "key").columns
     sums = parts.groupBy("key").agg(*(F.sum(F.col(amount).cast("decimal(38)")).alias(amount) for amount in amounts))
     wanted = lookup_join(parts.select("shard", "key"), work.store(name, sums), ["key"], "inner")
-    totals = wanted.groupBy("shard").agg(F.collect_list(F.struct("key", *amounts)).alias("totals"))
-    return shards.join(totals, "shard", "left")
+    return with_address(wanted.groupBy("shard").agg(F.collect_list(F.struct("key", *amounts)).alias("totals")))
 
 
 def _totals(shard: Shard, amount: str, keys: np.ndarray) -> np.ndarray:
     """The sum of an amount over all shards, for each of the given keys."""
-    sums = {entry["key"]: float(entry[amount]) for entry in shard.row["totals"].as_py() or []}
+    sums = {entry["key"]: float(entry[amount]) for entry in shard.received("totals").to_pylist()}
     return np.array([sums[key] for key in keys.tolist()])
 
 

@@ -1,10 +1,12 @@
-"""Parsed pages, packed a bounded number to a row, so that later passes neither parse again nor move markup."""
+"""Parsed pages, packed a bounded number to a row, so that later passes neither parse again nor move the text."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from churnmill.llm.words import Words, mix
 
 # A page counts as at least so many bytes, which bounds a shard in pages and in bytes alike.
 PAGE_BYTES = 32 * 1024
+# Consecutive shards share an address, or each would be stored in a file of its own. A task holds one address at a time.
+SHARDS_PER_ADDRESS = 8
 
 _BLOCK = np.dtype(
     [("slot", "<u4"), ("is_furniture", "?"), ("level", "i1")]
@@ -27,26 +31,33 @@ _SHARDS = (
 
 
 class Shard:
-    """A row of ``pack_pages`` with the columns joined to it, among them the places of the pages that are ``copies``.
+    """A row of ``pack_pages``, and the rows that were ``sent`` to its address.
 
+    The places of the pages that are ``copies`` come with those rows, or without them as a column of its own.
     ``blocks`` has a record per block. Slots and tokens are salted with the site, so hosts have none in common.
     """
 
-    def __init__(self, row: pa.StructScalar):
+    def __init__(self, row: pa.StructScalar, sent: pa.Table | None = None):
         self.row, self.sites, self.per_page = row, row["sites"].values.to_numpy(), row["per_page"].values.to_numpy()
         self.blocks, self.page_nos = np.frombuffer(_expanded(row["layout"]), _BLOCK), owners(self.per_page)
         self.slots = mix(self.blocks["slot"], self.sites[self.page_nos]).view(np.int64)
-        self.is_original = ~np.isin(np.arange(len(self.sites)), row["copies"].as_py() or [])
+        self.sent = sent
+        copies = (row["copies"].as_py() or []) if sent is None else self.array("copies")
+        self.is_original = ~np.isin(np.arange(len(self.sites)), copies)
 
     @classmethod
-    def each(cls, batch: pa.RecordBatch) -> Iterator["Shard"]:
+    def each(cls, batch: pa.RecordBatch | pa.Table, sent: pa.Table | None = None) -> Iterator["Shard"]:
         """The shards in a batch of rows."""
-        return map(cls, batch.to_struct_array())
+        return (cls(row, sent) for row in batch.to_struct_array())
+
+    def received(self, name: str) -> pa.ChunkedArray:
+        """The elements of a list column, from all rows that were sent for this shard. A null list is empty."""
+        is_own = pc.equal(self.sent["shard"], self.row["shard"]).fill_null(True)
+        return pc.list_flatten(self.sent[name].filter(is_own))
 
     def array(self, name: str) -> np.ndarray:
-        """The elements of a list column. A null list is empty."""
-        cell = self.row[name]
-        return cell.values.to_numpy(zero_copy_only=False) if cell.is_valid else np.zeros(0, np.int64)
+        """The same elements, for NumPy."""
+        return self.received(name).to_numpy()
 
     def texts(self) -> list[str]:
         """The text of each block."""
@@ -73,15 +84,29 @@ def pack_pages(pages: DataFrame, shard_pages: int) -> DataFrame:
             for part in slices(np.maximum(byte_lengths(batch["html"]), PAGE_BYTES), shard_pages * PAGE_BYTES):
                 yield make_batch([[cell] for cell in _packed(batch[part])])
 
-    return pages.mapInArrow(run, _SHARDS).withColumn("shard", F.monotonically_increasing_id())
+    return with_address(pages.mapInArrow(run, _SHARDS).withColumn("shard", F.monotonically_increasing_id()))
+
+
+def with_address(rows: DataFrame) -> DataFrame:
+    """Add the 32-bit ``address`` of each row's ``shard``."""
+    return rows.withColumn("address", F.expr(f"int(xxhash64(shard DIV {SHARDS_PER_ADDRESS}) >> 32)"))
+
 
+def map_shards(
+    shards: DataFrame, tables: Sequence[DataFrame], function: Callable[[Shard], Columns], schema: str
+) -> DataFrame:
+    """Replace each shard by the columns that ``function`` makes of it and of the lists that ``tables`` have for it.
 
-def map_shards(shards: DataFrame, function: Callable[[Shard], Columns], schema: str) -> DataFrame:
-    """Replace each shard by the columns that ``function`` makes of it."""
+    Their rows are for one ``shard`` at an ``address``, or for all there if the table names no shards. Where the shards
+    are stored in buckets by address, only the tables are shuffled.
+    """
     make_batch = batch_maker(schema)
-    return shards.mapInArrow(
-        lambda batches: (make_batch(function(shard)) for batch in batches for shard in Shard.each(batch)), schema
-    )
+    sent = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+    def run(stored: pa.Table, arrived: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([make_batch(function(shard)) for shard in Shard.each(stored, arrived)])
+
+    return shards.groupBy("address").cogroup(sent.groupBy("address")).applyInArrow(run, schema)
 
 
 def _packed(pages: pa.RecordBatch) -> tuple:

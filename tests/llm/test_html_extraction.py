@@ -13,9 +13,12 @@ from churnmill.llm import queries
 from churnmill.llm.html_blocks import read_blocks
 from churnmill.llm.html_extraction import extract_main_text
 from churnmill.llm.suffix_array import pages_sharing, suffix_array
+from churnmill.llm.workspace import Workspace
+from churnmill.operators import keys
 from tests.compare import rows_of
 from tests.conftest import data_folder
 from tests.llm.texts import prose, windows_of, words_of
+from tests.plans import shuffled_columns
 from tests.rough_data import load_pandas
 
 
@@ -111,6 +114,31 @@ def test_copies_keep_their_article_and_odd_rows_pass_through(pages):
     assert extract_main_text(pages([])).count() == 0
 
 
+def test_parsed_pages_are_never_shuffled_and_repeats_only_once(pages, monkeypatch):
+    steps, store = [], Workspace.store
+
+    def recorded(work, name, rows, append=False):
+        steps.append(shuffled_columns(rows))
+        return store(work, name, rows, append)
+
+    monkeypatch.setattr(Workspace, "store", recorded)
+    rows = [(no, "//a.example/", f"<section>{prose(9000, 12)}</section><p>{prose(no, 40)}") for no in range(30)]
+    result = extract_main_text(pages(rows), shard_pages=1)
+    steps.append(shuffled_columns(result))
+    assert rows_of(result.select("page_id", "text")) == [(no, prose(no, 40)) for no in range(30)]
+    assert not any({"text", "layout"} & columns for step in steps for columns in step)
+    assert max(sum("hashes" in columns for columns in step) for step in steps) == 1
+
+
+@pytest.mark.parametrize("broadcast_bytes", [keys.MAX_BROADCAST_BYTES, 0])
+def test_shards_without_blocks_or_repeats_keep_their_rows(pages, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    texts = [None, "", "Short.", prose(0, 30), prose(1, 30)] * 6
+    rows = [(no % 7 or None, "//a.example/" if no % 2 else None, text) for no, text in enumerate(texts)]
+    result = extract_main_text(pages(rows), shard_pages=1).drop("n_chars").collect()
+    assert Counter(map(tuple, result)) == Counter((page_id, url, text or "", 0) for page_id, url, text in rows)
+
+
 def declared_article(page):
     blocks = re.split("</?(?:p|h1|br|b)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
     return "\n".join(" ".join(words_of(html.unescape(block))) for block in blocks if block.strip())
