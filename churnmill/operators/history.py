latest_prediction: drop copies, rank and count in one sorted pass

Symptom: Finding each customer's current prediction wrote 74 MB of shuffle and read 106 MB for a log of 55 MB.
Evidence: The log was shuffled to drop copies (32 MB), read back twice, and shuffled again for the last two rows (28 MB) and for the counts (13 MB), which were then joined.
Fix: Shuffle the log once by customer, with large customers cut into ordered pieces, do all three steps on one sort, and merge one row per piece. The join is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 286 -> 242 s, shuffle 0.77 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.45 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 419 -> 134 MB; at 6 GB of input CPU 862 -> 623 s, shuffle 4.74 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 2.68 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 638 -> 268 MB; with hot keys, at 1 GB of input CPU 276 -> 237 s, shuffle 0.77 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.45 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 419 -> 134 MB.

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from churnmill.functions.sql_text import number
 from churnmill.functions.times import month_name, month_number, year_month
 from churnmill.operators.frames import other_columns
 from churnmill.operators.keys import newest_rows
-from churnmill.operators.ordered import OrderedGroups
+from churnmill.operators.ordered import PIECE, OrderedGroups
 from churnmill.operators.slices import with_accuracy
 from churnmill.schema import KEY, PREDICTION, PREDICTION_ORDER
 
@@ -34,14 +36,32 @@ def with_previous(predictions: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def latest_predictions(log: DataFrame) -> DataFrame:
-    """Each customer's current prediction, the one before it, and how many there have been."""
-    once = customer_predictions(log).distinct()
-    # Spark applies the limit on the age in each task first, so a customer's other rows are not shuffled again.
-    age = F.row_number().over(Window.partitionBy(KEY).orderBy(*map(F.desc, PREDICTION_ORDER)))
-    current = [F.min_by(name, "age").alias(name) for name in ("prediction_id", "model_id", "scored_at", PREDICTION)]
-    previous = F.expr(f"max({PREDICTION}) FILTER (WHERE age = 2) AS previous_predictions")
-    last_two = once.withColumn("age", age).where("age <= 2").groupBy(KEY).agg(*current, previous)
-    return last_two.join(once.groupBy(KEY).agg(F.count("*").alias("n_predictions")), KEY)
+    """Each customer's current prediction, the one before it, and how many there have been.
+
+    The log is shuffled and sorted once, a large customer's rows in several pieces. One row a piece moves on from there.
+    """
+    predictions = customer_predictions(log)
+    pieces = OrderedGroups.of(predictions, [KEY], PREDICTION_ORDER).with_pieces(predictions)
+    # Sorted by all their columns, copies are neighbours.
+    order = [*PREDICTION_ORDER, *other_columns(predictions, KEY, *PREDICTION_ORDER)]
+    within = Window.partitionBy(KEY, PIECE).orderBy(*map(F.desc, order))
+    is_copy = reduce(and_, (F.lag(name).over(within).eqNullSafe(F.col(name)) for name in predictions.columns))
+    once = pieces.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
+    runs = once.withColumns({"previous_predictions": F.lit(None), "n_predictions": F.lit(1)})
+    latest = _merge_runs(_merge_runs(runs, [KEY, PIECE]), [KEY])
+    return latest.select(KEY, *other_columns(latest, KEY, PIECE))
+
+
+def _merge_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Make one of a group's consecutive runs, each given as its last row, the prediction before it and its length."""
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, PREDICTION_ORDER))
+    whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    merged = {
+        "previous_predictions": F.coalesce("previous_predictions", F.lead(PREDICTION).over(newest_first)),
+        "n_predictions": F.sum("n_predictions").over(whole),
+        "_age": F.row_number().over(newest_first),
+    }
+    return runs.withColumns(merged).where("_age = 1").drop("_age")
 
 
 def revenue_at_risk(log: DataFrame, segments: list[Column], charge: str = "monthlycharges") -> DataFrame:
