assemble_features: shuffle only the records that may be repeated

Symptom: Assembling input vectors wrote and read 69 MB of shuffle for 41 MB of input.
Evidence: Nearly all of it came from drop_copies, which sorted and moved 592,309 wide records although only 1.5% of the feed are repeats.
Fix: drop_copies finds the repeated ids from the id column alone and broadcasts them as a bitmap of bounded size; other records stay where they are. Streams, scored rows and tables with over 16.8 million repeated ids keep the single shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 275 -> 313 s, shuffle 0.69 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.37 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 218 -> 50 MB; at 6 GB of input CPU 827 -> 848 s, shuffle 4.15 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 2.24 GB, longest task 12 -> 22 s, peak JVM execution memory of a task 604 -> 101 MB; with hot keys, at 1 GB of input CPU 276 -> 306 s, shuffle 0.82 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.37 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 352 -> 50 MB.

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnmill.functions.sql_text import column_name, quote, quote_all, struct_of
-from churnmill.operators.frames import other_columns, parallelism
+from churnmill.operators.frames import default_settings, other_columns, parallelism
+from churnmill.sources.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 1024**2
-# The bitmap of changed keys has at most this many words of 64 bits, however many keys there are.
+# A bitmap of changed or repeated keys has at most this many words of 64 bits, however many keys there are.
 BITMAP_WORDS = 2**18
 
 
@@ -21,13 +22,27 @@ def once_each(rows: DataFrame, identifier: str, *columns: str | Column) -> DataF
     return rows.select(identifier, *columns).distinct()
 
 
-def drop_copies(rows: DataFrame, *identifier: str) -> DataFrame:
-    """``once_each`` for wide rows, which are sorted by their identifier and not hashed whole.
+def drop_copies(rows: DataFrame, *identifier: str, read_once: bool = False) -> DataFrame:
+    """``once_each`` for wide rows. Only those that a bitmap of the repeated identifiers cannot rule out are shuffled.
 
-    For a filter on ``row_number``, Spark drops a task's surplus copies before the shuffle.
+    The identifiers are read at once, and the rows twice more. For rows that are few or costly to compute,
+    ``read_once`` shuffles all of them instead; so do more repeated identifiers than the bitmap has bits.
     """
+    if read_once:
+        return _nth_copies(rows, identifier, 1)
+    # Identifiers take so few bytes that Spark would merge their partitions until one task sorts millions of them.
+    with default_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        repeated = checkpoint(_nth_copies(rows.select(*identifier), identifier, 2))
+    if repeated.count() > 64 * BITMAP_WORDS:
+        return _nth_copies(rows, identifier, 1)
+    candidates, single = _split_by_bitmap(rows, repeated, identifier)
+    return _nth_copies(candidates, identifier, 1).unionByName(single)
+
+
+def _nth_copies(rows: DataFrame, identifier: Sequence[str], n: int) -> DataFrame:
+    """The ``n``-th row of each identifier that has so many. Spark drops a task's further ones before the shuffle."""
     copy_no = F.row_number().over(Window.partitionBy(*identifier).orderBy(*identifier))
-    return rows.withColumn("_copy", copy_no).where("_copy = 1").drop("_copy")
+    return rows.withColumn("_copy", copy_no).where(F.col("_copy") == n).drop("_copy")
 
 
 def _any_null(keys: Sequence[str]) -> str:

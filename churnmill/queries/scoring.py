@@ -31,7 +31,8 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.updates(spark, data_dir), *inputs.frozen_preprocessing(spark, data_dir), model
     )
     # Scoring the few repeats too is cheaper than shuffling whole records to drop them first.
-    return drop_copies(scored.select("update_id", KEY, "n_filled", PROBABILITY, PREDICTION), "update_id")
+    scores = scored.select("update_id", KEY, "n_filled", PROBABILITY, PREDICTION)
+    return drop_copies(scores, "update_id", read_once=True)
 
 
 def score_udf(spark: SparkSession, data_dir: str) -> DataFrame:

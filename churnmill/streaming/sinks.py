@@ -131,7 +131,7 @@ class ArrivalLog(DatedLog):
         return self.append(batch_id, lambda: self._unseen(batch, batch_id))
 
     def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        rows = drop_copies(batch, *self._ids)
+        rows = drop_copies(batch, *self._ids, read_once=True)
         if batch_id == 0:
             return rows
         extent = Extent.of(batch, self._time)

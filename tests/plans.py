@@ -18,3 +18,10 @@ def shuffled_columns(rows):
     """The names of the columns in each planned shuffle."""
     shuffles = _shuffles(rows._jdf.queryExecution().executedPlan())
     return [{column.name() for column in _items(shuffle.output())} for shuffle in shuffles]
+
+
+def shuffled_rows(rows):
+    """Run the query, and count the rows that its shuffles move."""
+    rows.collect()
+    shuffles = _shuffles(rows._jdf.queryExecution().executedPlan())
+    return sum(shuffle.metrics().apply("shuffleRecordsWritten").value() for shuffle in shuffles)

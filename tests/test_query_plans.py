@@ -5,6 +5,7 @@ import re
 import pytest
 
 from churnmill.queries.index import QUERIES
+from tests.plans import shuffled_rows
 
 
 def final_plan(rows):
@@ -29,3 +30,8 @@ def test_rows_cross_to_python_once(spark, small_dir, name):
 def test_branches_share_one_narrow_scan(spark, small_dir, name):
     (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", final_plan(QUERIES[name](spark, small_dir)))
     assert len(columns.split(",")) <= 6
+
+
+def test_vectors_are_assembled_without_shuffling_most_records(spark, small_dir):
+    vectors = QUERIES["assemble_features"](spark, small_dir)
+    assert 0 < shuffled_rows(vectors) < vectors.count() / 10
